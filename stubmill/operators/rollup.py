@@ -1,0 +1,45 @@
+"""Subtotals that include exact distinct counts."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from stubmill.session import local_frame
+
+
+def rollup_with_distinct(
+    rows: DataFrame, levels: Sequence[str], distinct: Mapping[str, str], sums: Sequence[str]
+) -> DataFrame:
+    """Group by every prefix of ``levels``; ``depth`` is its length, and the grand total is always there.
+
+    ``distinct`` maps result names to id columns of one type. Spark's own rollup would copy each row once
+    per prefix and per distinct count. Here every id is listed once per finest group, in order; it counts
+    only at the depths where its group differs from its previous one, which makes the counts additive.
+    The window holds one id's groups, so the number of groups bounds it.
+    """
+    ids = ", ".join(distinct.values())
+    members = (
+        rows.selectExpr(*levels, *sums, f"posexplode(array({ids})) AS (measure, member)")
+        .groupBy(*levels, "measure", "member")
+        .agg(*(F.expr(f"sum(IF(measure = 0, {name}, NULL)) AS {name}") for name in sums))
+    )
+    previous = F.lag(F.struct(*levels)).over(Window.partitionBy("measure", "member").orderBy(*levels))
+    differs = " ".join(f"WHEN NOT {name} <=> previous.{name} THEN {depth}" for depth, name in enumerate(levels, 1))
+    finest = (
+        members.withColumn("previous", previous)
+        .groupBy(*levels, "measure", F.expr(f"CASE WHEN previous IS NULL THEN 0 {differs} END AS new_from"))
+        .agg(F.count("member").alias("members"), *(F.sum(name).alias(name) for name in sums))
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(levels)))))
+        .unionByName(local_frame(rows.sparkSession, [(0,)], "depth int"), allowMissingColumns=True)
+    )
+    prefix = (F.expr(f"IF(depth >= {depth}, {name}, NULL) AS {name}") for depth, name in enumerate(levels, 1))
+    return finest.groupBy("depth", *prefix).agg(
+        *(
+            F.expr(f"sum(IF(measure = {measure} AND depth >= new_from, members, 0)) AS {name}")
+            for measure, name in enumerate(distinct)
+        ),
+        *(F.sum(name).alias(name) for name in sums),
+    )
