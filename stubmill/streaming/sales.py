@@ -1,0 +1,208 @@
+"""Streams of sales and their corrections: the fact, hourly revenue, buyers' totals and running checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stubmill.functions.amounts import MONEY_TOTAL, net_revenue, or_zero, total_or_zero
+from stubmill.functions.segments import buyer_segment
+from stubmill.functions.times import start_of_hour
+from stubmill.incremental.fact import SalesFact
+from stubmill.models.intermediate import with_event_category
+from stubmill.models.marts import SALES_FACT
+from stubmill.operators.changes import latest_per_key
+from stubmill.operators.joins import restrict_to
+from stubmill.operators.sizing import Scratch
+from stubmill.quality.checks import with_reason
+from stubmill.quality.quarantine import SOUND_AMOUNTS
+from stubmill.quality.suites import COMPLETE_SALE, KNOWN_USERS
+from stubmill.sources import Sources, tables
+from stubmill.streaming.batches import Batch, add_up, first_seen
+from stubmill.streaming.source_job import SourceJob
+from stubmill.warehouse import TableSpec, Warehouse
+
+
+def _newer_than_applied(winners: DataFrame, applied: DataFrame) -> DataFrame:
+    """The changes whose number is above any that ``applied`` has for the same sale."""
+    highest = applied.groupBy("sale_id").agg(F.max("change_no").alias("applied_no"))
+    return winners.join(highest, "sale_id", "left").where("applied_no IS NULL OR change_no > applied_no").drop("applied_no")
+
+
+class FactUpserts(SourceJob):
+    """Upserts changes into the fact, which remembers the applied ``change_no`` so that no older one wins."""
+
+    name = "fct_sales_upsert"
+    source = tables.SALE_CHANGES
+    result = SALES_FACT
+
+    def _fact(self) -> SalesFact:
+        return SalesFact(self.warehouse, self.sources, {"change_no": "bigint"})
+
+    def prepare(self) -> None:
+        self._fact().load_if_absent()
+
+    def apply(self, batch: Batch) -> None:
+        with Scratch(self.warehouse.spark) as scratch:
+            winners = scratch.save(latest_per_key(batch.rows, "sale_id", "change_no"))
+            stored = self.table.read()
+            if "change_no" in stored.columns:
+                changed_before = stored.where(F.col("change_no").isNotNull())
+                winners = _newer_than_applied(winners, restrict_to(changed_before, winners, "sale_id"))
+            self._fact().upsert(winners)
+
+
+class HourlyCategoryRevenue(SourceJob):
+    """Sales and revenue per hour of sale and category group. Rows that are equal throughout count once."""
+
+    name = "category_revenue"
+    source = tables.SALES
+    result = TableSpec("marts", "hourly_category_revenue", control_column="net_revenue")
+    schema = (
+        "hour_start timestamp_ntz, category_group string, sales bigint, tickets bigint, "
+        f"gross_revenue {MONEY_TOTAL}, net_revenue {MONEY_TOTAL}"
+    )
+
+    def stream(self) -> DataFrame:
+        return super().stream().where(F.col("sale_at").isNotNull())
+
+    def apply(self, batch: Batch) -> None:
+        if batch.applied_to(self.table):
+            return
+        fresh = first_seen(self.ledger("category_revenue_sales"), batch, batch.rows, batch.rows.columns)
+        keys = ("hour_start", "category_group")
+        increments = (
+            with_event_category(fresh, self.sources.events, self.sources.categories)
+            .groupBy(start_of_hour("sale_at").alias("hour_start"), "category_group")
+            .agg(
+                F.count("*").alias("sales"),
+                F.expr("coalesce(sum(quantity_sold), 0) AS tickets"),
+                total_or_zero("price_paid").alias("gross_revenue"),
+                total_or_zero(net_revenue()).alias("net_revenue"),
+            )
+        )
+        with Scratch(self.warehouse.spark) as scratch:
+            self.table.upsert(add_up(self.table.read(), scratch.save(increments), keys), keys, batch.mark)
+
+
+class BuyerTotals(SourceJob):
+    """Each user's lifetime purchases, spend and buyer segment.
+
+    A ledger books every sale to its buyer. A change reverses what stands booked for its sale, whoever
+    the buyer was, and books the new version; the totals move by the sum of a batch's entries.
+    """
+
+    name = "buyer_segments"
+    source = tables.SALE_CHANGES
+    result = TableSpec("marts", "buyer_totals", control_column="total_spent")
+
+    @staticmethod
+    def _entries(sales: DataFrame) -> DataFrame:
+        return sales.select(
+            *("sale_id", "change_no", "buyer_id"),
+            F.lit(1).cast("bigint").alias("purchases"),
+            or_zero("price_paid").alias("spent"),
+        )
+
+    @staticmethod
+    def _per_buyer(entries: DataFrame) -> DataFrame:
+        return entries.groupBy(F.col("buyer_id").alias("user_id")).agg(
+            F.sum("purchases").alias("purchases"), total_or_zero("spent").alias("spent")
+        )
+
+    def prepare(self) -> None:
+        if self.table.exists():
+            return
+        ledger = self.ledger("buyer_bookings")
+        ledger.replace(self._entries(self.sources.sales.withColumn("change_no", F.lit(None).cast("bigint"))))
+        opening = self.sources.users.join(self._per_buyer(ledger.read()), "user_id", "left").select(
+            "user_id", F.expr("coalesce(purchases, 0) AS total_purchases"), or_zero("spent").alias("total_spent")
+        )
+        self.table.replace(opening.withColumns({"buyer_segment": buyer_segment(), "opening_segment": buyer_segment()}))
+
+    def apply(self, batch: Batch) -> None:
+        if batch.applied_to(self.table):
+            return
+        ledger = self.ledger("buyer_bookings")
+        if not batch.applied_to(ledger):
+            with Scratch(self.warehouse.spark) as scratch:
+                ledger.append(self._rebookings(batch.rows, ledger.read(), scratch), batch.mark)
+        moved = self._per_buyer(ledger.read_last_append())
+        updated = self.table.read().join(moved, "user_id").select(
+            "user_id",
+            F.expr("total_purchases + purchases AS total_purchases"),
+            F.expr(f"CAST(total_spent + spent AS {MONEY_TOTAL}) AS total_spent"),
+            "opening_segment",
+        )
+        self.table.upsert(updated.withColumn("buyer_segment", buyer_segment()), "user_id", batch.mark)
+
+    def _rebookings(self, changes: DataFrame, ledger: DataFrame, scratch: Scratch) -> DataFrame:
+        winners = scratch.save(self._entries(latest_per_key(changes, "sale_id", "change_no")))
+        standing = scratch.save(
+            restrict_to(ledger, winners, "sale_id")
+            .groupBy("sale_id", "buyer_id")
+            .agg(
+                F.max("change_no").alias("change_no"),
+                F.sum("purchases").alias("purchases"),
+                total_or_zero("spent").alias("spent"),
+            )
+        )
+        accepted = _newer_than_applied(winners, standing)
+        reversals = restrict_to(standing.where("purchases > 0"), accepted, "sale_id").withColumns(
+            {"purchases": -F.col("purchases"), "spent": -F.col("spent")}
+        )
+        return accepted.unionByName(reversals)
+
+
+class HourlySaleChecks(SourceJob):
+    """How many of the changes that arrived in each hour fail the sales checks."""
+
+    name = "sale_checks"
+    source = tables.SALE_CHANGES
+    result = TableSpec("quality", "hourly_sale_checks")
+    schema = (
+        "hour_start timestamp_ntz, changes bigint, missing_values bigint, bad_amounts bigint, "
+        "unknown_users bigint, failed bigint, status string"
+    )
+
+    def apply(self, batch: Batch) -> None:
+        if batch.applied_to(self.table):
+            return
+        fresh = first_seen(self.ledger("checked_changes"), batch, batch.rows, ["change_no"])
+        named = fresh.select(F.explode(F.array("buyer_id", "seller_id")).alias("user_id"))
+        users = restrict_to(self.sources.users.select("user_id"), named, "user_id")
+        failing = {
+            "missing_values": " OR ".join(rule.broken_when for rule in COMPLETE_SALE),
+            "bad_amounts": " OR ".join(rule.broken_when for rule in SOUND_AMOUNTS),
+            "unknown_users": "reason IS NOT NULL",
+        }
+        failing["failed"] = " OR ".join(failing.values())
+        increments = (
+            with_reason(fresh, {"unknown_user": KNOWN_USERS}, {"dim_users": users})
+            .groupBy(start_of_hour("arrived_at").alias("hour_start"))
+            .agg(F.count("*").alias("changes"), *(F.expr(f"count_if({test}) AS {name}") for name, test in failing.items()))
+        )
+        with Scratch(self.warehouse.spark) as scratch:
+            totals = add_up(self.table.read(), scratch.save(increments), ["hour_start"])
+            self.table.upsert(totals.selectExpr("*", "IF(failed = 0, 'pass', 'fail') AS status"), "hour_start", batch.mark)
+
+
+def stream_fct_sales_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Keep the sales fact current from the stream of new and corrected sales, and return its rows."""
+    fact = FactUpserts(Warehouse(spark, warehouse_dir), Sources(spark, data_dir)).caught_up()
+    return fact.select("sale_id", "buyer_id", "price_paid", "sale_at", "net_revenue", "category_name", "change_no")
+
+
+def stream_category_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Keep hourly sales and revenue per category group; a late sale is added to its own hour."""
+    return HourlyCategoryRevenue(Warehouse(spark, warehouse_dir), Sources(spark, data_dir)).caught_up()
+
+
+def stream_buyer_segments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Keep each user's lifetime spend and buyer segment current as sales and corrections arrive."""
+    return BuyerTotals(Warehouse(spark, warehouse_dir), Sources(spark, data_dir)).caught_up()
+
+
+def stream_sale_checks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Run the sales checks on arriving changes and keep their failures per hour of arrival."""
+    return HourlySaleChecks(Warehouse(spark, warehouse_dir), Sources(spark, data_dir)).caught_up()

@@ -1,0 +1,45 @@
+"""The user history, kept from a stream of extracts that may arrive in any order."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from stubmill.history.users import TRACKED, user_versions
+from stubmill.operators.joins import restrict_to
+from stubmill.sources import Sources, tables
+from stubmill.streaming.batches import Batch, first_seen
+from stubmill.streaming.source_job import SourceJob
+from stubmill.warehouse import TableSpec, Warehouse
+
+
+class UserHistory(SourceJob):
+    """Rebuilds the versions of every user in a batch from all of that user's rows.
+
+    The ledger also keeps the rows that changed nothing: an extract that arrives late can turn one of
+    them into the start of a version.
+    """
+
+    name = "users_snapshot"
+    source = tables.USER_EXTRACTS
+    result = TableSpec("snapshots", "users_live_history")
+    schema = "user_id bigint, version_no int, valid_from timestamp_ntz, valid_to timestamp_ntz, " + ", ".join(
+        f"{name} {kind}" for name, kind in TRACKED.items()
+    )
+
+    def stream(self) -> DataFrame:
+        return super().stream().select("user_id", "extract_at", *TRACKED)
+
+    def apply(self, batch: Batch) -> None:
+        if batch.applied_to(self.table):
+            return
+        ledger = self.ledger("user_observations")
+        fresh = first_seen(ledger, batch, batch.rows, ["user_id", "extract_at"])
+        versions = user_versions(restrict_to(ledger.read(), fresh, "user_id"))
+        number = F.row_number().over(Window.partitionBy("user_id").orderBy("valid_from"))
+        self.table.upsert(versions.withColumn("version_no", number), "user_id", batch.mark)
+
+
+def stream_users_snapshot(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Keep the versioned user history from a stream of extracts, repairing it when an earlier one comes late."""
+    return UserHistory(Warehouse(spark, warehouse_dir), Sources(spark, data_dir)).caught_up()
