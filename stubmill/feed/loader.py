@@ -12,6 +12,7 @@ from stubmill.files import Files
 from stubmill.functions.times import utc_time
 from stubmill.operators.joins import lookup, restrict_to
 from stubmill.operators.sizing import Scratch, measured
+from stubmill.session import session_with
 from stubmill.streaming.batches import Batch, StreamJob
 from stubmill.warehouse import TableSpec, Warehouse
 
@@ -62,8 +63,11 @@ class FeedLoader(StreamJob):
         self.history.create_if_absent(_HISTORY_SCHEMA)
 
     def stream(self) -> DataFrame:
-        # By default Spark ignores files that are a week older than the newest, but a late file must load.
-        reader = self.warehouse.spark.readStream.options(lineSep="\n", recursiveFileLookup=True, maxFileAge="36500d")
+        # Spark would look each file of a batch up in a task of its own, which takes longer than reading it.
+        cores = self.warehouse.spark.sparkContext.defaultParallelism
+        spark = session_with(self.warehouse.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)})
+        # By default it also ignores files that are a week older than the newest, but a late file must load.
+        reader = spark.readStream.options(lineSep="\n", recursiveFileLookup=True, maxFileAge="36500d")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.text(f"{self.landing_dir}/{FEED_FOLDER}").select(

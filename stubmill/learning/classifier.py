@@ -6,9 +6,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from math import log
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,19 +34,25 @@ class Classifier:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Mapping[str, str], label: str) -> Classifier:
-        """Rows with a single outcome teach nothing, so they give a model of the smoothed base rate."""
-        values = ", ".join(map(_number, features.values()))
+        """Fit by iteratively reweighted least squares, which for few features takes few passes over the rows.
+
+        A feature that never varies gets no weight. With none left, or with a single outcome, there is
+        nothing to learn and the model is the smoothed base rate.
+        """
+        values = (f"{_number(expression)} AS {name}" for name, expression in features.items())
         with Scratch(rows.sparkSession) as scratch:
             examples, seen = scratch.save_with(
-                rows.selectExpr(f"array({values}) AS features", f"double({label}) AS label"),
+                rows.selectExpr(*values, f"double({label}) AS label"),
                 F.expr("count_if(label = 1) AS yes"),
                 F.expr("count_if(label = 0) AS no"),
+                *(F.expr(f"max({name}) - min({name}) > 1e-9 AS {name}") for name in features),
             )
-            if not (seen["yes"] and seen["no"]):
+            varying = [name for name in features if seen[name]]
+            if not (seen["yes"] and seen["no"] and varying):
                 return cls(features, {}, log((seen["yes"] + 1) / (seen["no"] + 1)))
-            vectors = examples.withColumn("features", array_to_vector("features"))
-            model = LogisticRegression(regParam=1e-3, tol=1e-8).fit(vectors)
-        return cls(features, dict(zip(features, model.coefficients.toArray().tolist())), model.intercept)
+            vectors = examples.select(array_to_vector(F.array(*varying)).alias("features"), "label")
+            model = GeneralizedLinearRegression(family="binomial", regParam=1e-3).fit(vectors)
+        return cls(features, dict(zip(varying, model.coefficients.toArray().tolist())), model.intercept)
 
     def probability(self) -> Column:
         terms = (f"{weight!r}D * {_number(self.features[name])}" for name, weight in self.weights.items())

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from stubmill.functions.amounts import mean, net_revenue, or_zero, safe_divide, total
 from stubmill.operators.joins import lookup, lookup_reference
+from stubmill.operators.sizing import grouped_by, reads_little
 from stubmill.sources import Sources
 from stubmill.warehouse import TableSpec, Warehouse
 
-SALES_ENRICHED = TableSpec("intermediate", "int_sales_enriched", control_column="net_revenue")
+SALE_DAY = "CAST(sale_at AS DATE)"
+
+# In order of time within each file, so that an incremental run of the fact reads only the recent pages.
+SALES_ENRICHED = TableSpec("intermediate", "int_sales_enriched", control_column="net_revenue", time_column="sale_at")
 USER_STATS = TableSpec("intermediate", "int_user_stats", control_column="total_spent")
 
 ENRICHED_COLUMNS = (
@@ -30,7 +34,7 @@ PROFILE_COLUMNS = (
 
 def _keep_matched_id(joined: DataFrame, key: str) -> DataFrame:
     """A reference that matches nothing becomes null, like everything else from the missing row."""
-    return joined.drop(key).withColumnRenamed("_matched", key)
+    return joined.selectExpr(f"* EXCEPT ({key}, _matched)", f"_matched AS {key}")
 
 
 def with_revenue(sales: DataFrame) -> DataFrame:
@@ -80,11 +84,13 @@ def enrich_sales(
 ) -> DataFrame:
     """Every sale with its event, category, venue and booking day; columns beyond a sale's own are kept.
 
-    The only join that can need a shuffle comes first, while the rows are still narrow.
+    The only join that can need a shuffle comes first, while the rows are still narrow. A source too
+    small to be split is dealt out by day, as it would otherwise be widened and written by a single task.
     """
-    rows = with_calendar(with_venue(with_category(with_event(sales, events), categories), venues), dates)
+    rows = grouped_by(sales, SALE_DAY) if reads_little(sales) else sales
+    rows = with_calendar(with_venue(with_category(with_event(rows, events), categories), venues), dates)
     carried = [column for column in sales.columns if column not in (*ENRICHED_COLUMNS, "date_id")]
-    return with_revenue(rows).select(*ENRICHED_COLUMNS, *carried)
+    return with_revenue(rows).selectExpr(*ENRICHED_COLUMNS, *carried)
 
 
 def enrich_from(sources: Sources, sales: DataFrame | None = None) -> DataFrame:

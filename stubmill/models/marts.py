@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stubmill.functions.amounts import MONEY_TOTAL, mean, safe_divide, total
 from stubmill.functions.keys import surrogate_key
 from stubmill.functions.segments import buyer_segment, interest_segment, seller_segment
-from stubmill.models.intermediate import enrich_from, user_stats_from, with_event, with_revenue, with_venue
+from stubmill.models.intermediate import SALE_DAY, enrich_from, user_stats_from, with_event, with_revenue, with_venue
 from stubmill.operators.joins import join_groups
 from stubmill.sources import Sources
 from stubmill.sources.tables import MONEY, TIME
@@ -78,7 +78,7 @@ SALES_FACT = TableSpec(
     "fct_sales",
     SALES_FACT_CONTRACT,
     control_column="net_revenue",
-    cluster_by="CAST(sale_at AS DATE)",
+    cluster_by=SALE_DAY,
     time_column="sale_at",
 )
 USER_DIMENSION = TableSpec("marts", "dim_users", USER_DIMENSION_CONTRACT, control_column="total_spent")
@@ -92,7 +92,7 @@ CATEGORY_WEEK = ("sale_year", "sale_week", "category_group", "category_name")
 
 def sales_fact(enriched: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
     keyed = enriched.withColumn("fct_sale_sk", surrogate_key("sale_id"))
-    return keyed.select(*SALES_FACT_CONTRACT.columns, *extra_columns)
+    return keyed.selectExpr(*SALES_FACT_CONTRACT.columns, *extra_columns)
 
 
 def user_dimension(stats: DataFrame) -> DataFrame:

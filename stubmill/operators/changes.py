@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stubmill.operators.joins import as_list, lookup
+from stubmill.operators.joins import as_list, key_set, lookup
 
 
 def latest_per_key(
@@ -28,5 +28,5 @@ def apply_changes(base: DataFrame, changes: DataFrame, key: str, order: str) ->
 
     Columns that only the changes have are null in the rows that stay.
     """
-    untouched = lookup(base, changes.select(key).distinct(), key, "anti")
+    untouched = lookup(base, key_set(changes, key), key, "anti")
     return untouched.unionByName(latest_per_key(changes, key, order), allowMissingColumns=True)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, TimestampNTZType
 
-from stubmill.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
+from stubmill.operators.sizing import Scratch, estimated_bytes, fits_broadcast, shuffle_partitions
 
 MAX_HOT_KEYS = 1000
 MAX_REFERENCE_BYTES = 16 * 1024 * 1024
@@ -132,11 +132,19 @@ def within_range(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     return rows.where(inside | F.col(column).isNull() if has_null else inside)
 
 
+def key_set(rows: DataFrame, on: str | Sequence[str], scratch: Scratch | None = None) -> DataFrame:
+    """The keys of ``rows``, fit to be the small side of a semi or anti lookup.
+
+    Unless they are known to be few they are made distinct and stored, which also reveals their true size.
+    """
+    keys = rows.select(*as_list(on))
+    return keys if fits_broadcast(keys) else (scratch or Scratch(rows.sparkSession)).save(keys.distinct())
+
+
 def restrict_to(rows: DataFrame, wanted: DataFrame, on: str | Sequence[str], *, null_safe: bool = False) -> DataFrame:
     """Keep the rows of a large table whose key occurs in ``wanted``, reading as little of it as possible."""
-    keys = as_list(on)
-    nearby = within_range(rows, wanted, keys[0])
-    return lookup(nearby, wanted.select(*keys).distinct(), keys, "semi", null_safe=null_safe)
+    keys = key_set(wanted, on)
+    return lookup(within_range(rows, keys, keys.columns[0]), keys, on, "semi", null_safe=null_safe)
 
 
 def missing_keys(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:

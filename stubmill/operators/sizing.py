@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from stubmill.files import Files, OwnFolder
 from stubmill.session import new_folder
@@ -19,6 +20,18 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def reads_little(frame: DataFrame) -> bool:
+    """True if all that ``frame`` reads would fit into one input split."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    total = sum(int(str(leaves.apply(place).computeStats().sizeInBytes())) for place in range(leaves.size()))
+    return total <= frame.sparkSession._jconf.filesMaxPartitionBytes()
+
+
+def grouped_by(frame: DataFrame, expression: str) -> DataFrame:
+    """Bring together the rows that agree in an SQL expression. Adaptive execution splits a group that is too large."""
+    return frame.withColumn("_group", F.expr(expression)).hint("rebalance", "_group").drop("_group")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jconf.numShufflePartitions()
 

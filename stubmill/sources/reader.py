@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +20,16 @@ class SourceSchemaError(Exception):
     """A raw table no longer has the columns that are declared for it."""
 
 
-def _staged(table: SourceTable) -> property:
-    return property(lambda sources: sources.read(table), doc=f"The table {table.name} under its staged names.")
+def _staged(table: SourceTable) -> cached_property:
+    return cached_property(lambda sources: sources.read(table))
 
 
 @dataclass(frozen=True)
 class Sources:
     """The raw tables: one Parquet file or folder ``<table>.parquet`` each in ``folder``.
 
-    ``locations`` names the tables that lie elsewhere.
+    ``locations`` names the tables that lie elsewhere. The attributes give each table under its staged
+    names; its files are listed on first use, so one job sees one state of it.
     """
 
     spark: SparkSession
@@ -52,6 +54,10 @@ class Sources:
     def relocated(self, locations: Mapping[str, str]) -> Sources:
         return replace(self, locations={**self.locations, **locations})
 
+    def refreshed(self) -> Sources:
+        """The same sources as they are now."""
+        return replace(self)
+
     def read(self, table: SourceTable) -> DataFrame:
         return self.spark.read.schema(table.raw_schema).parquet(self.path(table)).toDF(*table.staged_names)
 

@@ -18,10 +18,15 @@ class SourceJob(StreamJob):
 
     def __init__(self, warehouse: Warehouse, sources: Sources, max_files_per_batch: int | None = None):
         super().__init__(warehouse)
-        self.sources = sources
+        self._sources = sources
         self.max_files_per_batch = max_files_per_batch
         self.table = warehouse.table(self.result)
 
+    @property
+    def sources(self) -> Sources:
+        """A stream outlives any listing of the tables that it joins, so it looks at them anew each time."""
+        return self._sources.refreshed()
+
     def prepare(self) -> None:
         self.table.create_if_absent(self.schema)
 

@@ -43,4 +43,4 @@ class Contract:
         for name in found:
             if name not in self.columns:
                 raise ContractViolation("extra_column", name)
-        return rows.select(*self.columns)
+        return rows if list(found) == list(self.columns) else rows.select(*self.columns)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -17,13 +18,15 @@ from pyspark.sql import functions as F
 
 from stubmill.files import Files, OwnFolder
 from stubmill.functions.times import moment
-from stubmill.operators.joins import as_list, lookup, restrict_to
+from stubmill.operators.joins import as_list, key_set, lookup, restrict_to
+from stubmill.operators.sizing import Scratch, fits_broadcast, grouped_by, reads_little
 from stubmill.session import concurrently, local_frame
 from stubmill.warehouse import catalog
 from stubmill.warehouse.contract import Contract, ContractViolation
 from stubmill.warehouse.version import Folder, Tally, Version, View
 
 Properties = Mapping[str, Any]
+Audit = Callable[[DataFrame], None]
 
 
 @dataclass(frozen=True)
@@ -119,16 +122,16 @@ class Table:
     def latest_time(self) -> datetime | None:
         """The greatest value of the time column.
 
-        A folder that has lost no file still holds the latest time written to it. That gives a lower
-        bound, with which Parquet's statistics skip everything older.
+        A folder that has lost no file still holds the latest time written to it. The others are read
+        only if they once held a later one, and then Parquet's statistics skip everything older.
         """
         version = self._published()
         known = max((f.newest for f in version.folders if f.newest and not f.retired), default=None)
-        partial = [folder for folder in version.folders if folder.retired]
+        thinned = [f for f in version.folders if f.retired and f.newest and f.newest > (known or "")]
         time = F.col(self.spec.time_column)
         found = None
-        if partial:
-            rows = self._scan(version, partial)
+        if thinned:
+            rows = self._scan(version, thinned)
             found = (rows.where(time > moment(known)) if known else rows).agg(F.max(time)).first()[0]
         return found or (datetime.fromisoformat(known) if known else None)
 
@@ -140,12 +143,7 @@ class Table:
         if head.dropped:
             self._commit(Version(head.number + 1, dict(local_frame(self.spark, [], schema).dtypes)))
 
-    def replace(
-        self,
-        rows: DataFrame,
-        properties: Properties | None = None,
-        audit: Callable[[DataFrame], None] | None = None,
-    ) -> Tally:
+    def replace(self, rows: DataFrame, properties: Properties | None = None, audit: Audit | None = None) -> Tally:
         """Publish ``rows`` as the whole table. ``audit`` sees them as written and may raise to refuse them."""
         number = self._head().number + 1
         rows = self._conform(rows)
@@ -181,13 +179,15 @@ class Table:
         version = Version(head.number + 1, dict(rows.dtypes))
         added = self._write(rows)
 
-        doomed = self._scan(version, [added]).select(*keys)
-        if also_remove is not None:
-            doomed = doomed.unionByName(also_remove.select(*keys))
-        touched = self._files_holding(head, doomed, keys) if added.tally.rows or also_remove is not None else []
-        folders = [*head.folders, added]
-        if touched:
-            folders = self._rewrite_without(version, folders, touched, doomed, keys)
+        folders, touched = [*head.folders, added], []
+        if head.folders and (added.tally.rows or also_remove is not None):
+            with Scratch(self.spark) as scratch:
+                doomed = self._scan(version, [added]).select(*keys)
+                doomed = doomed if also_remove is None else doomed.union(also_remove.select(*keys))
+                doomed = key_set(doomed, keys, scratch)
+                touched = self._files_holding(head, doomed, keys)
+                if touched:
+                    folders = self._rewrite_without(version, folders, touched, doomed, keys)
 
         version = replace(version, folders=_in_use(folders))
         outcome = Upsert(added.tally.rows, sum(file["rows"] for file in touched), len(touched))
@@ -231,6 +231,8 @@ class Table:
             if offered.get(name, kind) != kind:
                 raise ContractViolation("wrong_type", name)
         columns = {**head.columns, **offered}
+        if list(columns) == list(offered):
+            return rows
         return rows.selectExpr(
             *(f"`{name}`" if name in offered else f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
         )
@@ -250,11 +252,11 @@ class Table:
             F.expr(f"CAST(coalesce(sum({amount}), 0) * 100 AS BIGINT) AS cents"),
         ]
 
-    def _write(self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> Folder:
+    def _write(self, rows: DataFrame, audit: Audit | None = None, clustered: bool = False) -> Folder:
         """Write a new folder, counting its rows and its forbidden nulls in the same pass."""
         spec = self.spec
-        if spec.cluster_by:
-            rows = rows.withColumn("_cluster", F.expr(spec.cluster_by)).hint("rebalance", "_cluster").drop("_cluster")
+        if spec.cluster_by and not clustered and not reads_little(rows):
+            rows = grouped_by(rows, spec.cluster_by)
         if spec.time_column:
             rows = rows.sortWithinPartitions(spec.time_column)
         required = spec.contract.not_null if spec.contract else ()
@@ -284,8 +286,6 @@ class Table:
 
     def _files_holding(self, head: Version, doomed: DataFrame, keys: list[str]) -> list[Row]:
         """One row for each stored file that holds a doomed key, with the number of such ``rows``."""
-        if not head.folders:
-            return []
         stored = self._scan(head, head.folders).select(*keys, "_metadata.file_path")
         matches = restrict_to(stored, doomed, keys, null_safe=True)
         return matches.groupBy("file_path").agg(F.count("*").alias("rows")).collect()
@@ -297,8 +297,9 @@ class Table:
         places = [tuple(file["file_path"].rsplit("/", 2)[1:]) for file in touched]
         old = self.spark.read.schema(version.schema).parquet(*(f"{self._data}/{a}/{b}" for a, b in places))
         leaving = old.groupBy("_metadata.file_path", "_metadata.file_size").agg(*self._figures())
-        survivors = lookup(old, doomed.distinct(), keys, "anti", null_safe=True)
-        kept, gone = concurrently(self.spark, [lambda: self._write(survivors), leaving.collect])
+        survivors = lookup(old, doomed, keys, "anti", null_safe=True)
+        rewrite = partial(self._write, survivors, clustered=fits_broadcast(doomed))
+        kept, gone = concurrently(self.spark, [rewrite, leaving.collect])
 
         by_name = {folder.name: folder for folder in folders}
         for file in gone:
