@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stubmill.feed.layout import FEED_FOLDER, ORIGIN, accepted_rows, parse, verdicts
-from stubmill.functions.times import moment
+from stubmill.functions.times import moment, month_start
 from stubmill.operators.changes import latest_per_key
-from stubmill.operators.joins import all_equal, lookup, restrict_to
+from stubmill.operators.joins import lookup, restrict_to
 from stubmill.operators.ordering import number_rows
 from stubmill.operators.sizing import materialize
 from stubmill.sources import Sources
@@ -42,13 +42,18 @@ def reconcile(landed: DataFrame, sales: DataFrame, month: date) -> DataFrame:
     )
     feed = materialize(latest_per_key(amounts, "sale_id", ORIGIN, F.count("*").alias("feed_rows")).drop(*ORIGIN))
 
-    start = month.replace(day=1)
-    end = date(start.year + start.month // 12, start.month % 12 + 1, 1)
+    start, end = month_start(month), month_start(month, 1)
     of_month = sales.where((F.col("sale_at") >= moment(start)) & (F.col("sale_at") < moment(end)))
     relevant = restrict_to(sales, feed.select("sale_id").union(of_month.select("sale_id")), "sale_id")
-    agrees = all_equal([("quantity_sold", "qty_sold"), ("price_paid", "feed_price_paid"), ("commission", "feed_commission")])
-    source = lookup(relevant, feed, "sale_id").groupBy("sale_id").agg(
-        F.count("*").alias("source_rows"), F.max("price_paid").alias("source_price_paid"), F.bool_or(agrees).alias("agrees")
+    agrees = F.expr("quantity_sold <=> qty_sold AND price_paid <=> feed_price_paid AND commission <=> feed_commission")
+    source = (
+        lookup(relevant, feed, "sale_id")
+        .groupBy("sale_id")
+        .agg(
+            F.count("*").alias("source_rows"),
+            F.max("price_paid").alias("source_price_paid"),
+            F.bool_or(agrees).alias("agrees"),
+        )
     )
     return feed.join(source, "sale_id", "full").selectExpr(
         "sale_id",

@@ -46,7 +46,9 @@ ORIGIN = ("dropped_at", "file_name", "line_no")
 def parse(lines: DataFrame) -> DataFrame:
     """Turn rows of ``ORIGIN`` and ``line`` into data lines with typed cells and the flag ``malformed``."""
     split = lines.where("line_no > 1 AND line <> ''").select(
-        *ORIGIN, F.col("line").rlike(_LINE).alias("spelled_right"), F.expr("""split(replace(line, '"'), ',') AS cells""")
+        *ORIGIN,
+        F.col("line").rlike(_LINE).alias("spelled_right"),
+        F.split(F.replace("line", F.lit('"')), ",").alias("cells"),
     )
     typed = split.selectExpr(
         "*", *(f"try_cast(get(cells, {place}) AS {kind}) AS {name}" for place, (name, kind) in enumerate(CELLS.items()))
@@ -70,7 +72,9 @@ def verdicts(files: DataFrame, parsed: DataFrame) -> DataFrame:
         "file_name",
         "dropped_at",
         "IF(bad_lines > 0, 'rejected', 'loaded') AS status",
-        *("data_lines", "bad_lines", "first_bad_line"),
+        "data_lines",
+        "bad_lines",
+        "first_bad_line",
         "IF(bad_lines > 0, 0, data_lines) AS rows_loaded",
     )
 

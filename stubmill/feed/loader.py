@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stubmill.feed.layout import CELLS, FEED_FOLDER, ORIGIN, accepted_rows, parse, verdicts
@@ -31,6 +31,15 @@ _HISTORY_SCHEMA = (
 )
 
 
+def _session_for_small_files(spark: SparkSession) -> SparkSession:
+    """Spark would spend a task on looking up each file and another on reading every few; these hold kilobytes."""
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    return session_with(spark, settings)
+
+
 def _numbered(lines: DataFrame) -> DataFrame:
     """Add ``line_no``. A large file is read as several blocks, each of which starts where the one before ends."""
     block = ["file_name", "block_start"]
@@ -63,10 +72,8 @@ class FeedLoader(StreamJob):
         self.history.create_if_absent(_HISTORY_SCHEMA)
 
     def stream(self) -> DataFrame:
-        # Spark would look each file of a batch up in a task of its own, which takes longer than reading it.
-        cores = self.warehouse.spark.sparkContext.defaultParallelism
-        spark = session_with(self.warehouse.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)})
-        # By default it also ignores files that are a week older than the newest, but a late file must load.
+        spark = _session_for_small_files(self.warehouse.spark)
+        # By default Spark ignores files that are a week older than the newest, but a late file must load.
         reader = spark.readStream.options(lineSep="\n", recursiveFileLookup=True, maxFileAge="36500d")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
@@ -97,9 +104,15 @@ class FeedLoader(StreamJob):
         self.table.append(stamped, batch.mark)
 
     def record(self, judged: DataFrame, batch: Batch) -> None:
-        self.history.append(judged, batch.mark)
-        for file in judged.where("status = 'rejected'").toLocalIterator():
-            logger.warning("Rejected %s: line %d is malformed.", file["file_name"], file["first_bad_line"])
+        seen = Observation()
+        self.history.append(judged.observe(seen, F.expr("count_if(status = 'rejected') AS rejected")), batch.mark)
+        if seen.get["rejected"]:
+            logger.warning("Rejected %d files; %s has their names.", seen.get["rejected"], self.history)
+
+    def rejected_files(self) -> DataFrame:
+        """Every file that was not loaded, by name, with the first line that is malformed."""
+        rejected = self.history.read().where(F.col("status") == "rejected")
+        return rejected.select("file_name", "dropped_at", "bad_lines", "first_bad_line")
 
     def file_counts(self) -> dict[str, int]:
         """How many files have been loaded and rejected so far."""

@@ -13,6 +13,12 @@ def moment(value: datetime | date | str) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
+def month_start(day: date, months_later: int = 0) -> date:
+    """The first day of the month of ``day``, or of the month so many later."""
+    year, month = divmod(day.year * 12 + day.month - 1 + months_later, 12)
+    return date(year, month + 1, 1)
+
+
 def utc_time(zoned: str) -> Column:
     """The UTC clock reading of a zoned time, as a zoneless one."""
     return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({zoned}) * INTERVAL 1 MICROSECOND")

@@ -28,6 +28,10 @@ TRACKED = {
 USERS_SNAPSHOT = TableSpec("snapshots", "users_snapshot", cluster_by="valid_to IS NULL")
 
 _USER_COLUMNS = tables.USERS.staged_names
+_SCHEMA = (
+    f"{tables.USERS.staged_schema}, "
+    "scd_id string, updated_at timestamp_ntz, valid_from timestamp_ntz, valid_to timestamp_ntz"
+)
 
 
 def user_versions(extracts: DataFrame) -> DataFrame:
@@ -73,6 +77,10 @@ class UserSnapshot:
 
     def take(self, users: DataFrame, run_at: datetime) -> DataFrame:
         """Take in the user table as it is at ``run_at``, and return what that did to each user."""
+        taken = self.table.get("taken_through")
+        if taken and run_at < datetime.fromisoformat(taken):
+            raise ValueError(f"The history already reaches {taken}, which is later than {run_at}.")
+        self.table.create_if_absent(_SCHEMA)
         before = self.open_versions().select("user_id", F.struct(*TRACKED).alias("old"))
         self.apply(users.withColumn("extract_at", moment(run_at)))
 
@@ -111,6 +119,7 @@ def users_as_of(
     if warehouse_dir:
         history = Warehouse(spark, warehouse_dir).read(USERS_SNAPSHOT)
     else:
-        history = user_versions(Sources(spark, data_dir).user_extracts.select("user_id", "extract_at", "email", *TRACKED))
+        extracts = Sources(spark, data_dir).user_extracts
+        history = user_versions(extracts.select("user_id", "extract_at", "email", *TRACKED))
     flags = [name for name in TRACKED if name.startswith("likes_")]
     return as_of(history, when).select("user_id", "valid_from", "valid_to", "city", "state", "email", *flags)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from stubmill.functions.amounts import total, total_or_zero
 from stubmill.functions.times import whole_periods
-from stubmill.incremental.loading import OVERLAP, newer_than
+from stubmill.incremental.loading import OVERLAP
 from stubmill.models.marts import SALES_FACT
-from stubmill.operators.changes import latest_per_key
+from stubmill.operators.changes import latest_per_key, newer_than
 from stubmill.operators.joins import lookup, restrict_to
 from stubmill.sources import Sources
 from stubmill.warehouse import Warehouse
@@ -45,7 +45,7 @@ def drift_after_one_run(sales: DataFrame, changes: DataFrame, overlap: timedelta
     some rows and so drops the others. The comparison is confined to them.
     """
     latest = sales.agg(F.max("sale_at")).first()[0]
-    bound = latest and latest - overlap
+    bound = latest - overlap if latest else None
     winners = latest_per_key(changes.select("change_no", *sales.columns), "sale_id", "change_no").drop("change_no")
     changed = changes.select("sale_id").distinct()
     original = restrict_to(sales, changed.union(newer_than(sales, "sale_at", bound).select("sale_id")), "sale_id")

@@ -7,12 +7,9 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stubmill.functions.times import moment
-from stubmill.warehouse import Table, Upsert
+from stubmill.warehouse import Table, Tally, Upsert
 from stubmill.warehouse.table import Properties
-from stubmill.warehouse.version import Tally
 
 OVERLAP = timedelta(days=1)
 
@@ -26,13 +23,9 @@ class Load:
     rows_removed: int
 
 
-def newer_than(rows: DataFrame, time_column: str, bound: datetime | None) -> DataFrame:
-    return rows if bound is None else rows.where(F.col(time_column) > moment(bound))
-
-
 def load_recent(
     table: Table,
-    rows: DataFrame,
+    rows_after: Callable[[datetime | None], DataFrame],
     key: str,
     *,
     overlap: timedelta = OVERLAP,
@@ -40,23 +33,24 @@ def load_recent(
     properties: Properties | None = None,
     record: Callable[[Load, Tally], Properties] | None = None,
 ) -> Load:
-    """Upsert the source ``rows`` that are newer than the table's latest time less ``overlap``.
+    """Upsert the source rows that are newer than the table's latest time less ``overlap``.
 
-    The bound is a literal, so it reaches the source's scan. Rows that arrive later than the overlap
-    allows, or without a time, are missed until a ``full_refresh``; nothing is ever deleted by key.
-    A first run is a full load. ``record`` turns the outcome into properties that commit with the rows.
+    ``rows_after`` gives the rows later than a bound, or all for None, so that it can narrow its scan
+    before it joins anything. Rows that arrive later than the overlap allows, or without a time, are
+    missed until a ``full_refresh``; nothing is ever deleted by key. A first run is a full load.
+    ``record`` turns an upsert's outcome into properties that commit with the rows.
     """
     stored = table.current()
     if stored is None or full_refresh:
-        written = table.replace(rows, properties)
+        written = table.replace(rows_after(None), properties)
         return Load(None, written.rows, stored.tally.rows if stored else 0)
 
     latest = table.latest_time()
-    bound = latest and latest - overlap
+    bound = latest - overlap if latest else None
 
     def to_commit(upsert: Upsert, tally: Tally) -> Properties:
         load = Load(bound, upsert.rows_added, upsert.rows_removed)
         return {**(properties or {}), **(record(load, tally) if record else {})}
 
-    upsert = table.upsert(newer_than(rows, table.spec.time_column, bound), key, to_commit)
+    upsert = table.upsert(rows_after(bound), key, to_commit)
     return Load(bound, upsert.rows_added, upsert.rows_removed)

@@ -24,22 +24,38 @@ BEHAVIOUR = ("total_purchases", "total_spent", "total_listings")
 _COORDINATES = tuple(f"log1p(greatest({column}, 0))" for column in BEHAVIOUR)
 # K-means can settle in a poor local optimum; the best of a few starts is kept.
 STARTS = 4
+# Users are merged on a grid of this width, unless that would leave too few points to tell groups apart.
+CELL_WIDTH = 0.05
+MIN_CELLS = 100
 
 
-def fit_centres(users: DataFrame, clusters: int, scratch: Scratch) -> tuple[list[list[float]], float]:
-    """The centres, ordered by spend, and the users' summed squared distance to them.
+def _weighted_points(users: DataFrame, scratch: Scratch) -> DataFrame | None:
+    """The mean ``point`` and the ``count`` of the users in each cell; None without users.
 
-    Equal users become one weighted point first: the many who do nothing cost no more than one.
+    The cells are bounded by the range of the logarithms, so the many passes of k-means read a small
+    table however many users there are.
     """
-    counted = users.groupBy(*BEHAVIOUR).count().selectExpr(f"array({', '.join(_COORDINATES)}) AS point", "count")
-    points, seen = scratch.save_with(counted, F.expr("count(*) AS points"))
-    if not seen["points"]:
+    point = F.array(*(F.avg(F.expr(coordinate)) for coordinate in _COORDINATES))
+    on_grid = [F.floor(F.expr(coordinate) / CELL_WIDTH) for coordinate in _COORDINATES]
+    for cell, enough in ((on_grid, MIN_CELLS), (BEHAVIOUR, 1)):
+        cells = users.groupBy(*cell).agg(point.alias("point"), F.count("*").alias("count"))
+        points, seen = scratch.save_with(cells.select("point", "count"), F.count("*").alias("cells"))
+        if seen["cells"] >= enough:
+            return points
+    return None
+
+
+def fit_centres(users: DataFrame, clusters: int, scratch: Scratch) -> tuple[list[list[float]], float]:
+    """The centres, ordered by spend, and the weighted points' summed squared distance to them."""
+    points = _weighted_points(users, scratch)
+    if points is None:
         return [], 0.0
     vectors = points.select(array_to_vector("point").alias("features"), "count")
     fits = (KMeans(k=clusters, seed=seed, weightCol="count", maxIter=50, tol=5e-3) for seed in range(STARTS))
     models = concurrently(users.sparkSession, [partial(fit.fit, vectors) for fit in fits])
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda c: c[1]), best.summary.trainingCost
+    centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda centre: centre[1])
+    return centres, best.summary.trainingCost
 
 
 def assign(users: DataFrame, centres: list[list[float]]) -> DataFrame:
@@ -53,7 +69,9 @@ def assign(users: DataFrame, centres: list[list[float]]) -> DataFrame:
     )
 
 
-def buyer_clusters(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clusters: int = 6) -> DataFrame:
+def buyer_clusters(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clusters: int = 6
+) -> DataFrame:
     """Learn six groups of users from how much they buy, spend and list; store the centres and each user's group."""
     warehouse = Warehouse(spark, warehouse_dir)
     with Scratch(spark) as scratch:
@@ -61,9 +79,7 @@ def buyer_clusters(spark: SparkSession, data_dir: str, warehouse_dir: str | None
         centres, cost = fit_centres(users, clusters, scratch)
         schema = "cluster_id int, " + ", ".join(f"log_{column} double" for column in BEHAVIOUR)
         described = local_frame(spark, [(number, *centre) for number, centre in enumerate(centres)], schema)
-        _, assignments = concurrently(
-            spark,
-            [partial(warehouse.publish, CENTRES, described), partial(warehouse.publish, ASSIGNMENTS, assign(users, centres))],
-        )
+        results = {CENTRES: described, ASSIGNMENTS: assign(users, centres)}
+        concurrently(spark, [partial(warehouse.table(spec).replace, rows) for spec, rows in results.items()])
     Registry(warehouse, ASSIGNMENTS.name).record({"centres": centres}, squared_distances=cost)
-    return assignments
+    return warehouse.read(ASSIGNMENTS)

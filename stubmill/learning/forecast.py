@@ -53,12 +53,13 @@ def forecast(daily: DataFrame, start: date) -> DataFrame:
     days = daily.selectExpr(
         "*", f"datediff(DATE '{start}', sale_date) AS days_ago", "IF(is_holiday, 0, dayofweek(sale_date)) AS kind"
     )
-    of_week = F.avg(F.col("revenue").cast("double")).over(Window.partitionBy("category_group", F.expr("(days_ago - 1) DIV 7")))
-    ratios = days.where("days_ago > 0").select("kind", F.try_divide(F.col("revenue").cast("double"), of_week).alias("ratio"))
+    revenue = F.col("revenue").cast("double")
+    of_week = F.avg(revenue).over(Window.partitionBy("category_group", F.expr("(days_ago - 1) DIV 7")))
+    ratios = days.where("days_ago > 0").select("kind", F.try_divide(revenue, of_week).alias("ratio"))
     factors = ratios.groupBy("kind").agg(F.median("ratio").alias("typical"))
 
     group = Window.partitionBy("category_group")
-    recent = F.when(F.col("days_ago").between(1, LEVEL_DAYS), F.col("revenue").cast("double"))
+    recent = F.when(F.col("days_ago").between(1, LEVEL_DAYS), revenue)
     return (
         days.where(F.col("days_ago") <= LEVEL_DAYS)
         .join(factors, "kind", "left")
@@ -83,8 +84,9 @@ def category_revenue_forecast(
     The actual revenue is shown beside it, and the error is reported next to that of the last four weeks' mean.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    span = (start - timedelta(days=PATTERN_DAYS), start + timedelta(days=HORIZON_DAYS))
-    published = warehouse.publish(FORECAST, forecast(materialize(daily_revenue(Sources(spark, data_dir), *span)), start))
+    first, end = start - timedelta(days=PATTERN_DAYS), start + timedelta(days=HORIZON_DAYS)
+    daily = materialize(daily_revenue(Sources(spark, data_dir), first, end))
+    published = warehouse.publish(FORECAST, forecast(daily, start))
     errors = published.selectExpr(
         *(f"sum(abs({name}_revenue - actual_revenue)) AS {name}_error" for name in ("forecast", "baseline"))
     )

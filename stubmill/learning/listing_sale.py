@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stubmill.functions.times import moment
 from stubmill.learning.classifier import learn_and_predict
 from stubmill.operators.joins import lookup
-from stubmill.operators.sizing import materialize
+from stubmill.operators.sizing import materialize, measured
 from stubmill.sources import Sources
 from stubmill.warehouse import TableSpec, Warehouse
 
@@ -41,8 +41,10 @@ def describe_listings(listings: DataFrame, events: DataFrame) -> DataFrame:
         )
         .where(F.col("listed_at").isNotNull())
     )
-    market = offers.groupBy("event_id").agg(F.avg("log_price").alias("going_rate"), F.count("*").alias("event_listings"))
-    return lookup(lookup(offers, market, "event_id"), events.select("event_id", "start_at"), "event_id")
+    market = offers.groupBy("event_id").agg(
+        F.avg("log_price").alias("going_rate"), F.count("*").alias("event_listings")
+    )
+    return lookup(offers, measured(market.join(events.select("event_id", "start_at"), "event_id", "left")), "event_id")
 
 
 def with_outcome(listings: DataFrame, sales: DataFrame, start: datetime | None, end: datetime) -> DataFrame:
@@ -72,7 +74,7 @@ def listing_sale_model(
     The model learns only from listings whose two weeks were over before the cutoff.
     """
     sources = Sources(spark, data_dir)
-    listings = materialize(describe_listings(sources.listings, sources.events))
+    listings = describe_listings(sources.listings, sources.events)
     training = with_outcome(listings, sources.sales, None, cutoff - HORIZON)
     cases = with_outcome(listings, sources.sales, cutoff, until)
     columns = ["listing_id", "listed_at", "sold"]

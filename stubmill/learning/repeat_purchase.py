@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stubmill.functions.times import month_start
 from stubmill.learning.classifier import learn_and_predict
 from stubmill.sources import Sources
 from stubmill.warehouse import TableSpec, Warehouse
@@ -26,14 +27,9 @@ FEATURES = {
 }
 
 
-def _months_later(day: date, months: int) -> date:
-    number = day.year * 12 + day.month - 1 + months
-    return date(number // 12, number % 12 + 1, 1)
-
-
 def buyers_at(sales: DataFrame, users: DataFrame, cutoff: date) -> DataFrame:
     """Each known user who bought before ``cutoff``: how often and how lately, and whether they ``bought_again``."""
-    end = _months_later(cutoff, HORIZON_MONTHS)
+    end = month_start(cutoff, HORIZON_MONTHS)
     days = (
         sales.where(f"sale_at < TIMESTAMP_NTZ '{end}'")
         .groupBy(F.col("buyer_id").alias("user_id"), F.expr(f"datediff(DATE '{cutoff}', date(sale_at)) AS days_ago"))
@@ -57,8 +53,8 @@ def repeat_purchase_model(
 
     The model learns from the same question asked two months earlier, whose answers are all known by then.
     """
-    sources = Sources(spark, data_dir)
-    training = buyers_at(sources.sales, sources.users, _months_later(cutoff, -HORIZON_MONTHS))
+    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, warehouse_dir)
+    training = buyers_at(sources.sales, sources.users, month_start(cutoff, -HORIZON_MONTHS))
     cases = buyers_at(sources.sales, sources.users, cutoff)
     columns = ["user_id", "past_purchases", "bought_again"]
-    return learn_and_predict(Warehouse(spark, warehouse_dir), PREDICTIONS, training, cases, FEATURES, "bought_again", columns)
+    return learn_and_predict(warehouse, PREDICTIONS, training, cases, FEATURES, "bought_again", columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stubmill.functions.amounts import mean, net_revenue, or_zero, safe_divide, total
-from stubmill.operators.joins import lookup, lookup_reference
+from stubmill.operators.joins import lookup, lookup_small
 from stubmill.operators.sizing import grouped_by, reads_little
 from stubmill.sources import Sources
 from stubmill.warehouse import TableSpec, Warehouse
@@ -18,17 +18,48 @@ SALES_ENRICHED = TableSpec("intermediate", "int_sales_enriched", control_column=
 USER_STATS = TableSpec("intermediate", "int_user_stats", control_column="total_spent")
 
 ENRICHED_COLUMNS = (
-    *("sale_id", "listing_id", "seller_id", "buyer_id"),
-    *("quantity_sold", "price_paid", "commission", "net_revenue", "commission_rate", "sale_at"),
-    *("event_id", "event_name", "event_start_at"),
-    *("category_id", "category_name", "category_group"),
-    *("venue_id", "venue_name", "venue_city", "venue_state", "venue_seats"),
-    *("sale_date", "sale_day", "sale_week", "sale_month", "sale_quarter", "sale_year", "is_holiday"),
+    "sale_id",
+    "listing_id",
+    "seller_id",
+    "buyer_id",
+    "quantity_sold",
+    "price_paid",
+    "commission",
+    "net_revenue",
+    "commission_rate",
+    "sale_at",
+    "event_id",
+    "event_name",
+    "event_start_at",
+    "category_id",
+    "category_name",
+    "category_group",
+    "venue_id",
+    "venue_name",
+    "venue_city",
+    "venue_state",
+    "venue_seats",
+    "sale_date",
+    "sale_day",
+    "sale_week",
+    "sale_month",
+    "sale_quarter",
+    "sale_year",
+    "is_holiday",
 )
 
 PROFILE_COLUMNS = (
-    *("user_id", "username", "first_name", "last_name", "city", "state"),
-    *("likes_sports", "likes_concerts", "likes_theatre", "likes_broadway", "likes_musicals"),
+    "user_id",
+    "username",
+    "first_name",
+    "last_name",
+    "city",
+    "state",
+    "likes_sports",
+    "likes_concerts",
+    "likes_theatre",
+    "likes_broadway",
+    "likes_musicals",
 )
 
 
@@ -53,7 +84,7 @@ def with_event(rows: DataFrame, events: DataFrame, how: str = "left") -> DataFra
 
 def with_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
     details = categories.selectExpr("category_id", "category_id AS _matched", "category_name", "category_group")
-    return _keep_matched_id(lookup_reference(rows, details, "category_id"), "category_id")
+    return _keep_matched_id(lookup_small(rows, details, "category_id"), "category_id")
 
 
 def with_event_category(rows: DataFrame, events: DataFrame, categories: DataFrame) -> DataFrame:
@@ -70,13 +101,13 @@ def with_venue(rows: DataFrame, venues: DataFrame) -> DataFrame:
         "state AS venue_state",
         "seats AS venue_seats",
     )
-    return _keep_matched_id(lookup_reference(rows, details, "venue_id"), "venue_id")
+    return _keep_matched_id(lookup_small(rows, details, "venue_id"), "venue_id")
 
 
 def with_calendar(rows: DataFrame, dates: DataFrame) -> DataFrame:
     """Add the booking day named by ``date_id``, which need not be the day of ``sale_at``."""
     parts = (f"`{part}` AS sale_{part}" for part in ("date", "day", "week", "month", "quarter", "year"))
-    return lookup_reference(rows, dates.selectExpr("date_id", *parts, "is_holiday"), "date_id")
+    return lookup_small(rows, dates.selectExpr("date_id", *parts, "is_holiday"), "date_id")
 
 
 def enrich_sales(

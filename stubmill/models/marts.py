@@ -129,7 +129,12 @@ def top_events(enriched: DataFrame) -> DataFrame:
     return join_groups(figures, _distinct_sales(enriched, keys), keys).select(
         "event_id",
         *names,
-        *("sale_year", "total_sales", "total_tickets_sold", "gross_revenue", "net_revenue", "avg_sale_price"),
+        "sale_year",
+        "total_sales",
+        "total_tickets_sold",
+        "gross_revenue",
+        "net_revenue",
+        "avg_sale_price",
         safe_divide("net_revenue", "total_tickets_sold").alias("revenue_per_ticket"),
     )
 
@@ -151,15 +156,27 @@ def venue_performance(enriched: DataFrame) -> DataFrame:
     )
     return figures.join(_distinct_sales(placed, ["venue_id"]), "venue_id").select(
         *venue,
-        *("total_events", "total_sales", "total_tickets_sold"),
-        *("total_net_revenue", "avg_sale_revenue", "avg_seat_fill_rate"),
+        "total_events",
+        "total_sales",
+        "total_tickets_sold",
+        "total_net_revenue",
+        "avg_sale_revenue",
+        "avg_seat_fill_rate",
     )
 
 
 def user_segments(stats: DataFrame) -> DataFrame:
     return stats.select(
-        *("user_id", "username", "city", "state"),
-        *("total_purchases", "total_spent", "avg_order_value", "total_sales", "total_earned", "total_listings"),
+        "user_id",
+        "username",
+        "city",
+        "state",
+        "total_purchases",
+        "total_spent",
+        "avg_order_value",
+        "total_sales",
+        "total_earned",
+        "total_listings",
         buyer_segment().alias("buyer_segment"),
         seller_segment().alias("seller_segment"),
         interest_segment().alias("interest_segment"),

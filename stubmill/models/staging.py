@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from stubmill.files import Files
 from stubmill.sources import Sources, SourceTable, tables
 from stubmill.warehouse.version import View
 
@@ -16,7 +17,8 @@ STAGED_SOURCES = {
 }
 
 
-def staged_view(sources: Sources, table: SourceTable, location: str) -> View:
-    """The view over a source at ``location``, once it is certain that the source has all its columns."""
+def staged_view(sources: Sources, table: SourceTable) -> View:
+    """The view over a source, once it is certain that the source has all its columns."""
     sources.verify(table)
-    return View(location, table.raw_schema, table.renames)
+    path = sources.path(table)
+    return View(Files(sources.spark, path).absolute(path), table.raw_schema, table.renames)

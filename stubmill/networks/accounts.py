@@ -22,7 +22,8 @@ def account_links(users: DataFrame) -> DataFrame:
     """
     email = F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase)
     phone = F.regexp_replace("phone", "[^0-9]", "")
-    contacts = users.select("user_id", F.posexplode(F.array(email, phone)).alias("kind", "contact")).where("contact <> ''")
+    stated = users.select("user_id", F.posexplode(F.array(email, phone)).alias("kind", "contact"))
+    contacts = stated.where(F.col("contact") != "")
     shared = contacts.groupBy("kind", "contact").agg(F.min("user_id").alias("first_id"), F.count("*").alias("accounts"))
     firsts = measured(shared.where("accounts > 1").drop("accounts"))
     return lookup(contacts, firsts, ["kind", "contact"], "inner").select("user_id", "first_id")

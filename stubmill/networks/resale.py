@@ -8,17 +8,27 @@ from pyspark.sql import functions as F
 from stubmill.operators.graphs import roots
 from stubmill.operators.joins import lookup
 from stubmill.operators.ordering import latest_before
-from stubmill.operators.sizing import materialize
+from stubmill.operators.sizing import materialize, measured
+from stubmill.quality.checks import Unique
 from stubmill.sources import Sources
 
 _TRACEABLE = ("event_id", "seller_id", "buyer_id", "sale_at")
 
 
 def unambiguous_sales(sales: DataFrame) -> DataFrame:
-    """One row per sale id whose rows are all copies, and which names its event, both parties and its time."""
-    others = F.struct(*(column for column in sales.columns if column != "sale_id"))
-    extremes = sales.groupBy("sale_id").agg(F.min(others).alias("row"), F.max(others).alias("greatest"))
-    return extremes.where("row = greatest").select("sale_id", "row.*").dropna(subset=_TRACEABLE)
+    """One row per sale id whose rows are all copies, and which names its event, both parties and its time.
+
+    The repeated ids are found first, so that only their rows are shuffled whole.
+    """
+    repeated = measured(Unique("sale_id").offending_values(sales, {}).select("sale_id"))
+    copies = (
+        lookup(sales, repeated, "sale_id", "semi")
+        .groupBy("sale_id")
+        .agg(F.min(F.struct(*sales.columns)).alias("least"), F.max(F.struct(*sales.columns)).alias("greatest"))
+        .where(F.col("least") == F.col("greatest"))
+        .select("least.*")
+    )
+    return lookup(sales, repeated, "sale_id", "anti").unionByName(copies).dropna(subset=_TRACEABLE)
 
 
 def chains(sales: DataFrame) -> DataFrame:
@@ -35,7 +45,8 @@ def chains(sales: DataFrame) -> DataFrame:
     return (
         lookup(lineage, origins, "origin_sale_id", "inner")
         .join(traced, "sale_id")
-        .selectExpr("sale_id", "event_id", "parent_sale_id", "origin_sale_id", "depth", "unit_price / origin_price AS markup")
+        .withColumn("markup", F.col("unit_price") / F.col("origin_price"))
+        .select("sale_id", "event_id", "parent_sale_id", "origin_sale_id", "depth", "markup")
     )
 
 

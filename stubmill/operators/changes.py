@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stubmill.functions.times import moment
 from stubmill.operators.joins import as_list, key_set, lookup
 
 
+def newer_than(rows: DataFrame, time_column: str, bound: datetime | None) -> DataFrame:
+    """The rows strictly later than ``bound``, or all without one. As a literal the bound reaches the scan."""
+    return rows if bound is None else rows.where(F.col(time_column) > moment(bound))
+
+
 def latest_per_key(
     rows: DataFrame, key: str | Sequence[str], order: str | Sequence[str], *figures: Column
 ) -> DataFrame:

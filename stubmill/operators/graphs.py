@@ -1,6 +1,6 @@
-"""Graph algorithms as rounds of joins.
+"""Graph algorithms as repeated joins.
 
-Every round is saved to the shared folder, so its plan stays short and a lost executor costs one round.
+Every pass is saved to the shared folder, so its plan stays short and a lost executor costs one pass.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     """Give each ``node`` the smallest id of its ``component``; that smallest node itself has no row.
 
     The alternating star algorithm of Kiveris and others, "Connected Components in MapReduce and Beyond"
-    (2014): the number of links never grows, and the rounds grow with the logarithm of a chain's length.
+    (2014): the number of links never grows, and the passes grow with the logarithm of a chain's length.
     """
     scratch = Scratch(edges.sparkSession)
     ends = (f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS parent")
@@ -55,7 +55,7 @@ def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
 def roots(parents: DataFrame) -> DataFrame:
     """For a forest given as ``node`` and ``parent``, add each node's ``root`` and its ``depth`` below it.
 
-    Each round lets an unfinished node jump to its ancestor's ancestor, so the rounds grow with the
+    Each pass lets an unfinished node jump to its ancestor's ancestor, so the passes grow with the
     logarithm of the depth. Finished nodes are not written again.
     """
     scratch = Scratch(parents.sparkSession)

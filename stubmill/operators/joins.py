@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +12,7 @@ from pyspark.sql.types import IntegralType, TimestampNTZType
 from stubmill.operators.sizing import Scratch, estimated_bytes, fits_broadcast, shuffle_partitions
 
 MAX_HOT_KEYS = 1000
-MAX_REFERENCE_BYTES = 16 * 1024 * 1024
+MAX_SMALL_TABLE_BYTES = 16 * 1024 * 1024
 SALT = "_salt"
 
 
@@ -109,11 +107,11 @@ def lookup(
     return _join(hot.scatter(rows), hot.replicate(alike), [*keys, SALT], how, condition, null_safe).drop(SALT)
 
 
-def lookup_reference(rows: DataFrame, reference: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup_small(rows: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join a table that does not grow with the business, such as the calendar; its size is still checked."""
-    if estimated_bytes(reference) <= MAX_REFERENCE_BYTES:
-        return rows.join(F.broadcast(reference), as_list(on), how)
-    return lookup(rows, reference, on, how)
+    if estimated_bytes(small) <= MAX_SMALL_TABLE_BYTES:
+        return rows.join(F.broadcast(small), as_list(on), how)
+    return lookup(rows, small, on, how)
 
 
 def within_range(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
@@ -156,8 +154,3 @@ def missing_keys(child: DataFrame, column: str, parent: DataFrame, field: str) -
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join two aggregates on their grouping columns, where null is a group like any other."""
     return _join(left, right, list(keys), how, None, null_safe=True)
-
-
-def all_equal(pairs: Sequence[tuple[str, str]]) -> Column:
-    """True if every pair of columns agrees, null equalling null."""
-    return reduce(and_, (F.col(one).eqNullSafe(F.col(other)) for one, other in pairs))

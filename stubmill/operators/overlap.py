@@ -1,89 +1,102 @@
-"""For each set, the few sets that overlap it most, exactly and without pairing up the sets of a busy member."""
+"""For each set, the few sets that overlap it most, exactly.
+
+Two sets are compared only if they share a member, and a member who is in a great many sets would still
+make that nearly all pairs. So the busiest members are never paired up: each set carries them as a bit
+mask, and they nominate a few neighbours per set. The others are counted in tiles of bounded size.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stubmill.operators.joins import lookup
 from stubmill.operators.ordering import top_per_group
-from stubmill.operators.sizing import Scratch, measured, shuffle_partitions
+from stubmill.operators.sizing import materialize, shuffle_partitions
 
-BUSY_ABOVE = 256
+BLOCK_SIZE = 256
+MASK_BITS = 62
 
 
-def _shared_by_quiet_members(memberships: DataFrame) -> DataFrame:
-    """Count, for two sets in either order, the members in both. No member here is in many sets."""
-    baskets = memberships.groupBy("member").agg(F.expr("sort_array(collect_list(struct(id, size))) AS sets"))
-    counted = (
-        baskets.repartition(shuffle_partitions(memberships.sparkSession), "member")
-        .selectExpr("sets", "posexplode(sets) AS (place, one)")
-        .selectExpr("one.*", "inline(slice(sets, place + 2, size(sets))) AS (other_id, other_size)")
-        .groupBy("id", "size", "other_id", "other_size")
-        .agg(F.count("*").alias("shared"))
-    )
-    forth = "struct(id, size, other_id, other_size)"
-    back = "struct(other_id AS id, other_size AS size, id AS other_id, size AS other_size)"
-    return counted.selectExpr(f"inline(array({forth}, {back}))", "shared")
+def _bit_of_member(busiest: Sequence[int]) -> Column:
+    """1 for the busiest member, 2 for the next, then 4 and so on; 0 for everyone else."""
+    place = F.array_position(F.lit(list(busiest)).cast("array<bigint>"), F.col("member"))
+    return F.lit([0, *(1 << number for number in range(len(busiest)))]).cast("array<bigint>")[place]
 
 
-def _with_busy_members(quiet_pairs: DataFrame, busy: DataFrame, count: int, scratch: Scratch) -> DataFrame:
-    """Add what busy members contribute, working on classes of sets that have the same busy members.
+def _nearest(pairs: DataFrame, count: int) -> DataFrame:
+    scored = pairs.withColumn("similarity", F.expr("shared / (both_sizes - shared)"))
+    return top_per_group(scored, ["id"], [F.desc("similarity"), "other_id"], count)
 
-    Between two sets that share only busy members, the overlap depends on their classes alone, and for a
-    given overlap the smaller set is the more similar. So each set needs just the ``count`` smallest others
-    per overlap, and a member who is in every set adds a handful of candidates per set instead of all.
+
+def _counted_pairs(rows: DataFrame) -> DataFrame:
+    """The whole overlap of every two sets that share an ordinary member, in both directions.
+
+    A member's sets are dealt into ``blocks`` blocks, usually one, and a tile holds two of them. No group
+    is larger than a tile, and the tiles of one member go to different tasks.
     """
-    classes = scratch.save(
-        busy.groupBy("id", "size").agg(
-            F.expr("struct(bit_xor(xxhash64(member, 1)) AS high, bit_xor(xxhash64(member, 2)) AS low) AS class")
-        )
+    tiles = (
+        rows.withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
+        .withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .repartition(shuffle_partitions(rows.sparkSession), "member", "low", "high")
+        .groupBy("member", "low", "high")
+        .agg(F.expr("sort_array(collect_list(struct(id, size, mask, block))) AS sets"))
     )
-    smallest = scratch.save(top_per_group(classes, ["class"], ["size", "id"], count + 1))
-    exemplars = smallest.where("position = 1").select("id", "class")
-    members = scratch.save(lookup(busy, exemplars, "id", "inner").select("member", "class"))
-    spread = members.repartition(shuffle_partitions(busy.sparkSession), "class")
-    overlaps = scratch.save(
-        lookup(spread, members.withColumnRenamed("class", "other_class"), "member", "inner")
-        .groupBy("class", "other_class")
-        .agg(F.count("*").alias("busy_shared"))
+    counted = (
+        tiles.selectExpr("low = high AS one_block", "sets", "posexplode(sets) AS (place, one)")
+        .selectExpr("one_block", "one", "explode(slice(sets, place + 2, size(sets))) AS other")
+        .where("one_block OR one.block <> other.block")
+        .groupBy(F.expr("one.id AS low_id"), F.expr("other.id AS high_id"))
+        .agg(
+            F.expr("max(one.size + other.size) AS both_sizes"),
+            F.expr("count(*) + max(bit_count(one.mask & other.mask)) AS shared"),
+        )
     )
+    return counted.selectExpr("stack(2, low_id, high_id, high_id, low_id) AS (id, other_id)", "both_sizes", "shared")
 
-    others = smallest.selectExpr("class AS other_class", "id AS other_id", "size AS other_size")
-    nearest = top_per_group(
-        lookup(overlaps, others, "other_class", "inner"), ["class", "busy_shared"], ["other_size", "other_id"], count + 1
-    )
-    nominated = lookup(classes, measured(nearest.select("class", "other_id", "other_size", "busy_shared")), "class", "inner")
 
-    classified = lookup(quiet_pairs, classes.select("id", "class"), "id")
-    classified = lookup(classified, classes.selectExpr("id AS other_id", "class AS other_class"), "other_id")
-    completed = lookup(classified, overlaps, ["class", "other_class"])
-    pair = ("id", "size", "other_id", "other_size")
+def _nominated_pairs(rows: DataFrame, count: int) -> DataFrame:
+    """For each set, all that could be among its nearest while sharing only masked members with it.
+
+    Take the least busy member that two such sets share. Any of that member's sets with the same busier
+    members overlaps the first set at least as much, and the smaller is the nearer. So each combination
+    of busier members puts forward only its smallest sets: the busiest member adds ``count + 1``
+    candidates per set, even if it is in all of them, and the next at most twice as many.
+    """
+    combinations = rows.withColumn("busier", F.expr("mask & (bit - 1)"))
+    smallest = top_per_group(combinations, ["bit", "busier"], ["size", "id"], count + 1)
+    nominees = materialize(smallest.selectExpr("bit", "id AS other_id", "size AS other_size", "mask AS other_mask"))
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), "id")
     return (
-        completed.selectExpr(*pair, "shared + coalesce(busy_shared, 0) AS shared")
-        .union(nominated.where("id <> other_id").select(*pair, "busy_shared"))
-        .groupBy(*pair)
-        .agg(F.max("shared").alias("shared"))
+        lookup(spread, nominees, "bit", "inner")
+        .where("id <> other_id")
+        .selectExpr("id", "other_id", "size + other_size AS both_sizes", "bit_count(mask & other_mask) AS shared")
     )
 
 
-def most_similar_sets(memberships: DataFrame, count: int, busy_above: int = BUSY_ABOVE) -> DataFrame:
+def most_similar_sets(
+    memberships: DataFrame, count: int, block_size: int = BLOCK_SIZE, mask_bits: int = MASK_BITS
+) -> DataFrame:
     """For distinct rows of set ``id`` and ``member``, each set's ``count`` nearest by Jaccard similarity.
 
     Returns ``id``, ``position``, ``other_id``, ``shared`` and ``similarity``; the smaller id wins a tie.
-    Members who are in at most ``busy_above`` sets are counted directly, which bounds the work per row.
-    The busy ones are not left out but handled by classes, so the limit never changes the result.
+    ``block_size`` and ``mask_bits`` decide how the work is done and never change the result.
     """
-    scratch = Scratch(memberships.sparkSession)
-    rows = scratch.save(memberships.select("id", "member"))
-    sized = lookup(rows, rows.groupBy("id").agg(F.count("*").alias("size")), "id", "inner")
-    counts = rows.groupBy("member").count()
-    busy, seen = scratch.save_with(counts.where(F.col("count") > busy_above).select("member"), F.expr("count(*) AS members"))
-
-    pairs = _shared_by_quiet_members(lookup(sized, busy, "member", "anti"))
-    if seen["members"]:
-        busy_rows = scratch.save(lookup(sized, busy, "member", "semi"))
-        pairs = _with_busy_members(pairs, busy_rows, count, scratch)
-    scored = pairs.selectExpr("id", "other_id", "shared", "shared / (size + other_size - shared) AS similarity")
-    best = top_per_group(scored, ["id"], [F.desc("similarity"), "other_id"], count)
-    return best.select("id", "position", "other_id", "shared", "similarity")
+    rows = materialize(memberships.select("id", "member"))
+    busy = materialize(rows.groupBy("member").count().where(F.col("count") > block_size))
+    busiest = [row["member"] for row in busy.orderBy(F.desc("count"), "member").take(mask_bits)]
+
+    marked = rows.withColumn("bit", _bit_of_member(busiest))
+    sets = marked.groupBy("id").agg(F.count("*").alias("size"), F.bit_or("bit").alias("mask"))
+    blocks = busy.select("member", F.ceil(F.col("count") / block_size).alias("blocks"))
+    ordinary = lookup(marked.where("bit = 0"), blocks, "member").fillna({"blocks": 1})
+    nearest = _nearest(_counted_pairs(lookup(ordinary, sets, "id", "inner")), count)
+    if busiest:
+        masked = materialize(lookup(marked.where("bit > 0"), sets, "id", "inner"))
+        candidates = nearest.unionByName(_nearest(_nominated_pairs(masked, count), count))
+        merged = candidates.groupBy("id", "other_id", "both_sizes").agg(F.max("shared").alias("shared"))
+        nearest = _nearest(merged, count)
+    return nearest.select("id", "position", "other_id", "shared", "similarity")

@@ -1,54 +1,42 @@
-"""Telling whether a model's definition has changed since it was deployed."""
+"""Telling whether a model's definition has changed since it was deployed.
+
+A model is identified by the logical plan that it builds. That covers every helper and constant it uses,
+however deep, and ignores edits that change nothing, such as comments and renamed variables.
+"""
 
 from __future__ import annotations
 
-import ast
 import hashlib
-import inspect
-import textwrap
-from collections.abc import Callable, Iterator
-from dataclasses import is_dataclass
-from types import CodeType
-
-from stubmill.plans.project import Model
-
-# These packages decide how rows are moved and stored but not which rows result.
-_PLUMBING = ("stubmill.operators", "stubmill.warehouse", "stubmill.session", "pyspark")
-_CONSTANTS = (str, int, float, tuple, list, dict)
-
-
-def _names_used(code: CodeType) -> Iterator[str]:
-    yield from code.co_names
-    for constant in code.co_consts:
-        if isinstance(constant, CodeType):
-            yield from _names_used(constant)
-
-
-def _logic(function: Callable) -> str:
-    """The function's code without its comments, docstring and layout."""
-    source = textwrap.dedent(inspect.getsource(function))
-    try:
-        definition = ast.parse(source).body[0]
-    except SyntaxError:
-        return source
-    if isinstance(definition, ast.FunctionDef) and ast.get_docstring(definition):
-        definition.body.pop(0)
-    return ast.unparse(definition)
-
-
-def _describe(value: object, seen: set[object]) -> Iterator[str]:
-    """A constant's value, or a function's logic followed by that of everything it refers to."""
-    if isinstance(value, _CONSTANTS) or is_dataclass(value):
-        yield repr(value)
-    elif inspect.isfunction(value) and value not in seen and not value.__module__.startswith(_PLUMBING):
-        seen.add(value)
-        yield _logic(value)
-        referred = [value.__globals__.get(name) for name in _names_used(value.__code__)]
-        for other in (*referred, *(cell.cell_contents for cell in value.__closure__ or ())):
-            yield from _describe(other, seen)
-
-
-def fingerprint(model: Model) -> str:
-    """A hash of the model's settings and checks, and of its function with the helpers and constants it uses."""
-    settings = (model.spec, model.inputs, model.source, model.unique_key, model.checks)
-    return hashlib.sha256("\n".join([repr(settings), *_describe(model.build, set())]).encode()).hexdigest()
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stubmill.plans.project import Project
+from stubmill.session import local_frame, session_with
+
+# Spark numbers columns and lambda variables anew each time that it builds a plan.
+_SERIAL_NUMBERS = re.compile(r"#\d+|(?<=lambda [xyz])_\d+")
+
+
+def _plan_text(rows: DataFrame) -> str:
+    rows.createOrReplaceTempView("model")
+    explained = rows.sparkSession.sql("EXPLAIN EXTENDED TABLE model").first()[0]
+    analyzed = explained.partition("== Analyzed Logical Plan ==")[2].partition("== Optimized Logical Plan ==")[0]
+    return _SERIAL_NUMBERS.sub("", analyzed)
+
+
+def fingerprints(spark: SparkSession, project: Project) -> dict[str, str]:
+    """A hash of each model's settings, its checks and the plan that it builds on empty inputs. No data is read."""
+    session = session_with(spark, {"spark.sql.debug.maxToStringFields": str(2**31 - 1)})
+    empty: dict[str, DataFrame] = {}
+    hashes = {}
+    for model in project:
+        if model.source:
+            plan, schema = "", model.source.staged_schema
+        else:
+            rows = model.build(*(empty[name] for name in model.inputs))
+            plan, schema = _plan_text(rows), rows.schema
+        empty[model.name] = local_frame(session, [], schema)
+        definition = (model.spec, model.inputs, model.source, model.unique_key, model.checks, plan)
+        hashes[model.name] = hashlib.sha256(repr(definition).encode()).hexdigest()
+    return hashes

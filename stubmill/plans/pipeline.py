@@ -7,14 +7,13 @@ import time
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from stubmill.incremental.loading import load_recent
 from stubmill.models.staging import staged_view
+from stubmill.operators.changes import newer_than
 from stubmill.plans.project import MARKETPLACE, Model, Project
 from stubmill.plans.report import Outcome, RunLog, RunReport
 from stubmill.quality.checks import CheckResult, Relationship, run_checks
@@ -26,18 +25,7 @@ logger = logging.getLogger(__name__)
 
 COMMANDS = ("run", "test", "build")
 Selector = str | Iterable[str] | None
-
-
-@dataclass
-class _Attempt:
-    """``published`` tells for each selected model whether it is there; ``cleared``, whether its readers may start."""
-
-    run_id: str
-    number: int
-    command: str
-    full_refresh: bool
-    published: dict[str, Future[bool]] = field(default_factory=dict)
-    cleared: dict[str, Future[bool]] = field(default_factory=dict)
+FailureHandler = Callable[[RunReport], object]
 
 
 @dataclass
@@ -55,7 +43,7 @@ class Pipeline:
     retries: int = 2
     retry_pause: float = 30.0
     fallback: Warehouse | None = None
-    on_failure: Callable[[RunReport], None] | None = None
+    on_failure: FailureHandler | None = None
 
     def run(self, selector: Selector = None, *, full_refresh: bool = False) -> RunReport:
         """Publish the selected models without checking them."""
@@ -65,127 +53,167 @@ class Pipeline:
         """Check the selected models as they are published. A failing check stops no other."""
         return self.execute("test", selector)
 
-    def build(self, selector: Selector = None, *, full_refresh: bool = False) -> RunReport:
-        """Publish and check each selected model; one that fails keeps its readers from being built."""
-        return self.execute("build", selector, full_refresh=full_refresh)
-
-    def execute(self, command: str = "build", selector: Selector = "fct_sales+", *, full_refresh: bool = False) -> RunReport:
+    def build(self, selector: Selector = None, *, full_refresh: bool = False, gated: bool = True) -> RunReport:
+        """Publish and check each selected model. If ``gated``, a failing check keeps its readers from being built."""
+        return self.execute("build", selector, full_refresh=full_refresh, gated=gated)
+
+    def execute(
+        self,
+        command: str = "build",
+        selector: Selector = "fct_sales+",
+        *,
+        full_refresh: bool = False,
+        gated: bool = True,
+    ) -> RunReport:
+        """Carry out one of ``COMMANDS`` on the models that ``Project.select`` picks."""
         if command not in COMMANDS:
             raise ValueError(f"The command must be one of {', '.join(COMMANDS)}, not {command!r}.")
+        models = [model.name for model in self.project.select(selector)]
         run_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        return self._attempt(_Attempt(run_id, 1, command, full_refresh), self.project.select(selector))
+        return self._attempt(run_id, 1, _Request(command, models, full_refresh, gated))
 
     def resume(self, run_id: str | None = None) -> RunReport:
         """Finish a run, by default the latest. The models that it has published are kept as they are."""
         run_id, number, request = RunLog(self.warehouse).last_attempt(run_id)
-        attempt = _Attempt(run_id, number + 1, request["command"], request["full_refresh"])
-        return self._attempt(attempt, self.project.in_order(request["models"]))
+        return self._attempt(run_id, number + 1, _Request(**request))
 
     def publish_missing_inputs(self, selector: Selector) -> None:
         """Publish what the selected models need and nobody has published yet."""
         chosen = {model.name for model in self.project.select(selector)}
-        missing = [name for name in self.project.with_upstream(chosen) - chosen if not self._input(name).exists()]
+        missing = [name for name in self.project.with_upstream(chosen) - chosen if not self.table_of(name).exists()]
         if missing:
-            self.run(missing)
-
-    def _attempt(self, attempt: _Attempt, models: list[Model]) -> RunReport:
-        names = [model.name for model in models]
-        request = {"command": attempt.command, "models": names, "full_refresh": attempt.full_refresh}
-        RunLog(self.warehouse).open_attempt(attempt.run_id, attempt.number, request)
-        attempt.published.update({name: Future() for name in names})
-        attempt.cleared.update({name: Future() for name in names})
-        outcomes = concurrently(self.warehouse.spark, [partial(self._handle, attempt, model) for model in models])
-        report = RunReport(self.warehouse, attempt.run_id, outcomes)
+            self.run(missing).raise_on_failure()
+
+    def table_of(self, model: str) -> Table:
+        """The table from which a model's readers take it."""
+        spec = self.project[model].spec
+        table = self.warehouse.table(spec)
+        return self.fallback.table(spec) if self.fallback and not table.exists() else table
+
+    def _attempt(self, run_id: str, number: int, request: _Request) -> RunReport:
+        report = _Attempt(self, run_id, number, request).carry_out()
         if report.failed_models:
             logger.error(report.summary())
             if self.on_failure:
                 self.on_failure(report)
         return report
 
-    def _handle(self, attempt: _Attempt, model: Model) -> Outcome:
-        table = self.warehouse.table(model.spec)
-        outcome = Outcome(attempt.run_id, attempt.number, attempt.command, table.spec.namespace, model.name)
+
+@dataclass(frozen=True)
+class _Request:
+    """What a run was asked to do. It is stored, so that the run can be resumed."""
+
+    command: str
+    models: list[str]
+    full_refresh: bool
+    gated: bool
+
+
+class _Attempt:
+    """One pass over a request, with a thread per model so that independent models share the cluster.
+
+    ``_published`` tells for each model whether it is there, ``_cleared`` whether its readers may start.
+    """
+
+    def __init__(self, pipeline: Pipeline, run_id: str, number: int, request: _Request):
+        self._pipeline = pipeline
+        self._run_id = run_id
+        self._number = number
+        self._request = request
+        self._log = RunLog(pipeline.warehouse)
+        self._published: dict[str, Future[bool]] = {name: Future() for name in request.models}
+        self._cleared: dict[str, Future[bool]] = {name: Future() for name in request.models}
+
+    def carry_out(self) -> RunReport:
+        warehouse = self._pipeline.warehouse
+        self._log.open_attempt(self._run_id, self._number, asdict(self._request))
+        models = self._pipeline.project.in_order(self._request.models)
+        outcomes = concurrently(warehouse.spark, [partial(self._handle, model) for model in models])
+        return RunReport(warehouse, self._run_id, outcomes)
+
+    def _handle(self, model: Model) -> Outcome:
+        table = self._pipeline.warehouse.table(model.spec)
+        outcome = Outcome(self._run_id, self._number, self._request.command, table.spec.namespace, model.name)
         try:
-            inputs = [attempt.cleared[name] for name in model.inputs if name in attempt.cleared]
-            if attempt.command == "test" or all(cleared.result() for cleared in inputs):
+            if self._may_start(model):
                 started = time.monotonic()
-                self._work(attempt, model, table, outcome)
-                outcome.seconds = round(time.monotonic() - started, 3)
+                self._work(model, table, outcome)
+                outcome.seconds = time.monotonic() - started
         finally:
-            _resolve(attempt.published[model.name], False)
-            _resolve(attempt.cleared[model.name], outcome.status == "passed")
-        RunLog(self.warehouse).record(outcome)
+            _signal(self._published[model.name], False)
+            _signal(self._cleared[model.name], outcome.status == "passed")
+        self._log.record(outcome)
         return outcome
 
-    def _work(self, attempt: _Attempt, model: Model, table: Table, outcome: Outcome) -> None:
+    def _may_start(self, model: Model) -> bool:
+        inputs = (self._cleared[name] for name in model.inputs if name in self._cleared)
+        return self._request.command == "test" or all(cleared.result() for cleared in inputs)
+
+    def _work(self, model: Model, table: Table, outcome: Outcome) -> None:
+        checks_due = self._request.command != "run"
         try:
-            if attempt.command == "test":
-                outcome.outcome = "tested"
-                if model.source:
-                    self.sources.verify(model.source)
-            elif table.get("run_id") == attempt.run_id:
-                outcome.outcome = "kept"
-            else:
-                self._publish_with_retries(attempt, model, table, outcome)
-                outcome.outcome = "built"
-            _resolve(attempt.published[model.name], table.exists())
-            if attempt.command == "run":
-                _resolve(attempt.cleared[model.name], True)
-            else:
-                outcome.results = self._check(attempt, model, table)
-                _resolve(attempt.cleared[model.name], not outcome.failed_checks)
+            outcome.outcome = self._provide(model, table, outcome)
+            _signal(self._published[model.name], table.exists())
+            if not (checks_due and self._request.gated):
+                _signal(self._cleared[model.name], True)
+            if checks_due:
+                outcome.results = self._check(model, table)
             tally = table.tally()
             outcome.row_count, outcome.control_total = tally.rows, tally.total
         except Exception as error:
             outcome.outcome, outcome.error = "failed", _headline(error)
-            logger.error("%s failed: %s", model.name, outcome.error)
-            if attempt.command != "run":
+            logger.error("%s failed: %s", model.name, outcome.error, exc_info=logger.isEnabledFor(logging.DEBUG))
+            if checks_due:
                 outcome.results = [CheckResult(check, None) for check in model.checks]
 
-    def _publish_with_retries(self, attempt: _Attempt, model: Model, table: Table, outcome: Outcome) -> None:
+    def _provide(self, model: Model, table: Table, outcome: Outcome) -> str:
+        """See to it that the model is there, and say what that took."""
+        if self._request.command == "test":
+            if model.source:
+                self._pipeline.sources.verify(model.source)
+            return "tested"
+        if table.get("run_id") == self._run_id:
+            return "kept"
         while True:
             outcome.tries += 1
             try:
-                return self._publish(attempt, model, table)
-            except (PublishRefused, SourceSchemaError):
-                raise
+                self._publish(model, table)
+                return "built"
             except Exception as error:
-                if outcome.tries > self.retries:
+                if isinstance(error, (PublishRefused, SourceSchemaError)) or outcome.tries > self._pipeline.retries:
                     raise
                 logger.warning("%s will be tried again after: %s", model.name, _headline(error))
-                time.sleep(self.retry_pause)
+                time.sleep(self._pipeline.retry_pause)
 
-    def _publish(self, attempt: _Attempt, model: Model, table: Table) -> None:
-        stamp = {"run_id": attempt.run_id}
+    def _publish(self, model: Model, table: Table) -> None:
+        pipeline, stamp = self._pipeline, {"run_id": self._run_id}
         if model.source:
-            location = self.warehouse.files.absolute(self.sources.path(model.source))
-            table.define_view(staged_view(self.sources, model.source, location), stamp)
+            table.define_view(staged_view(pipeline.sources, model.source), stamp)
             return
-        rows = model.build(*(self._input(name).read() for name in model.inputs))
+        rows = model.build(*(pipeline.table_of(name).read() for name in model.inputs))
         if model.unique_key:
-            load_recent(table, rows, model.unique_key, full_refresh=attempt.full_refresh, properties=stamp)
+            recent = partial(newer_than, rows, model.spec.time_column)
+            load_recent(table, recent, model.unique_key, full_refresh=self._request.full_refresh, properties=stamp)
         else:
             table.replace(rows, stamp)
 
-    def _check(self, attempt: _Attempt, model: Model, table: Table) -> list[CheckResult]:
+    def _check(self, model: Model, table: Table) -> list[CheckResult]:
         """Run a model's checks, leaving out relationships to a parent that is not there to be compared with."""
-        parents: dict[str, DataFrame] = {}
-        for name in {check.parent for check in model.checks if isinstance(check, Relationship)}:
-            if attempt.published[name].result() if name in attempt.published else self._input(name).exists():
-                parents[name] = self._input(name).read()
+        named = {check.parent for check in model.checks if isinstance(check, Relationship)}
+        parents = {name: self._pipeline.table_of(name).read() for name in named if self._is_there(name)}
         due = [check for check in model.checks if not isinstance(check, Relationship) or check.parent in parents]
         return run_checks(table.read(), due, parents)
 
-    def _input(self, name: str) -> Table:
-        spec = self.project[name].spec
-        table = self.warehouse.table(spec)
-        return self.fallback.table(spec) if self.fallback and not table.exists() else table
+    def _is_there(self, name: str) -> bool:
+        return self._published[name].result() if name in self._published else self._pipeline.table_of(name).exists()
 
 
-def _resolve(signal: Future[bool], value: bool) -> None:
-    if not signal.done():
-        signal.set_result(value)
+def _signal(future: Future[bool], value: bool) -> None:
+    """Give the answer, unless one has been given."""
+    if not future.done():
+        future.set_result(value)
 
 
 def _headline(error: Exception) -> str:
-    return f"{type(error).__name__}: {str(error).strip().splitlines()[0] if str(error).strip() else ''}"
+    first_line = str(error).strip().partition("\n")[0]
+    return f"{type(error).__name__}: {first_line}"

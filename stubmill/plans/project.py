@@ -103,24 +103,28 @@ class Project:
         return self.in_order(chosen)
 
 
-def _table(spec: TableSpec, build: Callable[..., DataFrame], *inputs: str, unique_key: str | None = None) -> Model:
-    return Model(spec, inputs, build, unique_key=unique_key, checks=CHECKS[spec.name])
+def _view(name: str, source: SourceTable) -> Model:
+    return Model(TableSpec("staging", name), source=source, checks=CHECKS[name])
+
+
+def _table(spec: TableSpec, build: Callable[..., DataFrame], inputs: list[str], unique_key: str | None = None) -> Model:
+    return Model(spec, tuple(inputs), build, unique_key=unique_key, checks=CHECKS[spec.name])
 
 
 MARKETPLACE = Project(
     [
-        *(Model(TableSpec("staging", name), source=table, checks=CHECKS[name]) for name, table in STAGED_SOURCES.items()),
+        *(_view(name, source) for name, source in STAGED_SOURCES.items()),
         _table(
             intermediate.SALES_ENRICHED,
             intermediate.enrich_sales,
-            *("stg_sales", "stg_events", "stg_categories", "stg_venues", "stg_dates"),
+            ["stg_sales", "stg_events", "stg_categories", "stg_venues", "stg_dates"],
         ),
-        _table(intermediate.USER_STATS, intermediate.user_stats, "int_sales_enriched", "stg_users", "stg_listings"),
-        _table(marts.SALES_FACT, marts.sales_fact, "int_sales_enriched", unique_key="sale_id"),
-        _table(marts.USER_DIMENSION, marts.user_dimension, "int_user_stats"),
-        _table(marts.SALES_BY_CATEGORY, marts.sales_by_category, "fct_sales"),
-        _table(marts.TOP_EVENTS, marts.top_events, "int_sales_enriched"),
-        _table(marts.VENUE_PERFORMANCE, marts.venue_performance, "int_sales_enriched"),
-        _table(marts.USER_SEGMENTS, marts.user_segments, "int_user_stats"),
+        _table(intermediate.USER_STATS, intermediate.user_stats, ["int_sales_enriched", "stg_users", "stg_listings"]),
+        _table(marts.SALES_FACT, marts.sales_fact, ["int_sales_enriched"], unique_key="sale_id"),
+        _table(marts.USER_DIMENSION, marts.user_dimension, ["int_user_stats"]),
+        _table(marts.SALES_BY_CATEGORY, marts.sales_by_category, ["fct_sales"]),
+        _table(marts.TOP_EVENTS, marts.top_events, ["int_sales_enriched"]),
+        _table(marts.VENUE_PERFORMANCE, marts.venue_performance, ["int_sales_enriched"]),
+        _table(marts.USER_SEGMENTS, marts.user_segments, ["int_user_stats"]),
     ]
 )

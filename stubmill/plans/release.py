@@ -6,35 +6,32 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from stubmill.plans.fingerprint import fingerprint
+from stubmill.plans.fingerprint import fingerprints
 from stubmill.plans.pipeline import Pipeline
 from stubmill.plans.project import Project
 from stubmill.plans.report import RunReport
 from stubmill.session import local_frame
-from stubmill.warehouse import Warehouse
-from stubmill.warehouse.version import Tally
+from stubmill.warehouse import Tally, Warehouse
 
 
-class Deployments:
-    """The fingerprints of the models as production last received them, one file per deployment."""
+class Release:
+    """A version of the project, held against the one that production last received."""
 
-    def __init__(self, production: Warehouse):
+    def __init__(self, production: Warehouse, project: Project):
         self._files = production.files
         self._folder = production.state_path("deployments")
+        self._fingerprints = fingerprints(production.spark, project)
+        latest = self._files.last_name(f"{self._folder}/*.json")
+        self._number = int(latest.removesuffix(".json")) + 1 if latest else 1
+        self._deployed = self._files.read_json(f"{self._folder}/{latest}") if latest else {}
 
-    def _latest(self) -> tuple[int, dict[str, str]]:
-        name = self._files.last_name(f"{self._folder}/*.json")
-        return (int(name.removesuffix(".json")), self._files.read_json(f"{self._folder}/{name}")) if name else (0, {})
-
-    def changed_models(self, project: Project) -> set[str]:
+    @property
+    def changed_models(self) -> set[str]:
         """The models that are new or defined differently; before the first deployment, all."""
-        _, deployed = self._latest()
-        return {model.name for model in project if deployed.get(model.name) != fingerprint(model)}
+        return {name for name, fingerprint in self._fingerprints.items() if self._deployed.get(name) != fingerprint}
 
-    def record(self, project: Project) -> None:
-        number, _ = self._latest()
-        state = {model.name: fingerprint(model) for model in project}
-        self._files.create_json(f"{self._folder}/{number + 1:010d}.json", state)
+    def mark_deployed(self) -> None:
+        self._files.create_json(f"{self._folder}/{self._number:010d}.json", self._fingerprints)
 
 
 @dataclass(frozen=True)
@@ -48,10 +45,10 @@ class Trial:
     def comparison(self) -> DataFrame:
         """Rows and control total of each rebuilt model next to production's."""
         rows = []
-        for outcome in self.built:
-            table = self.production.warehouse.table(self.production.project[outcome.model].spec)
+        for tried in self.built:
+            table = self.production.warehouse.table(self.production.project[tried.model].spec)
             live = table.tally() if table.exists() else Tally()
-            rows.append((outcome.namespace, outcome.model, outcome.row_count, outcome.control_total, live.rows, live.total))
+            rows.append((tried.namespace, tried.model, tried.row_count, tried.control_total, live.rows, live.total))
         schema = (
             "namespace string, model string, row_count bigint, control_total decimal(18,2), "
             "production_row_count bigint, production_total decimal(18,2)"
@@ -65,7 +62,7 @@ def try_pull_request(production: Pipeline, number: int) -> Trial:
     ``production`` carries the request's version of the project. Every other input is read from
     production, and nothing is written there.
     """
-    changed = Deployments(production.warehouse).changed_models(production.project)
+    changed = Release(production.warehouse, production.project).changed_models
     selected = changed | production.project.readers(changed)
     close_pull_request(production.warehouse, number)
     trial = replace(production, warehouse=production.warehouse.for_pull_request(number), fallback=production.warehouse)
@@ -83,11 +80,12 @@ def deploy(production: Pipeline) -> DataFrame:
     stored only if everything was built, so a failed deployment is repeated by the next one. Returns every
     model with its ``action`` (changed, affected or unchanged) and, for a table, what it holds now.
     """
-    deployments, project = Deployments(production.warehouse), production.project
-    changed = deployments.changed_models(project)
+    project = production.project
+    release = Release(production.warehouse, project)
+    changed = release.changed_models
     affected = project.with_downstream(changed)
     production.run(affected, full_refresh=True).raise_on_failure()
-    deployments.record(project)
+    release.mark_deployed()
 
     rows = []
     for model in project:

@@ -111,7 +111,7 @@ class RunReport:
     def checks_frame(self) -> DataFrame:
         """One row per check."""
         rows = [
-            (outcome.model, result.check.name, result.check.column, result.failures, "pass" if result.passed else "fail")
+            (outcome.model, result.check.name, result.check.column, result.failures, result.status)
             for outcome in self
             for result in outcome.results or ()
         ]

@@ -102,6 +102,10 @@ class CheckResult:
     def passed(self) -> bool:
         return self.failures == 0
 
+    @property
+    def status(self) -> str:
+        return "pass" if self.passed else "fail"
+
     def __str__(self) -> str:
         return f"{self.check.name} {self.check.column}: {self.failures}"
 

@@ -70,7 +70,9 @@ def sales_of_unknown_users(sales: DataFrame, users: DataFrame) -> DataFrame:
         failing_rows(sales, check, {check.parent: users}).select(
             F.lit(check.column).alias("column_name"),
             F.col(check.column).alias("missing_user_id"),
-            *("sale_id", "price_paid", "sale_at"),
+            "sale_id",
+            "price_paid",
+            "sale_at",
         )
         for check in KNOWN_USERS
     ]

@@ -7,8 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from stubmill.session import local_frame
-from stubmill.warehouse import ContractViolation, Table
-from stubmill.warehouse.version import Tally
+from stubmill.warehouse import ContractViolation, Table, Tally
 
 _VERDICTS = (
     "candidate_no int, accepted boolean, problem string, column_name string, bad_rows bigint, "

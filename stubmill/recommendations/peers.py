@@ -31,7 +31,8 @@ def purchases(sales: DataFrame, users: DataFrame, events: DataFrame) -> DataFram
 
 def popular_with_peers(segments: DataFrame, bought: DataFrame, count: int = 5) -> DataFrame:
     """Each user's ``count`` unbought events with the most buyers among users in the same three segments."""
-    by_peers = lookup(bought, segments, "user_id", "inner").groupBy(*SEGMENTS, "event_id").agg(F.count("*").alias("score"))
+    segmented = lookup(bought, segments, "user_id", "inner")
+    by_peers = segmented.groupBy(*SEGMENTS, "event_id").agg(F.count("*").alias("score"))
     chosen = best_unseen(by_peers, segments, bought, SEGMENTS, "user_id", "event_id", count)
     return chosen.withColumnRenamed("score", "peer_buyers")
 
@@ -55,5 +56,6 @@ def segment_event_recommendations(
 def event_co_purchases(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """For each event, the five events whose audience overlaps most with its own."""
     sources = Sources(spark, data_dir)
-    audiences = purchases(sources.sales, sources.users, sources.events).selectExpr("event_id AS id", "user_id AS member")
-    return most_similar_sets(audiences, count).toDF("event_id", "position", "other_event_id", "shared_buyers", "similarity")
+    bought = purchases(sources.sales, sources.users, sources.events)
+    nearest = most_similar_sets(bought.selectExpr("event_id AS id", "user_id AS member"), count)
+    return nearest.toDF("event_id", "position", "other_event_id", "shared_buyers", "similarity")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stubmill.functions.times import moment
 from stubmill.learning.registry import Registry
 from stubmill.models.intermediate import with_category, with_venue
-from stubmill.operators.joins import lookup, lookup_reference
+from stubmill.operators.joins import lookup, lookup_small
 from stubmill.operators.ordering import top_per_group
 from stubmill.operators.shortlists import best_unseen
 from stubmill.operators.sizing import materialize
@@ -63,7 +63,13 @@ def purchase_history(sources: Sources, cutoff: datetime) -> DataFrame:
     known = lookup(pairs, sources.users.selectExpr("user_id", "state", f"{likes} AS profile"), "user_id", "inner")
     known = lookup(known, sources.events.select("event_id", "category_id", "venue_id", "start_at"), "event_id", "inner")
     return with_venue(with_category(known, sources.categories), sources.venues).selectExpr(
-        *("user_id", "state", "profile", "event_id", "venue_state", "start_at", "recent"),
+        "user_id",
+        "state",
+        "profile",
+        "event_id",
+        "venue_state",
+        "start_at",
+        "recent",
         f"coalesce(category_id, {NO_CATEGORY}) AS category_id",
     )
 
@@ -104,7 +110,8 @@ def _affinity(history: DataFrame, tastes: DataFrame) -> DataFrame:
 
     There are as many tastes as categories, so the counts form a small table that is smoothed locally.
     """
-    counted = lookup(history, tastes.select("user_id", "taste"), "user_id", "inner").groupBy("taste", "category_id").count()
+    with_taste = lookup(history, tastes.select("user_id", "taste"), "user_id", "inner")
+    counted = with_taste.groupBy("taste", "category_id").count()
     counts = {(taste, category): count for taste, category, count in counted.collect()}
     of_taste, of_category = Counter(), Counter()
     for (taste, category), count in counts.items():
@@ -124,7 +131,11 @@ def _home_lift(history: DataFrame) -> float:
     per_state = (
         located.selectExpr("state = venue_state AS at_home", "posexplode(array(state, venue_state)) AS (hosts, place)")
         .groupBy("place")
-        .agg(F.expr("count_if(hosts = 0) AS bought"), F.expr("count_if(hosts = 1) AS hosted"), F.count_if("at_home").alias("at_home"))
+        .agg(
+            F.expr("count_if(hosts = 0) AS bought"),
+            F.expr("count_if(hosts = 1) AS hosted"),
+            F.count_if("at_home").alias("at_home"),
+        )
     )
     at_home, by_chance = per_state.selectExpr(
         "sum(at_home) / 2", "try_divide(sum(CAST(bought AS DECIMAL(19)) * hosted), sum(bought))"
@@ -156,7 +167,8 @@ def recommend(model: TasteModel, bought: DataFrame, count: int) -> DataFrame:
     def with_lists(rows: DataFrame, state: str) -> DataFrame:
         return rows.withColumn("area", F.expr(f"explode(array_compact(array('anywhere', concat('in ', {state}))))"))
 
-    scored = with_lists(lookup_reference(model.demand, model.affinity, "category_id", "inner"), "venue_state").withColumn(
+    for_tastes = lookup_small(model.demand, model.affinity, "category_id", "inner")
+    scored = with_lists(for_tastes, "venue_state").withColumn(
         "score", F.col("demand") * F.col("lift") * F.when(F.col("area") == "anywhere", 1.0).otherwise(model.home_lift)
     )
     readers = with_lists(model.tastes, "state").drop("state")
@@ -191,8 +203,8 @@ def personal_event_recommendations(
     history = materialize(purchase_history(sources, cutoff))
     model = learn(warehouse, history, cutoff)
     bought = history.where(F.col("start_at") >= moment(cutoff)).select("user_id", "event_id")
-
-    later = sources.sales.where(F.col("sale_at") >= moment(cutoff)).selectExpr("buyer_id AS user_id", "event_id").distinct()
+    held_out = sources.sales.where(F.col("sale_at") >= moment(cutoff))
+    later = held_out.selectExpr("buyer_id AS user_id", "event_id").distinct()
 
     def personal() -> int:
         return _users_with_hits(warehouse.publish(RECOMMENDATIONS, recommend(model, bought, count)), later)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stubmill.functions.amounts import safe_divide, total, total_or_zero
 from stubmill.functions.segments import buyer_segment, interest_segment
-from stubmill.functions.times import moment, month_number
+from stubmill.functions.times import moment, month_number, month_start
 from stubmill.models.intermediate import with_event_category
 from stubmill.sources import Sources
 
@@ -29,7 +29,11 @@ def segment_matrix(sales: DataFrame, users: DataFrame) -> DataFrame:
         per_buyer.join(users.select("user_id", interest_segment().alias("interest_segment")), "user_id")
         .withColumn("buyer_segment", buyer_segment())
         .groupBy(*segments, "category_group")
-        .agg(F.count("*").alias("buyers"), F.sum("sales").alias("sales"), total_or_zero("revenue").alias("gross_revenue"))
+        .agg(
+            F.count("*").alias("buyers"),
+            F.sum("sales").alias("sales"),
+            total_or_zero("revenue").alias("gross_revenue"),
+        )
     )
     of_segment = F.sum("gross_revenue").over(Window.partitionBy(*segments))
     return matrix.withColumn("revenue_share", safe_divide("gross_revenue", of_segment))
@@ -49,7 +53,9 @@ def cohort_retention(sales: DataFrame, users: DataFrame) -> DataFrame:
     )
     return active.selectExpr(
         "make_date(cohort DIV 12, cohort % 12 + 1, 1) AS cohort_month",
-        *("months_since", "active_buyers", "cohort_size"),
+        "months_since",
+        "active_buyers",
+        "cohort_size",
         "active_buyers / cohort_size AS retention",
         "gross_revenue",
     )
@@ -61,8 +67,9 @@ def segment_migration(sales: DataFrame, users: DataFrame, first_month: date, las
     A user's segments at all month starts form a path. Users are counted per path before the paths are
     taken apart, so the rows do not multiply by the number of months.
     """
-    numbers = range(first_month.year * 12 + first_month.month - 1, last_month.year * 12 + last_month.month + 1)
-    starts = [date(number // 12, number % 12 + 1, 1) for number in numbers]
+    starts = [month_start(first_month)]
+    while starts[-1] <= last_month:
+        starts.append(month_start(starts[-1], 1))
     spend = (
         sales.where(F.col("sale_at") < moment(starts[-1]))
         .groupBy(F.col("buyer_id").alias("user_id"))

@@ -27,7 +27,12 @@ def best_events(sales: DataFrame, events: DataFrame, dates: DataFrame, count: in
         .join(events.select("event_id", "event_name"), "event_id")
     )
     return top_per_group(figures, ["sale_year"], [F.desc("net_revenue"), "event_id"], count, "revenue_rank").select(
-        *("sale_year", "revenue_rank", "event_id", "event_name", "net_revenue", "total_tickets_sold"),
+        "sale_year",
+        "revenue_rank",
+        "event_id",
+        "event_name",
+        "net_revenue",
+        "total_tickets_sold",
         safe_divide("net_revenue", "total_tickets_sold").alias("revenue_per_ticket"),
     )
 
@@ -45,8 +50,9 @@ def seat_fill(sales: DataFrame, events: DataFrame, venues: DataFrame) -> DataFra
 
 def booking_curve(sales: DataFrame, events: DataFrame, categories: DataFrame) -> DataFrame:
     """Paid tickets per category by whole weeks before the event, and the share booked at least that early."""
-    paid = sales.where("quantity_sold > 0 AND price_paid > 0").select("event_id", "sale_at", "quantity_sold", "price_paid")
-    ahead = lookup(paid, events.select("event_id", "category_id", "start_at"), "event_id", "inner").where("sale_at <= start_at")
+    paid = sales.where("quantity_sold > 0 AND price_paid > 0")
+    scheduled = events.select("event_id", "category_id", "start_at")
+    ahead = lookup(paid, scheduled, "event_id", "inner").where("sale_at <= start_at")
     weeks = whole_periods("sale_at", "start_at", timedelta(weeks=1)).cast("int")
     curve = (
         with_category(ahead, categories)

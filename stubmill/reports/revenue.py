@@ -53,7 +53,11 @@ def daily_trend(sales: DataFrame, dates: DataFrame) -> DataFrame:
     )
     this_year = Window.partitionBy(F.year("sale_date")).orderBy("sale_date")
     return trend.where(F.col("sales").isNotNull()).select(
-        *("sale_date", "sales", "gross_revenue", "net_revenue", "gross_7_days"),
+        "sale_date",
+        "sales",
+        "gross_revenue",
+        "net_revenue",
+        "gross_7_days",
         F.sum("gross_revenue").over(this_year).cast(MONEY_TOTAL).alias("gross_year_to_date"),
         safe_divide("gross_revenue", "week_before").alias("vs_last_week"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stubmill.models.intermediate import with_calendar, with_event_category
-from stubmill.operators.joins import lookup, lookup_reference
+from stubmill.operators.joins import lookup, lookup_small
 from stubmill.sources import Sources
 from stubmill.warehouse import TableSpec, Warehouse
 
@@ -29,13 +29,13 @@ def _sketch(column: str) -> Column:
 
 
 def venue_reach(sales: DataFrame, events: DataFrame, venues: DataFrame) -> DataFrame:
-    placed = lookup(sales.select("event_id", "sale_id", "buyer_id"), events.select("event_id", "venue_id"), "event_id", "inner")
+    placed = lookup(sales, events.select("event_id", "venue_id"), "event_id", "inner")
     counted = {"approx_events": "event_id", "approx_sales": "sale_id", "approx_buyers": "buyer_id"}
     reach = placed.groupBy("venue_id").agg(
         F.count("*").alias("sale_rows"),
         *(F.hll_sketch_estimate(_sketch(column)).alias(name) for name, column in counted.items()),
     )
-    return lookup_reference(reach, venues, "venue_id", "inner").select("venue_id", "venue_name", "sale_rows", *counted)
+    return lookup_small(reach, venues, "venue_id", "inner").select("venue_id", "venue_name", "sale_rows", *counted)
 
 
 def weekly_buyer_sketches(sales: DataFrame, dates: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stubmill.functions.times import moment
-from stubmill.operators.changes import apply_changes
+from stubmill.operators.changes import apply_changes, newer_than
 from stubmill.sources import tables
 from stubmill.sources.tables import SourceTable
 
@@ -81,12 +81,15 @@ class Sources:
         if problems:
             raise SourceSchemaError(f"{table.name}: {'; '.join(problems)}")
 
-    def current_sales(self, as_of: datetime | None = None) -> DataFrame:
+    def current_sales(self, as_of: datetime | None = None, sold_after: datetime | None = None) -> DataFrame:
         """The sales extract with the change log applied, as far as it had arrived at ``as_of``.
 
-        The column ``channel`` came with the change log and is null for unchanged sales.
+        With ``sold_after``, only the sales made later, and only that part of the extract is read. The
+        column ``channel`` came with the change log and is null for unchanged sales.
         """
         changes = self.sale_changes
         if as_of is not None:
             changes = changes.where(F.col("arrived_at") <= moment(as_of))
-        return apply_changes(self.sales, changes.drop("arrived_at"), "sale_id", "change_no").drop("change_no")
+        extract = newer_than(self.sales, "sale_at", sold_after)
+        current = apply_changes(extract, changes.drop("arrived_at"), "sale_id", "change_no")
+        return newer_than(current.drop("change_no"), "sale_at", sold_after)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,8 @@ def sold_within_a_day(sales: DataFrame, listings: DataFrame) -> DataFrame:
     """
     offered = listings.withColumn("day", F.expr("explode(array(date(listed_at), date(listed_at) + 1))"))
     in_time = F.expr("sale_at BETWEEN listed_at AND listed_at + INTERVAL 24 HOURS")
-    pairs = lookup(sales.withColumn("day", F.expr("date(sale_at)")), offered, ["listing_id", "day"], "inner", condition=in_time)
+    sold = sales.withColumn("day", F.expr("date(sale_at)"))
+    pairs = lookup(sold, offered, ["listing_id", "day"], "inner", condition=in_time)
     waited = whole_periods("listed_at", "sale_at", timedelta(seconds=1))
     return pairs.select(*_LISTING, *_SALE[1:], waited.alias("seconds_to_sale"))
 
@@ -51,12 +53,11 @@ class QuickSales(SourceJob):
         if batch.applied_to(self.table):
             return
         listings, sales = self.ledger("listing_sales_listings"), self.ledger("listing_sales_sales")
+        listed = batch.rows.where("listed_at IS NOT NULL").select(*_LISTING)
+        sold = batch.rows.where("sale_at IS NOT NULL").select(*_SALE)
         new_listings, new_sales = concurrently(
             self.warehouse.spark,
-            [
-                lambda: first_seen(listings, batch, batch.rows.where("listed_at IS NOT NULL").select(*_LISTING), _LISTING),
-                lambda: first_seen(sales, batch, batch.rows.where("sale_at IS NOT NULL").select(*_SALE), _SALE),
-            ],
+            [partial(first_seen, listings, batch, listed, _LISTING), partial(first_seen, sales, batch, sold, _SALE)],
         )
         waiting = restrict_to(sales.read_before_last_append(), new_listings, "listing_id")
         matches = sold_within_a_day(new_sales, restrict_to(listings.read(), new_sales, "listing_id"))

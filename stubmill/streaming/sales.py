@@ -26,7 +26,8 @@ from stubmill.warehouse import TableSpec, Warehouse
 def _newer_than_applied(winners: DataFrame, applied: DataFrame) -> DataFrame:
     """The changes whose number is above any that ``applied`` has for the same sale."""
     highest = applied.groupBy("sale_id").agg(F.max("change_no").alias("applied_no"))
-    return winners.join(highest, "sale_id", "left").where("applied_no IS NULL OR change_no > applied_no").drop("applied_no")
+    compared = winners.join(highest, "sale_id", "left")
+    return compared.where("applied_no IS NULL OR change_no > applied_no").drop("applied_no")
 
 
 class FactUpserts(SourceJob):
@@ -99,7 +100,9 @@ class BuyerTotals(SourceJob):
     @staticmethod
     def _entries(sales: DataFrame) -> DataFrame:
         return sales.select(
-            *("sale_id", "change_no", "buyer_id"),
+            "sale_id",
+            "change_no",
+            "buyer_id",
             F.lit(1).cast("bigint").alias("purchases"),
             or_zero("price_paid").alias("spent"),
         )
@@ -177,14 +180,16 @@ class HourlySaleChecks(SourceJob):
             "unknown_users": "reason IS NOT NULL",
         }
         failing["failed"] = " OR ".join(failing.values())
+        failures = (F.count_if(F.expr(condition)).alias(name) for name, condition in failing.items())
         increments = (
             with_reason(fresh, {"unknown_user": KNOWN_USERS}, {"dim_users": users})
             .groupBy(start_of_hour("arrived_at").alias("hour_start"))
-            .agg(F.count("*").alias("changes"), *(F.expr(f"count_if({test}) AS {name}") for name, test in failing.items()))
+            .agg(F.count("*").alias("changes"), *failures)
         )
         with Scratch(self.warehouse.spark) as scratch:
             totals = add_up(self.table.read(), scratch.save(increments), ["hour_start"])
-            self.table.upsert(totals.selectExpr("*", "IF(failed = 0, 'pass', 'fail') AS status"), "hour_start", batch.mark)
+            judged = totals.withColumn("status", F.expr("IF(failed = 0, 'pass', 'fail')"))
+            self.table.upsert(judged, "hour_start", batch.mark)
 
 
 def stream_fct_sales_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

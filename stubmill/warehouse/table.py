@@ -28,6 +28,10 @@ from stubmill.warehouse.version import Folder, Tally, Version, View
 Properties = Mapping[str, Any]
 Audit = Callable[[DataFrame], None]
 
+# A stream adds a folder with every batch. Those below this size are merged once there are so many.
+SMALL_FOLDER_BYTES = 256 * 1024 * 1024
+MAX_SMALL_FOLDERS = 32
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -111,7 +115,7 @@ class Table:
         """The plain Parquet folder of a table that was last written as a whole."""
         folders = self._published().folders
         if len(folders) != 1 or folders[0].retired:
-            raise ValueError(f"{self} is spread over several folders; compact it first.")
+            raise ValueError(f"{self} has been changed in parts and is spread over several folders.")
         return f"{self._data}/{folders[0].name}"
 
     def tally(self) -> Tally:
@@ -157,7 +161,8 @@ class Table:
         rows = self._widen(head, self._conform(rows))
         folder = self._write(rows)
         merged = {**head.properties, **(properties or {}), "appended": folder.name}
-        self._commit(Version(head.number + 1, dict(rows.dtypes), _in_use([*head.folders, folder]), properties=merged))
+        folders = _in_use([*head.folders, folder])
+        self._commit_and_tidy(Version(head.number + 1, dict(rows.dtypes), folders, properties=merged))
         return folder.tally
 
     def upsert(
@@ -192,12 +197,17 @@ class Table:
         version = replace(version, folders=_in_use(folders))
         outcome = Upsert(added.tally.rows, sum(file["rows"] for file in touched), len(touched))
         extra = properties(outcome, version.tally) if callable(properties) else properties
-        self._commit(replace(version, properties={**head.properties, **(extra or {})}))
+        self._commit_and_tidy(replace(version, properties={**head.properties, **(extra or {})}))
         return outcome
 
     def compact(self) -> None:
-        """Rewrite a table that many small appends or upserts have scattered over many folders."""
-        self.replace(self.read().hint("rebalance"), self._published().properties)
+        """Merge the small folders that appends and upserts have left. The bulk of the table is not touched."""
+        version = self._published()
+        small = _small_folders(version)
+        if len(small) > 1:
+            folders = [folder for folder in version.folders if folder not in small]
+            folders.append(self._write(self._scan(version, small)))
+            self._commit(replace(version, number=version.number + 1, folders=folders))
 
     def drop(self) -> None:
         """Withdraw the table from its readers. Its files stay until they are cleared as superseded."""
@@ -314,6 +324,17 @@ class Table:
         if self._in_catalog:
             self.register()
 
+    def _commit_and_tidy(self, version: Version) -> None:
+        self._commit(version)
+        if len(_small_folders(version)) > MAX_SMALL_FOLDERS:
+            self.compact()
+
+
+def _small_folders(version: Version) -> list[Folder]:
+    """The last append is not among them, as a stream that is restarted reads it again."""
+    appended = version.properties.get("appended")
+    return [folder for folder in version.folders if folder.tally.size < SMALL_FOLDER_BYTES and folder.name != appended]
+
 
 def _in_use(folders: list[Folder]) -> list[Folder]:
     return [folder for folder in folders if folder.tally.rows]

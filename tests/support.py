@@ -109,9 +109,10 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
 def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence[Any]]) -> None:
     """The same rows, as often each, in any order."""
     found, wanted = tuples(actual), sorted(map(tuple, expected), key=_order)
+    sizes = f"{len(found)} rows for {len(wanted)}"
     for got, want in zip(found, wanted):
-        assert len(got) == len(want) and all(map(_same, got, want)), f"{got} is not {want}; {len(found)} rows for {len(wanted)}"
-    assert len(found) == len(wanted), f"{len(found)} rows for {len(wanted)}"
+        assert len(got) == len(want) and all(map(_same, got, want)), f"{got} is not {want}; {sizes}"
+    assert len(found) == len(wanted), sizes
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
