@@ -12,9 +12,11 @@ from stubmill.functions.times import moment, month_start
 from stubmill.operators.changes import latest_per_key
 from stubmill.operators.joins import lookup, restrict_to
 from stubmill.operators.ordering import number_rows
-from stubmill.operators.sizing import materialize
+from stubmill.operators.sizing import materialize, measured
 from stubmill.sources import Sources
 
+STATUSES = ("loaded", "rejected", "ignored")
+
 
 def _in_feed() -> Column:
     return F.col("file_name").startswith(FEED_FOLDER)
@@ -35,6 +37,36 @@ def audit(files: DataFrame) -> DataFrame:
     return verdicts(names.where(_in_feed()), parse_archive(files)).unionByName(ignored, allowMissingColumns=True)
 
 
+def daily_loads(judged: DataFrame) -> DataFrame:
+    """Verdicts on files, from ``audit`` or a loader's history, summed up by the day of the drop."""
+    return judged.groupBy(F.col("dropped_at").cast("date").alias("drop_date")).agg(
+        *(F.count_if(F.col("status") == status).alias(f"files_{status}") for status in STATUSES),
+        F.sum("rows_loaded").alias("rows_loaded"),
+        F.expr("sum(IF(status = 'rejected', data_lines - bad_lines, 0)) AS sound_rows_held_back"),
+        F.expr("max(IF(rows_loaded > 0, dropped_at, NULL)) AS last_load_at"),
+    )
+
+
+def resent_files(files: DataFrame) -> DataFrame:
+    """Loaded files whose whole text is that of an earlier one, so that their rows landed twice.
+
+    Texts are compared by their SHA-256 and never shuffled; only the copies are parsed.
+    """
+    hashed = files.where(_in_feed()).select("file_name", "dropped_at", F.sha2("body", 256).alias("digest"))
+    digests = materialize(hashed)
+    originals = (
+        digests.groupBy("digest")
+        .agg(F.min(F.struct("dropped_at", "file_name")).alias("first"), F.count("*").alias("drops"))
+        .where("drops > 1")
+        .selectExpr("digest", "first.file_name AS original_name", "first.dropped_at AS original_dropped_at")
+    )
+    copies = measured(lookup(digests, measured(originals), "digest", "inner").where("file_name <> original_name"))
+    loaded = audit(lookup(files, copies, "file_name", "semi")).where("rows_loaded > 0")
+    return loaded.join(copies.drop("dropped_at"), "file_name").selectExpr(
+        "file_name", "dropped_at", "original_name", "original_dropped_at", "rows_loaded AS rows_doubled"
+    )
+
+
 def reconcile(landed: DataFrame, sales: DataFrame, month: date) -> DataFrame:
     """Compare the feed's latest version of each sale with the source, adding the month's sales that it lacks."""
     amounts = landed.where(F.col("sale_id").isNotNull()).selectExpr(
@@ -77,6 +109,16 @@ def sales_feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit(Sources(spark, data_dir).feed_files)
 
 
+def sales_feed_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day how many files and rows the feed brought, how many were turned away, and when it last loaded."""
+    return daily_loads(audit(Sources(spark, data_dir).feed_files))
+
+
+def sales_feed_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the files that were sent again under a new name, which the loader cannot tell from new ones."""
+    return resent_files(Sources(spark, data_dir).feed_files)
+
+
 def sales_feed_newest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all landed rows newest first, to verify loads and see how fresh the feed is."""
     return newest_first(accepted_rows(parse_archive(Sources(spark, data_dir).feed_files)))

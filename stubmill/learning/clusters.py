@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from operator import itemgetter
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -22,6 +23,7 @@ CENTRES = TableSpec("models", "buyer_cluster_centres")
 BEHAVIOUR = ("total_purchases", "total_spent", "total_listings")
 # All three are heavy-tailed, so users are compared on a logarithmic scale.
 _COORDINATES = tuple(f"log1p(greatest({column}, 0))" for column in BEHAVIOUR)
+_SPEND = itemgetter(BEHAVIOUR.index("total_spent"))
 # K-means can settle in a poor local optimum; the best of a few starts is kept.
 STARTS = 4
 # Users are merged on a grid of this width, unless that would leave too few points to tell groups apart.
@@ -29,33 +31,33 @@ CELL_WIDTH = 0.05
 MIN_CELLS = 100
 
 
-def _weighted_points(users: DataFrame, scratch: Scratch) -> DataFrame | None:
-    """The mean ``point`` and the ``count`` of the users in each cell; None without users.
+def _weighted_points(users: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The mean ``point`` and the ``count`` of the users in each cell, and the number of cells.
 
     The cells are bounded by the range of the logarithms, so the many passes of k-means read a small
     table however many users there are.
     """
-    point = F.array(*(F.avg(F.expr(coordinate)) for coordinate in _COORDINATES))
-    on_grid = [F.floor(F.expr(coordinate) / CELL_WIDTH) for coordinate in _COORDINATES]
-    for cell, enough in ((on_grid, MIN_CELLS), (BEHAVIOUR, 1)):
+    exact = [F.expr(coordinate) for coordinate in _COORDINATES]
+    on_grid = [F.floor(coordinate / CELL_WIDTH) for coordinate in exact]
+    point = F.array(*map(F.avg, exact))
+    for cell in (on_grid, exact):
         cells = users.groupBy(*cell).agg(point.alias("point"), F.count("*").alias("count"))
         points, seen = scratch.save_with(cells.select("point", "count"), F.count("*").alias("cells"))
-        if seen["cells"] >= enough:
-            return points
-    return None
+        if seen["cells"] >= MIN_CELLS:
+            break
+    return points, seen["cells"]
 
 
 def fit_centres(users: DataFrame, clusters: int, scratch: Scratch) -> tuple[list[list[float]], float]:
     """The centres, ordered by spend, and the weighted points' summed squared distance to them."""
-    points = _weighted_points(users, scratch)
-    if points is None:
-        return [], 0.0
+    points, number = _weighted_points(users, scratch)
+    if number <= clusters:
+        return sorted((row["point"] for row in points.take(clusters)), key=_SPEND), 0.0
     vectors = points.select(array_to_vector("point").alias("features"), "count")
     fits = (KMeans(k=clusters, seed=seed, weightCol="count", maxIter=50, tol=5e-3) for seed in range(STARTS))
     models = concurrently(users.sparkSession, [partial(fit.fit, vectors) for fit in fits])
     best = min(models, key=lambda model: model.summary.trainingCost)
-    centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda centre: centre[1])
-    return centres, best.summary.trainingCost
+    return sorted((centre.tolist() for centre in best.clusterCenters()), key=_SPEND), best.summary.trainingCost
 
 
 def assign(users: DataFrame, centres: list[list[float]]) -> DataFrame:

@@ -74,6 +74,7 @@ def _nominated_pairs(rows: DataFrame, count: int) -> DataFrame:
         lookup(spread, nominees, "bit", "inner")
         .where("id <> other_id")
         .selectExpr("id", "other_id", "size + other_size AS both_sizes", "bit_count(mask & other_mask) AS shared")
+        .distinct()
     )
 
 

@@ -7,36 +7,35 @@ however deep, and ignores edits that change nothing, such as comments and rename
 from __future__ import annotations
 
 import hashlib
-import re
+import json
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stubmill.plans.project import Project
-from stubmill.session import local_frame, session_with
+from stubmill.session import local_frame
 
-# Spark numbers columns and lambda variables anew each time that it builds a plan.
-_SERIAL_NUMBERS = re.compile(r"#\d+|(?<=lambda [xyz])_\d+")
 
+def _without_serial_number(node: dict[str, Any]) -> dict[str, Any] | None:
+    """Spark numbers the columns anew each time that it builds a plan."""
+    return None if "jvmId" in node else node
 
-def _plan_text(rows: DataFrame) -> str:
-    rows.createOrReplaceTempView("model")
-    explained = rows.sparkSession.sql("EXPLAIN EXTENDED TABLE model").first()[0]
-    analyzed = explained.partition("== Analyzed Logical Plan ==")[2].partition("== Optimized Logical Plan ==")[0]
-    return _SERIAL_NUMBERS.sub("", analyzed)
+
+def _logical_plan(rows: DataFrame) -> list[Any]:
+    return json.loads(rows._jdf.queryExecution().analyzed().toJSON(), object_hook=_without_serial_number)
 
 
 def fingerprints(spark: SparkSession, project: Project) -> dict[str, str]:
     """A hash of each model's settings, its checks and the plan that it builds on empty inputs. No data is read."""
-    session = session_with(spark, {"spark.sql.debug.maxToStringFields": str(2**31 - 1)})
     empty: dict[str, DataFrame] = {}
     hashes = {}
     for model in project:
         if model.source:
-            plan, schema = "", model.source.staged_schema
+            plan, schema = [], model.source.staged_schema
         else:
             rows = model.build(*(empty[name] for name in model.inputs))
-            plan, schema = _plan_text(rows), rows.schema
-        empty[model.name] = local_frame(session, [], schema)
-        definition = (model.spec, model.inputs, model.source, model.unique_key, model.checks, plan)
+            plan, schema = _logical_plan(rows), rows.schema
+        empty[model.name] = local_frame(spark, [], schema)
+        definition = (model.spec, model.inputs, model.source, model.key, model.incremental, model.checks, plan)
         hashes[model.name] = hashlib.sha256(repr(definition).encode()).hexdigest()
     return hashes

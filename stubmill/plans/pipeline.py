@@ -191,16 +191,15 @@ class _Attempt:
             table.define_view(staged_view(pipeline.sources, model.source), stamp)
             return
         rows = model.build(*(pipeline.table_of(name).read() for name in model.inputs))
-        if model.unique_key:
+        if model.incremental:
             recent = partial(newer_than, rows, model.spec.time_column)
-            load_recent(table, recent, model.unique_key, full_refresh=self._request.full_refresh, properties=stamp)
+            load_recent(table, recent, model.key, full_refresh=self._request.full_refresh, properties=stamp)
         else:
             table.replace(rows, stamp)
 
     def _check(self, model: Model, table: Table) -> list[CheckResult]:
         """Run a model's checks, leaving out relationships to a parent that is not there to be compared with."""
-        named = {check.parent for check in model.checks if isinstance(check, Relationship)}
-        parents = {name: self._pipeline.table_of(name).read() for name in named if self._is_there(name)}
+        parents = {name: self._pipeline.table_of(name).read() for name in model.parents if self._is_there(name)}
         due = [check for check in model.checks if not isinstance(check, Relationship) or check.parent in parents]
         return run_checks(table.read(), due, parents)
 

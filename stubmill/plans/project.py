@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from stubmill.models import intermediate, marts
 from stubmill.models.staging import STAGED_SOURCES
-from stubmill.quality.checks import Check
+from stubmill.quality.checks import Check, Relationship
 from stubmill.quality.suites import CHECKS
 from stubmill.sources import SourceTable
 from stubmill.warehouse import TableSpec
@@ -19,14 +19,16 @@ from stubmill.warehouse import TableSpec
 class Model:
     """A view over a ``source``, or a table that ``build`` makes from its ``inputs``, taken in that order.
 
-    A table with a ``unique_key`` is incremental: once it exists, it takes in recent rows only.
+    ``key`` names the columns that are meant to identify a row. An ``incremental`` table, once it exists,
+    takes in recent rows only, which replace the stored rows of their key.
     """
 
     spec: TableSpec
     inputs: tuple[str, ...] = ()
     build: Callable[..., DataFrame] | None = None
     source: SourceTable | None = None
-    unique_key: str | None = None
+    key: tuple[str, ...] = ()
+    incremental: bool = False
     checks: tuple[Check, ...] = ()
 
     @property
@@ -37,6 +39,11 @@ class Model:
     def layer(self) -> str:
         return self.spec.namespace
 
+    @property
+    def parents(self) -> set[str]:
+        """The models that its checks compare it with."""
+        return {check.parent for check in self.checks if isinstance(check, Relationship)}
+
 
 class Project:
     """Models in an order in which each comes after its inputs."""
@@ -104,27 +111,26 @@ class Project:
 
 
 def _view(name: str, source: SourceTable) -> Model:
-    return Model(TableSpec("staging", name), source=source, checks=CHECKS[name])
+    return Model(TableSpec("staging", name), source=source, key=(source.key,), checks=CHECKS[name])
+
 
+def _table(spec: TableSpec, build: Callable[..., DataFrame], *inputs: str, **settings) -> Model:
+    return Model(spec, inputs, build, checks=CHECKS[spec.name], **settings)
 
-def _table(spec: TableSpec, build: Callable[..., DataFrame], inputs: list[str], unique_key: str | None = None) -> Model:
-    return Model(spec, tuple(inputs), build, unique_key=unique_key, checks=CHECKS[spec.name])
 
+_ENRICHMENT_INPUTS = ("stg_sales", "stg_events", "stg_categories", "stg_venues", "stg_dates")
+_USER_STATS_INPUTS = ("int_sales_enriched", "stg_users", "stg_listings")
 
 MARKETPLACE = Project(
     [
         *(_view(name, source) for name, source in STAGED_SOURCES.items()),
-        _table(
-            intermediate.SALES_ENRICHED,
-            intermediate.enrich_sales,
-            ["stg_sales", "stg_events", "stg_categories", "stg_venues", "stg_dates"],
-        ),
-        _table(intermediate.USER_STATS, intermediate.user_stats, ["int_sales_enriched", "stg_users", "stg_listings"]),
-        _table(marts.SALES_FACT, marts.sales_fact, ["int_sales_enriched"], unique_key="sale_id"),
-        _table(marts.USER_DIMENSION, marts.user_dimension, ["int_user_stats"]),
-        _table(marts.SALES_BY_CATEGORY, marts.sales_by_category, ["fct_sales"]),
-        _table(marts.TOP_EVENTS, marts.top_events, ["int_sales_enriched"]),
-        _table(marts.VENUE_PERFORMANCE, marts.venue_performance, ["int_sales_enriched"]),
-        _table(marts.USER_SEGMENTS, marts.user_segments, ["int_user_stats"]),
+        _table(intermediate.SALES_ENRICHED, intermediate.enrich_sales, *_ENRICHMENT_INPUTS, key=("sale_id",)),
+        _table(intermediate.USER_STATS, intermediate.user_stats, *_USER_STATS_INPUTS, key=("user_id",)),
+        _table(marts.SALES_FACT, marts.sales_fact, "int_sales_enriched", key=("sale_id",), incremental=True),
+        _table(marts.USER_DIMENSION, marts.user_dimension, "int_user_stats", key=("user_id",)),
+        _table(marts.SALES_BY_CATEGORY, marts.sales_by_category, "fct_sales", key=marts.CATEGORY_WEEK),
+        _table(marts.TOP_EVENTS, marts.top_events, "int_sales_enriched", key=("event_id", "sale_year")),
+        _table(marts.VENUE_PERFORMANCE, marts.venue_performance, "int_sales_enriched", key=("venue_id",)),
+        _table(marts.USER_SEGMENTS, marts.user_segments, "int_user_stats", key=("user_id",)),
     ]
 )

@@ -5,7 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stubmill.operators.comparison import column_changes
+from stubmill.operators.sizing import materialize
 from stubmill.plans.fingerprint import fingerprints
 from stubmill.plans.pipeline import Pipeline
 from stubmill.plans.project import Project
@@ -55,6 +58,19 @@ class Trial:
         )
         return local_frame(self.production.warehouse.spark, rows, schema)
 
+    def changes(self) -> DataFrame:
+        """What merging would do to each rebuilt model: keys added and removed, and keys changed per column.
+
+        Totals can agree while rows do not. The result is stored, so it outlives the trial namespaces.
+        """
+        schema = "model string, change string, column_name string, keys bigint"
+        found = local_frame(self.production.warehouse.spark, [], schema)
+        for model in self.production.project.in_order(tried.model for tried in self.built if tried.outcome == "built"):
+            new, live = self.built.warehouse.read(model.spec), self.production.warehouse.table(model.spec)
+            old = live.read() if live.exists() else new.limit(0)
+            found = found.unionByName(column_changes(old, new, model.key).withColumn("model", F.lit(model.name)))
+        return materialize(found)
+
 
 def try_pull_request(production: Pipeline, number: int) -> Trial:
     """Build the changed models and their direct readers from scratch in the request's namespaces, then check them.

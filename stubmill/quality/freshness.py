@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from stubmill.functions.times import moment, whole_periods
 from stubmill.sources import Sources, tables
 
+GROWING_SOURCES = {tables.SALES: "sale_at", tables.LISTINGS: "listed_at"}
 WARN_AFTER = timedelta(hours=25)
 ERROR_AFTER = timedelta(hours=48)
 CHECK_TIMES = tuple(datetime(2026, 3, day, 6) for day in (1, 2, 3))
@@ -34,11 +36,15 @@ def freshness(
     )
 
 
+def for_each_growing_source(sources: Sources, check: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Apply ``check`` to each source and its time column, and put the findings together under ``source_name``."""
+    findings = (
+        check(sources.read(table), time_column).select(F.lit(table.name).alias("source_name"), "*")
+        for table, time_column in GROWING_SOURCES.items()
+    )
+    return reduce(DataFrame.unionByName, findings)
+
+
 def source_freshness(spark: SparkSession, data_dir: str, check_times: Sequence[datetime] = CHECK_TIMES) -> DataFrame:
     """Tell whether sales and listings are fresh, late or too old at each check time."""
-    sources = Sources(spark, data_dir)
-    sales, listings = (
-        freshness(sources.read(table), column, check_times).select(F.lit(table.name).alias("source_name"), "*")
-        for table, column in ((tables.SALES, "sale_at"), (tables.LISTINGS, "listed_at"))
-    )
-    return sales.unionByName(listings)
+    return for_each_growing_source(Sources(spark, data_dir), partial(freshness, check_times=check_times))

@@ -33,6 +33,13 @@ def latest_statements(log: DataFrame, count: int = 50, text_length: int = 200) -
     return numbered.selectExpr("pos + 1 AS position", *(f"col.{field}" for field in fields))
 
 
+def latest_outcomes(run_log: DataFrame, count: int = 50) -> DataFrame:
+    """What the latest runs did to their models; within an attempt, the slowest model comes first."""
+    latest = run_log.orderBy(F.desc("run_id"), F.desc("attempt"), F.desc("seconds"), "model").limit(count)
+    seconds = F.col("seconds").cast("decimal(18,2)")
+    return latest.select("run_id", "attempt", "command", "model", "outcome", "status", "row_count", seconds, "error")
+
+
 def inventory(warehouse: Warehouse) -> DataFrame:
     """Every stored table with its rows and bytes, largest first. The figures come from the tables' records."""
     versions = [(table.spec, table.current()) for table in warehouse.tables()]

@@ -80,8 +80,8 @@ def holiday_lift(sales: DataFrame, dates: DataFrame) -> DataFrame:
             for kind, flag in kinds.items()
         ),
     )
-    means = revenue.withColumns({f"avg_{kind}_revenue": safe_divide(f"{kind}_revenue", f"{kind}_days") for kind in kinds})
-    return means.withColumn("lift", safe_divide("avg_holiday_revenue", "avg_other_revenue"))
+    means = {f"avg_{kind}_revenue": safe_divide(f"{kind}_revenue", f"{kind}_days") for kind in kinds}
+    return revenue.withColumns(means).withColumn("lift", safe_divide("avg_holiday_revenue", "avg_other_revenue"))
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,10 @@ _PACKAGE = Path(__file__).parent
 _INCLUDE = re.compile(r"\$\{(\w+)\}")
 
 
+def statement_names(*more_roots: Path) -> set[str]:
+    return {path.stem for root in (_PACKAGE, *more_roots) for path in root.glob("*/sql/*.sql")}
+
+
 def statement(name: str, *more_roots: Path) -> str:
     """Return the statement in ``<name>.sql`` with everything that it includes filled in."""
     for root in (_PACKAGE, *more_roots):

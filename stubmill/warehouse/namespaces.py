@@ -61,14 +61,21 @@ class Warehouse:
         found = [name.removeprefix(self.prefix) for name in self.files.names(f"{self.root}/{self.prefix}*")]
         return [name for name in found if not name.endswith(STATE_NAMESPACE)]
 
-    def tables(self) -> list[Table]:
-        """Every published table and view, found by listing the storage."""
-        candidates = [
+    def _ever_written(self, namespaces: list[str]) -> list[Table]:
+        return [
             self.table(TableSpec(namespace, name))
-            for namespace in self.namespaces()
+            for namespace in namespaces
             for name in self.files.names(f"{self.root}/{self.namespace(namespace)}/*")
         ]
-        return [table for table in candidates if table.exists()]
+
+    def tables(self) -> list[Table]:
+        """Every published table and view, found by listing the storage."""
+        return [table for table in self._ever_written(self.namespaces()) if table.exists()]
+
+    def superseded_paths(self) -> list[str]:
+        """What no current table uses, including dropped tables and the streams' ledgers."""
+        written = self._ever_written([*self.namespaces(), STATE_NAMESPACE])
+        return [path for table in written for path in table.superseded_paths()]
 
     def drop_trial_namespaces(self) -> None:
         """Withdraw everything that a pull request published."""

@@ -151,7 +151,7 @@ class Table:
         """Publish ``rows`` as the whole table. ``audit`` sees them as written and may raise to refuse them."""
         number = self._head().number + 1
         rows = self._conform(rows)
-        folder = self._write(rows, audit)
+        folder = self._write(rows, audit, keep_empty=True)
         self._commit(Version(number, dict(rows.dtypes), [folder], properties=dict(properties or {})))
         return folder.tally
 
@@ -187,7 +187,7 @@ class Table:
         folders, touched = [*head.folders, added], []
         if head.folders and (added.tally.rows or also_remove is not None):
             with Scratch(self.spark) as scratch:
-                doomed = self._scan(version, [added]).select(*keys)
+                doomed = self._scan(version, _in_use([added])).select(*keys)
                 doomed = doomed if also_remove is None else doomed.union(also_remove.select(*keys))
                 doomed = key_set(doomed, keys, scratch)
                 touched = self._files_holding(head, doomed, keys)
@@ -262,13 +262,20 @@ class Table:
             F.expr(f"CAST(coalesce(sum({amount}), 0) * 100 AS BIGINT) AS cents"),
         ]
 
-    def _write(self, rows: DataFrame, audit: Audit | None = None, clustered: bool = False) -> Folder:
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Lay the rows out as the spec asks, unless they are too few for a reader to gain by skipping any."""
+        spec = self.spec
+        if not (spec.cluster_by or spec.time_column) or reads_little(rows):
+            return rows
+        rows = grouped_by(rows, spec.cluster_by) if spec.cluster_by else rows
+        return rows.sortWithinPartitions(spec.time_column) if spec.time_column else rows
+
+    def _write(
+        self, rows: DataFrame, audit: Audit | None = None, *, arranged: bool = False, keep_empty: bool = False
+    ) -> Folder:
         """Write a new folder, counting its rows and its forbidden nulls in the same pass."""
         spec = self.spec
-        if spec.cluster_by and not clustered and not reads_little(rows):
-            rows = grouped_by(rows, spec.cluster_by)
-        if spec.time_column:
-            rows = rows.sortWithinPartitions(spec.time_column)
+        rows = rows if arranged else self._arrange(rows)
         required = spec.contract.not_null if spec.contract else ()
         any_null = " OR ".join(f"{name} IS NULL" for name in required) or "false"
         observation = Observation()
@@ -292,6 +299,8 @@ class Table:
             target.remove()
             raise
         tally = Tally(seen["rows"], self._files.size(target.path), seen["amounts"], seen["cents"])
+        if not tally.rows and not keep_empty:
+            target.remove()
         return Folder(target.name, len(rows.columns), tally, seen["newest"])
 
     def _files_holding(self, head: Version, doomed: DataFrame, keys: list[str]) -> list[Row]:
@@ -308,7 +317,7 @@ class Table:
         old = self.spark.read.schema(version.schema).parquet(*(f"{self._data}/{a}/{b}" for a, b in places))
         leaving = old.groupBy("_metadata.file_path", "_metadata.file_size").agg(*self._figures())
         survivors = lookup(old, doomed, keys, "anti", null_safe=True)
-        rewrite = partial(self._write, survivors, clustered=fits_broadcast(doomed))
+        rewrite = partial(self._write, survivors, arranged=fits_broadcast(doomed))
         kept, gone = concurrently(self.spark, [rewrite, leaving.collect])
 
         by_name = {folder.name: folder for folder in folders}
