@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -23,17 +24,30 @@ from stubmill.sources import SourceTable, tables
 ALL_TABLES = [value for value in vars(tables).values() if isinstance(value, SourceTable)]
 
 
-def start_spark(checkpoints: Path) -> SparkSession:
+def start_spark(folder: Path) -> SparkSession:
     """A local session in a time zone with daylight saving, which no result may depend on."""
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "4g",
-        "spark.checkpoint.dir": str(checkpoints),
+        "spark.driver.memory": "2g",
+        "spark.buffer.pageSize": "1m",
+        "spark.checkpoint.dir": str(folder / "checkpoints"),
+        "spark.sql.warehouse.dir": str(folder / "catalog"),
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.log.level": "OFF",
     }
-    spark = build_session("local[*]", settings)
-    spark.sparkContext.setLogLevel("OFF")
-    return spark
+    return build_session("local[4]", settings)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def data_dir(scale: str) -> str:
@@ -44,11 +58,15 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
+def money(amount: float | str) -> Decimal:
+    return Decimal(str(amount)).quantize(Decimal("0.01"))
+
+
 def _typed(value: Any, kind: str) -> Any:
     if value is None:
         return None
     if kind.startswith("decimal"):
-        return Decimal(str(value)).quantize(Decimal("0.01"))
+        return money(value)
     if isinstance(value, str) and kind in ("timestamp_ntz", "date"):
         return at(value) if kind == "timestamp_ntz" else at(value).date()
     return value
