@@ -13,8 +13,7 @@ from stubmill.warehouse import TableSpec, Warehouse
 
 SALE_DAY = "CAST(sale_at AS DATE)"
 
-# In order of time within each file, so that an incremental run of the fact reads only the recent pages.
-SALES_ENRICHED = TableSpec("intermediate", "int_sales_enriched", control_column="net_revenue", time_column="sale_at")
+SALES_ENRICHED = TableSpec("intermediate", "int_sales_enriched", control_column="net_revenue")
 USER_STATS = TableSpec("intermediate", "int_user_stats", control_column="total_spent")
 
 ENRICHED_COLUMNS = (
@@ -64,7 +63,7 @@ PROFILE_COLUMNS = (
 
 
 def _keep_matched_id(joined: DataFrame, key: str) -> DataFrame:
-    """A reference that matches nothing becomes null, like everything else from the missing row."""
+    """An id that matches nothing becomes null, like everything else from the missing row."""
     return joined.selectExpr(f"* EXCEPT ({key}, _matched)", f"_matched AS {key}")
 
 

@@ -9,31 +9,52 @@ from pyspark.sql import functions as F
 
 from stubmill.operators.joins import lookup
 from stubmill.operators.ordering import number_rows, top_per_group
+from stubmill.operators.sizing import measured
+
+# A page holds this many times the items that a user is to get.
+PAGE_FACTOR = 5
+
+
+def _paged(scored: DataFrame, lists: Sequence[str], item: str, page_size: int) -> DataFrame:
+    """Add each item's ``place`` in the order of all lists, and its ``page`` within its own, from 0."""
+    ranked = number_rows(scored.select(*lists, item, "score"), [*lists, F.desc("score"), item], "place")
+    starts = measured(ranked.groupBy(*lists).agg(F.min("place").alias("start")))
+    return lookup(ranked, starts, lists).withColumn("page", F.expr(f"(place - start) DIV {page_size}"))
 
 
 def best_unseen(
     scored: DataFrame, readers: DataFrame, seen: DataFrame, lists: Sequence[str], user: str, item: str, count: int
 ) -> DataFrame:
-    """Each user's ``count`` best items that they have not seen, from every list that they read.
+    """Each user's ``count`` best items that they have not seen, from all the lists that they read.
 
     ``scored`` has ``lists``, ``item`` and ``score``; ``readers`` has ``user`` and ``lists``; ``seen`` has
-    distinct pairs of ``user`` and ``item``. List keys are never null, and the smaller item wins a tie.
-    Returns ``user``, ``position`` within the list, ``item`` and ``score``.
+    distinct pairs of ``user`` and ``item``. List keys are never null. An item in several of a user's lists
+    has its highest score, and the smaller item wins a tie. Returns ``user``, ``position``, ``item`` and ``score``.
 
-    Users are never joined to whole lists. A user's best unseen items lie within ``count`` places after
-    the list's start or after an item that they have seen, so only those places are looked at, and the
-    work is linear even for a user who has seen nearly everything.
+    Users are never joined to whole lists. Each opens a list's first page, and a further one only if they
+    have seen nearly all of the page before it. No array is longer than a page, and the work is linear even
+    for a user who has seen almost everything.
     """
-    ranked = number_rows(scored.select(*lists, item, "score"), [*lists, F.desc("score"), item], "place")
-    starts = lookup(readers, ranked.groupBy(*lists).agg((F.min("place") - 1).alias("place")), lists, "inner")
-    taken = lookup(lookup(seen, readers, user, "inner"), ranked.drop("score"), [*lists, item], "inner")
-    free = (
-        starts.select(user, *lists, "place")
-        .union(taken.select(user, *lists, "place"))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(count))))
-        .groupBy(user, *lists, F.expr("place + step AS place"))
-        .agg(F.min("step").alias("nearest_taken"))
-        .where("nearest_taken > 0")
+    page_size, page = PAGE_FACTOR * count, [*lists, "page"]
+    paged = measured(_paged(scored, lists, item, page_size))
+    pages = paged.groupBy(*page).agg(F.sort_array(F.collect_list(F.struct("place", item, "score"))).alias("entries"))
+    struck_out = (
+        lookup(lookup(seen, readers, user, "inner"), paged.select(*page, item), [*lists, item], "inner")
+        .groupBy(user, *page)
+        .agg(F.collect_list(item).alias("seen"))
+    )
+    turned = struck_out.where(F.size("seen") > page_size - count).select(user, *lists, F.col("page") + 1)
+    opened = (
+        readers.select(user, *lists, F.lit(0).alias("page"))
+        .union(turned)
+        .join(struck_out, [user, *page], "left")
+        .withColumn("seen", F.coalesce("seen", F.array()))
+    )
+    unseen = (
+        lookup(measured(opened), pages, page, "inner")
+        .select(user, "seen", F.inline(F.slice("entries", 1, F.size("seen") + count)))
+        .where(~F.array_contains("seen", F.col(item)))
+        .groupBy(user, item)
+        .agg(F.max("score").alias("score"))
     )
-    best = top_per_group(free, [user, *lists], ["place"], count)
-    return lookup(best, ranked, [*lists, "place"], "inner").select(user, "position", item, "score")
+    return top_per_group(unseen, [user], [F.desc("score"), item], count).select(user, "position", item, "score")

@@ -20,11 +20,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def reads_little(frame: DataFrame) -> bool:
-    """True if all that ``frame`` reads would fit into one input split."""
+def reads_little(frame: DataFrame, splits: int = 1) -> bool:
+    """True if all that ``frame`` reads would fit into so many input splits."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
     total = sum(int(str(leaves.apply(place).computeStats().sizeInBytes())) for place in range(leaves.size()))
-    return total <= frame.sparkSession._jconf.filesMaxPartitionBytes()
+    return total <= splits * frame.sparkSession._jconf.filesMaxPartitionBytes()
 
 
 def grouped_by(frame: DataFrame, expression: str) -> DataFrame:

@@ -18,7 +18,6 @@ from stubmill.functions.times import moment
 from stubmill.learning.registry import Registry
 from stubmill.models.intermediate import with_category, with_venue
 from stubmill.operators.joins import lookup, lookup_small
-from stubmill.operators.ordering import top_per_group
 from stubmill.operators.shortlists import best_unseen
 from stubmill.operators.sizing import materialize
 from stubmill.session import concurrently, local_frame
@@ -172,10 +171,7 @@ def recommend(model: TasteModel, bought: DataFrame, count: int) -> DataFrame:
         "score", F.col("demand") * F.col("lift") * F.when(F.col("area") == "anywhere", 1.0).otherwise(model.home_lift)
     )
     readers = with_lists(model.tastes, "state").drop("state")
-    shortlisted = best_unseen(scored, readers, bought, ["taste", "area"], "user_id", "event_id", count)
-    merged = shortlisted.groupBy("user_id", "event_id").agg(F.max("score").alias("score"))
-    best = top_per_group(merged, ["user_id"], [F.desc("score"), "event_id"], count)
-    return best.select("user_id", "position", "event_id", "score")
+    return best_unseen(scored, readers, bought, ["taste", "area"], "user_id", "event_id", count)
 
 
 def most_popular(model: TasteModel, users: DataFrame, bought: DataFrame, count: int) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stubmill.files import Files, OwnFolder
 from stubmill.functions.times import moment
-from stubmill.operators.joins import as_list, key_set, lookup, restrict_to
+from stubmill.operators.joins import as_list, key_set, lookup, within_range
 from stubmill.operators.sizing import Scratch, fits_broadcast, grouped_by, reads_little
 from stubmill.session import concurrently, local_frame
 from stubmill.warehouse import catalog
@@ -31,6 +31,8 @@ Audit = Callable[[DataFrame], None]
 # A stream adds a folder with every batch. Those below this size are merged once there are so many.
 SMALL_FOLDER_BYTES = 256 * 1024 * 1024
 MAX_SMALL_FOLDERS = 32
+# Rows from so few input splits are rewritten in one wave of tasks, so clustering would not repay its shuffle.
+UNCLUSTERED_SPLITS = 16
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class TableSpec:
 
     ``control_column`` is the amount whose sum is kept as a control total. Rows that agree in the SQL
     expression ``cluster_by`` are stored together, so that an upsert of related rows touches few files.
-    ``time_column`` orders the rows within a file, which lets filters on it skip the rest.
+    The latest value of ``time_column`` is kept too, for incremental runs to start from.
     """
 
     namespace: str
@@ -262,20 +264,13 @@ class Table:
             F.expr(f"CAST(coalesce(sum({amount}), 0) * 100 AS BIGINT) AS cents"),
         ]
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Lay the rows out as the spec asks, unless they are too few for a reader to gain by skipping any."""
-        spec = self.spec
-        if not (spec.cluster_by or spec.time_column) or reads_little(rows):
-            return rows
-        rows = grouped_by(rows, spec.cluster_by) if spec.cluster_by else rows
-        return rows.sortWithinPartitions(spec.time_column) if spec.time_column else rows
-
     def _write(
-        self, rows: DataFrame, audit: Audit | None = None, *, arranged: bool = False, keep_empty: bool = False
+        self, rows: DataFrame, audit: Audit | None = None, *, clustered: bool = False, keep_empty: bool = False
     ) -> Folder:
         """Write a new folder, counting its rows and its forbidden nulls in the same pass."""
         spec = self.spec
-        rows = rows if arranged else self._arrange(rows)
+        if spec.cluster_by and not clustered and not reads_little(rows, UNCLUSTERED_SPLITS):
+            rows = grouped_by(rows, spec.cluster_by)
         required = spec.contract.not_null if spec.contract else ()
         any_null = " OR ".join(f"{name} IS NULL" for name in required) or "false"
         observation = Observation()
@@ -306,7 +301,7 @@ class Table:
     def _files_holding(self, head: Version, doomed: DataFrame, keys: list[str]) -> list[Row]:
         """One row for each stored file that holds a doomed key, with the number of such ``rows``."""
         stored = self._scan(head, head.folders).select(*keys, "_metadata.file_path")
-        matches = restrict_to(stored, doomed, keys, null_safe=True)
+        matches = lookup(within_range(stored, doomed, keys[0]), doomed, keys, "semi", null_safe=True)
         return matches.groupBy("file_path").agg(F.count("*").alias("rows")).collect()
 
     def _rewrite_without(
@@ -317,7 +312,7 @@ class Table:
         old = self.spark.read.schema(version.schema).parquet(*(f"{self._data}/{a}/{b}" for a, b in places))
         leaving = old.groupBy("_metadata.file_path", "_metadata.file_size").agg(*self._figures())
         survivors = lookup(old, doomed, keys, "anti", null_safe=True)
-        rewrite = partial(self._write, survivors, arranged=fits_broadcast(doomed))
+        rewrite = partial(self._write, survivors, clustered=fits_broadcast(doomed))
         kept, gone = concurrently(self.spark, [rewrite, leaving.collect])
 
         by_name = {folder.name: folder for folder in folders}

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from stubmill.reports.operations import inventory
 from stubmill.session import local_frame
 from stubmill.warehouse import Contract, ContractViolation, TableSpec, Upsert, Warehouse
-from tests.support import assert_rows, at, money, tuples
+from tests.support import assert_rows, at, money, setting, tuples
 
 SCHEMA = "k bigint, v decimal(8,2)"
 AMOUNTS = TableSpec("books", "amounts", control_column="v")
@@ -80,6 +80,15 @@ def test_upsert_of_a_batch_too_large_to_broadcast(warehouse, amounts, as_if_larg
     check_upserts(warehouse.table(AMOUNTS), amounts)
 
 
+def test_large_table_is_stored_in_clusters_so_that_an_upsert_touches_one(spark, warehouse, as_if_large):
+    table = warehouse.table(TableSpec("books", "clustered", cluster_by="day"))
+    rows = spark.range(4000, numPartitions=4).selectExpr("id", "id % 40 AS day")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1k"):
+        table.replace(rows)
+    assert len(table.read().inputFiles()) == 4
+    assert table.upsert(rows.where("day = 39"), "id") == Upsert(100, 100, files_rewritten=1)
+
+
 def test_upsert_appends_new_columns_but_does_not_retype(warehouse, amounts):
     table = warehouse.table(AMOUNTS)
     table.replace(amounts((1, 1)))
