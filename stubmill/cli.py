@@ -19,6 +19,7 @@ from stubmill.feed.to_fact import add_feed_sales
 from stubmill.history.users import UserSnapshot
 from stubmill.incremental.fact import SalesFact
 from stubmill.jobs import JOBS, STREAMS
+from stubmill.operators.scratch import temporary_results
 from stubmill.plans import release
 from stubmill.plans.alerts import failure_message, post_to_webhook
 from stubmill.plans.daily import with_changes_applied
@@ -247,7 +248,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stubmill").setLevel(logging.INFO)
     try:
-        return args.handler(args) or 0
+        with temporary_results():
+            return args.handler(args) or 0
     except RunFailed as failure:
         print(failure_message(failure.report))
         return 1

@@ -12,7 +12,7 @@ from stubmill.functions.times import moment, month_start
 from stubmill.operators.changes import latest_per_key
 from stubmill.operators.joins import lookup, restrict_to
 from stubmill.operators.ordering import number_rows
-from stubmill.operators.sizing import materialize, measured
+from stubmill.operators.scratch import materialize, measured
 from stubmill.sources import Sources
 
 STATUSES = ("loaded", "rejected", "ignored")

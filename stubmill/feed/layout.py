@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stubmill.operators.joins import lookup
-from stubmill.operators.sizing import measured
+from stubmill.operators.scratch import measured
 from stubmill.sources.tables import MONEY, TIME
 
 FEED_FOLDER = "sales-feed/"

@@ -11,7 +11,7 @@ from stubmill.feed.layout import CELLS, FEED_FOLDER, ORIGIN, accepted_rows, pars
 from stubmill.files import Files
 from stubmill.functions.times import utc_time
 from stubmill.operators.joins import lookup, restrict_to
-from stubmill.operators.sizing import Scratch, measured
+from stubmill.operators.scratch import materialize, measured
 from stubmill.session import session_with
 from stubmill.streaming.batches import Batch, StreamJob
 from stubmill.warehouse import TableSpec, Warehouse
@@ -87,17 +87,16 @@ class FeedLoader(StreamJob):
     def apply(self, batch: Batch) -> None:
         if batch.applied_to(self.history):
             return
-        with Scratch(self.warehouse.spark) as scratch:
-            lines = scratch.save(batch.rows.withColumn("read_order", F.monotonically_increasing_id()))
-            files = self._files_of(batch)
-            if self.history.tally().rows:
-                handled = measured(restrict_to(self.history.read(), files, "file_name").select("file_name"))
-                files, lines = (lookup(rows, handled, "file_name", "anti") for rows in (files, lines))
-            parsed = parse(_numbered(lines))
-            judged = scratch.save(verdicts(files, parsed))
-            if not batch.applied_to(self.table):
-                self.land(accepted_rows(parsed, judged), batch)
-            self.record(judged, batch)
+        lines = materialize(batch.rows.withColumn("read_order", F.monotonically_increasing_id()))
+        files = self._files_of(batch)
+        if self.history.tally().rows:
+            handled = measured(restrict_to(self.history.read(), files, "file_name").select("file_name"))
+            files, lines = (lookup(rows, handled, "file_name", "anti") for rows in (files, lines))
+        parsed = parse(_numbered(lines))
+        judged = materialize(verdicts(files, parsed))
+        if not batch.applied_to(self.table):
+            self.land(accepted_rows(parsed, judged), batch)
+        self.record(judged, batch)
 
     def land(self, rows: DataFrame, batch: Batch) -> None:
         stamped = rows.select(*CELLS, utc_time("current_timestamp()").alias("loaded_at"), *ORIGIN)

@@ -5,7 +5,8 @@ WITH counted AS (
 )
 SELECT
     file_name, dropped_at,
-    CASE WHEN NOT starts_with(file_name, 'sales-feed/') THEN 'ignored' WHEN bad > 0 THEN 'rejected' ELSE 'loaded' END AS status,
+    CASE WHEN NOT starts_with(file_name, 'sales-feed/') THEN 'ignored' WHEN bad > 0 THEN 'rejected'
+        ELSE 'loaded' END AS status,
     IF(status = 'ignored', NULL, coalesce(lines, 0)) AS data_lines,
     IF(status = 'ignored', NULL, coalesce(bad, 0))::BIGINT AS bad_lines,
     first_bad_line,

@@ -9,7 +9,7 @@ from stubmill.models.intermediate import with_calendar, with_event_category, wit
 from stubmill.models.marts import CATEGORY_WEEK, SALES_BY_CATEGORY, sales_by_category
 from stubmill.operators.changes import apply_changes, latest_per_key
 from stubmill.operators.joins import lookup, restrict_to, within_range
-from stubmill.operators.sizing import materialize
+from stubmill.operators.scratch import materialize
 from stubmill.sources import Sources
 from stubmill.warehouse import Warehouse
 

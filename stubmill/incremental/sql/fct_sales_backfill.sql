@@ -15,7 +15,8 @@ fact AS (
     UNION ALL (
         WITH bound AS (SELECT max(n) + 1 AS next, max(saletime) - INTERVAL 24 HOURS AS since FROM fact),
         selected AS (SELECT source.* FROM source JOIN bound ON n = next WHERE since IS NULL OR saletime > since)
-        SELECT n + 1, salesid, saletime, net, false FROM fact WHERE n < 6 AND salesid NOT IN (SELECT salesid FROM selected)
+        SELECT n + 1, salesid, saletime, net, false FROM fact
+            WHERE n < 6 AND salesid NOT IN (SELECT salesid FROM selected)
         UNION ALL SELECT *, true FROM selected
     )
 ),

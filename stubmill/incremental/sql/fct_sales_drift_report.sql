@@ -1,5 +1,6 @@
 -- The sales on which the fact differs from its source after one incremental run.
-WITH fact AS (SELECT salesid, count(*) n, sum(pricepaid) p, sum(commission) c FROM ${sales_after_incremental_run} GROUP BY 1),
+WITH fact AS (SELECT salesid, count(*) n, sum(pricepaid) p, sum(commission) c FROM ${sales_after_incremental_run}
+    GROUP BY 1),
 source AS (SELECT salesid, count(*) n, sum(pricepaid) p, sum(commission) c FROM ${changed_sales} GROUP BY 1)
 SELECT
     salesid AS sale_id, IF(f.n IS NULL, 'missing', 'stale') AS drift, coalesce(f.n, 0) AS fact_rows, s.n AS source_rows,

@@ -2,7 +2,8 @@
 WITH taken_in AS ${sales_after_incremental_run}, changed AS ${changed_sales},
 stored AS (WITH ticket_sales AS (FROM taken_in) FROM ${fct_sales}),
 wanted AS (WITH ticket_sales AS (FROM changed) FROM ${fct_sales}),
-drifted AS (SELECT DISTINCT sale_id FROM ((FROM stored EXCEPT ALL FROM wanted) UNION (FROM wanted EXCEPT ALL FROM stored)))
+drifted AS (SELECT DISTINCT sale_id FROM ((FROM stored EXCEPT ALL FROM wanted)
+    UNION (FROM wanted EXCEPT ALL FROM stored)))
 SELECT
     sale_id, CASE WHEN s.n IS NULL THEN 'insert' WHEN w.n IS NULL THEN 'delete' ELSE 'update' END AS action,
     coalesce(s.n, 0) AS rows_removed, coalesce(w.n, 0) AS rows_added

@@ -7,6 +7,7 @@ touched AS (
 SELECT m.*, EXISTS (
     FROM touched t
     WHERE t.sale_year IS NOT DISTINCT FROM m.sale_year AND t.sale_week IS NOT DISTINCT FROM m.sale_week
-      AND t.category_group IS NOT DISTINCT FROM m.category_group AND t.category_name IS NOT DISTINCT FROM m.category_name
+      AND t.category_group IS NOT DISTINCT FROM m.category_group
+          AND t.category_name IS NOT DISTINCT FROM m.category_name
 ) AS refreshed
 FROM ${mart_sales_by_category} m

@@ -21,9 +21,7 @@ from stubmill.quality import findings, freshness, listings, quarantine, volume
 from stubmill.recommendations import peers, personal
 from stubmill.reports import buyers, events, operations, revenue
 from stubmill.sketches import estimates
-from stubmill.streaming import quick_sales
-from stubmill.streaming import sales as sales_streams
-from stubmill.streaming import users as user_stream
+from stubmill.streaming import buyer_totals, fact_upserts, hourly_revenue, quick_sales, sale_checks, user_versions
 
 _JOBS = (
     daily.daily_run,
@@ -82,12 +80,12 @@ _JOBS = (
     revenue.holiday_revenue_lift,
     buyers.buyer_cohort_retention,
     buyers.buyer_segment_migration,
-    sales_streams.stream_fct_sales_upsert,
-    user_stream.stream_users_snapshot,
-    sales_streams.stream_category_revenue,
-    sales_streams.stream_buyer_segments,
+    fact_upserts.stream_fct_sales_upsert,
+    user_versions.stream_users_snapshot,
+    hourly_revenue.stream_category_revenue,
+    buyer_totals.stream_buyer_segments,
     quick_sales.stream_listing_sales,
-    sales_streams.stream_sale_checks,
+    sale_checks.stream_sale_checks,
     estimates.approx_venue_reach,
     estimates.approx_buyers_by_period,
     estimates.approx_ticket_price_quantiles,
@@ -107,12 +105,12 @@ _JOBS = (
 JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for job in _JOBS}
 
 _STREAMS = (
-    sales_streams.FactUpserts,
-    sales_streams.HourlyCategoryRevenue,
-    sales_streams.BuyerTotals,
-    sales_streams.HourlySaleChecks,
+    fact_upserts.FactUpserts,
+    hourly_revenue.HourlyCategoryRevenue,
+    buyer_totals.BuyerTotals,
+    sale_checks.HourlySaleChecks,
     quick_sales.QuickSales,
-    user_stream.UserHistory,
+    user_versions.UserHistory,
 )
 
 STREAMS = {stream.name: stream for stream in _STREAMS}

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stubmill.learning.registry import Registry
-from stubmill.operators.sizing import Scratch
+from stubmill.operators.scratch import materialize_with, temporary_results
 from stubmill.warehouse import TableSpec, Warehouse
 
 
@@ -40,8 +40,8 @@ class Classifier:
         nothing to learn and the model is the smoothed base rate.
         """
         values = (f"{_number(expression)} AS {name}" for name, expression in features.items())
-        with Scratch(rows.sparkSession) as scratch:
-            examples, seen = scratch.save_with(
+        with temporary_results():
+            examples, seen = materialize_with(
                 rows.selectExpr(*values, f"double({label}) AS label"),
                 F.expr("count_if(label = 1) AS yes"),
                 F.expr("count_if(label = 0) AS no"),

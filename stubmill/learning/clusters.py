@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stubmill.learning.registry import Registry
 from stubmill.models.intermediate import user_stats_from
-from stubmill.operators.sizing import Scratch
+from stubmill.operators.scratch import materialize, materialize_with, temporary_results
 from stubmill.session import concurrently, local_frame
 from stubmill.sources import Sources
 from stubmill.warehouse import TableSpec, Warehouse
@@ -31,7 +31,7 @@ CELL_WIDTH = 0.05
 MIN_CELLS = 100
 
 
-def _weighted_points(users: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+def _weighted_points(users: DataFrame) -> tuple[DataFrame, int]:
     """The mean ``point`` and the ``count`` of the users in each cell, and the number of cells.
 
     The cells are bounded by the range of the logarithms, so the many passes of k-means read a small
@@ -42,15 +42,15 @@ def _weighted_points(users: DataFrame, scratch: Scratch) -> tuple[DataFrame, int
     point = F.array(*map(F.avg, exact))
     for cell in (on_grid, exact):
         cells = users.groupBy(*cell).agg(point.alias("point"), F.count("*").alias("count"))
-        points, seen = scratch.save_with(cells.select("point", "count"), F.count("*").alias("cells"))
+        points, seen = materialize_with(cells.select("point", "count"), F.count("*").alias("cells"))
         if seen["cells"] >= MIN_CELLS:
             break
     return points, seen["cells"]
 
 
-def fit_centres(users: DataFrame, clusters: int, scratch: Scratch) -> tuple[list[list[float]], float]:
+def fit_centres(users: DataFrame, clusters: int) -> tuple[list[list[float]], float]:
     """The centres, ordered by spend, and the weighted points' summed squared distance to them."""
-    points, number = _weighted_points(users, scratch)
+    points, number = _weighted_points(users)
     if number <= clusters:
         return sorted((row["point"] for row in points.take(clusters)), key=_SPEND), 0.0
     vectors = points.select(array_to_vector("point").alias("features"), "count")
@@ -76,9 +76,9 @@ def buyer_clusters(
 ) -> DataFrame:
     """Learn six groups of users from how much they buy, spend and list; store the centres and each user's group."""
     warehouse = Warehouse(spark, warehouse_dir)
-    with Scratch(spark) as scratch:
-        users = scratch.save(user_stats_from(Sources(spark, data_dir)).select("user_id", *BEHAVIOUR))
-        centres, cost = fit_centres(users, clusters, scratch)
+    with temporary_results():
+        users = materialize(user_stats_from(Sources(spark, data_dir)).select("user_id", *BEHAVIOUR))
+        centres, cost = fit_centres(users, clusters)
         schema = "cluster_id int, " + ", ".join(f"log_{column} double" for column in BEHAVIOUR)
         described = local_frame(spark, [(number, *centre) for number, centre in enumerate(centres)], schema)
         results = {CENTRES: described, ASSIGNMENTS: assign(users, centres)}

@@ -11,7 +11,7 @@ from stubmill.functions.amounts import total_or_zero
 from stubmill.functions.times import moment
 from stubmill.learning.registry import Registry
 from stubmill.models.intermediate import with_event_category
-from stubmill.operators.sizing import materialize
+from stubmill.operators.scratch import materialize
 from stubmill.quality.suites import CATEGORY_GROUPS
 from stubmill.sources import Sources
 from stubmill.warehouse import TableSpec, Warehouse

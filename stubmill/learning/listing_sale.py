@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stubmill.functions.times import moment
 from stubmill.learning.classifier import learn_and_predict
 from stubmill.operators.joins import lookup
-from stubmill.operators.sizing import materialize, measured
+from stubmill.operators.scratch import materialize
 from stubmill.sources import Sources
 from stubmill.warehouse import TableSpec, Warehouse
 
@@ -29,22 +29,23 @@ FEATURES = {
 }
 
 
-def describe_listings(listings: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per listing id with a time, next to its event's start and the going rate of that event's listings."""
-    offers = materialize(
-        listings.groupBy("listing_id")
-        .agg(
-            F.min("listed_at").alias("listed_at"),
-            F.max("event_id").alias("event_id"),
-            F.max("num_tickets").alias("num_tickets"),
-            F.log(F.max("price_per_ticket")).alias("log_price"),
-        )
-        .where(F.col("listed_at").isNotNull())
+def distinct_listings(listings: DataFrame) -> DataFrame:
+    """One row per listing id that has a time."""
+    merged = listings.groupBy("listing_id").agg(
+        F.min("listed_at").alias("listed_at"),
+        F.max("event_id").alias("event_id"),
+        F.max("num_tickets").alias("num_tickets"),
+        F.log(F.max("price_per_ticket")).alias("log_price"),
     )
-    market = offers.groupBy("event_id").agg(
+    return merged.where(F.col("listed_at").isNotNull())
+
+
+def event_markets(listings: DataFrame, events: DataFrame) -> DataFrame:
+    """Each listed event with its start, its number of listings and their going rate."""
+    markets = listings.groupBy("event_id").agg(
         F.avg("log_price").alias("going_rate"), F.count("*").alias("event_listings")
     )
-    return lookup(offers, measured(market.join(events.select("event_id", "start_at"), "event_id", "left")), "event_id")
+    return markets.join(events.select("event_id", "start_at"), "event_id", "left")
 
 
 def with_outcome(listings: DataFrame, sales: DataFrame, start: datetime | None, end: datetime) -> DataFrame:
@@ -74,8 +75,9 @@ def listing_sale_model(
     The model learns only from listings whose two weeks were over before the cutoff.
     """
     sources = Sources(spark, data_dir)
-    listings = describe_listings(sources.listings, sources.events)
-    training = with_outcome(listings, sources.sales, None, cutoff - HORIZON)
-    cases = with_outcome(listings, sources.sales, cutoff, until)
+    listings = materialize(distinct_listings(sources.listings))
+    markets = materialize(event_markets(listings, sources.events))
+    training = lookup(with_outcome(listings, sources.sales, None, cutoff - HORIZON), markets, "event_id")
+    cases = lookup(with_outcome(listings, sources.sales, cutoff, until), markets, "event_id")
     columns = ["listing_id", "listed_at", "sold"]
     return learn_and_predict(Warehouse(spark, warehouse_dir), PREDICTIONS, training, cases, FEATURES, "sold", columns)

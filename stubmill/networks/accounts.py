@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stubmill.functions.amounts import or_zero, total, total_or_zero
 from stubmill.operators.graphs import connected_components
 from stubmill.operators.joins import lookup
-from stubmill.operators.sizing import materialize, measured
+from stubmill.operators.scratch import materialize, measured
 from stubmill.sources import Sources
 
 

@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from stubmill.operators.graphs import page_rank_weights
 from stubmill.operators.joins import lookup
-from stubmill.operators.sizing import Scratch
+from stubmill.operators.scratch import materialize, materialize_with
 from stubmill.sources import Sources
 
 
 def influence(sales: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank on the graph in which every purchase leads from its buyer to its seller, to within 0.1%."""
-    scratch = Scratch(sales.sparkSession)
-    trades = scratch.save(
+    trades = materialize(
         sales.where("buyer_id <> seller_id")
         .groupBy(F.col("buyer_id").alias("source"), F.col("seller_id").alias("target"))
         .agg(F.count("*").alias("trades"))
     )
-    users, seen = scratch.save_with(
+    users, seen = materialize_with(
         trades.selectExpr("trades", "posexplode(array(source, target)) AS (sells, user_id)")
         .groupBy("user_id")
         .agg(F.expr("sum(trades * (1 - sells)) AS purchases"), F.expr("sum(trades * sells) AS sales")),

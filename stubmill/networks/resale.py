@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stubmill.operators.graphs import roots
 from stubmill.operators.joins import lookup
 from stubmill.operators.ordering import latest_before
-from stubmill.operators.sizing import materialize, measured
+from stubmill.operators.scratch import materialize, measured
 from stubmill.quality.checks import Unique
 from stubmill.sources import Sources
 

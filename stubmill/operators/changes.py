@@ -30,6 +30,13 @@ def latest_per_key(
     return latest.select(*keys, "_latest.*", *latest.columns[len(keys) + 1 :])
 
 
+def not_yet_applied(latest: DataFrame, applied: DataFrame, key: str, order: str) -> DataFrame:
+    """Of ``latest``, which has one change per key, those that come after all that ``applied`` has for their key."""
+    highest = applied.groupBy(key).agg(F.max(order).alias("_applied"))
+    is_newer = F.col("_applied").isNull() | (F.col(order) > F.col("_applied"))
+    return latest.join(highest, key, "left").where(is_newer).drop("_applied")
+
+
 def apply_changes(base: DataFrame, changes: DataFrame, key: str, order: str) -> DataFrame:
     """Replace all rows of every changed key by its latest change.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stubmill.operators.joins import SALT, HotKeys, lookup
-from stubmill.operators.sizing import Scratch
+from stubmill.operators.scratch import materialize, materialize_with, release
 
 
 def _lowest_parent(links: DataFrame, key: str) -> DataFrame:
@@ -42,13 +42,12 @@ def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     The alternating star algorithm of Kiveris and others, "Connected Components in MapReduce and Beyond"
     (2014): the number of links never grows, and the passes grow with the logarithm of a chain's length.
     """
-    scratch = Scratch(edges.sparkSession)
     ends = (f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS parent")
-    links = scratch.save(edges.where(F.col(one) != F.col(other)).selectExpr(*ends).distinct())
+    links = materialize(edges.where(F.col(one) != F.col(other)).selectExpr(*ends).distinct())
     while not _are_stars(links):
         for star in (_large_star, _small_star):
-            previous, links = links, scratch.save(star(links))
-            scratch.release(previous)
+            previous, links = links, materialize(star(links))
+            release(previous)
     return links.withColumnRenamed("parent", "component")
 
 
@@ -58,10 +57,9 @@ def roots(parents: DataFrame) -> DataFrame:
     Each pass lets an unfinished node jump to its ancestor's ancestor, so the passes grow with the
     logarithm of the depth. Finished nodes are not written again.
     """
-    scratch = Scratch(parents.sparkSession)
     unfinished = F.expr("count_if(NOT done) AS unfinished")
     start = parents.selectExpr("node", "parent", "parent AS root", "1 AS depth", "false AS done")
-    latest, seen = scratch.save_with(start, unfinished)
+    latest, seen = materialize_with(start, unfinished)
     finished = latest.where("false")
     while seen["unfinished"]:
         above = finished.union(latest).selectExpr("node AS root", "root AS next", "depth AS steps", "done AS next_done")
@@ -73,7 +71,7 @@ def roots(parents: DataFrame) -> DataFrame:
             "coalesce(next_done, true) AS done",
         )
         finished = finished.union(latest.where("done"))
-        latest, seen = scratch.save_with(jumped, unfinished)
+        latest, seen = materialize_with(jumped, unfinished)
     return finished.union(latest).drop("done")
 
 
@@ -85,14 +83,13 @@ def page_rank_weights(edges: DataFrame, damping: float = 0.85, tolerance: float
     ratio, so the rest is summed as a geometric series. The loop ends when that guess leaves a residual
     below ``tolerance`` at every node, which bounds each weight's relative error by the same figure.
     """
-    scratch = Scratch(edges.sparkSession)
     first = edges.groupBy(F.col("target").alias("node")).agg((F.sum("share") * damping).alias("term"))
-    state, seen = scratch.save_with(first.withColumn("earlier", F.lit(1.0)), F.sum("term").alias("mass"))
+    state, seen = materialize_with(first.withColumn("earlier", F.lit(1.0)), F.sum("term").alias("mass"))
     mass, ratio = seen["mass"], 0.0
 
     # Only nodes that receive something have anything to pass on. Their edges are partitioned just once.
     onward = lookup(edges.withColumnRenamed("source", "node"), state.select("node"), "node", "semi")
-    onward = scratch.save(onward)
+    onward = materialize(onward)
     hot = HotKeys.of(onward, ["node"])
     placed = hot.scatter(onward).repartition(hot.salts, "node", SALT).sortWithinPartitions("node", SALT)
     placed.persist(StorageLevel.MEMORY_AND_DISK)
@@ -107,12 +104,12 @@ def page_rank_weights(edges: DataFrame, damping: float = 0.85, tolerance: float
                 F.expr(f"abs(sum(next) - {ratio}D * sum(term)) AS surprise"),
             )
             previous = state
-            state, seen = scratch.save_with(summed, F.expr("sum(term) AS mass"), F.expr("max(surprise) AS surprise"))
-            scratch.release(previous)
+            state, seen = materialize_with(summed, F.expr("sum(term) AS mass"), F.expr("max(surprise) AS surprise"))
+            release(previous)
             if seen["surprise"] <= tolerance * (1 - ratio):
                 break
             mass, ratio = seen["mass"], seen["mass"] / mass
     finally:
         placed.unpersist()
-        scratch.release(onward)
+        release(onward)
     return state.select("node", (F.col("earlier") + F.col("term") / (1 - ratio)).alias("weight"))

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, TimestampNTZType
 
-from stubmill.operators.sizing import Scratch, estimated_bytes, fits_broadcast, shuffle_partitions
+from stubmill.operators.scratch import materialize
+from stubmill.operators.sizing import estimated_bytes, fits_broadcast, in_one_wave, shuffle_partitions
 
 MAX_HOT_KEYS = 1000
 MAX_SMALL_TABLE_BYTES = 16 * 1024 * 1024
@@ -37,7 +38,7 @@ class HotKeys:
         salts = shuffle_partitions(rows.sparkSession)
         most = min(2 * salts, MAX_HOT_KEYS)
         total, frequent = (
-            rows.select(F.xxhash64(*keys).alias("key"))
+            in_one_wave(rows.select(F.xxhash64(*keys).alias("key")))
             .selectExpr("count(*)", f"approx_top_k(key, {most}, {8 * most})")
             .first()
         )
@@ -130,13 +131,13 @@ def within_range(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     return rows.where(inside | F.col(column).isNull() if has_null else inside)
 
 
-def key_set(rows: DataFrame, on: str | Sequence[str], scratch: Scratch | None = None) -> DataFrame:
+def key_set(rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The keys of ``rows``, fit to be the small side of a semi or anti lookup.
 
     Unless they are known to be few they are made distinct and stored, which also reveals their true size.
     """
     keys = rows.select(*as_list(on))
-    return keys if fits_broadcast(keys) else (scratch or Scratch(rows.sparkSession)).save(keys.distinct())
+    return keys if fits_broadcast(keys) else materialize(keys.distinct())
 
 
 def restrict_to(rows: DataFrame, wanted: DataFrame, on: str | Sequence[str], *, null_safe: bool = False) -> DataFrame:

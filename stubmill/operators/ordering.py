@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stubmill.operators.joins import lookup
-from stubmill.operators.sizing import materialize
+from stubmill.operators.scratch import materialize
 from stubmill.session import local_frame
 
 _SLICE = "_slice"

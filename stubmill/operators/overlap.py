@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from stubmill.operators.joins import lookup
 from stubmill.operators.ordering import top_per_group
-from stubmill.operators.sizing import materialize, shuffle_partitions
+from stubmill.operators.scratch import materialize
+from stubmill.operators.sizing import shuffle_partitions
 
 BLOCK_SIZE = 256
 MASK_BITS = 62

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stubmill.operators.joins import lookup
 from stubmill.operators.ordering import number_rows, top_per_group
-from stubmill.operators.sizing import measured
+from stubmill.operators.scratch import measured
 
 # A page holds this many times the items that a user is to get.
 PAGE_FACTOR = 5

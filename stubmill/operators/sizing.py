@@ -1,15 +1,10 @@
-"""Knowing how large a DataFrame is, and cutting its lineage."""
+"""Knowing how large a DataFrame is, and dealing it out to tasks."""
 
 from __future__ import annotations
 
-from typing import Any
-
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stubmill.files import Files, OwnFolder
-from stubmill.session import new_folder
-
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The size that Spark's optimizer assumes when it chooses a join strategy."""
@@ -36,56 +31,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jconf.numShufflePartitions()
 
 
-class Scratch:
-    """Intermediate results as Parquet in the shared folder, where they outlive any executor.
-
-    Used as a context manager, it removes what it wrote on the way out.
-    """
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._parent = new_folder(spark, "scratch")
-        self._files = Files(spark, self._parent)
-        self._written: list[tuple[DataFrame, OwnFolder]] = []
-
-    def save(self, frame: DataFrame) -> DataFrame:
-        """Compute ``frame`` once and return a scan of the result."""
-        folder = OwnFolder(self._files, self._parent)
-        frame.write.parquet(folder.path)
-        saved = self._spark.read.schema(frame.schema).parquet(folder.path)
-        self._written.append((saved, folder))
-        return saved
-
-    def save_with(self, frame: DataFrame, *figures: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Save ``frame`` and aggregate ``figures`` over it in the same pass."""
-        observation = Observation()
-        return self.save(frame.observe(observation, *figures)), observation.get
-
-    def release(self, saved: DataFrame) -> None:
-        """Remove a saved result that nothing will read again."""
-        for frame, folder in self._written:
-            if frame is saved:
-                folder.remove()
-        self._written = [entry for entry in self._written if entry[0] is not saved]
-
-    def __enter__(self) -> Scratch:
-        return self
-
-    def __exit__(self, *error) -> None:
-        for _, folder in self._written:
-            folder.remove()
-        self._written = []
-
-
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, for results that are read several times or must not vary between reads."""
-    return Scratch(frame.sparkSession).save(frame)
-
-
-def measured(frame: DataFrame) -> DataFrame:
-    """Let Spark learn the true size of a result that is usually small although its input is large.
+def in_one_wave(frame: DataFrame) -> DataFrame:
+    """Read ``frame`` in about as many tasks as the cluster runs at once.
 
-    Lists of exceptions are like that. Once measured they can be broadcast, which spares the large side
-    of a join its shuffle; one that turns out large is joined like any other table.
+    Every task of an aggregation emits its own sketches, and one task merges those of a group. This keeps
+    their number from growing with the input.
     """
-    return frame if fits_broadcast(frame) else materialize(frame)
+    spark = frame.sparkSession
+    return frame.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))

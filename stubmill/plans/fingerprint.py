@@ -7,22 +7,19 @@ however deep, and ignores edits that change nothing, such as comments and rename
 from __future__ import annotations
 
 import hashlib
-import json
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stubmill.plans.project import Project
 from stubmill.session import local_frame
 
+_ALL_FIELDS = 2**31 - 1
 
-def _without_serial_number(node: dict[str, Any]) -> dict[str, Any] | None:
-    """Spark numbers the columns anew each time that it builds a plan."""
-    return None if "jvmId" in node else node
 
-
-def _logical_plan(rows: DataFrame) -> list[Any]:
-    return json.loads(rows._jdf.queryExecution().analyzed().toJSON(), object_hook=_without_serial_number)
+def _logical_plan(rows: DataFrame) -> str:
+    """The whole plan as text, without the names and serial numbers of its columns."""
+    plan = rows._jdf.queryExecution().analyzed().canonicalized()
+    return plan.treeString(True, False, _ALL_FIELDS, False, False)
 
 
 def fingerprints(spark: SparkSession, project: Project) -> dict[str, str]:
@@ -31,11 +28,11 @@ def fingerprints(spark: SparkSession, project: Project) -> dict[str, str]:
     hashes = {}
     for model in project:
         if model.source:
-            plan, schema = [], model.source.staged_schema
+            plan, schema = "", model.source.staged_schema
         else:
             rows = model.build(*(empty[name] for name in model.inputs))
             plan, schema = _logical_plan(rows), rows.schema
         empty[model.name] = local_frame(spark, [], schema)
-        definition = (model.spec, model.inputs, model.source, model.key, model.incremental, model.checks, plan)
+        definition = (model.spec, model.inputs, model.source, model.key, model.incremental, model.checks, plan, schema)
         hashes[model.name] = hashlib.sha256(repr(definition).encode()).hexdigest()
     return hashes

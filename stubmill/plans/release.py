@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stubmill.operators.comparison import column_changes
-from stubmill.operators.sizing import materialize
+from stubmill.operators.scratch import materialize
 from stubmill.plans.fingerprint import fingerprints
 from stubmill.plans.pipeline import Pipeline
 from stubmill.plans.project import Project

@@ -6,16 +6,19 @@ WITH RECURSIVE inputs(model, input) AS (
     UNION ALL SELECT unnest(['dim_users', 'mart_user_segments']), 'int_user_stats'
     UNION ALL SELECT 'mart_sales_by_category', 'fct_sales'
 ),
-upstream(model, input) AS (FROM inputs UNION SELECT u.model, i.input FROM upstream u JOIN inputs i ON i.model = u.input),
+upstream(model, input) AS (FROM inputs UNION SELECT u.model, i.input
+    FROM upstream u JOIN inputs i ON i.model = u.input),
 failing AS MATERIALIZED (FROM ${all_checks} WHERE failures > 0),
 due AS (
     FROM failing
-    WHERE check_name <> 'relationships' OR NOT EXISTS (FROM upstream u JOIN failing f ON f.model = u.input WHERE u.model = 'dim_users')
+    WHERE check_name <> 'relationships' OR NOT EXISTS (FROM upstream u JOIN failing f ON f.model = u.input
+        WHERE u.model = 'dim_users')
 ),
 skipped AS (SELECT u.model FROM upstream u JOIN due ON due.model = u.input)
 SELECT
     model,
-    CASE WHEN model IN (FROM skipped) THEN 'skipped' WHEN model IN (SELECT model FROM due) THEN 'failed' ELSE 'passed' END AS status,
+    CASE WHEN model IN (FROM skipped) THEN 'skipped' WHEN model IN (SELECT model FROM due) THEN 'failed'
+        ELSE 'passed' END AS status,
     IF(model IN (FROM skipped), NULL, row_count) AS row_count,
     IF(model IN (FROM skipped), NULL, (SELECT count(*) FROM due WHERE due.model = m.model))::INT AS failed_checks
 FROM ${daily_run} m

@@ -6,7 +6,8 @@ sound_venues AS (FROM venues WHERE venuename IS NOT NULL),
 sound_categories AS (FROM categories WHERE catgroup IN ('Sports', 'Shows', 'Concerts')),
 sound_days AS (FROM calendar_days WHERE year IS NOT NULL),
 sound_listings AS (
-    FROM (FROM listings QUALIFY count(*) OVER (PARTITION BY listid) = 1) WHERE numtickets IS NOT NULL AND priceperticket IS NOT NULL
+    FROM (FROM listings QUALIFY count(*) OVER (PARTITION BY listid) = 1)
+        WHERE numtickets IS NOT NULL AND priceperticket IS NOT NULL
 ),
 sound_sales AS (
     FROM (FROM ticket_sales QUALIFY count(*) OVER (PARTITION BY salesid) = 1)

@@ -5,6 +5,7 @@ second_day AS (
     UNION ALL
     (WITH ticket_sales AS (FROM taken_in) FROM ${daily_run} WHERE model IN ('fct_sales', 'mart_sales_by_category'))
 )
-SELECT model, a.row_count AS rows_before, b.row_count AS rows_after, a.control_total AS total_before, b.control_total AS total_after
+SELECT model, a.row_count AS rows_before, b.row_count AS rows_after, a.control_total AS total_before,
+    b.control_total AS total_after
 FROM first_day a JOIN second_day b USING (model)
 WHERE a.namespace <> 'staging'

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stubmill.operators.joins import lookup, missing_keys
-from stubmill.operators.sizing import measured
+from stubmill.operators.scratch import measured
 from stubmill.warehouse import PublishRefused
 
 Parents = Mapping[str, DataFrame]

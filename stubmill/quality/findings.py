@@ -11,7 +11,7 @@ from stubmill.functions.amounts import net_revenue
 from stubmill.models.intermediate import with_category
 from stubmill.models.staging import STAGED_SOURCES
 from stubmill.operators.joins import lookup
-from stubmill.operators.sizing import measured
+from stubmill.operators.scratch import measured
 from stubmill.quality.checks import Unique, failing_rows, is_positive
 from stubmill.quality.suites import (
     CHECKS,

@@ -2,55 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stubmill.operators.joins import lookup
-from stubmill.operators.sizing import materialize, measured
+from stubmill.operators.scratch import materialize, measured
 from stubmill.sources import Sources
 
-# Each flag with the whole number that a listing offers and the one that a sale claims. Prices are cents
-# per ticket; a price that does not divide evenly, or is paid for no tickets, claims null and so fits none.
-_TERMS = {
-    "seller_differs": ("seller_id", "seller_id"),
-    "event_differs": ("event_id", "event_id"),
-    "price_differs": (
-        "CAST(price_per_ticket * 100 AS BIGINT)",
-        "IF(try_mod(price_paid * 100, quantity_sold) = 0, (price_paid * 100) DIV quantity_sold, NULL)",
-    ),
-}
-# When a sale has what it takes to be compared.
-_COMPARABLE = {
-    "seller_differs": "seller_id IS NOT NULL",
-    "event_differs": "event_id IS NOT NULL",
-    "price_differs": "price_paid IS NOT NULL AND quantity_sold IS NOT NULL",
-}
+
+class _Term(NamedTuple):
+    """Something that a sale and its listing have to agree on, as SQL expressions.
+
+    ``offered`` is the listing's value and ``claimed`` the sale's; a sale is compared only if ``stated``.
+    """
+
+    name: str
+    offered: str
+    claimed: str
+    stated: str
+
+    @property
+    def flag(self) -> str:
+        return f"{self.name}_differs"
+
+
+# Prices are compared in cents per ticket. One that does not divide evenly claims null, and so fits no listing.
+_PRICE = _Term(
+    "price",
+    offered="CAST(price_per_ticket * 100 AS BIGINT)",
+    claimed="IF(try_mod(price_paid * 100, quantity_sold) = 0, (price_paid * 100) DIV quantity_sold, NULL)",
+    stated="price_paid IS NOT NULL AND quantity_sold IS NOT NULL",
+)
+_TERMS = (
+    _Term("seller", offered="seller_id", claimed="seller_id", stated="seller_id IS NOT NULL"),
+    _Term("event", offered="event_id", claimed="event_id", stated="event_id IS NOT NULL"),
+    _PRICE,
+)
 _FLAGS = ("unknown_listing", "seller_differs", "event_differs", "sold_before_listed", "price_differs")
 
 
+def _contradicted(stated: str, fits: str) -> Column:
+    return F.expr(f"listed IS NOT NULL AND {stated} AND ({fits}) IS NOT TRUE")
+
+
 def _suspects(sales: DataFrame, offers: DataFrame) -> DataFrame:
-    """Sales that fit neither the least nor the greatest value offered under their listing id."""
+    """Sales that fit neither the least nor the greatest value offered under their listing id, with their claims."""
     summary = offers.groupBy("listing_id").agg(
         F.lit(True).alias("listed"),
         F.min("listed_at").alias("listed_at"),
-        *(F.expr(f"{extreme}({flag}) AS {extreme}_{flag}") for flag in _TERMS for extreme in ("min", "max")),
+        *(F.min(term.name).alias(f"least_{term.name}") for term in _TERMS),
+        *(F.max(term.name).alias(f"greatest_{term.name}") for term in _TERMS),
+    )
+    fits = {term: f"{term.name} IN (least_{term.name}, greatest_{term.name})" for term in _TERMS}
+    fits[_PRICE] += " OR (quantity_sold = 0 AND price_paid = 0 AND least_price IS NOT NULL)"
+    flags = {
+        "unknown_listing": F.col("listed").isNull(),
+        "sold_before_listed": _contradicted("sale_at IS NOT NULL", "listed_at <= sale_at"),
+        **{term.flag: _contradicted(term.stated, fits[term]) for term in _TERMS},
+    }
+    claims = {term.name: F.expr(term.claimed) for term in _TERMS}
+    return (
+        lookup(sales.where(F.col("listing_id").isNotNull()).withColumns(claims), summary, "listing_id")
+        .withColumns(flags)
+        .where(" OR ".join(_FLAGS))
+        .select("sale_id", "listing_id", *claims, *_FLAGS)
     )
-    claims = {f"claims_{flag}": F.expr(claimed) for flag, (_, claimed) in _TERMS.items()}
-    fits = {flag: f"claims_{flag} IN (min_{flag}, max_{flag})" for flag in _TERMS}
-    fits["price_differs"] += " OR (quantity_sold = 0 AND price_paid = 0 AND min_price_differs IS NOT NULL)"
-    compared = lookup(sales.where(F.col("listing_id").isNotNull()).withColumns(claims), summary, "listing_id")
-    return compared.selectExpr(
-        "sale_id",
-        "listing_id",
-        *claims,
-        "listed IS NULL AS unknown_listing",
-        "listed IS NOT NULL AND sale_at IS NOT NULL AND NOT coalesce(listed_at <= sale_at, false)"
-        " AS sold_before_listed",
-        *(
-            f"listed IS NOT NULL AND {_COMPARABLE[flag]} AND NOT coalesce({fits[flag]}, false) AS {flag}"
-            for flag in _TERMS
-        ),
-    ).where(" OR ".join(_FLAGS))
 
 
 def contradicting_sales(sales: DataFrame, listings: DataFrame) -> DataFrame:
@@ -60,16 +78,14 @@ def contradicting_sales(sales: DataFrame, listings: DataFrame) -> DataFrame:
     summary row per id, which settles nearly all of them. The few left are then looked up by id and
     value among that listing's rows, in case one between the extremes fits.
     """
-    offers = listings.selectExpr(
-        "listing_id", "listed_at", *(f"{offered} AS {flag}" for flag, (offered, _) in _TERMS.items())
-    )
+    offers = listings.select("listing_id", "listed_at", *(F.expr(term.offered).alias(term.name) for term in _TERMS))
     suspects = materialize(_suspects(sales, offers))
     relevant = lookup(offers, suspects.select("listing_id").distinct(), "listing_id", "semi")
     variants = measured(relevant.drop("listed_at").distinct())
-    for flag in _TERMS:
-        offered = variants.selectExpr("listing_id", f"{flag} AS claims_{flag}", "true AS fits").distinct()
-        suspects = lookup(suspects, offered, ["listing_id", f"claims_{flag}"])
-        suspects = suspects.withColumn(flag, F.col(flag) & F.col("fits").isNull()).drop("fits")
+    for term in _TERMS:
+        offered = variants.select("listing_id", term.name, F.lit(True).alias("fits")).distinct()
+        compared = lookup(suspects, offered, ["listing_id", term.name])
+        suspects = compared.withColumn(term.flag, F.col(term.flag) & F.col("fits").isNull()).drop("fits")
     return suspects.where(" OR ".join(_FLAGS)).select("sale_id", "listing_id", *_FLAGS)
 
 

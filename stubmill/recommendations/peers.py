@@ -12,8 +12,8 @@ from stubmill.models.intermediate import user_stats_from
 from stubmill.models.marts import user_segments
 from stubmill.operators.joins import lookup
 from stubmill.operators.overlap import most_similar_sets
+from stubmill.operators.scratch import materialize
 from stubmill.operators.shortlists import best_unseen
-from stubmill.operators.sizing import materialize
 from stubmill.session import concurrently
 from stubmill.sources import Sources
 from stubmill.warehouse import TableSpec, Warehouse

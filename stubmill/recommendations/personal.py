@@ -18,8 +18,8 @@ from stubmill.functions.times import moment
 from stubmill.learning.registry import Registry
 from stubmill.models.intermediate import with_category, with_venue
 from stubmill.operators.joins import lookup, lookup_small
+from stubmill.operators.scratch import materialize
 from stubmill.operators.shortlists import best_unseen
-from stubmill.operators.sizing import materialize
 from stubmill.session import concurrently, local_frame
 from stubmill.sources import Sources
 from stubmill.sources.tables import TASTES

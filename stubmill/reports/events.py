@@ -12,7 +12,7 @@ from stubmill.functions.times import whole_periods
 from stubmill.models.intermediate import with_calendar, with_category, with_venue
 from stubmill.operators.joins import lookup
 from stubmill.operators.ordering import rank_in_group, top_per_group
-from stubmill.operators.sizing import materialize
+from stubmill.operators.scratch import materialize
 from stubmill.sources import Sources
 
 

@@ -5,7 +5,8 @@ WITH sales AS (
 ),
 cohorts AS (SELECT cohort_month, count(DISTINCT buyerid) AS cohort_size FROM sales GROUP BY 1)
 SELECT
-    cohort_month, date_diff('month', cohort_month, saletime::DATE)::INT AS months_since, count(DISTINCT buyerid) AS active_buyers,
+    cohort_month, date_diff('month', cohort_month, saletime::DATE)::INT AS months_since,
+    count(DISTINCT buyerid) AS active_buyers,
     cohort_size, active_buyers / cohort_size AS retention, coalesce(sum(pricepaid), 0)::DECIMAL(18, 2) AS gross_revenue
 FROM sales JOIN cohorts USING (cohort_month)
 GROUP BY cohort_month, months_since, cohort_size

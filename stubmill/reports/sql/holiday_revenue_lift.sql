@@ -1,7 +1,8 @@
 -- Mean daily revenue on holidays against other days.
 WITH sales AS (
     SELECT s.dateid, holiday, pricepaid, catgroup
-    FROM ticket_sales s JOIN calendar_days USING (dateid) LEFT JOIN ticket_events USING (eventid) LEFT JOIN categories USING (catid)
+    FROM ticket_sales s JOIN calendar_days USING (dateid) LEFT JOIN ticket_events USING (eventid)
+        LEFT JOIN categories USING (catid)
     WHERE holiday IS NOT NULL
 ),
 totals AS (

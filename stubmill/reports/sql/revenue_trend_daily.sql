@@ -11,5 +11,6 @@ SELECT
     *,
     (sum(gross_revenue) OVER (ORDER BY sale_date ROWS 6 PRECEDING))::DECIMAL(18, 2) AS gross_7_days,
     (sum(gross_revenue) OVER (PARTITION BY year(sale_date) ORDER BY sale_date))::DECIMAL(18, 2) AS gross_year_to_date,
-    IF(lag(gross_revenue, 7) OVER by_day = 0, 0, gross_revenue::DOUBLE / lag(gross_revenue, 7) OVER by_day) AS vs_last_week
+    IF(lag(gross_revenue, 7) OVER by_day = 0, 0,
+        gross_revenue::DOUBLE / lag(gross_revenue, 7) OVER by_day) AS vs_last_week
 FROM daily WINDOW by_day AS (ORDER BY sale_date)

@@ -1,5 +1,6 @@
 -- Spend per buyer segment, interest segment and category group.
-SELECT *, IF(sum(gross_revenue) OVER segment = 0, 0, gross_revenue::DOUBLE / sum(gross_revenue) OVER segment) AS revenue_share
+SELECT *, IF(sum(gross_revenue) OVER segment = 0, 0,
+    gross_revenue::DOUBLE / sum(gross_revenue) OVER segment) AS revenue_share
 FROM (
     SELECT
         buyer_segment, interest_segment, category_group, count(DISTINCT buyer_id) AS buyers, count(*) AS sales,

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -69,14 +70,9 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def in_background(spark: SparkSession, job: Callable[..., Any]) -> Callable[..., Any]:
-    """Prepare ``job`` for another thread, so that it keeps the caller's job group and tags."""
-    return inheritable_thread_target(spark)(job)
-
-
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order."""
-    jobs = list(jobs)
+    """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
+    jobs = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        futures = [pool.submit(in_background(spark, job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, job) for job in jobs]
         return [future.result() for future in futures]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stubmill.models.intermediate import with_calendar, with_event_category
 from stubmill.operators.joins import lookup, lookup_small
+from stubmill.operators.sizing import in_one_wave
 from stubmill.sources import Sources
 from stubmill.warehouse import TableSpec, Warehouse
 
@@ -29,7 +30,7 @@ def _sketch(column: str) -> Column:
 
 
 def venue_reach(sales: DataFrame, events: DataFrame, venues: DataFrame) -> DataFrame:
-    placed = lookup(sales, events.select("event_id", "venue_id"), "event_id", "inner")
+    placed = lookup(in_one_wave(sales), events.select("event_id", "venue_id"), "event_id", "inner")
     counted = {"approx_events": "event_id", "approx_sales": "sale_id", "approx_buyers": "buyer_id"}
     reach = placed.groupBy("venue_id").agg(
         F.count("*").alias("sale_rows"),
@@ -40,7 +41,7 @@ def venue_reach(sales: DataFrame, events: DataFrame, venues: DataFrame) -> DataF
 
 def weekly_buyer_sketches(sales: DataFrame, dates: DataFrame) -> DataFrame:
     return (
-        with_calendar(sales.where(F.col("buyer_id").isNotNull()), dates)
+        with_calendar(in_one_wave(sales).where(F.col("buyer_id").isNotNull()), dates)
         .groupBy("sale_year", "sale_week")
         .agg(F.count("*").alias("sale_rows"), _sketch("buyer_id").alias("buyers"))
     )
@@ -60,7 +61,7 @@ def price_quantiles(sales: DataFrame) -> DataFrame:
     """Quantiles of the price per ticket in each category, over the sales with a positive price and quantity."""
     price = F.col("price_paid").cast("double") / F.col("quantity_sold")
     spread = (
-        sales.where("quantity_sold > 0 AND price_paid > 0")
+        in_one_wave(sales.where("quantity_sold > 0 AND price_paid > 0"))
         .groupBy("category_id", "category_name")
         .agg(
             F.count("*").alias("sale_rows"),
@@ -84,7 +85,8 @@ def dominant_keys(sales: DataFrame, share: float = 0.0075) -> DataFrame:
         for name, column in DIMENSIONS.items()
     )
     return (
-        sales.selectExpr(f"array({summaries}) AS summaries")
+        in_one_wave(sales)
+        .selectExpr(f"array({summaries}) AS summaries")
         .selectExpr("inline(summaries)")
         .selectExpr("dimension", "inline(top) AS (key_value, approx_rows)", "total_rows")
         .where(F.col("key_value").isNotNull() & (F.col("approx_rows") >= F.col("total_rows") * share))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stubmill.operators.joins import join_groups, restrict_to
+from stubmill.operators.scratch import temporary_results
 from stubmill.warehouse import Table, TableSpec, Warehouse
 from stubmill.warehouse.namespaces import STATE_NAMESPACE
 
@@ -61,7 +62,8 @@ class StreamJob:
         context = self.warehouse.spark.sparkContext
 
         def handle(rows: DataFrame, number: int) -> None:
-            self.apply(Batch(rows, self.name, context.getLocalProperty("sql.streaming.queryId"), number))
+            with temporary_results():
+                self.apply(Batch(rows, self.name, context.getLocalProperty("sql.streaming.queryId"), number))
 
         writer = self.stream().writeStream.foreachBatch(handle).option("checkpointLocation", self.checkpoint)
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -6,7 +6,8 @@ SELECT
 FROM (
     SELECT DISTINCT
         change_no, arrived_at,
-        listid IS NULL OR sellerid IS NULL OR buyerid IS NULL OR eventid IS NULL OR qtysold IS NULL OR pricepaid IS NULL AS missing,
+        listid IS NULL OR sellerid IS NULL OR buyerid IS NULL OR eventid IS NULL OR qtysold IS NULL
+            OR pricepaid IS NULL AS missing,
         pricepaid <= 0 OR commission >= pricepaid AS bad,
         (buyerid IS NOT NULL AND buyerid NOT IN (SELECT userid FROM ticket_users))
             OR (sellerid IS NOT NULL AND sellerid NOT IN (SELECT userid FROM ticket_users)) AS stranger

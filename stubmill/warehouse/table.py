@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from stubmill.files import Files, OwnFolder
 from stubmill.functions.times import moment
 from stubmill.operators.joins import as_list, key_set, lookup, within_range
-from stubmill.operators.sizing import Scratch, fits_broadcast, grouped_by, reads_little
+from stubmill.operators.scratch import temporary_results
+from stubmill.operators.sizing import fits_broadcast, grouped_by, reads_little
 from stubmill.session import concurrently, local_frame
 from stubmill.warehouse import catalog
 from stubmill.warehouse.contract import Contract, ContractViolation
@@ -188,10 +189,10 @@ class Table:
 
         folders, touched = [*head.folders, added], []
         if head.folders and (added.tally.rows or also_remove is not None):
-            with Scratch(self.spark) as scratch:
+            with temporary_results():
                 doomed = self._scan(version, _in_use([added])).select(*keys)
                 doomed = doomed if also_remove is None else doomed.union(also_remove.select(*keys))
-                doomed = key_set(doomed, keys, scratch)
+                doomed = key_set(doomed, keys)
                 touched = self._files_holding(head, doomed, keys)
                 if touched:
                     folders = self._rewrite_without(version, folders, touched, doomed, keys)
@@ -226,10 +227,11 @@ class Table:
         Nothing is deleted here: an earlier version may still have readers, and a running job may be
         writing a folder that it has not committed yet.
         """
+        records = [f"{self._versions}/{name}" for name in self._files.names(f"{self._versions}/*.json")[:-1]]
         live = {folder.name: folder for folder in self._head().folders}
         unused = [name for name in self._files.names(f"{self._data}/*") if name not in live]
         retired = [f"{folder.name}/{name}" for folder in live.values() for name in folder.retired]
-        return [f"{self._data}/{name}" for name in unused + retired]
+        return records + [f"{self._data}/{name}" for name in unused + retired]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         contract = self.spec.contract

@@ -25,7 +25,7 @@ ALL_TABLES = [value for value in vars(tables).values() if isinstance(value, Sour
 
 
 def start_spark(folder: Path) -> SparkSession:
-    """A local session in a time zone with daylight saving, which no result may depend on."""
+    """A local session that retries failed tasks, in a time zone with daylight saving that no result may depend on."""
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
@@ -37,7 +37,7 @@ def start_spark(folder: Path) -> SparkSession:
         "spark.sql.ui.retainedExecutions": "10",
         "spark.log.level": "OFF",
     }
-    return build_session("local[4]", settings)
+    return build_session("local[4,2]", settings)
 
 
 @contextmanager

@@ -33,6 +33,7 @@ def drop(tmp_path):
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(text.encode())
         os.utime(path, (dropped_at, dropped_at))
+        return path
 
     return write
 
@@ -99,6 +100,21 @@ def test_late_file_and_copy_load_but_a_handled_file_never_again(loader, drop):
     assert_rows(loader.table.read().where("file_name = 'sales-feed/new.csv'"), landed)
 
 
+def test_running_loader_picks_up_files_also_when_spark_compacts_its_log(spark, loader, drop):
+    with setting(spark, "spark.sql.streaming.fileSource.log.compactInterval", "2"):
+        query = loader.start(every="100 milliseconds")
+    try:
+        for number in range(3):
+            uploaded = drop(f"sales-feed/_{number}.csv", body(line(sale_id=number)))
+            uploaded.rename(uploaded.with_name(f"{number}.csv"))
+            # The first wait can end with a listing that began before the rename.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(loader.table.read().select("sale_id"), [(0,), (1,), (2,)])
+
+
 @pytest.mark.parametrize("step", ["land", "record"])
 def test_restart_after_a_crash_neither_loses_nor_doubles(loader, drop, monkeypatch, step):
     drop("sales-feed/a.csv", body(line(), line()))

@@ -15,7 +15,7 @@ from stubmill.sources import Sources
 from stubmill.warehouse import Contract, Warehouse
 from tests.small_project import SMALL, prices
 from tests.sound_data import sale, write_sound_sources
-from tests.support import assert_rows
+from tests.support import assert_rows, tuples
 
 
 @pytest.fixture
@@ -115,6 +115,14 @@ def test_nothing_to_resume(pipeline):
         pipeline.resume()
 
 
+def test_views_rename_columns_and_change_no_value(spark, warehouse, odd_dir):
+    Pipeline(warehouse, Sources(spark, odd_dir)).run("staging")
+    for model in MARKETPLACE.select("staging"):
+        view = warehouse.read(model.spec)
+        assert view.columns == model.source.staged_names
+        assert_rows(view, tuples(pq.read_table(f"{odd_dir}/{model.source.name}.parquet")))
+
+
 def test_view_copies_nothing_and_follows_its_source(pipeline, tmp_path):
     pipeline.run("sales")
     write_sound_sources(tmp_path, ticket_sales=[sale(7)])

@@ -4,15 +4,29 @@ from urllib.parse import urlsplit
 
 import pytest
 
-from stubmill.operators.sizing import Scratch
+from stubmill.operators.scratch import materialize, release, temporary_results
 from stubmill.session import concurrently, session_with, shared_folder
 
 
-def test_intermediate_results_lie_in_the_shared_folder_until_released(spark):
-    with Scratch(spark) as scratch:
-        files = [Path(urlsplit(file).path) for file in scratch.save(spark.range(3)).inputFiles()]
+def files_of(frame):
+    return [Path(urlsplit(file).path) for file in frame.inputFiles()]
+
+
+def test_temporary_results_lie_in_the_shared_folder_until_their_block_ends(spark):
+    kept = materialize(spark.range(2))
+    with temporary_results():
+        [files] = concurrently(spark, [lambda: files_of(materialize(kept))])
         assert all(file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in files)
     assert files and not any(file.exists() for file in files)
+    assert kept.count() == 2
+
+
+def test_only_what_was_materialized_can_be_released(spark):
+    saved = materialize(spark.range(2))
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(*saved.inputFiles()))
+    release(saved)
+    assert not any(file.exists() for file in files_of(saved))
 
 
 def test_a_cluster_must_name_its_shared_folder():

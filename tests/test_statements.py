@@ -1,10 +1,12 @@
 """Every job that SQL can state gives what its statement gives in DuckDB."""
 
+import re
+
 import pytest
 
 from stubmill.jobs import JOBS
 from stubmill.sqltext import statement, statement_names
-from tests.support import assert_matches_sql, data_dir
+from tests.support import assert_matches_sql, data_dir, plan_of
 
 STATED = [name for name in JOBS if name in statement_names()]
 MODELS = [name for name in STATED if JOBS[name].__module__.startswith("stubmill.models")]
@@ -12,7 +14,9 @@ MODELS = [name for name in STATED if JOBS[name].__module__.startswith("stubmill.
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), statement(name), odd_dir)
+    result = JOBS[name](spark, odd_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_matches_sql(result, statement(name), odd_dir)
 
 
 @pytest.mark.parametrize("name", MODELS)

@@ -2,6 +2,7 @@ from pathlib import Path
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from stubmill.reports.operations import inventory
@@ -38,6 +39,18 @@ def test_a_write_that_dies_changes_nothing_and_leaves_nothing(warehouse, amounts
     assert table.superseded_paths() == []
 
 
+def test_tasks_that_are_run_again_count_once(spark, warehouse):
+    def die_at_the_end_of_the_first_try(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is gone")
+
+    rows = spark.range(100, numPartitions=2).selectExpr("id AS k", "CAST(1 AS DECIMAL(8, 2)) AS v")
+    table = warehouse.table(AMOUNTS)
+    written = table.replace(rows.mapInArrow(die_at_the_end_of_the_first_try, rows.schema))
+    assert (written.rows, written.total, table.read().count()) == (100, money(100), 100)
+
+
 @pytest.mark.parametrize(
     ("columns", "problem", "column"),
     [
@@ -131,7 +144,7 @@ def test_table_is_whole_without_its_superseded_files(warehouse, amounts):
     table.replace(amounts((1, 1), (2, 2)).repartitionByRange(2, "k"))
     table.upsert(amounts((2, 20)), "k")
     superseded = [Path(urlsplit(path).path) for path in warehouse.superseded_paths()]
-    assert len(superseded) == 2
+    assert [path.suffix for path in superseded] == [".json", ".json", "", ".parquet"]
     for path in superseded:
         for file in path.iterdir() if path.is_dir() else [path]:
             file.unlink()
