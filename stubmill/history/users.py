@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stubmill.functions.keys import surrogate_key
 from stubmill.functions.times import moment
 from stubmill.operators.history import as_of, versions
+from stubmill.operators.scratch import materialize
 from stubmill.sources import Sources, tables
 from stubmill.warehouse import TableSpec, Warehouse
 
@@ -27,6 +28,7 @@ TRACKED = {
 # Closed versions are stored apart from open ones, so that later runs neither read nor rewrite them.
 USERS_SNAPSHOT = TableSpec("snapshots", "users_snapshot", cluster_by="valid_to IS NULL")
 
+_KEY = ("user_id", "valid_from")
 _USER_COLUMNS = tables.USERS.staged_names
 _SCHEMA = (
     f"{tables.USERS.staged_schema}, "
@@ -41,13 +43,42 @@ def user_versions(extracts: DataFrame) -> DataFrame:
 def _with_audit_columns(history: DataFrame) -> DataFrame:
     return history.select(
         *_USER_COLUMNS,
-        surrogate_key("user_id", "valid_from").alias("scd_id"),
+        surrogate_key(*_KEY).alias("scd_id"),
         F.col("valid_from").alias("updated_at"),
         "valid_from",
         "valid_to",
     )
 
 
+def _compare(open_versions: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Per user the ``action`` to take, the versions that it is ``closing`` and ``opening``, and what is open then."""
+    old = open_versions.select("user_id", F.struct("*").alias("old"))
+    new = candidates.select("user_id", F.struct("*").alias("new"))
+    differences = F.expr(" + ".join(f"int(NOT old.{name} <=> new.{name})" for name in TRACKED))
+    action = (
+        F.when(F.col("old").isNull(), "inserted")
+        .when(F.col("new").isNull(), "absent")
+        .when(differences > 0, "changed")
+        .otherwise("unchanged")
+    )
+    opening = F.when(F.col("action").isin("inserted", "changed"), F.col("new"))
+    afterwards = F.coalesce(opening, "old")
+    return (
+        old.join(new, "user_id", "full")
+        .withColumn("action", action)
+        .select(
+            "user_id",
+            "action",
+            F.when(F.col("action").isin("changed", "unchanged"), differences).alias("changed_columns"),
+            F.when(F.col("action") == "changed", F.col("old")).alias("closing"),
+            opening.alias("opening"),
+            afterwards["valid_from"].alias("open_since"),
+            afterwards["city"].alias("city"),
+            afterwards["email"].alias("email"),
+        )
+    )
+
+
 class UserSnapshot:
     """The stored history. A user who is missing from an extract keeps their open version."""
 
@@ -73,7 +104,7 @@ class UserSnapshot:
             extended = user_versions(stored.unionByName(due))
             if taken:
                 extended = extended.where((F.col("valid_from") > moment(taken)) | F.col("valid_to").isNotNull())
-            self.table.upsert(_with_audit_columns(extended), ["user_id", "valid_from"], progress)
+            self.table.upsert(_with_audit_columns(extended), _KEY, progress)
 
     def take(self, users: DataFrame, run_at: datetime) -> DataFrame:
         """Take in the user table as it is at ``run_at``, and return what that did to each user."""
@@ -81,19 +112,17 @@ class UserSnapshot:
         if taken and run_at < datetime.fromisoformat(taken):
             raise ValueError(f"The history already reaches {taken}, which is later than {run_at}.")
         self.table.create_if_absent(_SCHEMA)
-        before = self.open_versions().select("user_id", F.struct(*TRACKED).alias("old"))
-        self.apply(users.withColumn("extract_at", moment(run_at)))
 
-        differences = " + ".join(f"int(NOT old.{name} <=> new.{name})" for name in TRACKED)
-        compared = before.join(users.select("user_id", F.struct(*TRACKED).alias("new")), "user_id", "full").selectExpr(
-            "user_id",
-            f"CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'absent' "
-            f"WHEN {differences} > 0 THEN 'changed' ELSE 'unchanged' END AS action",
-            f"IF(old IS NULL OR new IS NULL, NULL, {differences}) AS changed_columns",
-        )
+        validity = {"valid_from": moment(run_at), "valid_to": F.lit(None).cast(tables.TIME)}
+        compared = materialize(_compare(self.open_versions(), _with_audit_columns(users.withColumns(validity))))
+        closed = compared.where(F.col("closing.valid_from") < moment(run_at)).select("closing.*")
+        opened = compared.where(F.col("opening").isNotNull()).select("opening.*")
+        self.table.upsert(closed.withColumn("valid_to", moment(run_at)).union(opened), _KEY, {"taken_through": run_at})
+
         counts = self.table.read().groupBy("user_id").agg(F.count("*").alias("versions"))
-        now_open = self.open_versions().selectExpr("user_id", "valid_from AS open_since", "city", "email")
-        return compared.join(counts, "user_id").join(now_open, "user_id")
+        return compared.join(counts, "user_id").select(
+            "user_id", "action", "changed_columns", "versions", "open_since", "city", "email"
+        )
 
 
 def users_snapshot(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

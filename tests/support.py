@@ -15,14 +15,23 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from stubmill.session import build_session, local_frame
 from stubmill.sources import SourceTable, tables
 
 ALL_TABLES = [value for value in vars(tables).values() if isinstance(value, SourceTable)]
 
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "smallint": pa.int16(),
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+    "date": pa.date32(),
+    tables.MONEY: pa.decimal128(8, 2),
+    tables.TIME: pa.timestamp("us"),
+}
+
 
 def start_spark(folder: Path) -> SparkSession:
     """A local session that retries failed tasks, in a time zone with daylight saving that no result may depend on."""
@@ -88,7 +97,8 @@ def write_table(path: Path, table: SourceTable, rows: Iterable[dict[str, Any]])
     """Write a raw Parquet file from dictionaries under staged names."""
     records = [dict(zip(table.raw_names, row)) for row in _records(table, rows)]
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(table.raw_schema))), path)
+    schema = pa.schema((raw, _ARROW_TYPES[kind]) for raw, _, kind in table.columns)
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def write_sources(folder: Path, **rows: Iterable[dict[str, Any]]) -> str:
