@@ -11,6 +11,7 @@ from stubmill.functions.amounts import MONEY_TOTAL, mean, safe_divide, total
 from stubmill.functions.keys import surrogate_key
 from stubmill.functions.segments import buyer_segment, interest_segment, seller_segment
 from stubmill.models.intermediate import SALE_DAY, enrich_from, user_stats_from, with_event, with_revenue, with_venue
+from stubmill.operators.counting import count_distinct_ids
 from stubmill.operators.joins import join_groups
 from stubmill.sources import Sources
 from stubmill.sources.tables import MONEY, TIME
@@ -99,21 +100,22 @@ def user_dimension(stats: DataFrame) -> DataFrame:
     return stats.select(*USER_DIMENSION_CONTRACT.columns)
 
 
-def sales_by_category(fact: DataFrame) -> DataFrame:
-    """Weekly figures per category. Sales without a week or a category form groups of their own."""
-    return fact.groupBy(*CATEGORY_WEEK).agg(
-        F.count_distinct("sale_id").alias("total_sales"),
-        F.sum("quantity_sold").alias("total_tickets_sold"),
-        total("price_paid").alias("gross_revenue"),
-        total("commission").alias("total_commission"),
-        total("net_revenue").alias("net_revenue"),
-        mean("price_paid").alias("avg_sale_value"),
-    )
+def _with_total_sales(figures: DataFrame, sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Counting distinct sales shuffles far more rows than summing them, so it is done apart, on ids alone."""
+    return join_groups(figures, count_distinct_ids(sales, keys, "sale_id", "total_sales"), keys)
 
 
-def _distinct_sales(enriched: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Counting distinct sales shuffles a row per sale, so it is done apart from names and sums, on ids alone."""
-    return enriched.groupBy(*keys).agg(F.count_distinct("sale_id").alias("total_sales"))
+def sales_by_category(fact: DataFrame) -> DataFrame:
+    """Weekly figures per category. Sales without a week or a category form groups of their own."""
+    measures = {
+        "total_tickets_sold": F.sum("quantity_sold"),
+        "gross_revenue": total("price_paid"),
+        "total_commission": total("commission"),
+        "net_revenue": total("net_revenue"),
+        "avg_sale_value": mean("price_paid"),
+    }
+    figures = fact.groupBy(*CATEGORY_WEEK).agg(*(measure.alias(name) for name, measure in measures.items()))
+    return _with_total_sales(figures, fact, CATEGORY_WEEK).select(*CATEGORY_WEEK, "total_sales", *measures)
 
 
 def top_events(enriched: DataFrame) -> DataFrame:
@@ -126,7 +128,7 @@ def top_events(enriched: DataFrame) -> DataFrame:
         total("net_revenue").alias("net_revenue"),
         mean("price_paid").alias("avg_sale_price"),
     )
-    return join_groups(figures, _distinct_sales(enriched, keys), keys).select(
+    return _with_total_sales(figures, enriched, keys).select(
         "event_id",
         *names,
         "sale_year",
@@ -154,7 +156,7 @@ def venue_performance(enriched: DataFrame) -> DataFrame:
         mean("net_revenue").alias("avg_sale_revenue"),
         safe_divide(F.sum("quantity_sold"), F.sum("venue_seats")).alias("avg_seat_fill_rate"),
     )
-    return figures.join(_distinct_sales(placed, ["venue_id"]), "venue_id").select(
+    return _with_total_sales(figures, placed, ["venue_id"]).select(
         *venue,
         "total_events",
         "total_sales",

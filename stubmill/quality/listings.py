@@ -29,10 +29,11 @@ class _Term(NamedTuple):
 
 
 # Prices are compared in cents per ticket. One that does not divide evenly claims null, and so fits no listing.
+_CENTS_PAID = "CAST(price_paid * 100 AS BIGINT)"
 _PRICE = _Term(
     "price",
     offered="CAST(price_per_ticket * 100 AS BIGINT)",
-    claimed="IF(try_mod(price_paid * 100, quantity_sold) = 0, (price_paid * 100) DIV quantity_sold, NULL)",
+    claimed=f"IF(try_mod({_CENTS_PAID}, quantity_sold) = 0, {_CENTS_PAID} DIV quantity_sold, NULL)",
     stated="price_paid IS NOT NULL AND quantity_sold IS NOT NULL",
 )
 _TERMS = (

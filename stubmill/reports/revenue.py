@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stubmill.functions.amounts import MONEY_TOTAL, net_revenue, safe_divide, total, total_or_zero
 from stubmill.models.intermediate import with_calendar, with_event_category
-from stubmill.operators.rollup import rollup_with_distinct
+from stubmill.operators.counting import rollup_with_distinct
 from stubmill.operators.scratch import materialize
 from stubmill.sources import Sources
 
