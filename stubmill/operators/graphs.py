@@ -75,6 +75,25 @@ def roots(parents: DataFrame) -> DataFrame:
     return finished.union(latest).drop("done")
 
 
+def _next_term(edges: DataFrame, hot: HotKeys, state: DataFrame, damping: float, ratio: float) -> DataFrame:
+    """Pass each node's ``term`` along its edges, and add the old term to its ``earlier`` ones.
+
+    ``surprise`` is how far a node's new term is from ``ratio`` times its old one.
+    """
+    received = edges.join(hot.replicate(state.select("node", "term")), ["node", SALT]).select(
+        F.col("target").alias("node"), F.expr(f"term * share * {damping}D AS received")
+    )
+    return (
+        received.unionByName(state.select("node", "term", "earlier"), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            F.expr("coalesce(sum(received), 0D) AS term"),
+            F.expr("sum(earlier + term) AS earlier"),
+            F.expr(f"abs(coalesce(sum(received), 0D) - {ratio}D * sum(term)) AS surprise"),
+        )
+    )
+
+
 def page_rank_weights(edges: DataFrame, damping: float = 0.85, tolerance: float = 4e-4) -> DataFrame:
     """PageRank up to a common factor, for edges given as ``source``, ``target`` and transition ``share``.
 
@@ -95,16 +114,8 @@ def page_rank_weights(edges: DataFrame, damping: float = 0.85, tolerance: float
     placed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         while mass:
-            passed = placed.join(hot.replicate(state.select("node", "term")), ["node", SALT]).selectExpr(
-                "target AS node", f"term * share * {damping}D AS next", "0D AS term", "0D AS earlier"
-            )
-            summed = passed.union(state.selectExpr("node", "0D", "term", "earlier")).groupBy("node").agg(
-                F.expr("sum(next) AS term"),
-                F.expr("sum(earlier + term) AS earlier"),
-                F.expr(f"abs(sum(next) - {ratio}D * sum(term)) AS surprise"),
-            )
-            previous = state
-            state, seen = materialize_with(summed, F.expr("sum(term) AS mass"), F.expr("max(surprise) AS surprise"))
+            previous, stepped = state, _next_term(placed, hot, state, damping, ratio)
+            state, seen = materialize_with(stepped, F.expr("sum(term) AS mass"), F.expr("max(surprise) AS surprise"))
             release(previous)
             if seen["surprise"] <= tolerance * (1 - ratio):
                 break

@@ -2,7 +2,8 @@
 
 from stubmill.warehouse.contract import Contract, ContractViolation, PublishRefused
 from stubmill.warehouse.namespaces import Warehouse
-from stubmill.warehouse.table import Table, TableSpec, Upsert
+from stubmill.warehouse.spec import TableSpec
+from stubmill.warehouse.table import Table, Upsert
 from stubmill.warehouse.version import Tally
 
 __all__ = ["Contract", "ContractViolation", "PublishRefused", "Table", "TableSpec", "Tally", "Upsert", "Warehouse"]

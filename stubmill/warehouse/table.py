@@ -10,47 +10,26 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stubmill.files import Files, OwnFolder
-from stubmill.functions.times import moment
-from stubmill.operators.joins import as_list, key_set, lookup, within_range
-from stubmill.operators.scratch import temporary_results
-from stubmill.operators.sizing import fits_broadcast, grouped_by, reads_little
-from stubmill.session import concurrently, local_frame
+from stubmill.files import Files
+from stubmill.operators.changes import newer_than
+from stubmill.operators.joins import as_list
+from stubmill.session import local_frame
 from stubmill.warehouse import catalog
-from stubmill.warehouse.contract import Contract, ContractViolation
-from stubmill.warehouse.version import Folder, Tally, Version, View
+from stubmill.warehouse.contract import ContractViolation
+from stubmill.warehouse.data import Audit, Removal, TableData
+from stubmill.warehouse.spec import TableSpec
+from stubmill.warehouse.version import LAST_APPEND, Folder, Tally, Version, View
 
 Properties = Mapping[str, Any]
-Audit = Callable[[DataFrame], None]
 
 # A stream adds a folder with every batch. Those below this size are merged once there are so many.
 SMALL_FOLDER_BYTES = 256 * 1024 * 1024
 MAX_SMALL_FOLDERS = 32
-# Rows from so few input splits are rewritten in one wave of tasks, so clustering would not repay its shuffle.
-UNCLUSTERED_SPLITS = 16
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """How a table is named, guarded and laid out.
-
-    ``control_column`` is the amount whose sum is kept as a control total. Rows that agree in the SQL
-    expression ``cluster_by`` are stored together, so that an upsert of related rows touches few files.
-    The latest value of ``time_column`` is kept too, for incremental runs to start from.
-    """
-
-    namespace: str
-    name: str
-    contract: Contract | None = None
-    control_column: str | None = None
-    cluster_by: str | None = None
-    time_column: str | None = None
 
 
 @dataclass(frozen=True)
@@ -69,7 +48,7 @@ class Table:
         self._files = files
         self._in_catalog = in_catalog
         self._versions = f"{root}/{spec.namespace}/{spec.name}/versions"
-        self._data = f"{root}/{spec.namespace}/{spec.name}/data"
+        self._data = TableData(spark, files, f"{root}/{spec.namespace}/{spec.name}/data", spec)
 
     def __str__(self) -> str:
         return f"{self.spec.namespace}.{self.spec.name}"
@@ -103,23 +82,23 @@ class Table:
         if version.view:
             view = version.view
             return self.spark.read.schema(view.schema).parquet(view.location).selectExpr(*view.expressions)
-        return self._scan(version, version.folders)
+        return self._data.scan(version.schema, version.folders)
 
     def read_last_append(self) -> DataFrame:
         """The rows that the latest append added."""
         version = self._published()
-        return self._scan(version, [f for f in version.folders if f.name == version.properties.get("appended")])
+        return self._data.scan(version.schema, [f for f in version.folders if f.name == version.last_append])
 
     def read_before_last_append(self) -> DataFrame:
         version = self._published()
-        return self._scan(version, [f for f in version.folders if f.name != version.properties.get("appended")])
+        return self._data.scan(version.schema, [f for f in version.folders if f.name != version.last_append])
 
     def location(self) -> str:
         """The plain Parquet folder of a table that was last written as a whole."""
         folders = self._published().folders
         if len(folders) != 1 or folders[0].retired:
             raise ValueError(f"{self} has been changed in parts and is spread over several folders.")
-        return f"{self._data}/{folders[0].name}"
+        return f"{self._data.path}/{folders[0].name}"
 
     def tally(self) -> Tally:
         """Rows, bytes and control total. A view stores nothing, so its rows are counted."""
@@ -135,12 +114,11 @@ class Table:
         version = self._published()
         known = max((f.newest for f in version.folders if f.newest and not f.retired), default=None)
         thinned = [f for f in version.folders if f.retired and f.newest and f.newest > (known or "")]
-        time = F.col(self.spec.time_column)
-        found = None
-        if thinned:
-            rows = self._scan(version, thinned)
-            found = (rows.where(time > moment(known)) if known else rows).agg(F.max(time)).first()[0]
-        return found or (datetime.fromisoformat(known) if known else None)
+        latest = datetime.fromisoformat(known) if known else None
+        if not thinned:
+            return latest
+        later = newer_than(self._data.scan(version.schema, thinned), self.spec.time_column, latest)
+        return later.agg(F.max(self.spec.time_column)).first()[0] or latest
 
     def define_view(self, view: View, properties: Properties | None = None) -> None:
         self._commit(Version(self._head().number + 1, view=view, properties=dict(properties or {})))
@@ -154,7 +132,7 @@ class Table:
         """Publish ``rows`` as the whole table. ``audit`` sees them as written and may raise to refuse them."""
         number = self._head().number + 1
         rows = self._conform(rows)
-        folder = self._write(rows, audit, keep_empty=True)
+        folder = self._data.write(rows, audit, keep_empty=True)
         self._commit(Version(number, dict(rows.dtypes), [folder], properties=dict(properties or {})))
         return folder.tally
 
@@ -162,8 +140,8 @@ class Table:
         """Add rows, creating the table if need be."""
         head = self._head()
         rows = self._widen(head, self._conform(rows))
-        folder = self._write(rows)
-        merged = {**head.properties, **(properties or {}), "appended": folder.name}
+        folder = self._data.write(rows)
+        merged = {**head.properties, **(properties or {}), LAST_APPEND: folder.name}
         folders = _in_use([*head.folders, folder])
         self._commit_and_tidy(Version(head.number + 1, dict(rows.dtypes), folders, properties=merged))
         return folder.tally
@@ -185,20 +163,17 @@ class Table:
         head, keys = self._head(), as_list(key)
         rows = self._widen(head, self._conform(rows))
         version = Version(head.number + 1, dict(rows.dtypes))
-        added = self._write(rows)
-
-        folders, touched = [*head.folders, added], []
-        if head.folders and (added.tally.rows or also_remove is not None):
-            with temporary_results():
-                doomed = self._scan(version, _in_use([added])).select(*keys)
-                doomed = doomed if also_remove is None else doomed.union(also_remove.select(*keys))
-                doomed = key_set(doomed, keys)
-                touched = self._files_holding(head, doomed, keys)
-                if touched:
-                    folders = self._rewrite_without(version, folders, touched, doomed, keys)
-
-        version = replace(version, folders=_in_use(folders))
-        outcome = Upsert(added.tally.rows, sum(file["rows"] for file in touched), len(touched))
+        added = self._data.write(rows)
+
+        removal = Removal(head.folders)
+        if head.tally.rows and (added.tally.rows or also_remove is not None):
+            outdated = self._data.scan(version.schema, [added]).select(*keys)
+            if also_remove is not None:
+                outdated = outdated.union(also_remove.select(*keys))
+            removal = self._data.without_keys(version.schema, head.folders, outdated)
+
+        version = replace(version, folders=_in_use([*removal.folders, added]))
+        outcome = Upsert(added.tally.rows, removal.rows, removal.files)
         extra = properties(outcome, version.tally) if callable(properties) else properties
         self._commit_and_tidy(replace(version, properties={**head.properties, **(extra or {})}))
         return outcome
@@ -209,7 +184,7 @@ class Table:
         small = _small_folders(version)
         if len(small) > 1:
             folders = [folder for folder in version.folders if folder not in small]
-            folders.append(self._write(self._scan(version, small)))
+            folders.append(self._data.write(self._data.scan(version.schema, small)))
             self._commit(replace(version, number=version.number + 1, folders=folders))
 
     def drop(self) -> None:
@@ -219,7 +194,7 @@ class Table:
             self._commit(Version(head.number + 1, dropped=True))
 
     def register(self) -> None:
-        catalog.register(self.spark, self.spec.namespace, self.spec.name, self._head(), self._data)
+        catalog.register(self.spark, self.spec.namespace, self.spec.name, self._head(), self._data.path)
 
     def superseded_paths(self) -> list[str]:
         """What the current version does not use, for the storage's retention job to clear.
@@ -229,9 +204,9 @@ class Table:
         """
         records = [f"{self._versions}/{name}" for name in self._files.names(f"{self._versions}/*.json")[:-1]]
         live = {folder.name: folder for folder in self._head().folders}
-        unused = [name for name in self._files.names(f"{self._data}/*") if name not in live]
+        unused = [name for name in self._files.names(f"{self._data.path}/*") if name not in live]
         retired = [f"{folder.name}/{name}" for folder in live.values() for name in folder.retired]
-        return records + [f"{self._data}/{name}" for name in unused + retired]
+        return records + [f"{self._data.path}/{name}" for name in unused + retired]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         contract = self.spec.contract
@@ -251,80 +226,6 @@ class Table:
             *(f"`{name}`" if name in offered else f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
         )
 
-    def _scan(self, version: Version, folders: Sequence[Folder]) -> DataFrame:
-        if not folders:
-            return local_frame(self.spark, [], version.schema)
-        rows = self.spark.read.schema(version.schema).parquet(*(f"{self._data}/{f.name}" for f in folders))
-        retired = ", ".join(f"'{name}'" for folder in folders for name in folder.retired)
-        return rows.where(f"_metadata.file_name NOT IN ({retired})") if retired else rows
-
-    def _figures(self) -> list[Column]:
-        amount = self.spec.control_column or "CAST(NULL AS INT)"
-        return [
-            F.expr("count(*) AS rows"),
-            F.expr(f"count({amount}) AS amounts"),
-            F.expr(f"CAST(coalesce(sum({amount}), 0) * 100 AS BIGINT) AS cents"),
-        ]
-
-    def _write(
-        self, rows: DataFrame, audit: Audit | None = None, *, clustered: bool = False, keep_empty: bool = False
-    ) -> Folder:
-        """Write a new folder, counting its rows and its forbidden nulls in the same pass."""
-        spec = self.spec
-        if spec.cluster_by and not clustered and not reads_little(rows, UNCLUSTERED_SPLITS):
-            rows = grouped_by(rows, spec.cluster_by)
-        required = spec.contract.not_null if spec.contract else ()
-        any_null = " OR ".join(f"{name} IS NULL" for name in required) or "false"
-        observation = Observation()
-        observed = rows.observe(
-            observation,
-            *self._figures(),
-            F.expr(f"CAST(max({spec.time_column or 'NULL'}) AS STRING) AS newest"),
-            F.expr(f"count_if({any_null}) AS bad_rows"),
-            *(F.expr(f"count_if({name} IS NULL) AS null_{name}") for name in required),
-        )
-        target = OwnFolder(self._files, self._data)
-        try:
-            observed.write.parquet(target.path)
-            seen = observation.get
-            for name in required:
-                if seen[f"null_{name}"]:
-                    raise ContractViolation("null_value", name, seen["bad_rows"])
-            if audit:
-                audit(self.spark.read.schema(rows.schema).parquet(target.path))
-        except Exception:
-            target.remove()
-            raise
-        tally = Tally(seen["rows"], self._files.size(target.path), seen["amounts"], seen["cents"])
-        if not tally.rows and not keep_empty:
-            target.remove()
-        return Folder(target.name, len(rows.columns), tally, seen["newest"])
-
-    def _files_holding(self, head: Version, doomed: DataFrame, keys: list[str]) -> list[Row]:
-        """One row for each stored file that holds a doomed key, with the number of such ``rows``."""
-        stored = self._scan(head, head.folders).select(*keys, "_metadata.file_path")
-        matches = lookup(within_range(stored, doomed, keys[0]), doomed, keys, "semi", null_safe=True)
-        return matches.groupBy("file_path").agg(F.count("*").alias("rows")).collect()
-
-    def _rewrite_without(
-        self, version: Version, folders: list[Folder], touched: list[Row], doomed: DataFrame, keys: list[str]
-    ) -> list[Folder]:
-        """Copy the surviving rows of the touched files to a new folder, and retire those files."""
-        places = [tuple(file["file_path"].rsplit("/", 2)[1:]) for file in touched]
-        old = self.spark.read.schema(version.schema).parquet(*(f"{self._data}/{a}/{b}" for a, b in places))
-        leaving = old.groupBy("_metadata.file_path", "_metadata.file_size").agg(*self._figures())
-        survivors = lookup(old, doomed, keys, "anti", null_safe=True)
-        rewrite = partial(self._write, survivors, clustered=fits_broadcast(doomed))
-        kept, gone = concurrently(self.spark, [rewrite, leaving.collect])
-
-        by_name = {folder.name: folder for folder in folders}
-        for file in gone:
-            name, file_name = file["file_path"].rsplit("/", 2)[1:]
-            folder = by_name[name]
-            left = folder.tally - Tally(file["rows"], file["file_size"], file["amounts"], file["cents"])
-            by_name[name] = replace(folder, tally=left, retired=(*folder.retired, file_name))
-        return [*by_name.values(), kept]
-
     def _commit(self, version: Version) -> None:
         self._files.create_json(f"{self._versions}/{version.number:010d}.json", version.to_json())
         if self._in_catalog:
@@ -338,8 +239,7 @@ class Table:
 
 def _small_folders(version: Version) -> list[Folder]:
     """The last append is not among them, as a stream that is restarted reads it again."""
-    appended = version.properties.get("appended")
-    return [folder for folder in version.folders if folder.tally.size < SMALL_FOLDER_BYTES and folder.name != appended]
+    return [f for f in version.folders if f.tally.size < SMALL_FOLDER_BYTES and f.name != version.last_append]
 
 
 def _in_use(folders: list[Folder]) -> list[Folder]:

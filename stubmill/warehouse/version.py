@@ -6,6 +6,8 @@ from dataclasses import asdict, dataclass, field
 from decimal import Decimal
 from typing import Any
 
+LAST_APPEND = "appended"
+
 
 @dataclass(frozen=True)
 class Tally:
@@ -71,6 +73,11 @@ class Version:
     def schema(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
+    @property
+    def last_append(self) -> str | None:
+        """The name of the folder that was appended last."""
+        return self.properties.get(LAST_APPEND)
+
     def to_json(self) -> dict[str, Any]:
         return asdict(self)
 

@@ -93,6 +93,17 @@ def test_upsert_of_a_batch_too_large_to_broadcast(warehouse, amounts, as_if_larg
     check_upserts(warehouse.table(AMOUNTS), amounts)
 
 
+def test_upsert_into_a_table_that_was_published_empty(warehouse, amounts):
+    table = warehouse.table(AMOUNTS)
+    table.replace(amounts())
+    assert table.upsert(amounts((1, 1)), "k") == Upsert(1, 0)
+    assert held(table) == [(1, 1)]
+
+
+def test_warehouse_folder_may_have_an_unusual_name(spark, tmp_path, amounts):
+    check_upserts(Warehouse(spark, tmp_path / "our data=100%").table(AMOUNTS), amounts)
+
+
 def test_large_table_is_stored_in_clusters_so_that_an_upsert_touches_one(spark, warehouse, as_if_large):
     table = warehouse.table(TableSpec("books", "clustered", cluster_by="day"))
     rows = spark.range(4000, numPartitions=4).selectExpr("id", "id % 40 AS day")
