@@ -121,6 +121,8 @@ def _failures(args: Namespace) -> None:
 
 
 def _ingest(args: Namespace) -> None:
+    if args.to_fact and args.every:
+        raise SystemExit("--to-fact follows a load that ends, so it cannot go with --every.")
     loader = FeedLoader(_warehouse(args), args.landing_dir, args.max_files)
     loader.start(args.every).awaitTermination()
     if args.to_fact:
@@ -244,6 +246,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Carry out a command and return its exit code."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stubmill").setLevel(logging.INFO)

@@ -46,7 +46,7 @@ def _numbered(lines: DataFrame) -> DataFrame:
     blocks = lines.groupBy(*block).agg(F.min("read_order").alias("first_read"), F.count("*").alias("lines"))
     lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start")) - F.col("lines")
     shifts = blocks.select(*block, (lines_before + 1 - F.col("first_read")).alias("shift"))
-    return lines.join(shifts, block).withColumn("line_no", F.col("read_order") + F.col("shift"))
+    return lookup(lines, measured(shifts), block).withColumn("line_no", F.col("read_order") + F.col("shift"))
 
 
 class FeedLoader(StreamJob):

@@ -37,6 +37,7 @@ _SCHEMA = (
 
 
 def user_versions(extracts: DataFrame) -> DataFrame:
+    """The versions that the extracts make. Each keeps all the values with which it opened."""
     return versions(extracts, "user_id", "extract_at", list(TRACKED))
 
 

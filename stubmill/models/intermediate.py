@@ -68,6 +68,7 @@ def _keep_matched_id(joined: DataFrame, key: str) -> DataFrame:
 
 
 def with_revenue(sales: DataFrame) -> DataFrame:
+    """Add ``net_revenue`` and ``commission_rate``, which is 0 for a free ticket."""
     return sales.withColumns(
         {"net_revenue": net_revenue(), "commission_rate": safe_divide("commission", "price_paid")}
     )
@@ -82,6 +83,7 @@ def with_event(rows: DataFrame, events: DataFrame, how: str = "left") -> DataFra
 
 
 def with_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
+    """Add the name and group of ``category_id``."""
     details = categories.selectExpr("category_id", "category_id AS _matched", "category_name", "category_group")
     return _keep_matched_id(lookup_small(rows, details, "category_id"), "category_id")
 
@@ -92,6 +94,7 @@ def with_event_category(rows: DataFrame, events: DataFrame, categories: DataFram
 
 
 def with_venue(rows: DataFrame, venues: DataFrame) -> DataFrame:
+    """Add the name, place and seats of ``venue_id``."""
     details = venues.selectExpr(
         "venue_id",
         "venue_id AS _matched",
@@ -171,6 +174,7 @@ def user_stats(sales: DataFrame, users: DataFrame, listings: DataFrame) -> DataF
 
 
 def user_stats_from(sources: Sources) -> DataFrame:
+    """The user statistics straight from the sources; they need none of the enriched sales' joins."""
     return user_stats(with_revenue(sources.sales), sources.users, sources.listings)
 
 

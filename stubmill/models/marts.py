@@ -92,11 +92,13 @@ CATEGORY_WEEK = ("sale_year", "sale_week", "category_group", "category_name")
 
 
 def sales_fact(enriched: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """The fact's rows for enriched sales. Rows that repeat a sale id share its surrogate key."""
     keyed = enriched.withColumn("fct_sale_sk", surrogate_key("sale_id"))
     return keyed.selectExpr(*SALES_FACT_CONTRACT.columns, *extra_columns)
 
 
 def user_dimension(stats: DataFrame) -> DataFrame:
+    """The part of the user statistics that is promised to readers."""
     return stats.select(*USER_DIMENSION_CONTRACT.columns)
 
 
@@ -168,6 +170,7 @@ def venue_performance(enriched: DataFrame) -> DataFrame:
 
 
 def user_segments(stats: DataFrame) -> DataFrame:
+    """Each user's main figures with their three segments, none of which is ever null."""
     return stats.select(
         "user_id",
         "username",

@@ -31,6 +31,7 @@ def versions(states: DataFrame, key: str, time: str, tracked: Sequence[str]) ->
 
 
 def valid_at(time: Column) -> Column:
+    """True for the version in force at ``time``: from its start up to, but not at, its end."""
     return (F.col("valid_from") <= time) & (F.col("valid_to").isNull() | (time < F.col("valid_to")))
 
 

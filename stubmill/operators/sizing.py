@@ -12,6 +12,7 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
+    """True if Spark would broadcast ``frame`` of its own accord, under the session's threshold."""
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 

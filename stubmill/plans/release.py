@@ -86,6 +86,7 @@ def try_pull_request(production: Pipeline, number: int) -> Trial:
 
 
 def close_pull_request(production: Warehouse, number: int) -> None:
+    """Drop the request's trial namespaces, whether it was merged or not."""
     production.for_pull_request(number).drop_trial_namespaces()
 
 

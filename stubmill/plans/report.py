@@ -70,6 +70,8 @@ class Outcome:
 
 
 class RunFailed(Exception):
+    """A model could not be published or failed a check; ``report`` tells which."""
+
     def __init__(self, report: RunReport):
         super().__init__(report.summary())
         self.report = report
@@ -77,6 +79,8 @@ class RunFailed(Exception):
 
 @dataclass
 class RunReport:
+    """The outcomes of one attempt, in the project's order and by model name."""
+
     warehouse: Warehouse
     run_id: str
     outcomes: list[Outcome] = field(default_factory=list)

@@ -29,10 +29,12 @@ class RowRule:
 
 
 def not_null(*columns: str) -> tuple[RowRule, ...]:
+    """One check per column. Empty text is not null."""
     return tuple(RowRule("not_null", column, f"`{column}` IS NULL") for column in columns)
 
 
 def is_positive(*columns: str) -> tuple[RowRule, ...]:
+    """One check per column, failed by zero and by negative values."""
     return tuple(RowRule("is_positive", column, f"`{column}` <= 0") for column in columns)
 
 
@@ -55,6 +57,8 @@ class ValueRule:
 
 @dataclass(frozen=True)
 class Unique(ValueRule):
+    """Fails once for every value that occurs more than once, however often."""
+
     name = "unique"
 
     def offending_values(self, rows: DataFrame, parents: Parents) -> DataFrame:
@@ -63,6 +67,8 @@ class Unique(ValueRule):
 
 @dataclass(frozen=True)
 class AcceptedValues(ValueRule):
+    """Fails once for every value that is not exactly one of ``values``."""
+
     values: tuple[str, ...]
 
     name = "accepted_values"
@@ -111,6 +117,8 @@ class CheckResult:
 
 
 class ChecksFailed(PublishRefused):
+    """Rows were refused at a ``gate``; ``results`` are the checks that they failed."""
+
     def __init__(self, results: Sequence[CheckResult]):
         super().__init__("; ".join(map(str, results)))
         self.results = results

@@ -30,6 +30,7 @@ def _sketch(column: str) -> Column:
 
 
 def venue_reach(sales: DataFrame, events: DataFrame, venues: DataFrame) -> DataFrame:
+    """Each venue's exact number of sale rows, and its estimated events, sales and buyers."""
     placed = lookup(in_one_wave(sales), events.select("event_id", "venue_id"), "event_id", "inner")
     counted = {"approx_events": "event_id", "approx_sales": "sale_id", "approx_buyers": "buyer_id"}
     reach = placed.groupBy("venue_id").agg(
@@ -40,6 +41,7 @@ def venue_reach(sales: DataFrame, events: DataFrame, venues: DataFrame) -> DataF
 
 
 def weekly_buyer_sketches(sales: DataFrame, dates: DataFrame) -> DataFrame:
+    """A sketch of each booking week's buyers. Sketches merge, so any longer period can be answered from them."""
     return (
         with_calendar(in_one_wave(sales).where(F.col("buyer_id").isNotNull()), dates)
         .groupBy("sale_year", "sale_week")

@@ -14,6 +14,7 @@ _INCLUDE = re.compile(r"\$\{(\w+)\}")
 
 
 def statement_names(*more_roots: Path) -> set[str]:
+    """The names of all statements, including those that only serve as parts of others."""
     return {path.stem for root in (_PACKAGE, *more_roots) for path in root.glob("*/sql/*.sql")}
 
 

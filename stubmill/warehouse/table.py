@@ -34,6 +34,8 @@ MAX_SMALL_FOLDERS = 32
 
 @dataclass(frozen=True)
 class Upsert:
+    """What an upsert did. A row that was replaced counts as removed and as added."""
+
     rows_added: int
     rows_removed: int
     files_rewritten: int = 0
