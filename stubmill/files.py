@@ -5,10 +5,18 @@ from __future__ import annotations
 import json
 import uuid
 from typing import Any
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def task_file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """For Python tasks, which cannot call Hadoop: Arrow's file system for an absolute path, and the path within it."""
+    scheme, _, rest = path.partition(":")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
 class Files:
     """The file system that holds ``root``."""
 
@@ -49,12 +57,15 @@ class Files:
             stream.close()
 
     def create_json(self, path: str, value: Any) -> None:
+        self.create(path, json.dumps(value, default=str).encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all; refuse if it is there already."""
         folder = path.rpartition("/")[0]
         pending = self._path(f"{folder}/.pending-{uuid.uuid4().hex}")
         stream = self._system.create(pending, False)
         try:
-            stream.write(bytearray(json.dumps(value, default=str), "utf-8"))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists(path) or not self._system.rename(pending, self._path(path)):

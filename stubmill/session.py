@@ -7,10 +7,13 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from pathlib import Path
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,6 +36,9 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+# The shared folder of sessions that lack the setting: that of a sibling, or on one machine a temporary one.
+_FALLBACK_FOLDERS: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session; without ``master`` it runs wherever spark-submit points it."""
@@ -45,25 +51,35 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
-    """A sibling session that differs in a few settings, leaving the caller's as it is."""
+    """A sibling session that differs in a few settings, leaving the caller's as it is.
+
+    It takes over the caller's settings, except those that Spark accepts only at startup.
+    """
     sibling = spark.newSession()
     inherited = sibling.conf.getAll
-    for name, value in (spark.conf.getAll | settings).items():
+    for name, value in spark.conf.getAll.items():
         if inherited.get(name) != value:
-            sibling.conf.set(name, value)
+            try:
+                sibling.conf.set(name, value)
+            except AnalysisException as error:
+                if not (error.getCondition() or "").startswith("CANNOT_MODIFY"):
+                    raise
+    for name, value in settings.items():
+        sibling.conf.set(name, value)
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None):
+        _FALLBACK_FOLDERS[spark.sparkContext] = folder
     return sibling
 
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors reach, where jobs keep their working files."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir() or _FALLBACK_FOLDERS.get(context)
     if folder:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stubmill-"))
-    return context.getCheckpointDir()
+    return _FALLBACK_FOLDERS.setdefault(context, Path(tempfile.mkdtemp(prefix="stubmill-")).as_uri())
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
