@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stubmill.llm.batches import cut, flatten, joined, map_batches, offsets_of, resized
+from stubmill.llm.batches import cut, flatten, joined, map_batches, resized
 from stubmill.llm.corpus import read_table
 from stubmill.llm.tokens import TOKEN, vocabulary_file
 from stubmill.llm.words import WordCache

@@ -14,6 +14,8 @@ import numpy as np
 
 _ROUNDS = 12
 _STEPS_PER_ROUND = 60
+# How short a piece must be, as a share of a sequence, to be taken back from its pattern as a filler.
+_FILLER_SHARES = (0, 0.03, 0.06, 0.12, 0.2, 0.25)
 
 
 class Pattern(NamedTuple):
@@ -27,15 +29,31 @@ def plan_patterns(histogram: np.ndarray) -> list[Pattern]:
     """Patterns that hold exactly ``histogram[n]`` pieces of each length n; the last n is a whole sequence.
 
     Repeat counts for the ways to fill a sequence with up to three pieces are fitted to the histogram and
-    rounded. The pieces that this leaves over are packed by best fit.
+    rounded, and the pieces that this leaves over are packed by best fit. If those leave gaps, the patterns
+    of three with the shortest pieces are given up to fill them, as far as that saves sequences.
     """
-    candidates = full_patterns(histogram)
+    capacity, candidates = len(histogram) - 1, full_patterns(histogram)
     chosen, repeats = fit_repeats(candidates, histogram)
-    left, plan = histogram.tolist(), []
-    for place in np.argsort(-repeats, kind="stable"):
-        parts = Counter(length for length in candidates[chosen[place]].tolist() if length)
-        times = min(round(repeats[place]), *(left[length] // count for length, count in parts.items()))
-        if times:
+    fitted = sorted(zip(repeats.tolist(), candidates[chosen].tolist()), reverse=True)
+    fewest = -(sum(length * count for length, count in enumerate(histogram.tolist())) // -capacity)
+    plans = []
+    for share in _FILLER_SHARES:
+        kept = [(times, lengths) for times, lengths in fitted if not 0 < lengths[2] <= share * capacity]
+        plans.append(_rounded(kept, histogram.tolist()))
+        if sequences(plans[-1]) == fewest:
+            break
+    return min(plans, key=sequences)
+
+
+def sequences(plan: list[Pattern]) -> int:
+    return sum(pattern.repeats for pattern in plan)
+
+
+def _rounded(fitted: list[tuple[float, list[int]]], left: list[int]) -> list[Pattern]:
+    plan = []
+    for repeats, lengths in fitted:
+        parts = Counter(length for length in lengths if length)
+        if times := min(round(repeats), *(left[length] // count for length, count in parts.items())):
             plan.append(Pattern(tuple(parts.items()), times))
             for length, count in parts.items():
                 left[length] -= count * times
