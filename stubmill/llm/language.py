@@ -35,6 +35,7 @@ _SMOOTHING = 1e-6
 # Weights are whole numbers, so that a text's sums do not depend on the batch that it came in.
 _WEIGHT_UNIT = 256
 _SHARPNESS = 4.0
+_LETTER = r"\p{L}"
 _SPACE = ord(" ")
 _LETTERS_ONLY = np.array([byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256)], np.uint8)
 _PREDICTION = "lang string, score double, ambiguous boolean"
@@ -115,7 +116,7 @@ class LanguageModel:
         return np.exp(-margins) @ (weighted * (self.code > 0)).T + np.exp(margins) @ (weighted * (self.code < 0)).T
 
     def decide(self, texts: pa.Array, min_lead: float = MIN_LEAD) -> pa.StructArray:
-        known = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
+        known = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
         known = known & bool(self.languages)
         nearest, score, ambiguous = np.zeros(len(texts), np.int64), np.ones(len(texts)), np.zeros(len(texts), bool)
         if len(self.languages) > 1:
@@ -187,7 +188,7 @@ def fit_language_model(docs: DataFrame, sample_per_language: int = SAMPLE_PER_LA
     rates = [(lang, sample_per_language / size) for lang, size in sizes]
     drawn = labelled.join(F.broadcast(local_frame(docs.sparkSession, rates, "lang string, rate double")), "lang")
     drawn = drawn.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < F.col("rate") * (1 << 40))
-    stored = materialize(drawn.where(F.col("text").rlike(r"\p{L}")).select("lang", "text"))
+    stored = materialize(drawn.where(F.col("text").rlike(_LETTER)).select("lang", "text"))
     languages = sorted(lang for (lang,) in stored.select("lang").distinct().collect())
     label = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
     sample = stored.select(label.alias("label"), "text")
@@ -199,7 +200,12 @@ def fit_language_model(docs: DataFrame, sample_per_language: int = SAMPLE_PER_LA
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, wanted: Collection[str] | None = None) -> DataFrame:
-    """The rows, as they are, whose text is clearly in one of the ``wanted`` languages, by default any learned one."""
+    """The rows, as they are, whose text is clearly in one of the ``wanted`` languages, by default any learned one.
+
+    A model that learned none has nothing against any text, so by default all that have a letter stay then.
+    """
+    if not model.languages and wanted is None:
+        return docs.where(F.col("text").rlike(_LETTER))
     found = model.predict(F.col("text"))
     return docs.where(~found["ambiguous"] if wanted is None else ~found["ambiguous"] & found["lang"].isin(*wanted))
 

@@ -93,5 +93,6 @@ def test_filter_keeps_rows_as_they_are(spark, model):
     ],
 )
 def test_fewer_than_two_languages(spark, rows, expected):
-    [found] = fit_language_model(documents(spark, rows, SCHEMA)).decide(pa.array(["any text"])).to_pylist()
-    assert tuple(found.values()) == expected
+    model = fit_language_model(documents(spark, rows, SCHEMA))
+    assert tuple(model.decide(pa.array(["any text"]))[0].as_py().values()) == expected
+    assert_rows(keep_identified(documents(spark, ODD_DOCS[:5]), model).select("doc_id"), [(5,)])
