@@ -7,12 +7,15 @@ executor costs part of one stage at most.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stubmill.llm import language, lines, packing, quality, simhash
 from stubmill.llm.corpus import read_table
-from stubmill.operators.scratch import materialize, release
+from stubmill.operators.scratch import temporary_results
+from stubmill.session import build_session, new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,7 +26,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are null, have no letter, or are not clearly in one of the corpus's languages.
 
-    A document with a null ``lang`` is judged like any other. If no document has one, none can be identified.
+    A document with a null ``lang`` is judged like any other. If none has one, all texts with a letter stay.
     """
     return language.keep_identified(docs, language.fit_language_model(docs))
 
@@ -52,11 +55,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` and return the layout of the packed sequences."""
-    source = docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        previous, docs = docs, materialize(stage(spark, docs, sf_dir))
-        if previous is not source:
-            release(previous)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` and return the layout of the packed sequences.
+
+    Each stage's result stays as ``<stage>.parquet`` in ``output_dir``, by default a new folder in the cluster's
+    shared one. The layout refers to the texts in ``near_dedup.parquet``.
+    """
+    folder, docs = output_dir or new_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        with temporary_results():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
+        docs = read_table(spark, folder, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Clean, deduplicate and pack a corpus.")
+    parser.add_argument("data", help="folder of the tables documents and labels")
+    parser.add_argument("output", help="folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.output)
