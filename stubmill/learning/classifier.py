@@ -64,7 +64,7 @@ def area_under_curve(predictions: DataFrame, label: str) -> float | None:
     scored = predictions.select(F.col(label).cast("double").alias("label"), "probability")
     if not scored.selectExpr("min(label) < max(label)").first()[0]:
         return None
-    return BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)
+    return BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(scored)
 
 
 def learn_and_predict(

@@ -26,26 +26,13 @@ _COORDINATES = tuple(f"log1p(greatest({column}, 0))" for column in BEHAVIOUR)
 _SPEND = itemgetter(BEHAVIOUR.index("total_spent"))
 # K-means can settle in a poor local optimum; the best of a few starts is kept.
 STARTS = 4
-# Users are merged on a grid of this width, unless that would leave too few points to tell groups apart.
-CELL_WIDTH = 0.05
-MIN_CELLS = 100
 
 
 def _weighted_points(users: DataFrame) -> tuple[DataFrame, int]:
-    """The mean ``point`` and the ``count`` of the users in each cell, and the number of cells.
-
-    The cells are bounded by the range of the logarithms, so the many passes of k-means read a small
-    table however many users there are.
-    """
-    exact = [F.expr(coordinate) for coordinate in _COORDINATES]
-    on_grid = [F.floor(coordinate / CELL_WIDTH) for coordinate in exact]
-    point = F.array(*map(F.avg, exact))
-    for cell in (on_grid, exact):
-        cells = users.groupBy(*cell).agg(point.alias("point"), F.count("*").alias("count"))
-        points, seen = materialize_with(cells.select("point", "count"), F.count("*").alias("cells"))
-        if seen["cells"] >= MIN_CELLS:
-            break
-    return points, seen["cells"]
+    """Each distinct ``point`` with the ``count`` of its users, and the number of points."""
+    point = F.array(*map(F.expr, _COORDINATES)).alias("point")
+    points, seen = materialize_with(users.groupBy(point).count(), F.count("*").alias("points"))
+    return points, seen["points"]
 
 
 def fit_centres(users: DataFrame, clusters: int) -> tuple[list[list[float]], float]:

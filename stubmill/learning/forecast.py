@@ -20,26 +20,31 @@ FORECAST = TableSpec("predictions", "category_revenue")
 
 HORIZON_DAYS = 28
 LEVEL_DAYS = 28
-PATTERN_DAYS = 52 * 7
 
 
-def daily_revenue(sources: Sources, first: date, end: date) -> DataFrame:
-    """One row per category group and day from ``first`` to before ``end``, with 0 where nothing sold."""
-    sales = sources.sales.where((F.col("sale_at") >= moment(first)) & (F.col("sale_at") < moment(end)))
-    sold = (
+def daily_revenue(sources: Sources, start: date) -> DataFrame:
+    """One row per category group and day, for all history before ``start`` and the weeks to forecast.
+
+    Days without sales are 0. Old weeks in which nothing sold at all are left out, as they say nothing of weekdays.
+    """
+    sales = sources.sales.where(F.col("sale_at") < moment(start + timedelta(days=HORIZON_DAYS)))
+    sold = materialize(
         with_event_category(sales, sources.events, sources.categories)
         .where(F.col("category_group").isin(*CATEGORY_GROUPS))
-        .select("category_group", F.col("sale_at").cast("date").alias("sale_date"), "price_paid")
+        .groupBy("category_group", F.col("sale_at").cast("date").alias("sale_date"))
+        .agg(total_or_zero("price_paid").alias("revenue"))
     )
-    grid = sources.spark.range(0, (end - first).days, numPartitions=1).select(
+    around_start = sources.spark.range(-LEVEL_DAYS // 7, HORIZON_DAYS // 7, numPartitions=1)
+    weeks = sold.selectExpr(f"floor(datediff(sale_date, DATE '{start}') / 7) AS week").union(around_start).distinct()
+    grid = weeks.selectExpr("explode(sequence(7 * week, 7 * week + 6)) AS day").select(
         F.explode(F.lit(list(CATEGORY_GROUPS))).alias("category_group"),
-        F.date_add(F.lit(first), F.col("id").cast("int")).alias("sale_date"),
+        F.date_add(F.lit(start), F.col("day").cast("int")).alias("sale_date"),
     )
     holidays = sources.dates.where("is_holiday").select(F.col("date").alias("sale_date"), "is_holiday").distinct()
     return (
         sold.unionByName(grid, allowMissingColumns=True)
         .groupBy("category_group", "sale_date")
-        .agg(total_or_zero("price_paid").alias("revenue"))
+        .agg(total_or_zero("revenue").alias("revenue"))
         .join(holidays, "sale_date", "left")
     )
 
@@ -79,13 +84,12 @@ def forecast(daily: DataFrame, start: date) -> DataFrame:
 def category_revenue_forecast(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, start: date = date(2026, 2, 1)
 ) -> DataFrame:
-    """Forecast four weeks of daily revenue per category group from the year before ``start``.
+    """Forecast four weeks of daily revenue per category group from all sales before ``start``.
 
     The actual revenue is shown beside it, and the error is reported next to that of the last four weeks' mean.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    first, end = start - timedelta(days=PATTERN_DAYS), start + timedelta(days=HORIZON_DAYS)
-    daily = materialize(daily_revenue(Sources(spark, data_dir), first, end))
+    daily = materialize(daily_revenue(Sources(spark, data_dir), start))
     published = warehouse.publish(FORECAST, forecast(daily, start))
     errors = published.selectExpr(
         *(f"sum(abs({name}_revenue - actual_revenue)) AS {name}_error" for name in ("forecast", "baseline"))

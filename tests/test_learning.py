@@ -10,11 +10,12 @@ import pytest
 
 from stubmill.learning.classifier import Classifier
 from stubmill.learning.clusters import CENTRES, buyer_clusters
-from stubmill.learning.forecast import category_revenue_forecast
+from stubmill.learning.forecast import category_revenue_forecast, daily_revenue
 from stubmill.learning.listing_sale import listing_sale_model
 from stubmill.learning.registry import Registry
 from stubmill.learning.repeat_purchase import repeat_purchase_model
 from stubmill.recommendations.personal import personal_event_recommendations
+from stubmill.sources import Sources
 from tests.odd_data import odd_rows
 from tests.sound_data import sale, user
 from tests.support import at, tuples, write_sources
@@ -142,6 +143,15 @@ def test_forecast_learns_the_weekend_and_ignores_a_mistyped_price(spark, warehou
     assert_same_predictions(forecast, unaware, key_columns=2)
 
 
+def test_forecast_learns_from_all_history_however_old(spark, write):
+    old = sale(1, sale_at="1999-01-05")
+    tables = {"ticket_events": [{"event_id": 1, "category_id": 1}], "ticket_sales": [old]}
+    folder = write(tables | {"categories": [{"category_id": 1, "category_group": "Sports"}]})
+    daily = daily_revenue(Sources(spark, folder), at("2026-02-01").date())
+    assert tuples(daily.where("revenue > 0").select("sale_date")) == [(at("1999-01-05").date(),)]
+    assert daily.count() == 3 * (7 + 28 + 28)
+
+
 def test_recommendations_follow_taste_and_beat_popularity(spark, warehouse, rows, write):
     random, events = Random(4), range(100, 160)
     for event in events:
