@@ -7,18 +7,19 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from pathlib import Path
+from functools import cache
 from typing import Any
-from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# That setting cannot be changed at run time, so a sibling session is told the folder under this name.
+_INHERITED_FOLDER_SETTING = "spark.stubmill.sharedFolder"
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -36,9 +37,6 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
-# The shared folder of sessions that lack the setting: that of a sibling, or on one machine a temporary one.
-_FALLBACK_FOLDERS: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
-
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session; without ``master`` it runs wherever spark-submit points it."""
@@ -67,19 +65,24 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     for name, value in settings.items():
         sibling.conf.set(name, value)
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None):
-        _FALLBACK_FOLDERS[spark.sparkContext] = folder
+        sibling.conf.set(_INHERITED_FOLDER_SETTING, folder)
     return sibling
 
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors reach, where jobs keep their working files."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir() or _FALLBACK_FOLDERS.get(context)
-    if folder:
+    named = spark.conf.get(_INHERITED_FOLDER_SETTING, None) or spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if folder := named or context.getCheckpointDir():
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-    return _FALLBACK_FOLDERS.setdefault(context, Path(tempfile.mkdtemp(prefix="stubmill-")).as_uri())
+    return _folder_on_this_machine()
+
+
+@cache
+def _folder_on_this_machine() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='stubmill-')}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
