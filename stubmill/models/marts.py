@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +10,19 @@ from pyspark.sql import functions as F
 from stubmill.functions.amounts import MONEY_TOTAL, mean, safe_divide, total
 from stubmill.functions.keys import surrogate_key
 from stubmill.functions.segments import buyer_segment, interest_segment, seller_segment
-from stubmill.models.intermediate import SALE_DAY, enrich_from, user_stats_from, with_event, with_revenue, with_venue
+from stubmill.models.intermediate import (
+    ENRICHED_COLUMNS,
+    enrich_from,
+    user_stats_from,
+    with_event,
+    with_revenue,
+    with_venue,
+)
 from stubmill.operators.counting import count_distinct_ids
 from stubmill.operators.joins import join_groups
 from stubmill.sources import Sources
-from stubmill.sources.tables import MONEY, TIME
-from stubmill.warehouse import Contract, TableSpec, Warehouse
+from stubmill.sources.tables import MONEY, SALES, TIME
+from stubmill.warehouse import Contract, Table, TableSpec, Warehouse
 
 SALES_FACT_CONTRACT = Contract(
     {
@@ -46,6 +53,7 @@ SALES_FACT_CONTRACT = Contract(
         "venue_seats": "int",
     },
     not_null=("fct_sale_sk",),
+    extensible=True,
 )
 
 USER_DIMENSION_CONTRACT = Contract(
@@ -79,7 +87,7 @@ SALES_FACT = TableSpec(
     "fct_sales",
     SALES_FACT_CONTRACT,
     control_column="net_revenue",
-    cluster_by=SALE_DAY,
+    cluster_by="CAST(sale_at AS DATE)",
     time_column="sale_at",
 )
 USER_DIMENSION = TableSpec("marts", "dim_users", USER_DIMENSION_CONTRACT, control_column="total_spent")
@@ -91,10 +99,16 @@ USER_SEGMENTS = TableSpec("marts", "mart_user_segments", control_column="total_s
 CATEGORY_WEEK = ("sale_year", "sale_week", "category_group", "category_name")
 
 
-def sales_fact(enriched: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
-    """The fact's rows for enriched sales. Rows that repeat a sale id share its surrogate key."""
-    keyed = enriched.withColumn("fct_sale_sk", surrogate_key("sale_id"))
-    return keyed.selectExpr(*SALES_FACT_CONTRACT.columns, *extra_columns)
+def sales_fact(enriched: DataFrame) -> DataFrame:
+    """The fact's rows for enriched sales, with any columns that they gained. Repeats of an id share its key."""
+    gained = [name for name in enriched.columns if name not in ENRICHED_COLUMNS]
+    return enriched.withColumn("fct_sale_sk", surrogate_key("sale_id")).select(*SALES_FACT_CONTRACT.columns, *gained)
+
+
+def fact_rows(fact: Table, sources: Sources, sales: DataFrame, new_columns: Collection[str] = ()) -> DataFrame:
+    """Rows to write to the stored ``fact``. They keep the columns that it has gained, and ``new_columns``."""
+    wanted = {*SALES.staged_names, *fact.added_columns(), *new_columns}
+    return sales_fact(enrich_from(sources, sales.drop(*(name for name in sales.columns if name not in wanted))))
 
 
 def user_dimension(stats: DataFrame) -> DataFrame:
@@ -190,7 +204,9 @@ def user_segments(stats: DataFrame) -> DataFrame:
 
 def fct_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the sales fact from the whole source, under its declared columns and types."""
-    return Warehouse(spark, warehouse_dir).publish(SALES_FACT, sales_fact(enrich_from(Sources(spark, data_dir))))
+    table, sources = Warehouse(spark, warehouse_dir).table(SALES_FACT), Sources(spark, data_dir)
+    table.replace(fact_rows(table, sources, sources.whole_sales))
+    return table.read()
 
 
 def dim_users(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

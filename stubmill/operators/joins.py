@@ -4,18 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, TimestampNTZType
+from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
 
 from stubmill.operators.scratch import materialize
 from stubmill.operators.sizing import estimated_bytes, fits_broadcast, in_one_wave, shuffle_partitions
 
-MAX_HOT_KEYS = 1000
+MAX_RANGES = 32
 MAX_SMALL_TABLE_BYTES = 16 * 1024 * 1024
 SALT = "_salt"
 
+# Spark's frequent-items sketch returns no more than this, which suffices for 50,000 partitions.
+_SKETCH_LIMIT = 100_000
+_RANGE_BUCKETS = 4096
+
 
 def as_list(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
@@ -36,7 +43,7 @@ class HotKeys:
         A key is hot when it alone would fill half of an average shuffle partition.
         """
         salts = shuffle_partitions(rows.sparkSession)
-        most = min(2 * salts, MAX_HOT_KEYS)
+        most = min(2 * salts, _SKETCH_LIMIT)
         total, frequent = (
             in_one_wave(rows.select(F.xxhash64(*keys).alias("key")))
             .selectExpr("count(*)", f"approx_top_k(key, {most}, {8 * most})")
@@ -86,6 +93,7 @@ def lookup(
     *,
     condition: Column | None = None,
     null_safe: bool = False,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be badly skewed, to a table with few rows per key.
 
@@ -94,14 +102,15 @@ def lookup(
     when a side comes straight from an aggregation or the next step reuses the join's partitioning.
 
     ``how`` is inner, left, semi or anti; ``condition`` narrows what counts as a match; with
-    ``null_safe`` a null key matches a null key.
+    ``null_safe`` a null key matches a null key. If ``rows`` is costly to compute, ``skewed_like`` names a
+    cheaper table with the same keys, in which the hot ones are found.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
     keys = as_list(on)
     if fits_broadcast(other):
         return _join(rows, other, keys, how, condition, null_safe)
-    hot = HotKeys.of(rows, keys)
+    hot = HotKeys.of(rows if skewed_like is None else skewed_like, keys)
     if not hot.hashes:
         return _join(rows, other, keys, how, condition, null_safe)
     alike = other.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
@@ -115,20 +124,38 @@ def lookup_small(rows: DataFrame, small: DataFrame, on: str | Sequence[str], how
     return lookup(rows, small, on, how)
 
 
+def _ranges(wanted: DataFrame, column: str, low: Any, high: Any) -> list[tuple[Any, Any]]:
+    """A few ranges that cover the values of a column, leaving out the widest gaps between them."""
+    kind, value = wanted.schema[column].dataType, F.col(column)
+    if low == high or not isinstance(kind, (IntegralType, DateType, TimestampNTZType)):
+        return [(low, high)]
+
+    def place(of: Column) -> Column:
+        if isinstance(kind, IntegralType):
+            return of.cast("double") - low
+        return F.timestamp_diff("SECOND", F.lit(str(low)).cast("timestamp_ntz"), of.cast("timestamp_ntz"))
+
+    bucket = F.floor(F.try_divide(place(value), place(F.lit(str(high)))) * _RANGE_BUCKETS)
+    buckets = wanted.where(value.isNotNull()).groupBy(bucket).agg(F.min(value), F.max(value))
+    spans = sorted(row[1:] for row in buckets.collect())
+    widest = sorted(range(1, len(spans)), key=lambda number: spans[number - 1][1] - spans[number][0])
+    cuts = [0, *sorted(widest[: MAX_RANGES - 1]), len(spans)]
+    return [(spans[first][0], spans[after - 1][1]) for first, after in pairwise(cuts)]
+
+
 def within_range(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """Keep the rows between the least and the greatest value of ``column`` in ``wanted``.
+    """Keep the rows whose ``column`` lies in one of a few ranges that cover its values in ``wanted``.
 
-    Ids and times grow as data arrives, so a recent batch spans a narrow range, and a filter on literal
-    bounds lets Parquet's statistics skip most of a large table. A small table is not worth the extra job.
+    Ids and times grow as data arrives, so a batch has a narrow range of recent ones and a few old ones, and
+    a filter on literal bounds lets Parquet's statistics skip the rest. A small table is not worth the extra jobs.
     """
     if fits_broadcast(rows):
         return rows
-    low, high, has_null = wanted.selectExpr(
-        f"CAST(min({column}) AS STRING)", f"CAST(max({column}) AS STRING)", f"bool_or({column} IS NULL)"
-    ).first()
-    kind = rows.schema[column].dataType
-    inside = F.col(column).between(F.lit(low).cast(kind), F.lit(high).cast(kind))
-    return rows.where(inside | F.col(column).isNull() if has_null else inside)
+    kind, value = rows.schema[column].dataType, F.col(column)
+    low, high, has_null = wanted.agg(F.min(value), F.max(value), F.bool_or(value.isNull())).first()
+    ranges = [] if low is None else _ranges(wanted, column, low, high)
+    inside = (value.between(*(F.lit(str(end)).cast(kind) for end in ends)) for ends in ranges)
+    return rows.where(reduce(lambda one, other: one | other, inside, value.isNull() if has_null else F.lit(False)))
 
 
 def key_set(rows: DataFrame, on: str | Sequence[str]) -> DataFrame:

@@ -16,20 +16,13 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def reads_little(frame: DataFrame, splits: int = 1) -> bool:
-    """True if all that ``frame`` reads would fit into so many input splits."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    total = sum(int(str(leaves.apply(place).computeStats().sizeInBytes())) for place in range(leaves.size()))
-    return total <= splits * frame.sparkSession._jconf.filesMaxPartitionBytes()
-
-
 def grouped_by(frame: DataFrame, expression: str) -> DataFrame:
     """Bring together the rows that agree in an SQL expression. Adaptive execution splits a group that is too large."""
     return frame.withColumn("_group", F.expr(expression)).hint("rebalance", "_group").drop("_group")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return spark._jconf.numShufflePartitions()
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def in_one_wave(frame: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -24,13 +24,14 @@ class ContractViolation(PublishRefused):
 
 @dataclass(frozen=True)
 class Contract:
-    """Column types by name, in the published order, and the columns that may not be null."""
+    """Column types by name, in the published order, and the columns that may not be null.
+
+    An ``extensible`` table may gain columns after the declared ones, and never loses or retypes them again.
+    """
 
     columns: Mapping[str, str]
     not_null: tuple[str, ...] = ()
-
-    def extended(self, columns: Mapping[str, str]) -> Contract:
-        return replace(self, columns={**self.columns, **columns})
+    extensible: bool = False
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Return the rows in the declared column order, or raise; nothing is cast to make it fit."""
@@ -40,7 +41,8 @@ class Contract:
                 raise ContractViolation("missing_column", name)
             if found[name] != kind:
                 raise ContractViolation("wrong_type", name)
-        for name in found:
-            if name not in self.columns:
-                raise ContractViolation("extra_column", name)
-        return rows if list(found) == list(self.columns) else rows.select(*self.columns)
+        extra = [name for name in found if name not in self.columns]
+        if extra and not self.extensible:
+            raise ContractViolation("extra_column", extra[0])
+        in_order = [*self.columns, *extra]
+        return rows if list(found) == in_order else rows.select(*in_order)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from stubmill.files import Files, OwnFolder
 from stubmill.operators.joins import key_set, lookup, within_range
 from stubmill.operators.scratch import temporary_results
-from stubmill.operators.sizing import fits_broadcast, grouped_by, reads_little
+from stubmill.operators.sizing import fits_broadcast, grouped_by
 from stubmill.session import concurrently, local_frame
 from stubmill.warehouse.contract import ContractViolation
 from stubmill.warehouse.spec import TableSpec
@@ -22,9 +21,6 @@ from stubmill.warehouse.version import Folder, Tally
 
 Audit = Callable[[DataFrame], None]
 
-# Rows from so few input splits are rewritten in one wave of tasks, so clustering would not repay its shuffle.
-UNCLUSTERED_SPLITS = 16
-
 _FOLDER_AND_FILE = "substring_index(_metadata.file_path, '/', -2) AS _file"
 
 
@@ -58,7 +54,7 @@ class TableData:
     ) -> Folder:
         """Write a new folder, counting its rows and its forbidden nulls in the same pass."""
         spec = self._spec
-        if spec.cluster_by and not clustered and not reads_little(rows, UNCLUSTERED_SPLITS):
+        if spec.cluster_by and not clustered:
             rows = grouped_by(rows, spec.cluster_by)
         required = spec.contract.not_null if spec.contract else ()
         any_null = " OR ".join(f"{name} IS NULL" for name in required) or "false"
@@ -101,7 +97,14 @@ class TableData:
         survivors = lookup(touched, keys, names, "anti", null_safe=True)
         copy = partial(self.write, survivors, clustered=fits_broadcast(keys))
         kept, thinned = concurrently(self._spark, [copy, partial(self._retire, folders, touched)])
-        return Removal([*thinned, kept], sum(matches.values()), len(matches))
+        return Removal([*self._renewed(schema, thinned), kept], sum(matches.values()), len(matches))
+
+    def _renewed(self, schema: str, folders: list[Folder]) -> list[Folder]:
+        """Copy what is left of folders that have lost most of their rows, which ends their lists of retired files."""
+        worn = [folder for folder in folders if 0 < folder.tally.rows < folder.retired_rows]
+        if not worn:
+            return folders
+        return [*(folder for folder in folders if folder not in worn), self.write(self.scan(schema, worn))]
 
     def _retire(self, folders: list[Folder], touched: DataFrame) -> list[Folder]:
         """The folders without the files that ``touched`` reads."""
@@ -110,14 +113,7 @@ class TableData:
         for file, size, rows, amounts, cents in per_file.collect():
             folder_name, file_name = file.split("/")
             leaving[folder_name][file_name] = Tally(rows, size, amounts, cents)
-        return [
-            replace(
-                folder,
-                tally=folder.tally - sum(leaving[folder.name].values(), Tally()),
-                retired=(*folder.retired, *leaving[folder.name]),
-            )
-            for folder in folders
-        ]
+        return [folder.without(leaving[folder.name]) for folder in folders]
 
     def _tally_figures(self) -> list[Column]:
         amount = self._spec.control_column or "CAST(NULL AS INT)"

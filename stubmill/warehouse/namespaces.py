@@ -28,6 +28,7 @@ class Warehouse:
         self.root = self.files.absolute(location)
         self.catalog = catalog
         self.prefix = prefix
+        self._tables: dict[tuple[str, str], Table] = {}
 
     def for_pull_request(self, number: int) -> Warehouse:
         """The same warehouse with every namespace replaced by a trial namespace of that request."""
@@ -42,7 +43,12 @@ class Warehouse:
             spec = TableSpec(*spec.split("."))
         in_catalog = self.catalog and spec.namespace != STATE_NAMESPACE
         placed = replace(spec, namespace=self.namespace(spec.namespace))
-        return Table(self.spark, self.files, self.root, placed, in_catalog)
+        # A table remembers its latest version, so a long-running stream need not list them all again.
+        name = (spec.namespace, spec.name)
+        table = self._tables.get(name)
+        if table is None or table.spec != placed:
+            table = self._tables[name] = Table(self.spark, self.files, self.root, placed, in_catalog)
+        return table
 
     def read(self, spec: TableSpec | str) -> DataFrame:
         return self.table(spec).read()
@@ -58,6 +64,10 @@ class Warehouse:
         return f"{self.root}/{self.namespace(STATE_NAMESPACE)}/{name}"
 
     def namespaces(self) -> list[str]:
+        """The namespaces that hold a published table; those of closed pull requests do not."""
+        return sorted({table.spec.namespace.removeprefix(self.prefix) for table in self.tables()})
+
+    def _ever_used(self) -> list[str]:
         found = [name.removeprefix(self.prefix) for name in self.files.names(f"{self.root}/{self.prefix}*")]
         return [name for name in found if not name.endswith(STATE_NAMESPACE)]
 
@@ -70,11 +80,11 @@ class Warehouse:
 
     def tables(self) -> list[Table]:
         """Every published table and view, found by listing the storage."""
-        return [table for table in self._ever_written(self.namespaces()) if table.exists()]
+        return [table for table in self._ever_written(self._ever_used()) if table.exists()]
 
     def superseded_paths(self) -> list[str]:
         """What no current table uses, including dropped tables and the streams' ledgers."""
-        written = self._ever_written([*self.namespaces(), STATE_NAMESPACE])
+        written = self._ever_written([*self._ever_used(), STATE_NAMESPACE])
         return [path for table in written for path in table.superseded_paths()]
 
     def drop_trial_namespaces(self) -> None:
@@ -84,5 +94,5 @@ class Warehouse:
         for table in self.tables():
             table.drop()
         if self.catalog:
-            for namespace in self.namespaces():
+            for namespace in self._ever_used():
                 self.spark.sql(f"DROP DATABASE IF EXISTS `{self.namespace(namespace)}`")

@@ -51,15 +51,28 @@ class Table:
         self._in_catalog = in_catalog
         self._versions = f"{root}/{spec.namespace}/{spec.name}/versions"
         self._data = TableData(spark, files, f"{root}/{spec.namespace}/{spec.name}/data", spec)
+        self._seen: Version | None = None
 
     def __str__(self) -> str:
         return f"{self.spec.namespace}.{self.spec.name}"
 
+    def _record(self, number: int) -> str:
+        return f"{self._versions}/{number:010d}.json"
+
     def _head(self) -> Version:
-        name = self._files.last_name(f"{self._versions}/*.json")
-        if name is None:
-            return Version(0, dropped=True)
-        return Version.from_json(self._files.read_json(f"{self._versions}/{name}"))
+        """The latest version. The records are listed once; from then on it is enough to look for a next one."""
+        if self._seen is None or not self._files.exists(self._record(self._seen.number)):
+            name = self._files.last_name(f"{self._versions}/*.json")
+            if name is None:
+                return Version(0, dropped=True)
+            number = int(name.removesuffix(".json"))
+        else:
+            number = self._seen.number
+            while self._files.exists(self._record(number + 1)):
+                number += 1
+        if self._seen is None or self._seen.number != number:
+            self._seen = Version.from_json(self._files.read_json(self._record(number)))
+        return self._seen
 
     def current(self) -> Version | None:
         head = self._head()
@@ -78,6 +91,11 @@ class Table:
         """Return a property that a writer committed with the data."""
         return self._head().properties.get(name, default)
 
+    def added_columns(self) -> dict[str, str]:
+        """The stored columns, with their types, that the table's contract does not declare."""
+        declared = self.spec.contract.columns if self.spec.contract else {}
+        return {name: kind for name, kind in self._head().columns.items() if name not in declared}
+
     def read(self) -> DataFrame:
         """The current version. The DataFrame goes on showing that version after later writes."""
         version = self._published()
@@ -132,10 +150,11 @@ class Table:
 
     def replace(self, rows: DataFrame, properties: Properties | None = None, audit: Audit | None = None) -> Tally:
         """Publish ``rows`` as the whole table. ``audit`` sees them as written and may raise to refuse them."""
-        number = self._head().number + 1
-        rows = self._conform(rows)
+        head, rows = self._head(), self._conform(rows)
+        if self.spec.contract and self.spec.contract.extensible:
+            rows = self._widen(replace(head, columns={**self.spec.contract.columns, **self.added_columns()}), rows)
         folder = self._data.write(rows, audit, keep_empty=True)
-        self._commit(Version(number, dict(rows.dtypes), [folder], properties=dict(properties or {})))
+        self._commit(Version(head.number + 1, dict(rows.dtypes), [folder], properties=dict(properties or {})))
         return folder.tally
 
     def append(self, rows: DataFrame, properties: Properties | None = None) -> Tally:
@@ -229,7 +248,7 @@ class Table:
         )
 
     def _commit(self, version: Version) -> None:
-        self._files.create_json(f"{self._versions}/{version.number:010d}.json", version.to_json())
+        self._files.create_json(self._record(version.number), version.to_json())
         if self._in_catalog:
             self.register()
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from decimal import Decimal
 from typing import Any
 
@@ -43,6 +43,13 @@ class Folder:
     tally: Tally
     newest: str | None = None
     retired: tuple[str, ...] = ()
+    retired_rows: int = 0
+
+    def without(self, files: dict[str, Tally]) -> Folder:
+        """The folder once these files, given with what they hold, are retired too."""
+        gone = sum(files.values(), Tally())
+        retired = {"retired": (*self.retired, *files), "retired_rows": self.retired_rows + gone.rows}
+        return replace(self, tally=self.tally - gone, **retired)
 
 
 @dataclass(frozen=True)

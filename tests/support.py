@@ -14,6 +14,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from stubmill.session import build_session, local_frame
@@ -60,6 +61,8 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables.")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -152,3 +155,14 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def measured_in(frame: DataFrame, operator: str, metric: str) -> int:
+    """Run a plan that is not adaptive, and add up a metric of the operators whose name starts as given."""
+    frame.collect()
+    waiting, total = [frame._jdf.queryExecution().executedPlan()], 0
+    while waiting:
+        node = waiting.pop()
+        waiting += [node.children().apply(place) for place in range(node.children().size())]
+        total += node.metrics().apply(metric).value() if node.nodeName().startswith(operator) else 0
+    return total

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stubmill.operators.changes import apply_changes
-from stubmill.operators.joins import HotKeys, lookup, missing_keys, restrict_to
+from stubmill.operators.joins import HotKeys, lookup, missing_keys, restrict_to, within_range
 from stubmill.session import local_frame
 from tests.support import assert_rows, plan_of, setting, tuples
 
@@ -51,12 +51,35 @@ def test_lookup_refuses_joins_that_salting_would_falsify(skewed, names):
         lookup(skewed, names, "k", "full")
 
 
-def test_restrict_to_pushes_the_range_of_the_keys_into_the_scan(spark, as_if_large, tmp_path):
+def test_restrict_to_pushes_the_ranges_of_the_keys_into_the_scan(spark, as_if_large, tmp_path, monkeypatch):
+    monkeypatch.setattr("stubmill.operators.joins.MAX_RANGES", 2)
     spark.range(100).write.parquet(str(tmp_path / "ids"))
-    wanted = local_frame(spark, [(40,), (42,), (42,)], "id bigint")
+    wanted = local_frame(spark, [(3,), (40,), (42,), (42,)], "id bigint")
     kept = restrict_to(spark.read.parquet(str(tmp_path / "ids")), wanted, "id")
-    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,42)" in plan_of(kept)
-    assert_rows(kept, [(40,), (42,)])
+    with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        assert "LessThanOrEqual(id,3)),And(GreaterThanOrEqual(id,40),LessThanOrEqual(id,42))" in plan_of(kept)
+    assert_rows(kept, [(3,), (40,), (42,)])
+
+
+@pytest.mark.parametrize(
+    "value",
+    [
+        "(id - 500) * 18000000000000000",
+        "DATE '2025-01-01' + int(id)",
+        "TIMESTAMP_NTZ '2025-03-09' + id * INTERVAL 7.5 SECONDS",
+    ],
+)
+def test_ranges_lose_no_wanted_row(spark, as_if_large, value):
+    rows = spark.range(1000).selectExpr("id", f"IF(id = 77, NULL, {value}) AS k")
+    wanted = rows.where("id % 7 = 0 AND id NOT BETWEEN 100 AND 900")
+    inside = within_range(rows, wanted, "k")
+    assert wanted.exceptAll(inside).isEmpty() and inside.count() < 200
+
+
+def test_key_is_hot_from_half_a_partition_however_many_there_are(spark):
+    rows = spark.range(100_000).selectExpr("IF(id < 40, 0, id) AS k")
+    with setting(spark, "spark.sql.shuffle.partitions", "8000"):
+        assert len(HotKeys.of(rows, ["k"]).hashes) == 1
 
 
 def test_missing_keys_are_counted_and_null_is_not_missing(spark, names):

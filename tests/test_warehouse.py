@@ -5,10 +5,11 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
+from stubmill.operators.joins import within_range
 from stubmill.reports.operations import inventory
 from stubmill.session import local_frame
 from stubmill.warehouse import Contract, ContractViolation, TableSpec, Upsert, Warehouse
-from tests.support import assert_rows, at, money, setting, tuples
+from tests.support import assert_rows, at, measured_in, money, setting, tuples
 
 SCHEMA = "k bigint, v decimal(8,2)"
 AMOUNTS = TableSpec("books", "amounts", control_column="v")
@@ -188,3 +189,29 @@ def test_inventory_finds_what_is_published(warehouse, amounts):
     expected = [("books", "amounts", 2, 2, 1), ("other", "kept", 1, 1, 2), ("books", "guarded", 0, 2, 3)]
     assert_rows(listed.drop("size_bytes"), expected)
     assert listed.first()["size_bytes"] == sum(Path(urlsplit(file).path).stat().st_size for file in stored.inputFiles())
+
+
+def test_batch_with_an_old_and_a_new_id_reads_and_rewrites_only_their_files(spark, warehouse, as_if_large):
+    table = warehouse.table("books.many_files")
+    table.replace(spark.range(4000, numPartitions=40))
+    batch = local_frame(spark, [(5,), (3990,)], "id bigint")
+    assert measured_in(within_range(table.read(), batch, "id"), "Scan", "numOutputRows") == 200
+    assert table.upsert(batch, "id") == Upsert(2, 2, files_rewritten=2)
+
+
+def test_folder_that_lost_most_of_its_files_is_rewritten(spark, warehouse):
+    table = warehouse.table("books.many_files")
+    table.replace(spark.range(100, numPartitions=10))
+    table.upsert(spark.range(0, 40, 10), "id")
+    assert sum(len(folder.retired) for folder in table.current().folders) == 4
+    table.upsert(spark.range(40, 60, 10), "id")
+    assert not any(folder.retired for folder in table.current().folders)
+    assert_rows(table.read(), [(number,) for number in range(100)])
+
+
+def test_versions_are_listed_once_yet_other_writers_are_seen(spark, warehouse, amounts, monkeypatch):
+    warehouse.publish(AMOUNTS, amounts((1, 1)))
+    monkeypatch.setattr(warehouse.files, "last_name", None)
+    for key in (2, 3):
+        Warehouse(spark, warehouse.root).table(AMOUNTS).append(amounts((key, 1)))
+    assert warehouse.table(AMOUNTS).tally().rows == 3
