@@ -11,13 +11,20 @@ from stubmill.operators.changes import apply_changes, latest_per_key
 from stubmill.operators.joins import lookup, restrict_to, within_range
 from stubmill.operators.scratch import materialize
 from stubmill.sources import Sources
-from stubmill.warehouse import Warehouse
+from stubmill.warehouse import TableSpec, Warehouse
+from stubmill.warehouse.namespaces import STATE_NAMESPACE
+
+GROUPS_WITH_CHANGES = TableSpec(STATE_NAMESPACE, "category_groups_with_changes")
 
 
 def _in_groups(sales: DataFrame, sources: Sources) -> DataFrame:
     return with_calendar(with_event_category(with_revenue(sales), sources.events, sources.categories), sources.dates)
 
 
+def _groups_of(sales: DataFrame, sources: Sources) -> DataFrame:
+    return _in_groups(sales, sources).select(*CATEGORY_WEEK).distinct()
+
+
 def refresh_category_mart(warehouse: Warehouse, sources: Sources, changes: DataFrame) -> DataFrame:
     """Recompute the groups that lose a replaced sale or gain a changed one; return the mart with them marked.
 
@@ -29,9 +36,12 @@ def refresh_category_mart(warehouse: Warehouse, sources: Sources, changes: DataF
         mart.replace(sales_by_category(_in_groups(sources.sales, sources)))
 
     changes = changes.select("change_no", *sources.sales.columns)
-    winners = latest_per_key(changes, "sale_id", "change_no").drop("change_no")
-    moved = restrict_to(sources.sales, changes, "sale_id").unionByName(winners)
-    touched = materialize(_in_groups(moved, sources).select(*CATEGORY_WEEK).distinct())
+    # The groups that hold changed sales are noted before the mart is written and forgotten only after it,
+    # so that a sale which moves again leaves its last group, wherever a refresh has stopped.
+    holding = warehouse.table(GROUPS_WITH_CHANGES)
+    holding.append(_groups_of(latest_per_key(changes, "sale_id", "change_no"), sources))
+    replaced = _groups_of(restrict_to(sources.sales, changes, "sale_id"), sources)
+    touched = materialize(replaced.union(holding.read()).distinct())
 
     weeks = touched.select(F.col("sale_year").alias("year"), F.col("sale_week").alias("week")).distinct()
     days = lookup(sources.dates, weeks, ["year", "week"], "semi", null_safe=True)
@@ -40,6 +50,7 @@ def refresh_category_mart(warehouse: Warehouse, sources: Sources, changes: DataF
         current = within_range(current, days, "date_id")
     members = lookup(_in_groups(current, sources), touched, CATEGORY_WEEK, "semi", null_safe=True)
     mart.upsert(sales_by_category(members), CATEGORY_WEEK, also_remove=touched)
+    holding.replace(holding.read_last_append())
 
     marked = lookup(mart.read(), touched.withColumn("refreshed", F.lit(True)), CATEGORY_WEEK, null_safe=True)
     return marked.fillna({"refreshed": False})

@@ -18,7 +18,10 @@ STAGED_SOURCES = {
 
 
 def staged_view(sources: Sources, table: SourceTable) -> View:
-    """The view over a source, once it is certain that the source has all its columns."""
-    sources.verify(table)
-    path = sources.path(table)
-    return View(Files(sources.spark, path).absolute(path), table.raw_schema, table.renames)
+    """The view over a source, once it is certain that the source has all its columns.
+
+    Columns that the sales have gained pass through under their own names, on their way to the fact.
+    """
+    found, path = sources.verify(table), sources.path(table)
+    shown = found if table == tables.SALES else table
+    return View(Files(sources.spark, path).absolute(path), shown.raw_schema, shown.renames)

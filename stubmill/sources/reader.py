@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ class Sources:
     """The raw tables: one Parquet file or folder ``<table>.parquet`` each in ``folder``.
 
     ``locations`` names the tables that lie elsewhere. The attributes give each table under its staged
-    names; its files are listed on first use, so one job sees one state of it.
+    names; it is listed and verified on first use, so one job sees one state of it.
     """
 
     spark: SparkSession
@@ -44,6 +46,7 @@ class Sources:
     categories = _staged(tables.CATEGORIES)
     dates = _staged(tables.DATES)
     sale_changes = _staged(tables.SALE_CHANGES)
+    sale_deletes = _staged(tables.SALE_DELETES)
     user_extracts = _staged(tables.USER_EXTRACTS)
     feed_files = _staged(tables.FEED_FILES)
     query_log = _staged(tables.QUERY_LOG)
@@ -59,10 +62,22 @@ class Sources:
         return replace(self)
 
     def read(self, table: SourceTable) -> DataFrame:
+        """A table's declared columns, once it is certain that it has them all."""
+        self.verify(table)
+        return self._scan(table)
+
+    @cached_property
+    def whole_sales(self) -> DataFrame:
+        """The sales with any columns that the source has gained, under their own names."""
+        return self._scan(self.verify(tables.SALES))
+
+    def _scan(self, table: SourceTable) -> DataFrame:
         return self.spark.read.schema(table.raw_schema).parquet(self.path(table)).toDF(*table.staged_names)
 
     def stream(self, table: SourceTable, max_files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream of the files that it has or gains, however old they are."""
+        with suppress(AnalysisException):  # A folder that is still empty has no schema to verify.
+            self.verify(table)
         reader = self.spark.readStream.schema(table.raw_schema).option("maxFileAge", "36500d")
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
@@ -70,8 +85,11 @@ class Sources:
         parent, _, name = self.path(table).rpartition("/")
         return reader.parquet(f"{parent}/{{{name}}}").toDF(*table.staged_names)
 
-    def verify(self, table: SourceTable) -> None:
-        """Raise if a declared column is gone or retyped. Parquet would silently read a lost one as null."""
+    def verify(self, table: SourceTable) -> SourceTable:
+        """Raise if a declared column is gone or retyped, as Parquet would silently read a lost one as null.
+
+        Returns the table as it was found, with the columns that it has gained after the declared ones.
+        """
         found = {name.lower(): kind for name, kind in self.spark.read.parquet(self.path(table)).dtypes}
         problems = [
             f"{raw} is {found.get(raw, 'missing')}, expected {kind}"
@@ -80,16 +98,19 @@ class Sources:
         ]
         if problems:
             raise SourceSchemaError(f"{table.name}: {'; '.join(problems)}")
+        known = {*table.raw_names, *table.staged_names}
+        gained = ((name, name, kind) for name, kind in found.items() if name not in known)
+        return replace(table, columns=(*table.columns, *gained))
 
     def current_sales(self, as_of: datetime | None = None, sold_after: datetime | None = None) -> DataFrame:
         """The sales extract with the change log applied, as far as it had arrived at ``as_of``.
 
         With ``sold_after``, only the sales made later, and only that part of the extract is read. The
-        column ``channel`` came with the change log and is null for unchanged sales.
+        columns ``change_no`` and ``channel`` come from the change log and are null for unchanged sales.
         """
         changes = self.sale_changes
         if as_of is not None:
             changes = changes.where(F.col("arrived_at") <= moment(as_of))
-        extract = newer_than(self.sales, "sale_at", sold_after)
+        extract = newer_than(self.whole_sales, "sale_at", sold_after)
         current = apply_changes(extract, changes.drop("arrived_at"), "sale_id", "change_no")
-        return newer_than(current.drop("change_no"), "sale_at", sold_after)
+        return newer_than(current, "sale_at", sold_after)

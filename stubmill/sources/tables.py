@@ -145,6 +145,8 @@ SALE_CHANGES = SourceTable(
     ),
 )
 
+SALE_DELETES = SourceTable("sale_deletes", (("salesid", "sale_id", "bigint"), ("deleted_at", "deleted_at", TIME)))
+
 USER_EXTRACTS = SourceTable("user_extracts", (*USERS.columns, ("extract_at", "extract_at", TIME)))
 
 FEED_FILES = SourceTable(

@@ -3,13 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stubmill.incremental.fact import SalesFact
 from stubmill.models.marts import SALES_FACT
-from stubmill.operators.changes import latest_per_key, not_yet_applied
-from stubmill.operators.joins import restrict_to
-from stubmill.operators.scratch import materialize
 from stubmill.sources import Sources, tables
 from stubmill.streaming.batches import Batch
 from stubmill.streaming.source_job import SourceJob
@@ -24,18 +20,13 @@ class FactUpserts(SourceJob):
     result = SALES_FACT
 
     def _fact(self) -> SalesFact:
-        return SalesFact(self.warehouse, self.sources, {"change_no": "bigint"})
+        return SalesFact(self.warehouse, self.sources, ["change_no"])
 
     def prepare(self) -> None:
         self._fact().load_if_absent()
 
     def apply(self, batch: Batch) -> None:
-        winners = materialize(latest_per_key(batch.rows, "sale_id", "change_no"))
-        stored = self.table.read()
-        if "change_no" in stored.columns:
-            applied = restrict_to(stored.where(F.col("change_no").isNotNull()), winners, "sale_id")
-            winners = not_yet_applied(winners, applied, "sale_id", "change_no")
-        self._fact().upsert(winners)
+        self._fact().apply_latest(batch.rows)
 
 
 def stream_fct_sales_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -181,6 +181,7 @@ def odd_rows(seed: int = 1) -> dict[str, list[dict]]:
         "user_extracts": market.with_copies([row for user in users[3:] for row in market.extracts(user)]),
         "feed_files": market.feed_files(sales),
         "query_log": [market.statement(query_id) for query_id in range(90)],
+        "sale_deletes": [{"sale_id": sale_id, "deleted_at": "2026-03-02"} for sale_id in (0, 0, 25, 399, 410, 999)],
     }
 
 

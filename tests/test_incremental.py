@@ -6,9 +6,14 @@ from stubmill.incremental.category_mart import refresh_category_mart
 from stubmill.incremental.diagnostics import drift
 from stubmill.incremental.fact import SalesFact
 from stubmill.incremental.loading import Load
-from stubmill.sources import Sources
+from stubmill.plans.daily import with_changes_applied, with_sales
+from stubmill.plans.pipeline import Pipeline
+from stubmill.sources import Sources, SourceSchemaError
+from stubmill.sources.tables import SALE_CHANGES
+from stubmill.streaming.fact_upserts import FactUpserts
+from stubmill.warehouse import Warehouse
 from tests.sound_data import change, sale, write_sound_sources
-from tests.support import assert_rows, at, money, plan_of, setting, tuples
+from tests.support import assert_rows, at, money, plan_of, setting, tuples, write_table
 
 SALES = [sale(1, sale_at="2026-02-01"), sale(2, sale_at="2026-02-28 12:00"), sale(2, sale_at="2026-02-28 12:00")]
 CHANGES = [
@@ -99,3 +104,65 @@ def test_refresh_removes_an_emptied_group_and_can_be_repeated(spark, warehouse,
         [(2026, None, money(7), True), (None, "Football", money(100), False)],
     )
     assert_rows(refresh_category_mart(warehouse, sources, sources.sale_changes), tuples(once))
+
+
+def test_every_refresh_with_a_growing_log_equals_a_rebuild(spark, warehouse, tmp_path):
+    days = [{"date_id": week, "week": week, "year": 2026} for week in (1, 2, 3)]
+    changes = [change(1, 1, date_id=2), change(2, 1, date_id=3), change(3, 2, date_id=2), change(4, 1, date_id=1)]
+    sales = [sale(1, date_id=1), sale(3, date_id=2, price_paid=5)]
+    folder = write_sound_sources(tmp_path, ticket_sales=sales, sale_changes=changes, calendar_days=days)
+    sources = Sources(spark, folder)
+    for latest, expected in [(1, {2: 105}), (2, {2: 5, 3: 100}), (4, {1: 100, 2: 105})]:
+        mart = refresh_category_mart(warehouse, sources, sources.sale_changes.where(f"change_no <= {latest}"))
+        assert_rows(mart.select("sale_week", "gross_revenue"), [(week, money(paid)) for week, paid in expected.items()])
+
+
+def test_added_columns_survive_every_job_that_writes_the_fact(spark, warehouse, tmp_path):
+    changes = [change(7, 2, sale_at="2026-02-28 12:00", channel="web")]
+    sources = Sources(spark, write_sound_sources(tmp_path, ticket_sales=SALES, sale_changes=changes))
+    SalesFact(warehouse, sources).load_if_absent()
+    SalesFact(warehouse, sources, ["channel", "change_no"]).update()
+    fact = SalesFact(Warehouse(spark, warehouse.root), sources)
+    daily = Pipeline(warehouse, with_changes_applied(warehouse, sources), retries=0)
+    jobs = [
+        fact.update,
+        fact.repair,
+        lambda: fact.merge_changes(sources.sale_changes),
+        lambda: fact.update(full_refresh=True),
+        lambda: daily.run("+fct_sales").raise_on_failure(),
+        lambda: daily.run("fct_sales", full_refresh=True).raise_on_failure(),
+    ]
+    for job in jobs:
+        job()
+        assert_rows(fact.table.read().select("sale_id", "channel", "change_no"), [(1, None, None), (2, "web", 7)])
+
+
+def test_daily_run_takes_a_new_source_column_of_any_name_into_the_fact(spark, warehouse, sources):
+    SalesFact(warehouse, sources).load_if_absent()
+    widened = with_sales(warehouse, sources, sources.sales.selectExpr("*", "'SPRING' AS `promo code`"))
+    Pipeline(warehouse, widened, retries=0).run("+fct_sales").raise_on_failure()
+    fact = SalesFact(warehouse, widened).table
+    assert_rows(fact.read().select("sale_id", "promo code"), [(1, None), (2, "SPRING"), (2, "SPRING")])
+    Pipeline(warehouse, sources, retries=0).run("+fct_sales", full_refresh=True).raise_on_failure()
+    assert fact.read().columns[25:] == ["promo code"]
+
+
+def test_late_older_change_loses_also_after_a_batch_run(spark, warehouse, tmp_path):
+    log = tmp_path / "log"
+    sources = Sources(spark, write_sound_sources(tmp_path), {SALE_CHANGES.name: str(log)})
+    write_table(log / "first.parquet", SALE_CHANGES, [change(5, 1, price_paid=55)])
+    FactUpserts(warehouse, sources).drain()
+    fact = SalesFact(warehouse, sources)
+    fact.update()
+    write_table(log / "late.parquet", SALE_CHANGES, [change(2, 1, price_paid=22)])
+    FactUpserts(warehouse, sources).drain()
+    assert_prices(fact, {1: 55, 2: 100})
+
+
+def test_job_refuses_a_source_that_lost_a_column(spark, warehouse, sources, tmp_path):
+    thinned = str(tmp_path / "thinned")
+    spark.read.parquet(f"{sources.folder}/ticket_sales.parquet").drop("commission").write.parquet(thinned)
+    fact = SalesFact(warehouse, sources.relocated({"ticket_sales": thinned}))
+    with pytest.raises(SourceSchemaError, match="commission is missing"):
+        fact.load_if_absent()
+    assert not fact.table.exists()
