@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stubmill.functions.keys import surrogate_key
 from stubmill.functions.times import moment
-from stubmill.operators.history import as_of, versions
+from stubmill.operators.history import as_of, valid_at, versions
 from stubmill.operators.scratch import materialize
 from stubmill.sources import Sources, tables
 from stubmill.warehouse import TableSpec, Warehouse
@@ -89,23 +89,33 @@ class UserSnapshot:
     def open_versions(self) -> DataFrame:
         return self.table.read().where(F.col("valid_to").isNull())
 
-    def apply(self, extracts: DataFrame) -> None:
-        """Take in the extracts that are later than the last one taken in.
+    def apply(self, extracts: DataFrame) -> datetime | None:
+        """Take in the rows that the history does not yet reflect, and return the latest time of the extracts.
 
-        Any number of them cost one pass, with the same result as one run each, oldest first.
+        Any number of extracts cost one pass, with the same result as one run each, oldest first. Each user is
+        held against their own versions, so an extract may arrive in parts. Rows that contradict what was
+        stored before the user's open version are refused, as closed versions never change.
         """
-        taken = self.table.get("taken_through")
-        due = extracts.where(F.col("extract_at") > moment(taken)) if taken else extracts
-        newest = due.agg(F.max("extract_at")).first()[0]
-        progress = {"taken_through": newest}
+        newest, taken = extracts.agg(F.max("extract_at")).first()[0], self.table.get("taken_through")
+        progress = {"taken_through": max(filter(None, [newest, taken and datetime.fromisoformat(taken)]), default=None)}
         if not self.table.exists():
-            self.table.replace(_with_audit_columns(user_versions(due)), progress)
+            self.table.replace(_with_audit_columns(user_versions(extracts)), progress)
         elif newest is not None:
-            stored = self.open_versions().select(*_USER_COLUMNS, F.col("valid_from").alias("extract_at"))
-            extended = user_versions(stored.unionByName(due))
-            if taken:
-                extended = extended.where((F.col("valid_from") > moment(taken)) | F.col("valid_to").isNotNull())
-            self.table.upsert(_with_audit_columns(extended), _KEY, progress)
+            self.table.upsert(_with_audit_columns(user_versions(self._due(extracts))), _KEY, progress)
+        return newest
+
+    def _due(self, extracts: DataFrame) -> DataFrame:
+        """For the users with a row that the history lacks, their open version and all rows after it."""
+        stored = self.table.read().select("valid_from", "valid_to", F.struct("user_id", *TRACKED).alias("stored"))
+        reflected = (F.struct("user_id", *TRACKED) == F.col("stored")) & valid_at(F.col("extract_at"))
+        news = extracts.join(stored, reflected, "anti").groupBy("user_id").agg(F.min("extract_at").alias("earliest"))
+        users = materialize(news.join(self.open_versions(), "user_id", "left"))
+        if late := users.where("earliest <= valid_from").first():
+            raise ValueError(f"User {late.user_id} has a row of {late.earliest} that contradicts the stored history.")
+        later = extracts.join(users.select("user_id", "valid_from"), "user_id")
+        later = later.where("valid_from IS NULL OR extract_at > valid_from").drop("valid_from")
+        opened = users.where("valid_from IS NOT NULL").select(*_USER_COLUMNS, F.col("valid_from").alias("extract_at"))
+        return opened.unionByName(later)
 
     def take(self, users: DataFrame, run_at: datetime) -> DataFrame:
         """Take in the user table as it is at ``run_at``, and return what that did to each user."""
@@ -136,10 +146,13 @@ def users_snapshot(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def users_snapshot_next_run(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_at: datetime = datetime(2026, 3, 1, 6)
 ) -> DataFrame:
-    """Merge the present user table into the history of the earlier extracts, reporting on each user."""
+    """Merge the present user table into the history of the earlier extracts, reporting on each user.
+
+    If an extract is not earlier than ``run_at``, the run takes place one second after the latest.
+    """
     sources, snapshot = Sources(spark, data_dir), UserSnapshot(Warehouse(spark, warehouse_dir))
-    snapshot.apply(sources.user_extracts)
-    return snapshot.take(sources.users, run_at)
+    newest = snapshot.apply(sources.user_extracts)
+    return snapshot.take(sources.users, newest + timedelta(seconds=1) if newest and newest >= run_at else run_at)
 
 
 def users_as_of(

@@ -1,9 +1,9 @@
 import pytest
 
-from stubmill.history.users import UserSnapshot, users_as_of
+from stubmill.history.users import UserSnapshot, users_as_of, users_snapshot_next_run
 from stubmill.sources.tables import USER_EXTRACTS, USERS
 from tests.sound_data import user
-from tests.support import assert_rows, at, staged
+from tests.support import assert_rows, at, staged, write_sources
 
 JANUARY, FEBRUARY, MARCH, APRIL = (at(f"2025-{month:02d}-01") for month in (1, 2, 3, 4))
 EXTRACTS = [
@@ -71,3 +71,23 @@ def test_taking_the_present_users(spark, snapshot):
 def test_version_is_valid_from_its_first_moment(spark, warehouse, snapshot, tmp_path):
     valid = users_as_of(spark, str(tmp_path), warehouse.root, FEBRUARY)
     assert_rows(valid.select("user_id", "city"), [(1, "a"), (2, None), (3, "A")])
+
+
+def test_extract_that_arrives_in_two_parts_loses_nobody(spark, warehouse):
+    snapshot = UserSnapshot(warehouse)
+    snapshot.apply(staged(spark, USER_EXTRACTS, EXTRACTS[:4] + EXTRACTS[6:7]))
+    snapshot.apply(staged(spark, USER_EXTRACTS, EXTRACTS))
+    assert_versions(snapshot, VERSIONS)
+
+
+def test_late_row_that_would_change_a_closed_version_is_refused(spark, snapshot):
+    with pytest.raises(ValueError, match="User 1 .* contradicts"):
+        snapshot.apply(staged(spark, USER_EXTRACTS, [user(1, extract_at=at("2025-01-15"), city="Z")]))
+    assert_versions(snapshot, VERSIONS)
+
+
+def test_run_moves_to_one_second_after_an_extract_that_is_not_earlier(spark, warehouse, tmp_path):
+    folder = write_sources(tmp_path, user_extracts=EXTRACTS, ticket_users=[user(9)])
+    for action in ("inserted", "unchanged"):
+        taken = users_snapshot_next_run(spark, folder, warehouse.root, run_at=MARCH).where("user_id = 9")
+        assert_rows(taken.select("action", "versions", "open_since"), [(action, 1, at("2025-03-01 00:00:01"))])
