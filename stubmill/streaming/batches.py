@@ -53,8 +53,8 @@ class StreamJob:
     def apply(self, batch: Batch) -> None:
         raise NotImplementedError
 
-    def ledger(self, name: str) -> Table:
-        return self.warehouse.table(TableSpec(STATE_NAMESPACE, name))
+    def ledger(self, name: str, cluster_by: str | None = None) -> Table:
+        return self.warehouse.table(TableSpec(STATE_NAMESPACE, name, cluster_by=cluster_by))
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new rows ``every`` so often, as in "1 minute"; without it, stop once all are handled."""

@@ -15,12 +15,16 @@ from stubmill.streaming.batches import Batch
 from stubmill.streaming.source_job import SourceJob
 from stubmill.warehouse import TableSpec, Warehouse
 
+FOLD_SHARE = 0.1
+
 
 class BuyerTotals(SourceJob):
     """Each user's lifetime purchases, spend and buyer segment.
 
     A ledger books every sale to its buyer. A change reverses what stands booked for its sale, whoever
-    the buyer was, and books the new version; the totals move by the sum of a batch's entries.
+    the buyer was, and books the new version. A batch only appends by how much that moves each buyer, so its
+    cost does not grow with the users. The moves are folded into the stored totals once they come to a tenth of
+    those, and when a run ends; ``current`` includes them at any time.
     """
 
     name = "buyer_segments"
@@ -54,19 +58,39 @@ class BuyerTotals(SourceJob):
         self.table.replace(opening.withColumns({"buyer_segment": buyer_segment(), "opening_segment": buyer_segment()}))
 
     def apply(self, batch: Batch) -> None:
-        if batch.applied_to(self.table):
-            return
-        ledger = self.ledger("buyer_bookings")
+        ledger, moves = self.ledger("buyer_bookings"), self.ledger("buyer_moves")
         if not batch.applied_to(ledger):
             ledger.append(self._rebookings(batch.rows, ledger.read()), batch.mark)
-        moved = self._per_buyer(ledger.read_last_append())
-        updated = self.table.read().join(moved, "user_id").select(
-            "user_id",
-            F.expr("total_purchases + purchases AS total_purchases"),
-            F.expr(f"CAST(total_spent + spent AS {MONEY_TOTAL}) AS total_spent"),
-            "opening_segment",
-        )
-        self.table.upsert(updated.withColumn("buyer_segment", buyer_segment()), "user_id", batch.mark)
+        if not batch.applied_to(moves):
+            booking = F.lit(ledger.current().number).cast("bigint")
+            moves.append(self._per_buyer(ledger.read_last_append()).withColumn("booking", booking), batch.mark)
+        if moves.tally().rows >= FOLD_SHARE * self.table.tally().rows:
+            self.fold()
+
+    def current(self) -> DataFrame:
+        """The stored totals with the moves that have not been folded into them yet."""
+        moves = self.ledger("buyer_moves")
+        if not moves.exists():
+            return self.table.read()
+        pending = moves.read().where(F.col("booking") > self.table.get("folded_through", 0))
+        moved = self._per_buyer(pending.withColumnRenamed("user_id", "buyer_id"))
+        stored = self.table.read()
+        figures = {
+            "total_purchases": F.expr("total_purchases + coalesce(purchases, 0)"),
+            "total_spent": F.expr(f"CAST(total_spent + coalesce(spent, 0) AS {MONEY_TOTAL})"),
+        }
+        updated = stored.join(moved, "user_id", "left").withColumns(figures)
+        return updated.withColumn("buyer_segment", buyer_segment()).select(*stored.columns)
+
+    def fold(self) -> None:
+        moves = self.ledger("buyer_moves")
+        if moves.exists() and moves.tally().rows:
+            self.table.replace(self.current(), {"folded_through": moves.read().agg(F.max("booking")).first()[0]})
+            moves.replace(moves.read().limit(0), moves.current().properties)
+
+    def drain(self) -> None:
+        super().drain()
+        self.fold()
 
     def _rebookings(self, changes: DataFrame, ledger: DataFrame) -> DataFrame:
         winners = materialize(self._entries(latest_per_key(changes, "sale_id", "change_no")))

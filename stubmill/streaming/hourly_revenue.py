@@ -6,17 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stubmill.functions.amounts import MONEY_TOTAL, net_revenue, total_or_zero
+from stubmill.functions.keys import surrogate_key
 from stubmill.functions.times import start_of_hour
 from stubmill.models.intermediate import with_event_category
+from stubmill.operators.joins import within_range
 from stubmill.operators.scratch import materialize
 from stubmill.sources import Sources, tables
-from stubmill.streaming.batches import Batch, add_up, first_seen
+from stubmill.streaming.batches import Batch, add_up
 from stubmill.streaming.source_job import SourceJob
-from stubmill.warehouse import TableSpec, Warehouse
+from stubmill.warehouse import Table, TableSpec, Warehouse
+
+_GROUP = ["hour_start", "category_group"]
+_IDENTITY = ["sale_day", "sale_id", "digest"]
 
 
 class HourlyCategoryRevenue(SourceJob):
-    """Sales and revenue per hour of sale and category group. Rows that are equal throughout count once."""
+    """Sales and revenue per hour of sale and category group. Rows that are equal throughout count once.
+
+    A ledger remembers each sale by its id and a 128-bit digest. It is stored by day of sale, and a batch reads
+    only its own days.
+    """
 
     name = "category_revenue"
     source = tables.SALES
@@ -30,21 +39,43 @@ class HourlyCategoryRevenue(SourceJob):
         return super().stream().where(F.col("sale_at").isNotNull())
 
     def apply(self, batch: Batch) -> None:
-        if batch.applied_to(self.table):
+        """The ledger is written last, so a batch that is repeated finds the same sales new."""
+        ledger = self.ledger("category_revenue_digests", cluster_by="sale_day")
+        if batch.applied_to(ledger):
             return
-        fresh = first_seen(self.ledger("category_revenue_sales"), batch, batch.rows, batch.rows.columns)
-        keys = ("hour_start", "category_group")
-        increments = (
-            with_event_category(fresh, self.sources.events, self.sources.categories)
-            .groupBy(start_of_hour("sale_at").alias("hour_start"), "category_group")
+        fresh = self._new_sales(batch.rows, ledger)
+        if not batch.applied_to(self.table):
+            self.table.upsert(add_up(self.table.read(), materialize(self._totals(fresh)), _GROUP), _GROUP, batch.mark)
+        ledger.append(fresh.select(*_IDENTITY), batch.mark)
+
+    @staticmethod
+    def _new_sales(sales: DataFrame, ledger: Table) -> DataFrame:
+        arrived = sales.select(
+            F.col("sale_at").cast("date").alias("sale_day"),
+            "sale_id",
+            F.unhex(surrogate_key(*sales.columns)).alias("digest"),
+            start_of_hour("sale_at").alias("hour_start"),
+            "event_id",
+            "quantity_sold",
+            "price_paid",
+            net_revenue().alias("net_revenue"),
+        )
+        once = materialize(arrived.distinct())
+        if not ledger.exists():
+            return once
+        return materialize(once.join(within_range(ledger.read(), once, "sale_day"), _IDENTITY, "anti"))
+
+    def _totals(self, sales: DataFrame) -> DataFrame:
+        return (
+            with_event_category(sales, self.sources.events, self.sources.categories)
+            .groupBy(*_GROUP)
             .agg(
                 F.count("*").alias("sales"),
                 F.expr("coalesce(sum(quantity_sold), 0) AS tickets"),
                 total_or_zero("price_paid").alias("gross_revenue"),
-                total_or_zero(net_revenue()).alias("net_revenue"),
+                total_or_zero("net_revenue").alias("net_revenue"),
             )
         )
-        self.table.upsert(add_up(self.table.read(), materialize(increments), keys), keys, batch.mark)
 
 
 def stream_category_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -6,11 +6,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stubmill.jobs import JOBS, STREAMS
+from stubmill.operators.joins import within_range
 from stubmill.sources import Sources, tables
 from stubmill.sqltext import statement
+from stubmill.streaming.buyer_totals import BuyerTotals
+from stubmill.streaming.hourly_revenue import HourlyCategoryRevenue
 from stubmill.warehouse import Table
 from tests.odd_data import odd_rows
-from tests.support import ALL_TABLES, assert_matches_sql, write_table
+from tests.sound_data import change, sale, user, write_sound_sources
+from tests.support import ALL_TABLES, assert_matches_sql, assert_rows, measured_in, setting, write_table
 
 STREAMED = {tables.SALES, tables.LISTINGS, tables.SALE_CHANGES, tables.USER_EXTRACTS}
 PARTS = 3
@@ -58,3 +62,27 @@ def test_order_batches_and_crashes_do_not_matter(spark, warehouse, split_dir, mo
     crash_in_second_batch(new_job(), monkeypatch, after_commit=True)
     result = JOBS[f"stream_{name}"](spark, split_dir, warehouse.root)
     assert_matches_sql(result, statement(f"stream_{name}"), split_dir)
+
+
+def test_small_batch_only_appends_its_buyers_moves(spark, warehouse, tmp_path):
+    users, changes = [user(key) for key in range(100)], [change(1, 1, buyer_id=7, price_paid=500)]
+    folder = write_sound_sources(tmp_path, ticket_users=users, sale_changes=changes)
+    job = BuyerTotals(warehouse, Sources(spark, folder))
+    job.start().awaitTermination()
+    expected = [(2, 1, 100, "Occasional", "Regular"), (7, 1, 500, "VIP", "Inactive")]
+    assert job.table.current().number == 1
+    assert_rows(job.current().where("total_purchases > 0"), expected)
+    job.fold()
+    for totals in (job.table.read(), job.current()):
+        assert_rows(totals.where("total_purchases > 0"), expected)
+
+
+def test_revenue_batch_with_an_old_and_a_new_sale_reads_only_their_days(spark, warehouse, tmp_path, as_if_large):
+    sales = [sale(day, sale_at=f"2026-01-{day:02d}") for day in range(1, 21)]
+    job = HourlyCategoryRevenue(warehouse, Sources(spark, write_sound_sources(tmp_path, ticket_sales=sales)))
+    with setting(spark, "spark.sql.shuffle.partitions", "150"):
+        job.drain()
+    ledger = job.ledger("category_revenue_digests").read()
+    assert ledger.columns == ["sale_day", "sale_id", "digest"]
+    searched = within_range(ledger, ledger.where("sale_id IN (1, 20)"), "sale_day")
+    assert measured_in(searched, "Scan", "numOutputRows") <= 4
