@@ -1,4 +1,8 @@
-"""Reports on the feed from its archive, the table that holds every dropped file's name, time and text."""
+"""Reports on the feed.
+
+Given a warehouse, they read what its ingest has stored. Otherwise they tell what would load from the archive,
+the table that holds every dropped file's name, time and text.
+"""
 
 from __future__ import annotations
 
@@ -7,16 +11,21 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stubmill.feed.layout import FEED_FOLDER, ORIGIN, accepted_rows, parse, verdicts
+from stubmill.feed.landing import FILE_HISTORY, SALES_FEED
+from stubmill.feed.layout import CELLS, FEED_FOLDER, ORIGIN, accepted_rows, parse, verdicts
+from stubmill.functions.keys import surrogate_key
 from stubmill.functions.times import moment, month_start
 from stubmill.operators.changes import latest_per_key
 from stubmill.operators.joins import lookup, restrict_to
 from stubmill.operators.ordering import number_rows
 from stubmill.operators.scratch import materialize, measured
 from stubmill.sources import Sources
+from stubmill.warehouse import Warehouse
 
 STATUSES = ("loaded", "rejected", "ignored")
 
+_RESENT = ("file_name", "dropped_at", "original_name", "original_dropped_at")
+
 
 def _in_feed() -> Column:
     return F.col("file_name").startswith(FEED_FOLDER)
@@ -47,24 +56,35 @@ def daily_loads(judged: DataFrame) -> DataFrame:
     )
 
 
-def resent_files(files: DataFrame) -> DataFrame:
-    """Loaded files whose whole text is that of an earlier one, so that their rows landed twice.
-
-    Texts are compared by their SHA-256 and never shuffled; only the copies are parsed.
-    """
-    hashed = files.where(_in_feed()).select("file_name", "dropped_at", F.sha2("body", 256).alias("digest"))
-    digests = materialize(hashed)
+def _later_copies(digests: DataFrame) -> DataFrame:
+    """The files whose ``digest`` an earlier file has too, each with the name and drop time of the first."""
+    digests = materialize(digests)
     originals = (
         digests.groupBy("digest")
         .agg(F.min(F.struct("dropped_at", "file_name")).alias("first"), F.count("*").alias("drops"))
         .where("drops > 1")
         .selectExpr("digest", "first.file_name AS original_name", "first.dropped_at AS original_dropped_at")
     )
-    copies = measured(lookup(digests, measured(originals), "digest", "inner").where("file_name <> original_name"))
+    return lookup(digests, measured(originals), "digest", "inner").where("file_name <> original_name")
+
+
+def resent_files(files: DataFrame) -> DataFrame:
+    """Loaded files whose whole text is that of an earlier one, so that their rows landed twice.
+
+    Texts are compared by their SHA-256 and never shuffled; only the copies are parsed.
+    """
+    hashed = files.where(_in_feed()).select("file_name", "dropped_at", F.sha2("body", 256).alias("digest"))
+    copies = measured(_later_copies(hashed))
     loaded = audit(lookup(files, copies, "file_name", "semi")).where("rows_loaded > 0")
-    return loaded.join(copies.drop("dropped_at"), "file_name").selectExpr(
-        "file_name", "dropped_at", "original_name", "original_dropped_at", "rows_loaded AS rows_doubled"
+    return loaded.join(copies.drop("dropped_at"), "file_name").selectExpr(*_RESENT, "rows_loaded AS rows_doubled")
+
+
+def files_landed_twice(landed: DataFrame) -> DataFrame:
+    """The same from a landing table, which has no texts: files whose rows are those of an earlier one."""
+    files = landed.groupBy("file_name", "dropped_at").agg(
+        F.bit_xor(F.xxhash64(surrogate_key("line_no", *CELLS))).alias("digest"), F.count("*").alias("rows_doubled")
     )
+    return _later_copies(files).select(*_RESENT, "rows_doubled")
 
 
 def reconcile(landed: DataFrame, sales: DataFrame, month: date) -> DataFrame:
@@ -99,32 +119,45 @@ def reconcile(landed: DataFrame, sales: DataFrame, month: date) -> DataFrame:
 
 
 def newest_first(landed: DataFrame) -> DataFrame:
-    """Number landed rows from the latest drop backwards; a file's time of drop stands for its load time."""
-    rows = landed.selectExpr("file_name", "line_no", "sale_id", "price_paid", "sale_at", "dropped_at AS loaded_at")
+    """Number landed rows from the latest load backwards."""
+    rows = landed.select("file_name", "line_no", "sale_id", "price_paid", "sale_at", "loaded_at")
     return number_rows(rows, [F.desc("loaded_at"), F.asc("file_name"), F.asc("line_no")])
 
 
-def sales_feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def _landed_rows(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
+    """A warehouse's landing table, or what the archive would land, with a file's drop for its load time."""
+    if warehouse_dir:
+        return Warehouse(spark, warehouse_dir).read(SALES_FEED)
+    archived = accepted_rows(parse_archive(Sources(spark, data_dir).feed_files))
+    return archived.withColumn("loaded_at", F.col("dropped_at"))
+
+
+def sales_feed_file_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Tell for each dropped file whether it loads, how many rows it gives and where it first breaks."""
+    if warehouse_dir:
+        return Warehouse(spark, warehouse_dir).read(FILE_HISTORY)
     return audit(Sources(spark, data_dir).feed_files)
 
 
-def sales_feed_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_feed_daily_loads(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show per day how many files and rows the feed brought, how many were turned away, and when it last loaded."""
-    return daily_loads(audit(Sources(spark, data_dir).feed_files))
+    return daily_loads(sales_feed_file_audit(spark, data_dir, warehouse_dir))
 
 
-def sales_feed_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_feed_resent_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """List the files that were sent again under a new name, which the loader cannot tell from new ones."""
+    if warehouse_dir:
+        return files_landed_twice(Warehouse(spark, warehouse_dir).read(SALES_FEED))
     return resent_files(Sources(spark, data_dir).feed_files)
 
 
-def sales_feed_newest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_feed_newest_rows(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """List all landed rows newest first, to verify loads and see how fresh the feed is."""
-    return newest_first(accepted_rows(parse_archive(Sources(spark, data_dir).feed_files)))
+    return newest_first(_landed_rows(spark, data_dir, warehouse_dir))
 
 
-def sales_feed_reconcile(spark: SparkSession, data_dir: str, month: date = date(2026, 2, 1)) -> DataFrame:
+def sales_feed_reconcile(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, month: date = date(2026, 2, 1)
+) -> DataFrame:
     """Tell which sales match between the feed and the sales source, differ, or exist on one side only."""
-    sources = Sources(spark, data_dir)
-    return reconcile(accepted_rows(parse_archive(sources.feed_files)), sources.sales, month)
+    return reconcile(_landed_rows(spark, data_dir, warehouse_dir), Sources(spark, data_dir).sales, month)

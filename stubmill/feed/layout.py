@@ -1,9 +1,9 @@
 """What a feed file has to look like, and the verdict on each file.
 
-After a header line, whatever it says, every non-empty line has ten cells that count by position. A cell
-is bare or in double quotes, and empty for null. One malformed line rejects its whole file. Spark's CSV
-reader is not used: it accepts what the layout forbids, such as exponents and surplus decimals, and it
-cannot say which line broke.
+Lines end in LF or CRLF; a CR without an LF is part of its line. After a header line, whatever it says,
+every non-empty line has ten cells that count by position. A cell is bare or in double quotes, and empty for
+null. One malformed line rejects its whole file. Spark's CSV reader is not used: it accepts what the layout
+forbids, such as exponents and surplus decimals, and it cannot say which line broke.
 """
 
 from __future__ import annotations
@@ -43,10 +43,11 @@ _LINE = r"\A" + ",".join(f'(?:{_SPELLING[kind]}|"(?:{_SPELLING[kind]})?")?' for
 ORIGIN = ("dropped_at", "file_name", "line_no")
 
 
-def parse(lines: DataFrame) -> DataFrame:
-    """Turn rows of ``ORIGIN`` and ``line`` into data lines with typed cells and the flag ``malformed``."""
-    split = lines.where("line_no > 1 AND line <> ''").select(
-        *ORIGIN,
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Replace ``line`` by its typed cells and the flag ``malformed``."""
+    others = [name for name in lines.columns if name != "line"]
+    split = lines.select(
+        *others,
         F.col("line").rlike(_LINE).alias("spelled_right"),
         F.split(F.replace("line", F.lit('"')), ",").alias("cells"),
     )
@@ -54,7 +55,12 @@ def parse(lines: DataFrame) -> DataFrame:
         "*", *(f"try_cast(get(cells, {place}) AS {kind}) AS {name}" for place, (name, kind) in enumerate(CELLS.items()))
     )
     unfit = (f"({name} IS NULL AND get(cells, {place}) <> '')" for place, name in enumerate(CELLS))
-    return typed.selectExpr(*CELLS, *ORIGIN, f"NOT spelled_right OR {' OR '.join(unfit)} AS malformed")
+    return typed.selectExpr(*CELLS, *others, f"NOT spelled_right OR {' OR '.join(unfit)} AS malformed")
+
+
+def parse(lines: DataFrame) -> DataFrame:
+    """Turn rows of ``ORIGIN`` and ``line`` into data lines with typed cells and the flag ``malformed``."""
+    return typed_lines(lines.where("line_no > 1 AND line <> ''").select(*ORIGIN, "line"))
 
 
 def _line_counts(parsed: DataFrame) -> DataFrame:

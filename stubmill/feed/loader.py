@@ -7,20 +7,22 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stubmill.feed.layout import CELLS, FEED_FOLDER, ORIGIN, accepted_rows, parse, verdicts
+from stubmill.feed.landing import FILE_HISTORY, SALES_FEED, dropped_files
+from stubmill.feed.layout import CELLS, FEED_FOLDER, ORIGIN, accepted_rows, typed_lines, verdicts
 from stubmill.files import Files
 from stubmill.functions.times import utc_time
 from stubmill.operators.joins import lookup, restrict_to
 from stubmill.operators.scratch import materialize, measured
 from stubmill.session import session_with
 from stubmill.streaming.batches import Batch, StreamJob
-from stubmill.warehouse import TableSpec, Warehouse
+from stubmill.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-SALES_FEED = TableSpec("raw", "sales_feed", control_column="price_paid")
 LANDED_COLUMNS = (*CELLS, "loaded_at")
 
+# The paths that Spark's file sources pass over.
+_HIDDEN = r"/\.|/_[^/=]*(/|\z)|\._COPYING_\z"
 _LANDING_SCHEMA = (
     ", ".join(f"{name} {kind}" for name, kind in CELLS.items())
     + ", loaded_at timestamp_ntz, dropped_at timestamp_ntz, file_name string, line_no bigint"
@@ -40,20 +42,51 @@ def _session_for_small_files(spark: SparkSession) -> SparkSession:
     return session_with(spark, settings)
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Add ``line_no``. A large file is read as several blocks, each of which starts where the one before ends."""
-    block = ["file_name", "block_start"]
-    blocks = lines.groupBy(*block).agg(F.min("read_order").alias("first_read"), F.count("*").alias("lines"))
-    lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start")) - F.col("lines")
-    shifts = blocks.select(*block, (lines_before + 1 - F.col("first_read")).alias("shift"))
-    return lookup(lines, measured(shifts), block).withColumn("line_no", F.col("read_order") + F.col("shift"))
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Type every line as it is read, noting what is needed later to number it and to tell how it ended."""
+    noted = lines.withColumns(
+        {
+            "read_order": F.monotonically_increasing_id(),
+            "bytes": F.octet_length("value"),
+            "ends_in_cr": F.col("value").endswith("\r"),
+            "line": F.regexp_replace("value", r"\r\z", ""),
+        }
+    )
+    return typed_lines(noted.drop("value"))
+
+
+def _data_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines and keep those with data. A large file is read as blocks, each after the one before.
+
+    The reader drops every LF, so only a file's size tells whether its last line had one. Without it, the lines
+    and an LF each add up to one byte more than the file, or two less if a byte order mark was dropped too.
+    """
+    block, file = ["file_name", "block_start"], Window.partitionBy("file_name")
+    blocks = lines.groupBy(*block, "file_size").agg(
+        F.min("read_order").alias("first_read"), F.count("*").alias("lines"), F.expr("sum(bytes + 1L) AS bytes")
+    )
+    lines_before = F.sum("lines").over(file.orderBy("block_start")) - F.col("lines")
+    unended = (F.sum("bytes").over(file) - F.col("file_size")).isin(1, -2)
+    places = blocks.select(
+        *block,
+        (lines_before + 1 - F.col("first_read")).alias("shift"),
+        F.when(unended, F.sum("lines").over(file)).alias("unended_line"),
+    )
+    return (
+        lookup(lines, measured(places), block)
+        .withColumn("line_no", F.col("read_order") + F.col("shift"))
+        .withColumn("stray_cr", F.expr("ends_in_cr AND line_no <=> unended_line"))
+        .where("line_no > 1 AND (bytes > int(ends_in_cr) OR stray_cr)")
+        .selectExpr(*CELLS, *ORIGIN, "malformed OR stray_cr AS malformed")
+    )
 
 
 class FeedLoader(StreamJob):
     """Watches ``<landing_dir>/sales-feed/``. A file's modification time counts as the time of its drop.
 
     Files are read line by line, so a very large one is shared among tasks. Landed rows keep their
-    ``ORIGIN``, and ``history`` has the verdict on every file handled.
+    ``ORIGIN``, and ``history`` has the verdict on every file handled. Spark does not read hidden files, which are
+    taken for unfinished uploads; each start enters them in the history as skipped, and they load once renamed.
     """
 
     name = "sales_feed"
@@ -63,13 +96,23 @@ class FeedLoader(StreamJob):
         self.landing_dir = str(landing_dir).rstrip("/")
         self.max_files_per_batch = max_files_per_batch
         self.table = warehouse.table(SALES_FEED)
-        self.history = self.ledger("sales_feed_files")
+        self.history = warehouse.table(FILE_HISTORY)
         self._files = Files(warehouse.spark, self.landing_dir)
 
     def prepare(self) -> None:
         self._files.make_folder(f"{self.landing_dir}/{FEED_FOLDER}")
         self.table.create_if_absent(_LANDING_SCHEMA)
         self.history.create_if_absent(_HISTORY_SCHEMA)
+        self._note_hidden_files()
+
+    def _note_hidden_files(self) -> None:
+        hidden = dropped_files(self.warehouse.spark, self.landing_dir).where(F.col("file_name").rlike(_HIDDEN))
+        if hidden.isEmpty():
+            return
+        unknown = hidden.join(self.history.read(), "file_name", "anti")
+        noted = self.history.append(unknown.selectExpr("*", "'skipped' AS status", "0L AS rows_loaded"))
+        if noted.rows:
+            logger.warning("Skipped %d files with hidden names; %s lists them.", noted.rows, self.history)
 
     def stream(self) -> DataFrame:
         spark = _session_for_small_files(self.warehouse.spark)
@@ -81,18 +124,19 @@ class FeedLoader(StreamJob):
             self._name_of("_metadata.file_path").alias("file_name"),
             utc_time("_metadata.file_modification_time").alias("dropped_at"),
             F.col("_metadata.file_block_start").alias("block_start"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
+            "_metadata.file_size",
+            "value",
         )
 
     def apply(self, batch: Batch) -> None:
         if batch.applied_to(self.history):
             return
-        lines = materialize(batch.rows.withColumn("read_order", F.monotonically_increasing_id()))
+        lines = materialize(_parsed(batch.rows))
         files = self._files_of(batch)
         if self.history.tally().rows:
             handled = measured(restrict_to(self.history.read(), files, "file_name").select("file_name"))
             files, lines = (lookup(rows, handled, "file_name", "anti") for rows in (files, lines))
-        parsed = parse(_numbered(lines))
+        parsed = _data_lines(lines)
         judged = materialize(verdicts(files, parsed))
         if not batch.applied_to(self.table):
             self.land(accepted_rows(parsed, judged), batch)
@@ -109,8 +153,8 @@ class FeedLoader(StreamJob):
             logger.warning("Rejected %d files; %s has their names.", seen.get["rejected"], self.history)
 
     def rejected_files(self) -> DataFrame:
-        """Every file that was not loaded, by name, with the first line that is malformed."""
-        rejected = self.history.read().where(F.col("status") == "rejected")
+        """Every file that was not loaded, by name, with its first malformed line; a skipped file has none."""
+        rejected = self.history.read().where(F.col("status") != "loaded")
         return rejected.select("file_name", "dropped_at", "bad_lines", "first_bad_line")
 
     def file_counts(self) -> dict[str, int]:

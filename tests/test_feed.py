@@ -5,11 +5,14 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stubmill.feed import archive
 from stubmill.feed.archive import audit
+from stubmill.feed.landing import verify_landing
 from stubmill.feed.layout import CELLS
 from stubmill.feed.loader import FeedLoader
 from stubmill.feed.to_fact import add_feed_sales
 from stubmill.incremental.fact import SalesFact
+from stubmill.session import build_session
 from stubmill.sources import Sources
 from stubmill.sources.tables import FEED_FILES
 from tests.sound_data import write_sound_sources
@@ -134,3 +137,66 @@ def test_fact_gains_the_latest_line_of_each_unknown_sale_once(spark, loader, dro
     fact = SalesFact(loader.warehouse, Sources(spark, write_sound_sources(tmp_path))).load_if_absent()
     assert [add_feed_sales(fact, loader.table.read()).count() for _ in range(2)] == [1, 0]
     assert_rows(fact.table.read().select("sale_id", "price_paid"), [(1, money(100)), (2, money(100)), (9, money(3))])
+
+
+def test_loader_and_audit_agree_on_line_ends(spark, loader, drop):
+    endings = {"none": "", "lf": "\n", "crlf": "\r\n", "cr": "\r", "lone cr": "\n\r", "two cr": "\r\r\n"}
+    files = [
+        {"file_name": f"sales-feed/{name}{len(mark)}.csv", "body": mark + body(line()) + ending}
+        for name, ending in endings.items()
+        for mark in ("", "\ufeff")
+    ]
+    for file in files:
+        drop(file["file_name"], file["body"])
+    loader.drain()
+    sound = ("none", "lf", "crlf")
+    expected = [(f"sales-feed/{name}{marks}.csv", int(name in sound)) for name in endings for marks in (0, 1)]
+    assert_rows(loader.history.read().select("file_name", "rows_loaded"), expected)
+    assert_rows(audit(staged(spark, FEED_FILES, files)).select("file_name", "rows_loaded"), expected)
+
+
+def test_hidden_file_is_recorded_as_skipped_and_loads_once_renamed(loader, drop):
+    hidden = drop("sales-feed/_a.csv", body(line()))
+    drop("sales-feed/.upload/b.csv", body(line()))
+    loader.drain()
+    hidden.rename(hidden.with_name("a.csv"))
+    loader.drain()
+    assert_rows(
+        loader.history.read().select("file_name", "status"),
+        [("sales-feed/_a.csv", "skipped"), ("sales-feed/.upload/b.csv", "skipped"), ("sales-feed/a.csv", "loaded")],
+    )
+    assert loader.rejected_files().count() == 2
+
+
+def test_ingest_works_after_asking_for_the_session_again(loader, drop):
+    build_session(settings={"spark.driver.memory": "3g", "spark.ui.showConsoleProgress": "true"})
+    drop("sales-feed/a.csv", body(line()))
+    loader.drain()
+    assert loader.table.tally().rows == 1
+
+
+def test_reports_read_what_the_ingest_stored(spark, loader, drop, tmp_path):
+    drop("sales-feed/a.csv", body(line(), line(sale_id=9, price_paid="")), dropped_at=1_760_000_000)
+    drop("sales-feed/again.csv", body(line(), line(sale_id=9, price_paid="")))
+    drop("sales-feed/broken.csv", body("oops"))
+    loader.drain()
+    drop("sales-feed/waiting.csv", "")
+    places = (spark, write_sound_sources(tmp_path), loader.warehouse.root)
+    [(loaded_at,)] = tuples(loader.table.read().select("loaded_at").distinct())
+
+    landed = ("loaded", 2, money(100.5), at("2026-02-10 12:00"), loaded_at)
+    assert_rows(
+        verify_landing(loader.warehouse, loader.landing_dir),
+        [
+            ("sales-feed/a.csv", *landed),
+            ("sales-feed/again.csv", *landed),
+            ("sales-feed/broken.csv", "rejected", 0, None, None, None),
+            ("sales-feed/waiting.csv", "pending", 0, None, None, None),
+        ],
+    )
+    assert_rows(archive.sales_feed_newest_rows(*places).select("loaded_at"), [(loaded_at,)] * 4)
+    assert_rows(archive.sales_feed_daily_loads(*places).select("files_loaded", "files_rejected"), [(1, 0), (1, 1)])
+    resent = archive.sales_feed_resent_files(*places).select("file_name", "original_name", "rows_doubled")
+    assert_rows(resent, [("sales-feed/again.csv", "sales-feed/a.csv", 2)])
+    reconciled = archive.sales_feed_reconcile(*places).select("sale_id", "status")
+    assert_rows(reconciled, [(1, "differs"), (2, "source_only"), (9, "feed_only")])
