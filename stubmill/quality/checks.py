@@ -5,6 +5,7 @@ A check passes when it has no failures. Null fails only a not-null check.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -157,10 +158,10 @@ def gate(checks: Sequence[Check], parents: Parents | None = None) -> Callable[[D
 def with_reason(rows: DataFrame, reasons: Mapping[str, Sequence[Check]], parents: Parents | None = None) -> DataFrame:
     """Add ``reason``: the first reason of which the row breaks a check, null for a sound row.
 
-    Rows are joined to the few offending values rather than to the large parents, so that they normally
-    pass through without a shuffle.
+    Rows are joined to the few offending values rather than to the large parents, so that they normally pass
+    through without a shuffle. The rules on one column share a join.
     """
-    flagged, cases = rows, []
+    cases, offenders = [], defaultdict(list)
     for reason, checks in reasons.items():
         for check in checks:
             if isinstance(check, RowRule):
@@ -168,10 +169,14 @@ def with_reason(rows: DataFrame, reasons: Mapping[str, Sequence[Check]], parents
             elif isinstance(check, AcceptedValues):
                 broken = check.is_broken()
             else:
-                flag = f"_broken_{len(cases)}"
-                offenders = check.offending_values(rows, parents or {}).select(check.column, F.lit(True).alias(flag))
-                flagged, broken = lookup(flagged, measured(offenders), check.column), F.col(flag)
+                values = check.offending_values(rows, parents or {})
+                offenders[check.column].append(values.select(check.column, F.lit(len(cases)).alias("_case")))
+                broken = F.col(f"_case_of_{check.column}") == len(cases)
             cases.append(F.when(broken, reason))
+    flagged = rows
+    for column, parts in offenders.items():
+        first_case = reduce(DataFrame.union, parts).groupBy(column).agg(F.min("_case").alias(f"_case_of_{column}"))
+        flagged = lookup(flagged, measured(first_case), column, skewed_like=rows)
     return flagged.select(*rows.columns, F.coalesce(*cases).alias("reason"))
 
 

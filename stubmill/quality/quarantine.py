@@ -9,13 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stubmill.models.intermediate import enrich_from, with_category
-from stubmill.models.marts import SALES_FACT, sales_fact
+from stubmill.models.intermediate import with_category
+from stubmill.models.marts import SALES_FACT, fact_rows
 from stubmill.models.staging import STAGED_SOURCES
+from stubmill.operators.scratch import materialize, temporary_results
 from stubmill.quality.checks import Check, Parents, Relationship, Unique, gate, is_positive, not_null, with_reason
 from stubmill.quality.suites import CHECKS, COMMISSION_BELOW_PRICE, COMPLETE_SALE, KNOWN_CATEGORY_GROUP, KNOWN_USERS
 from stubmill.session import concurrently
-from stubmill.sources import Sources
+from stubmill.sources import Sources, tables
 from stubmill.warehouse import TableSpec, Warehouse
 
 REFUSED_SALES = TableSpec("quarantine", "fct_sales")
@@ -41,9 +42,12 @@ FURTHER_SOURCE_CHECKS: dict[str, Sequence[Check]] = {
 
 
 def _split(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted and the refused rows. They are judged once, although both are written."""
+    judged = materialize(judged)
     return judged.where(F.col("reason").isNull()).drop("reason"), judged.where(F.col("reason").isNotNull())
 
 
+@temporary_results()
 def publish_sound_sales(warehouse: Warehouse, sources: Sources) -> DataFrame:
     """Replace the fact by the sales that pass its checks, and the quarantine by the others, which are returned."""
     acceptable = ~F.coalesce(KNOWN_CATEGORY_GROUP.is_broken(), F.lit(False))
@@ -52,13 +56,13 @@ def publish_sound_sales(warehouse: Warehouse, sources: Sources) -> DataFrame:
         "acceptable_events": with_category(sources.events, sources.categories).where(acceptable),
         "dim_users": sources.users,
     }
-    accepted, refused = _split(with_reason(sources.sales, SALE_REASONS, parents))
-    fact_rows = sales_fact(enrich_from(sources, accepted))
+    accepted, refused = _split(with_reason(sources.whole_sales, SALE_REASONS, parents))
+    fact = warehouse.table(SALES_FACT)
     concurrently(
         warehouse.spark,
         [
             partial(warehouse.table(REFUSED_SALES).replace, refused),
-            partial(warehouse.table(SALES_FACT).replace, fact_rows, audit=gate(CHECKS["fct_sales"], parents)),
+            partial(fact.replace, fact_rows(fact, sources, accepted), audit=gate(CHECKS["fct_sales"], parents)),
         ],
     )
     return warehouse.read(REFUSED_SALES)
@@ -72,18 +76,17 @@ class Screening:
     refused_rows: Mapping[str, int]
 
 
+@temporary_results()
 def _screen(warehouse: Warehouse, sources: Sources, model: str, parents: Parents) -> tuple[str, int]:
     table = STAGED_SOURCES[model]
-    sources.verify(table)
+    rows = sources.whole_sales if table == tables.SALES else sources.read(table)
     checks = (*CHECKS[model], *FURTHER_SOURCE_CHECKS.get(model, ()))
     reasons = {f"{check.name} {check.column}": [check] for check in checks}
-    accepted, refused = _split(with_reason(sources.read(table), reasons, parents))
+    accepted, refused = _split(with_reason(rows, reasons, parents))
+    as_raw = accepted.withColumnsRenamed(dict(zip(table.staged_names, table.raw_names)))
     screened = warehouse.table(TableSpec("screened", table.name))
     quarantine = warehouse.table(TableSpec("quarantine", table.name))
-    _, lost = concurrently(
-        warehouse.spark,
-        [partial(screened.replace, accepted.toDF(*table.raw_names)), partial(quarantine.replace, refused)],
-    )
+    _, lost = concurrently(warehouse.spark, [partial(screened.replace, as_raw), partial(quarantine.replace, refused)])
     return screened.location(), lost.rows
 
 

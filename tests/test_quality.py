@@ -2,8 +2,10 @@ from collections import Counter
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stubmill.models.marts import SALES_FACT
+from stubmill.operators.joins import HotKeys
 from stubmill.plans.project import MARKETPLACE
 from stubmill.quality.checks import (
     AcceptedValues,
@@ -24,7 +26,7 @@ from stubmill.session import local_frame
 from stubmill.sources import Sources
 from stubmill.sources.tables import LISTINGS, SALES
 from tests.sound_data import sale, write_sound_sources
-from tests.support import assert_rows, at, staged
+from tests.support import assert_rows, at, plan_of, staged
 
 # Each check with the failures that it counts in the rows below, and the number of rows behind them.
 FINDINGS = {
@@ -114,3 +116,15 @@ def test_every_sale_is_either_published_or_set_aside_for_its_first_reason(spark,
     expected = [(2, "duplicate_id"), (2, "missing_value"), (3, "unknown_event"), (4, "bad_amount")]
     assert_rows(refused.select("sale_id", "reason"), expected)
     assert_rows(warehouse.read(SALES_FACT).select("sale_id"), [(1,)])
+
+
+def test_quarantine_judges_the_sales_once_and_finds_hot_keys_on_the_bare_source(
+    spark, warehouse, tmp_path, as_if_large, monkeypatch
+):
+    searched, written, find, write = [], [], HotKeys.of, DataFrameWriter.parquet
+    monkeypatch.setattr(HotKeys, "of", lambda rows, keys: searched.append((*keys, plan_of(rows))) or find(rows, keys))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda by, to: written.append(plan_of(by._df)) or write(by, to))
+    publish_sound_sales(warehouse, Sources(spark, write_sound_sources(tmp_path)))
+    assert sum("missing_value" in plan for plan in written) == 1
+    assert [key for key, plan in searched if "salesid" in plan] == ["sale_id", "event_id", "buyer_id", "seller_id"]
+    assert not any("Join" in plan for _, plan in searched)
