@@ -11,7 +11,7 @@ from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from stubmill.files import Files, OwnFolder
 from stubmill.operators.sizing import fits_broadcast
@@ -34,12 +34,12 @@ def temporary_results() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and return a scan of the result.
+def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``frame`` once and return a scan of the result, in its own session or in that of a ``reader``.
 
     For results that are read several times or must not vary between reads, and to cut a long lineage.
     """
-    spark = frame.sparkSession
+    spark = reader or frame.sparkSession
     parent = f"{shared_folder(spark)}/stubmill/scratch"
     folder = OwnFolder(Files(spark, parent), parent)
     _TO_REMOVE.get([]).append(folder)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from stubmill.models.intermediate import with_calendar, with_event_category
 from stubmill.operators.joins import lookup, lookup_small
+from stubmill.operators.scratch import materialize
 from stubmill.operators.sizing import in_one_wave
+from stubmill.session import session_with
 from stubmill.sources import Sources
 from stubmill.warehouse import TableSpec, Warehouse
 
@@ -21,6 +23,10 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 # With this many counters per column a count is off by less than 0.05% of the rows.
 TRACKED_KEYS = 8192
 DIMENSIONS = {"event": "event_id", "seller": "seller_id", "buyer": "buyer_id"}
+# A task keeps the sketches of this many venues in memory, at most 100 MB. Beyond Spark's default of 128 groups
+# it would sort all its sales instead.
+SKETCHED_GROUPS = 2048
+_SORT_THRESHOLD = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 
 WEEKLY_BUYERS = TableSpec("marts", "weekly_buyer_sketches")
 
@@ -97,8 +103,8 @@ def dominant_keys(sales: DataFrame, share: float = 0.0075) -> DataFrame:
 
 def approx_venue_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each venue's distinct events, sales and buyers."""
-    sources = Sources(spark, data_dir)
-    return venue_reach(sources.sales, sources.events, sources.venues)
+    sources = Sources(session_with(spark, {_SORT_THRESHOLD: str(SKETCHED_GROUPS)}), data_dir)
+    return materialize(venue_reach(sources.sales, sources.events, sources.venues), reader=spark)
 
 
 def approx_buyers_by_period(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

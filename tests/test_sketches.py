@@ -9,7 +9,7 @@ from stubmill.sketches import estimates
 from stubmill.sqltext import statement
 from tests.odd_data import odd_rows
 from tests.sound_data import sale
-from tests.support import duck, tuples, write_sources
+from tests.support import duck, measured_in, setting, tuples, write_sources
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +45,21 @@ def test_venue_reach(spark, folder):
     assert_counts_are_close(tuples(estimates.approx_venue_reach(spark, folder)), wanted, exact_columns=3)
 
 
+def test_no_task_sorts_its_sales_although_there_are_hundreds_of_venues(spark, tmp_path, monkeypatch):
+    keys = range(400)
+    many = write_sources(
+        tmp_path,
+        venues=[{"venue_id": key} for key in keys],
+        ticket_events=[{"event_id": key, "venue_id": key} for key in keys],
+        ticket_sales=[sale(key, event_id=key) for key in keys],
+    )
+    monkeypatch.setattr(estimates, "materialize", lambda frame, reader: frame)
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        assert measured_in(estimates.approx_venue_reach(spark, many), "ObjectHashAggregate", "numTasksFallBacked") == 0
+        monkeypatch.setattr(estimates, "SKETCHED_GROUPS", 128)
+        assert measured_in(estimates.approx_venue_reach(spark, many), "ObjectHashAggregate", "numTasksFallBacked") > 0
+
+
 def test_buyers_by_period(spark, folder):
     wanted = exact(
         folder,
