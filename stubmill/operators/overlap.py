@@ -1,104 +1,139 @@
 """For each set, the few sets that overlap it most, exactly.
 
-Two sets are compared only if they share a member, and a member who is in a great many sets would still
-make that nearly all pairs. So the busiest members are never paired up: each set carries them as a bit
-mask, and they nominate a few neighbours per set. The others are counted in tiles of bounded size.
+Two sets are compared only if they share a member. An ordinary member is in few sets, so pairing those up costs
+a bounded amount per membership. Busy members would make it nearly all pairs, and are pruned exactly instead:
+
+1. Cheap candidates are scored in full. The last of a set's best gives a similarity that its nearest must reach.
+2. Prefix filter: with a set's busy members ordered from rare to common, it follows one only if that member and
+   all after it could still reach this similarity.
+3. Size filter: it then meets only those of the member's sets that are neither too small nor too large for that.
+4. The members that it passed over are looked up only for the pairs that they could still lift high enough.
+
+This saves most where sets have close neighbours. Where many busy members overlap at random and nothing else
+tells the sets apart, the bound is low, and the work is still that of pairing up the sets of each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stubmill.operators.joins import lookup
 from stubmill.operators.ordering import top_per_group
-from stubmill.operators.scratch import materialize
-from stubmill.operators.sizing import shuffle_partitions
-
-BLOCK_SIZE = 256
-MASK_BITS = 62
+from stubmill.operators.scratch import materialize, materialize_with
 
+BUSY_ABOVE = 256
 
-def _bit_of_member(busiest: Sequence[int]) -> Column:
-    """1 for the busiest member, 2 for the next, then 4 and so on; 0 for everyone else."""
-    place = F.array_position(F.lit(list(busiest)).cast("array<bigint>"), F.col("member"))
-    return F.lit([0, *(1 << number for number in range(len(busiest)))]).cast("array<bigint>")[place]
+# Members are ordered by tier: by the magnitude of their number of sets, then by hash. So a set has few tiers.
+_TIER = "32 * floor(log2(count)) + pmod(xxhash64(member), 32) AS tier"
+_PAIR = ("id", "size", "other_id", "other_size")
+_SIGNATURE_HASHES = 6
 
 
 def _nearest(pairs: DataFrame, count: int) -> DataFrame:
-    scored = pairs.withColumn("similarity", F.expr("shared / (both_sizes - shared)"))
+    scored = pairs.withColumn("similarity", F.expr("shared / (size + other_size - shared)"))
     return top_per_group(scored, ["id"], [F.desc("similarity"), "other_id"], count)
 
 
-def _counted_pairs(rows: DataFrame) -> DataFrame:
-    """The whole overlap of every two sets that share an ordinary member, in both directions.
+def _summed(*parts: DataFrame) -> DataFrame:
+    rows = reduce(DataFrame.union, (part.select(*_PAIR, "shared") for part in parts))
+    return rows.where("id <> other_id").groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
 
-    A member's sets are dealt into ``blocks`` blocks, usually one, and a tile holds two of them. No group
-    is larger than a tile, and the tiles of one member go to different tasks.
-    """
-    tiles = (
-        rows.withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
-        .withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .repartition(shuffle_partitions(rows.sparkSession), "member", "low", "high")
-        .groupBy("member", "low", "high")
-        .agg(F.expr("sort_array(collect_list(struct(id, size, mask, block))) AS sets"))
-    )
-    counted = (
-        tiles.selectExpr("low = high AS one_block", "sets", "posexplode(sets) AS (place, one)")
-        .selectExpr("one_block", "one", "explode(slice(sets, place + 2, size(sets))) AS other")
-        .where("one_block OR one.block <> other.block")
-        .groupBy(F.expr("one.id AS low_id"), F.expr("other.id AS high_id"))
-        .agg(
-            F.expr("max(one.size + other.size) AS both_sizes"),
-            F.expr("count(*) + max(bit_count(one.mask & other.mask)) AS shared"),
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("member", "id AS other_id", "size AS other_size", "1L AS shared")
+
+
+def _ordinary_pairs(rows: DataFrame) -> DataFrame:
+    """How many ordinary members every two sets have ``shared``, in both directions."""
+    sets = rows.groupBy("member").agg(F.expr("sort_array(collect_list(struct(id, size))) AS sets"))
+    return (
+        sets.selectExpr("sets", "posexplode(sets) AS (place, one)")
+        .selectExpr("one.id", "one.size", "inline(slice(sets, place + 2, size(sets))) AS (other_id, other_size)")
+        .groupBy(*_PAIR)
+        .count()
+        .selectExpr(
+            f"stack(2, id, size, other_id, other_size, other_id, other_size, id, size) AS ({', '.join(_PAIR)})",
+            "count AS shared",
         )
     )
-    return counted.selectExpr("stack(2, low_id, high_id, high_id, low_id) AS (id, other_id)", "both_sizes", "shared")
 
 
-def _nominated_pairs(rows: DataFrame, count: int) -> DataFrame:
-    """For each set, all that could be among its nearest while sharing only masked members with it.
+def _shared_among(pairs: DataFrame, mine: DataFrame, busy: DataFrame) -> DataFrame:
+    """A row for each member that a pair's first set has in ``mine`` and its other set has too."""
+    asked = materialize(lookup(mine.select("id", "member"), pairs.select(*_PAIR), "id", "inner"))
+    return lookup(asked, _as_other(busy), ["other_id", "member"], "semi").withColumn("shared", F.lit(1))
+
 
-    Take the least busy member that two such sets share. Any of that member's sets with the same busier
-    members overlaps the first set at least as much, and the smaller is the nearer. So each combination
-    of busier members puts forward only its smallest sets: the busiest member adds ``count + 1``
-    candidates per set, even if it is in all of them, and the next at most twice as many.
+def _nominated(rows: DataFrame, count: int) -> DataFrame:
+    """Pair every row with the smallest sets of its member."""
+    smallest = _as_other(top_per_group(rows, ["member"], ["size", "id"], count + 1))
+    return lookup(rows, materialize(smallest), "member", "inner")
+
+
+def _seeds(ordinary: DataFrame, busy: DataFrame, count: int) -> DataFrame:
+    """Each set's best among some cheap candidates, scored in full.
+
+    Those are its best by ordinary members, the smallest sets of its busy members, and sets whose busy members
+    have the same least hashes. The second kind outranks every set that shares just one busy member with it,
+    so such sets need no further look.
     """
-    combinations = rows.withColumn("busier", F.expr("mask & (bit - 1)"))
-    smallest = top_per_group(combinations, ["bit", "busier"], ["size", "id"], count + 1)
-    nominees = materialize(smallest.selectExpr("bit", "id AS other_id", "size AS other_size", "mask AS other_mask"))
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), "id")
-    return (
-        lookup(spread, nominees, "bit", "inner")
-        .where("id <> other_id")
-        .selectExpr("id", "other_id", "size + other_size AS both_sizes", "bit_count(mask & other_mask) AS shared")
-        .distinct()
-    )
+    signature = F.xxhash64(*(F.min(F.xxhash64("member", F.lit(seed))) for seed in range(_SIGNATURE_HASHES)))
+    alike = _nominated(materialize(busy.groupBy("id", "size").agg(signature.alias("member"))), count)
+    chosen = materialize(_summed(_nearest(ordinary, count), _nearest(_summed(_nominated(busy, count)), count), alike))
+    scored = _summed(lookup(ordinary, chosen, _PAIR, "semi"), _shared_among(chosen, busy, busy))
+    return materialize(_nearest(scored, count).select(*_PAIR, "shared"))
 
 
-def most_similar_sets(
-    memberships: DataFrame, count: int, block_size: int = BLOCK_SIZE, mask_bits: int = MASK_BITS
-) -> DataFrame:
+def _with_bounds(busy: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Add the set's ``bound``, its ``rest`` of busy members from this tier on, and whether this one is ``followed``."""
+    rest = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("tier")))
+    rests = busy.groupBy("id", "tier").count().select("id", "tier", rest.alias("rest"))
+    bounded = lookup(busy, materialize(rests.join(bounds, "id")), ["id", "tier"], "inner")
+    return materialize(bounded.withColumn("followed", F.expr("rest > 1 AND rest >= bound * size")))
+
+
+def probe(followed: DataFrame, busy: DataFrame) -> DataFrame:
+    """A row for every set of fitting size that a followed member leads to.
+
+    Sizes are matched by their magnitude, as part of the join key, so the others are never met.
+    """
+    magnitudes = "sequence(floor(log2(greatest(bound * size, 1))), floor(log2(size / greatest(bound, 1e-12))))"
+    asking = followed.selectExpr("id", "size", "member", f"explode({magnitudes}) AS magnitude")
+    offered = _as_other(busy).withColumn("magnitude", F.expr("floor(log2(other_size))"))
+    return lookup(asking.repartition("id"), offered, ["member", "magnitude"], "inner", skewed_like=asking)
+
+
+def _with_busy_members(ordinary: DataFrame, busy: DataFrame, count: int) -> DataFrame:
+    """Pairs that include each set's nearest, and have the whole overlap for those."""
+    seeds = _seeds(ordinary, busy, count)
+    # A hair below the similarity to reach, so that rounding loses no tie.
+    bound = f"IF(count(*) < {count}, 0, min(shared / (size + other_size - shared)) * (1 - 1e-9)) AS bound"
+    bounds = seeds.groupBy("id").agg(F.expr(bound))
+    marked = _with_bounds(busy, bounds)
+    passed = marked.where("NOT followed")
+    limits = materialize(bounds.join(passed.groupBy("id").count(), "id", "left").fillna({"count": 0}))
+    counted = lookup(materialize(_summed(ordinary, probe(marked.where("followed"), busy))), limits, "id", "inner")
+    at_most = "least(shared + count, other_size)"
+    hopeful = materialize(counted.where(f"{at_most} >= bound * (size + other_size - {at_most})"))
+    scored = _summed(hopeful, _shared_among(hopeful, passed, busy))
+    return scored.union(seeds).groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
+
+
+def most_similar_sets(memberships: DataFrame, count: int, busy_above: int = BUSY_ABOVE) -> DataFrame:
     """For distinct rows of set ``id`` and ``member``, each set's ``count`` nearest by Jaccard similarity.
 
-    Returns ``id``, ``position``, ``other_id``, ``shared`` and ``similarity``; the smaller id wins a tie.
-    ``block_size`` and ``mask_bits`` decide how the work is done and never change the result.
+    Returns ``id``, ``position``, ``other_id``, ``shared`` and ``similarity``; the smaller id wins a tie. A member
+    of more than ``busy_above`` sets is busy, which decides how the work is done and never changes the result.
     """
     rows = materialize(memberships.select("id", "member"))
-    busy = materialize(rows.groupBy("member").count().where(F.col("count") > block_size))
-    busiest = [row["member"] for row in busy.orderBy(F.desc("count"), "member").take(mask_bits)]
-
-    marked = rows.withColumn("bit", _bit_of_member(busiest))
-    sets = marked.groupBy("id").agg(F.count("*").alias("size"), F.bit_or("bit").alias("mask"))
-    blocks = busy.select("member", F.ceil(F.col("count") / block_size).alias("blocks"))
-    ordinary = lookup(marked.where("bit = 0"), blocks, "member").fillna({"blocks": 1})
-    nearest = _nearest(_counted_pairs(lookup(ordinary, sets, "id", "inner")), count)
-    if busiest:
-        masked = materialize(lookup(marked.where("bit > 0"), sets, "id", "inner"))
-        candidates = nearest.unionByName(_nearest(_nominated_pairs(masked, count), count))
-        merged = candidates.groupBy("id", "other_id", "both_sizes").agg(F.max("shared").alias("shared"))
-        nearest = _nearest(merged, count)
-    return nearest.select("id", "position", "other_id", "shared", "similarity")
+    crowded = rows.groupBy("member").count().where(F.col("count") > busy_above)
+    tiers, seen = materialize_with(crowded.selectExpr("member", _TIER), F.count("*").alias("busy"))
+    sizes = materialize(rows.groupBy("id").agg(F.count("*").alias("size")))
+    sized = lookup(lookup(rows, tiers, "member"), sizes, "id", skewed_like=rows)
+    pairs = _ordinary_pairs(sized.where("tier IS NULL"))
+    if seen["busy"]:
+        pairs = _with_busy_members(materialize(pairs), materialize(sized.where("tier IS NOT NULL")), count)
+    return _nearest(pairs, count).select("id", "position", "other_id", "shared", "similarity")

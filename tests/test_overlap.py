@@ -3,7 +3,7 @@ from random import Random
 
 import pytest
 
-from stubmill.operators.overlap import most_similar_sets
+from stubmill.operators.overlap import most_similar_sets, probe
 from stubmill.session import local_frame
 from tests.support import assert_rows
 
@@ -19,13 +19,13 @@ def nearest_by_comparing_all(sets, count):
             yield one, position, other, shared, -float(similarity)
 
 
-@pytest.mark.parametrize(("block_size", "mask_bits"), [(1000, 62), (4, 0), (4, 2), (1, 62)])
-def test_result_does_not_depend_on_how_the_work_is_divided(spark, block_size, mask_bits):
-    random = Random(block_size + mask_bits)
+@pytest.mark.parametrize("busy_above", [1000, 20, 4, 1])
+def test_result_does_not_depend_on_how_the_work_is_divided(spark, busy_above):
+    random = Random(busy_above)
     chances = [0.95, 0.6, 0.3, 0.2] + [0.03] * 90
     sets = {one: {member for member, chance in enumerate(chances) if random.random() < chance} for one in range(90)}
     rows = [(one, member * 2**33) for one, members in sets.items() for member in members]
-    nearest = most_similar_sets(local_frame(spark, rows, "id bigint, member bigint"), 3, block_size, mask_bits)
+    nearest = most_similar_sets(local_frame(spark, rows, "id bigint, member bigint"), 3, busy_above)
     assert_rows(nearest, nearest_by_comparing_all(sets, 3))
 
 
@@ -36,3 +36,21 @@ def test_a_member_of_every_set_does_not_pair_them_all(spark):
     nearest = most_similar_sets(everywhere.union(twins), 2)
     assert_rows(nearest.where("id = 777"), [(777, 1, 776, 2, 1.0), (777, 2, 0, 1, 1 / 3)])
     assert nearest.count() == 200_000
+
+
+def test_many_overlapping_busy_members_are_mostly_not_followed(spark, monkeypatch):
+    """Eighty members are each in half of the sets, which come in families of six that are nearly alike."""
+    random, met = Random(1), []
+    families = [{member for member in range(80) if random.random() < 0.5} for _ in range(100)]
+    sets = {one: families[one // 6] ^ {random.randrange(80)} | {100 + one // 6} for one in range(600)}
+
+    def counting_probe(*sides):
+        met.append(probe(*sides).count())
+        return probe(*sides)
+
+    monkeypatch.setattr("stubmill.operators.overlap.probe", counting_probe)
+    rows = [(one, member) for one, members in sets.items() for member in members]
+    nearest = most_similar_sets(local_frame(spark, rows, "id bigint, member bigint"), 5, busy_above=50)
+    assert_rows(nearest, nearest_by_comparing_all(sets, 5))
+    unpruned = sum(sum(member in members for members in sets.values()) ** 2 for member in range(80))
+    assert met[0] < 0.12 * unpruned
