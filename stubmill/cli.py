@@ -14,6 +14,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from stubmill.feed.landing import verify_landing
 from stubmill.feed.loader import FeedLoader
 from stubmill.feed.to_fact import add_feed_sales
 from stubmill.history.users import UserSnapshot
@@ -22,6 +23,7 @@ from stubmill.jobs import JOBS, STREAMS
 from stubmill.operators.scratch import temporary_results
 from stubmill.plans import release
 from stubmill.plans.alerts import failure_message, post_to_webhook
+from stubmill.plans.backfill import Backfill
 from stubmill.plans.daily import with_changes_applied
 from stubmill.plans.pipeline import Pipeline
 from stubmill.plans.project import MARKETPLACE
@@ -88,7 +90,13 @@ def _resume(args: Namespace) -> None:
 
 
 def _deploy(args: Namespace) -> None:
-    _deliver(release.deploy(_pipeline(args)), args)
+    _deliver(release.deploy(_pipeline(args), args.accept_failures), args)
+
+
+def _backfill(args: Namespace) -> None:
+    if args.with_changes or args.quarantine:
+        raise SystemExit("A backfill applies each date's changes itself, without --with-changes or --quarantine.")
+    _deliver(Backfill(args.first, args.last, args.full_refresh, args.with_deletes).run(_pipeline(args)), args)
 
 
 def _try_pull_request(args: Namespace) -> None:
@@ -130,8 +138,16 @@ def _ingest(args: Namespace) -> None:
     _deliver(loader.rejected_files(), args)
 
 
+def _verify_feed(args: Namespace) -> None:
+    _deliver(verify_landing(_warehouse(args), args.landing_dir), args)
+
+
 def _stream(args: Namespace) -> None:
-    STREAMS[args.name](_warehouse(args), _sources(args), args.max_files).start(args.every).awaitTermination()
+    job = STREAMS[args.name](_warehouse(args), _sources(args), args.max_files)
+    if args.every:
+        job.start(args.every).awaitTermination()
+    else:
+        job.drain()
 
 
 def _job_settings(job: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, Any]:
@@ -213,7 +229,13 @@ def _parser() -> ArgumentParser:
         executing.add_argument("selector", nargs="*", help=selector_help)
         executing.add_argument("--full-refresh", action="store_true", help="reload incremental tables whole")
     command("resume", _resume, "finish a run that failed, by default the latest", building).add_argument("--run-id")
-    command("deploy", _deploy, "rebuild what changed since the last deployment", building)
+    replaying = command("backfill", _backfill, "replay the daily run for a range of dates", building)
+    for name in ("first", "last"):
+        replaying.add_argument(name, type=date.fromisoformat)
+    replaying.add_argument("--full-refresh", action="store_true", help="reload the fact in the first run")
+    replaying.add_argument("--with-deletes", action="store_true", help="leave out the sales that have been deleted")
+    deploying = command("deploy", _deploy, "rebuild and check what changed since the last deployment", building)
+    deploying.add_argument("--accept-failures", action="store_true", help="record it although checks newly fail")
     trying = command("try-pr", _try_pull_request, "build changed models in a pull request's namespaces", building)
     trying.add_argument("number", type=int)
     trying.add_argument("--by-column", action="store_true", help="compare with production by column, not by totals")
@@ -232,6 +254,8 @@ def _parser() -> ArgumentParser:
     ingesting = command("ingest", _ingest, "load dropped CSV files and list the rejected ones", streaming)
     ingesting.add_argument("landing_dir")
     ingesting.add_argument("--to-fact", action="store_true", help="then add the sales that the fact lacks")
+    verifying = command("verify-feed", _verify_feed, "hold the landing table against the watched folder", places)
+    verifying.add_argument("landing_dir")
     command("stream", _stream, "keep a table current from a stream", streaming).add_argument("name", choices=STREAMS)
 
     any_job = command("job", _job, "run one of the jobs", places)

@@ -16,7 +16,7 @@ from stubmill.incremental import category_mart, diagnostics, fact
 from stubmill.learning import clusters, forecast, listing_sale, repeat_purchase
 from stubmill.models import intermediate, marts
 from stubmill.networks import accounts, influence, resale
-from stubmill.plans import daily
+from stubmill.plans import backfill, daily
 from stubmill.quality import findings, freshness, listings, quarantine, volume
 from stubmill.recommendations import peers, personal
 from stubmill.reports import buyers, events, operations, revenue
@@ -26,6 +26,7 @@ from stubmill.streaming import buyer_totals, fact_upserts, hourly_revenue, quick
 _JOBS = (
     daily.daily_run,
     daily.daily_run_next_day,
+    backfill.daily_run_backfill,
     daily.daily_build,
     daily.daily_build_with_quarantine,
     daily.daily_test,

@@ -28,6 +28,11 @@ Selector = str | Iterable[str] | None
 FailureHandler = Callable[[RunReport], object]
 
 
+def new_run_id() -> str:
+    """Ids sort in the order in which they were made."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 @dataclass
 class Pipeline:
     """Runs a project from ``sources`` into ``warehouse``.
@@ -69,8 +74,13 @@ class Pipeline:
         if command not in COMMANDS:
             raise ValueError(f"The command must be one of {', '.join(COMMANDS)}, not {command!r}.")
         models = [model.name for model in self.project.select(selector)]
-        run_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        return self._attempt(run_id, 1, _Request(command, models, full_refresh, gated))
+        return self._attempt(new_run_id(), 1, _Request(command, models, full_refresh, gated))
+
+    def run_as(self, run_id: str, *, full_refresh: bool = False) -> RunReport:
+        """Publish all models under an id that the caller has noted, or finish the run that has this id."""
+        if RunLog(self.warehouse).knows(run_id):
+            return self.resume(run_id)
+        return self._attempt(run_id, 1, _Request("run", [model.name for model in self.project], full_refresh, True))
 
     def resume(self, run_id: str | None = None) -> RunReport:
         """Finish a run, by default the latest. The models that it has published are kept as they are."""

@@ -12,10 +12,12 @@ from stubmill.operators.scratch import materialize
 from stubmill.plans.fingerprint import fingerprints
 from stubmill.plans.pipeline import Pipeline
 from stubmill.plans.project import Project
-from stubmill.plans.report import RunReport
+from stubmill.plans.report import Outcome, RunFailed, RunReport
 from stubmill.session import local_frame
 from stubmill.warehouse import Tally, Warehouse
 
+_PASSING = "passing checks"
+
 
 class Release:
     """A version of the project, held against the one that production last received."""
@@ -27,14 +29,34 @@ class Release:
         latest = self._files.last_name(f"{self._folder}/*.json")
         self._number = int(latest.removesuffix(".json")) + 1 if latest else 1
         self._deployed = self._files.read_json(f"{self._folder}/{latest}") if latest else {}
+        self._passing: dict[str, list[str]] = self._deployed.get(_PASSING, {})
 
     @property
     def changed_models(self) -> set[str]:
         """The models that are new or defined differently; before the first deployment, all."""
         return {name for name, fingerprint in self._fingerprints.items() if self._deployed.get(name) != fingerprint}
 
-    def mark_deployed(self) -> None:
-        self._files.create_json(f"{self._folder}/{self._number:010d}.json", self._fingerprints)
+    def breaks_checks(self, tested: RunReport) -> bool:
+        """True if a check fails that passed when its model was last deployed."""
+        failing = ((outcome.model, check) for outcome in tested for check in _checks(outcome, passed=False))
+        return any(check in self._passing.get(model, ()) for model, check in failing)
+
+    def mark_deployed(self, built: RunReport) -> None:
+        passing = self._passing | {outcome.model: _checks(outcome, passed=True) for outcome in built}
+        self._store({**self._fingerprints, _PASSING: passing})
+
+    def mark_failed(self, built: RunReport) -> None:
+        """What was rebuilt counts as changed from now on, so that a revert rebuilds it too."""
+        touched = {outcome.model for outcome in built}
+        self._store({name: state for name, state in self._deployed.items() if name not in touched})
+
+    def _store(self, state: dict) -> None:
+        self._files.create_json(f"{self._folder}/{self._number:010d}.json", state)
+
+
+def _checks(outcome: Outcome, passed: bool) -> list[str]:
+    results = outcome.results or ()
+    return [f"{result.check.name} {result.check.column}" for result in results if result.passed == passed]
 
 
 @dataclass(frozen=True)
@@ -90,25 +112,33 @@ def close_pull_request(production: Warehouse, number: int) -> None:
     production.for_pull_request(number).drop_trial_namespaces()
 
 
-def deploy(production: Pipeline) -> DataFrame:
-    """Rebuild the models that changed since the last deployment and all that depends on them.
+def deploy(production: Pipeline, accept_failures: bool = False) -> DataFrame:
+    """Rebuild and check the models that changed since the last deployment and all that depends on them.
 
-    An incremental table is reloaded whole, as its stored rows came from the old logic. The new state is
-    stored only if everything was built, so a failed deployment is repeated by the next one. Returns every
-    model with its ``action`` (changed, affected or unchanged) and, for a table, what it holds now.
+    An incremental table is reloaded whole, as its stored rows came from the old logic. The new state is stored
+    only if everything was built and, short of ``accept_failures``, no check fails that passed at the last
+    deployment; a dirty source does not block it. So a failed deployment is repeated by the next one. Returns
+    every model with its ``action`` (changed, affected or unchanged), what it holds, and how its checks went.
     """
     project = production.project
     release = Release(production.warehouse, project)
     changed = release.changed_models
     affected = project.with_downstream(changed)
-    production.run(affected, full_refresh=True).raise_on_failure()
-    release.mark_deployed()
+    built = production.build(affected, full_refresh=True, gated=False)
+    if any(model.outcome != "built" for model in built) or (release.breaks_checks(built) and not accept_failures):
+        release.mark_failed(built)
+        raise RunFailed(built)
+    release.mark_deployed(built)
 
     rows = []
     for model in project:
         action = "changed" if model.name in changed else "affected" if model.name in affected else "unchanged"
         version = production.warehouse.table(model.spec).current()
         held = (None, None) if version.view else (version.tally.rows, version.tally.total)
-        rows.append((model.layer, model.name, action, version.number, *held))
-    schema = "namespace string, model string, action string, version int, row_count bigint, control_total decimal(18,2)"
+        checked = (built[model.name].checks, built[model.name].failed_checks) if action != "unchanged" else (None, None)
+        rows.append((model.layer, model.name, action, version.number, *held, *checked))
+    schema = (
+        "namespace string, model string, action string, version int, row_count bigint, control_total decimal(18,2), "
+        "checks int, failed_checks int"
+    )
     return local_frame(production.warehouse.spark, rows, schema)

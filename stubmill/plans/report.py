@@ -137,6 +137,9 @@ class RunLog:
         path = f"{self._folder}/{outcome.run_id}/outcomes/{outcome.attempt:04d}-{outcome.model}.json"
         self._warehouse.files.create_json(path, {name: getattr(outcome, name) for name in OUTCOME_COLUMNS})
 
+    def knows(self, run_id: str) -> bool:
+        return self._warehouse.files.last_name(f"{self._folder}/{run_id}/attempts/*.json") is not None
+
     def last_attempt(self, run_id: str | None = None) -> tuple[str, int, dict[str, Any]]:
         """Id, attempt number and request of a run's last attempt; without an id, of the latest run."""
         files = self._warehouse.files

@@ -1,0 +1,8 @@
+-- The eight tables after the wanted run: two from the sales that the fact has stored, the others from the source.
+FROM wanted, (
+    (WITH ticket_sales AS (SELECT * EXCLUDE (n) FROM source SEMI JOIN wanted USING (n))
+        FROM ${daily_run} WHERE namespace <> 'staging' AND model NOT IN ('fct_sales', 'mart_sales_by_category'))
+    UNION ALL
+    (WITH ticket_sales AS (SELECT * EXCLUDE (n) FROM stored SEMI JOIN wanted USING (n))
+        FROM ${daily_run} WHERE model IN ('fct_sales', 'mart_sales_by_category'))
+)

@@ -44,11 +44,17 @@ def test_ingest_and_stream_feed_the_same_fact(call, warehouse, tmp_path):
     (tmp_path / "landing" / "sales-feed").mkdir(parents=True)
     (tmp_path / "landing" / "sales-feed" / "a.csv").write_text("header\n9,,,,,,,,,")
     assert call("ingest", tmp_path / "landing", "--to-fact")[0] == 0
+    assert "sales-feed/a.csv|loaded|1" in call("verify-feed", tmp_path / "landing")[1]
     assert call("stream", "fct_sales_upsert")[0] == 0
     fact = warehouse.read("marts.fct_sales")
     assert_rows(fact.select("sale_id", "change_no"), [(1, None), (2, None), (3, 1), (9, None)])
 
 
+def test_backfill_prints_each_table_of_each_date(call):
+    code, printed = call("backfill", "2026-03-01", "2026-03-01", "--with-deletes")
+    assert code == 0 and printed.count("2026-03-01 06:00") == 8
+
+
 def test_job_takes_settings_and_writes_its_result(spark, call, tmp_path):
     months = ("--set", "first_month=2026-02-01", "--set", "last_month=2026-03-01")
     call("job", "buyer_segment_migration", *months, "--output", tmp_path / "result")

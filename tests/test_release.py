@@ -87,3 +87,19 @@ def test_pull_request_builds_a_change_and_its_direct_readers_apart_from_producti
     assert versions() == before | {"ci_pr_12_middle.first": 1, "ci_pr_12_top.second": 1}
     close_pull_request(production.warehouse, 12)
     assert versions() == before
+    assert production.warehouse.namespaces() == ["middle", "staging", "top"]
+
+
+def test_deployment_that_breaks_a_check_is_not_recorded_unless_accepted(production):
+    def refunds(sales):
+        return prices(sales).withColumn("price_paid", -F.col("price_paid"))
+
+    broken = replace(production, project=SMALL.with_model("first", build=refunds))
+    with pytest.raises(RunFailed, match="first"):
+        deploy(broken)
+    assert Release(production.warehouse, SMALL).changed_models == {"first", "second", "third"}
+    with pytest.raises(RunFailed):
+        deploy(broken)
+    accepted = deploy(broken, accept_failures=True)
+    assert_rows(accepted.where("checks > 0").select("model", "failed_checks"), [("first", 1)])
+    assert set(actions(deploy(broken))) == {"unchanged"}
