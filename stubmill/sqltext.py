@@ -1,7 +1,8 @@
 """Plain SQL statements of what the jobs compute.
 
 Each package keeps them in its ``sql`` folder, in DuckDB's dialect over the raw tables. The jobs do not
-run them; the tests compare every job with its statement. ``${name}`` stands for another statement.
+run them and they are not installed with the library; the tests compare every job with its statement.
+``${name}`` stands for another statement.
 """
 
 from __future__ import annotations
