@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from stubmill.functions.amounts import mean, net_revenue, or_zero, safe_divide, total
 from stubmill.operators.joins import lookup, lookup_small
+from stubmill.operators.sizing import grouped_by
 from stubmill.sources import Sources
 from stubmill.warehouse import TableSpec, Warehouse
 
+SALE_DAY = "CAST(sale_at AS DATE)"
+
 SALES_ENRICHED = TableSpec("intermediate", "int_sales_enriched", control_column="net_revenue")
 USER_STATS = TableSpec("intermediate", "int_user_stats", control_column="total_spent")
 
@@ -114,9 +117,11 @@ def enrich_sales(
 ) -> DataFrame:
     """Every sale with its event, category, venue and booking day; columns beyond a sale's own are kept.
 
-    The only join that can need a shuffle comes first, while the rows are still narrow.
+    The only join that can need a shuffle comes first. The rows are then grouped by day while they are still
+    narrow, so that this table and the fact are stored by day without shuffling their wide rows.
     """
-    rows = with_calendar(with_venue(with_category(with_event(sales, events), categories), venues), dates)
+    rows = grouped_by(with_event(sales, events), SALE_DAY)
+    rows = with_calendar(with_venue(with_category(rows, categories), venues), dates)
     carried = [column for column in sales.columns if column not in (*ENRICHED_COLUMNS, "date_id")]
     return with_revenue(rows).select(*ENRICHED_COLUMNS, *carried)
 

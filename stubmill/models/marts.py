@@ -12,8 +12,11 @@ from stubmill.functions.keys import surrogate_key
 from stubmill.functions.segments import buyer_segment, interest_segment, seller_segment
 from stubmill.models.intermediate import (
     ENRICHED_COLUMNS,
+    SALE_DAY,
     enrich_from,
     user_stats_from,
+    with_calendar,
+    with_category,
     with_event,
     with_revenue,
     with_venue,
@@ -87,7 +90,8 @@ SALES_FACT = TableSpec(
     "fct_sales",
     SALES_FACT_CONTRACT,
     control_column="net_revenue",
-    cluster_by="CAST(sale_at AS DATE)",
+    cluster_by=SALE_DAY,
+    arrives_clustered=True,
     time_column="sale_at",
 )
 USER_DIMENSION = TableSpec("marts", "dim_users", USER_DIMENSION_CONTRACT, control_column="total_spent")
@@ -225,7 +229,10 @@ def mart_sales_by_category(spark: SparkSession, data_dir: str, warehouse_dir: st
 
 def mart_top_events(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish sales, revenue and revenue per ticket for every event and sale year."""
-    return Warehouse(spark, warehouse_dir).publish(TOP_EVENTS, top_events(enrich_from(Sources(spark, data_dir))))
+    sources = Sources(spark, data_dir)
+    placed = with_venue(with_event(with_revenue(sources.sales), sources.events), sources.venues)
+    described = with_calendar(with_category(placed, sources.categories), sources.dates)
+    return Warehouse(spark, warehouse_dir).publish(TOP_EVENTS, top_events(described))
 
 
 def mart_venue_performance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

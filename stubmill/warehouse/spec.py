@@ -12,7 +12,8 @@ class TableSpec:
     """How a table is named, guarded and laid out.
 
     ``control_column`` is the amount whose sum is kept as a control total. Rows that agree in the SQL
-    expression ``cluster_by`` are stored together, so that an upsert of related rows touches few files.
+    expression ``cluster_by`` are stored together, so that an upsert of related rows touches few files;
+    with ``arrives_clustered`` its writers have grouped new rows so, and only rewritten ones are shuffled.
     The latest value of ``time_column`` is kept too, for incremental runs to start from.
     """
 
@@ -21,4 +22,5 @@ class TableSpec:
     contract: Contract | None = None
     control_column: str | None = None
     cluster_by: str | None = None
+    arrives_clustered: bool = False
     time_column: str | None = None

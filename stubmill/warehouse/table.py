@@ -153,7 +153,7 @@ class Table:
         head, rows = self._head(), self._conform(rows)
         if self.spec.contract and self.spec.contract.extensible:
             rows = self._widen(replace(head, columns={**self.spec.contract.columns, **self.added_columns()}), rows)
-        folder = self._data.write(rows, audit, keep_empty=True)
+        folder = self._data.write(rows, audit, clustered=self.spec.arrives_clustered, keep_empty=True)
         self._commit(Version(head.number + 1, dict(rows.dtypes), [folder], properties=dict(properties or {})))
         return folder.tally
 
@@ -161,7 +161,7 @@ class Table:
         """Add rows, creating the table if need be."""
         head = self._head()
         rows = self._widen(head, self._conform(rows))
-        folder = self._data.write(rows)
+        folder = self._data.write(rows, clustered=self.spec.arrives_clustered)
         merged = {**head.properties, **(properties or {}), LAST_APPEND: folder.name}
         folders = _in_use([*head.folders, folder])
         self._commit_and_tidy(Version(head.number + 1, dict(rows.dtypes), folders, properties=merged))
@@ -184,7 +184,7 @@ class Table:
         head, keys = self._head(), as_list(key)
         rows = self._widen(head, self._conform(rows))
         version = Version(head.number + 1, dict(rows.dtypes))
-        added = self._data.write(rows)
+        added = self._data.write(rows, clustered=self.spec.arrives_clustered)
 
         removal = Removal(head.folders)
         if head.tally.rows and (added.tally.rows or also_remove is not None):
