@@ -16,3 +16,10 @@ def surrogate_key(*columns: str) -> Column:
     parts = [F.col(column).cast("string") for column in columns]
     text = F.concat_ws("-", *(F.coalesce(part, F.lit(_NULL_PART)) for part in parts))
     return F.when(F.coalesce(*parts).isNotNull(), F.md5(text))
+
+
+def row_digest(*columns: str) -> Column:
+    """A 128-bit digest of the columns' values, as a struct of two numbers. It also tells which of them are null."""
+    values = [F.col(column) for column in columns]
+    values += [value.isNull() for value in values]
+    return F.struct(F.xxhash64(F.lit(0), *values).alias("high"), F.xxhash64(F.lit(1), *reversed(values)).alias("low"))

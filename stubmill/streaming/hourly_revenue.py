@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stubmill.functions.amounts import MONEY_TOTAL, net_revenue, total_or_zero
-from stubmill.functions.keys import surrogate_key
+from stubmill.functions.keys import row_digest
 from stubmill.functions.times import start_of_hour
 from stubmill.models.intermediate import with_event_category
 from stubmill.operators.joins import within_range
@@ -53,7 +53,7 @@ class HourlyCategoryRevenue(SourceJob):
         arrived = sales.select(
             F.col("sale_at").cast("date").alias("sale_day"),
             "sale_id",
-            F.unhex(surrogate_key(*sales.columns)).alias("digest"),
+            row_digest(*sales.columns).alias("digest"),
             start_of_hour("sale_at").alias("hour_start"),
             "event_id",
             "quantity_sold",
