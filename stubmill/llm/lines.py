@@ -11,7 +11,9 @@ Only hashes are counted and joined. The texts are shuffled at most once, to meet
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,16 +50,16 @@ class TemplateTree:
     def leaf(self, tokens: Column) -> Column:
         return F.xxhash64(F.size(tokens), F.slice(tokens, 1, self.depth))
 
-    def fields(self, tokens: Column) -> Column:
-        """The tokens of each field."""
-        rest = (F.size(tokens) - self.depth).cast("bigint")
+    def fields(self, tokens: Column, summary: Callable[[Column], Column] = lambda field: field) -> Column:
+        """The tokens of each field, or a ``summary`` of them. Spelled out, as Spark compiles no lambdas."""
+        rest = F.greatest(F.size(tokens) - self.depth, F.lit(0))
         count = F.least(rest, F.lit(self.max_fields))
-
-        def field(number: Column) -> Column:
-            start, stop = ((edge * rest / count).cast("int") for edge in (number, number + 1))
-            return F.slice(tokens, self.depth + start + 1, stop - start)
-
-        return F.when(rest > 0, F.transform(F.sequence(F.lit(0), count - 1), field)).otherwise(F.array())
+        edges = [
+            (number * rest.cast("bigint") / F.greatest(count, F.lit(1))).cast("int") + self.depth + 1
+            for number in range(self.max_fields + 1)
+        ]
+        runs = (summary(F.slice(tokens, start, stop - start)) for start, stop in pairwise(edges))
+        return F.slice(F.array(*runs), 1, count)
 
     def parse(self, docs: DataFrame) -> DataFrame:
         """One row per line that is not blank, with its ``leaf``, its ``shape``, a hash of all tokens, and more."""
@@ -66,7 +68,7 @@ class TemplateTree:
         )
         lines = lines.where(F.col("line").rlike(r"\S")).withColumn("tokens", self.tokens(F.col("line")))
         tokens = F.col("tokens")
-        hashes = F.transform(self.fields(tokens), lambda field: F.hash(field))
+        hashes = self.fields(tokens, F.hash)
         return lines.withColumns({"leaf": self.leaf(tokens), "shape": F.xxhash64(tokens), "fields": hashes})
 
     def generalise(self, lines: DataFrame, min_lines: int) -> DataFrame:
