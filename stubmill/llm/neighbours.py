@@ -34,8 +34,8 @@ QUANTUM = 256
 QUERY_EVERY = 50
 
 _SAMPLE_PER_PIVOT = 8
-_SCORES_PER_STEP = 1 << 21
-_LOWEST = np.iinfo(np.int64).min
+_SCORES_PER_STEP = 1 << 20
+_EXCLUDED = np.iinfo(np.int64).min
 _RESULT = "query_id bigint, rank int, vec_id bigint, score bigint"
 
 
@@ -136,18 +136,21 @@ def _best_in_block(queries: pa.Table, candidates: pa.Table, width: int, top: int
         candidates = candidates.sort_by("vec_id")
         asking, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
         left, right = _matrix(queries["vector"], width), _matrix(candidates["vector"], width)
-        # Doubles multiply much faster, and exactly as long as every sum stays below 2^53.
-        if int(np.abs(left).max(initial=0)) * int(np.abs(right).max(initial=0)) * width < 2**53:
-            left, right = left.astype(np.float64), right.astype(np.float64)
-        count, step = min(top, len(ids)), max(_SCORES_PER_STEP // len(ids), 1)
+        step = max(_SCORES_PER_STEP // len(ids), 1)
+        as_doubles, largest = right.T.astype(np.float64), np.abs(right, dtype=np.float64).max(initial=0)
         for start in range(0, len(asking), step):
-            scores = (left[start : start + step] @ right.T).astype(np.int64)
-            scores[asking[start : start + step, None] == ids] = _LOWEST
-            last = np.partition(scores, -count, axis=1)[:, [-count]]
-            above, tied = scores > last, (scores == last) & (last != _LOWEST)
-            room = count - above.sum(axis=1, keepdims=True)
-            rows, columns = np.nonzero(above | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= room)))
-            found.append(np.stack([asking[start + rows], ids[columns], scores[rows, columns]]))
+            some, vectors = asking[start : start + step], left[start : start + step]
+            # Doubles multiply much faster, and exactly as long as every sum stays below 2^53.
+            scores, own = vectors @ as_doubles, some[:, None] == ids
+            if np.abs(vectors, dtype=np.float64).max(initial=0) * largest * width >= 2.0**53:
+                if (np.abs(scores[~own]) >= 2.0**63).any():
+                    raise OverflowError("An inner product does not fit in 64 bits.")
+                scores = vectors @ right.T
+            scores[own] = _EXCLUDED
+            for _ in range(min(top, len(ids))):
+                best = np.arange(len(some)), scores.argmax(axis=1)
+                found.append(np.stack([some, ids[best[1]], scores[best].astype(np.int64)])[:, scores[best] > _EXCLUDED])
+                scores[best] = _EXCLUDED
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
 
@@ -214,14 +217,12 @@ def top_inner_products(
     Both inputs have ``vec_id`` and a ``vector`` of whole numbers; other columns are ignored. A query never finds
     its own id, and ties go to the smaller id. Rows with a null id, vector or component take no part, rows that
     share an id count once, with the greatest vector, and shorter vectors end in zeros. Without queries or
-    candidates there are no rows. Vectors so long that a score could overflow 64 bits are refused.
+    candidates there are no rows. A score that overflows 64 bits is an error.
     """
     spark = queries.sparkSession
     (asking, asked), (offered, held) = concurrently(spark, [lambda: _usable(queries), lambda: _usable(candidates)])
     if not (asked["rows"] and held["rows"]):
         return local_frame(spark, [], _RESULT)
-    if asked["length"] * held["length"] >= 2.0**63:
-        raise ValueError("The inner products of these vectors may not fit in 64 bits.")
     width = max(asked["width"], held["width"])
     space = Voronoi(width, held["length"] or 1.0).fitted(offered, min(max_pivots, math.isqrt(held["rows"])))
     located = concurrently(spark, [lambda: space.locate(asking, True), lambda: space.locate(offered, False)])

@@ -3,6 +3,7 @@ from math import inf, nan
 import duckdb
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from stubmill.llm.neighbours import nearest_embeddings, route, top_inner_products
@@ -62,7 +63,9 @@ def test_few_ragged_and_repeated_rows(spark):
     assert top_inner_products(rows.limit(0), rows).isEmpty() and top_inner_products(rows, rows.limit(0)).isEmpty()
 
 
-def test_scores_that_could_overflow_are_refused(spark):
-    rows = documents(spark, [(1, [2**32]), (2, [2**32])], SCHEMA)
-    with pytest.raises(ValueError, match="64 bits"):
-        top_inner_products(rows, rows)
+def test_huge_vector_is_an_error_only_if_a_score_overflows(spark):
+    rows = documents(spark, [(1, [2**40]), (2, [3]), (3, [2**40])], SCHEMA)
+    fitting = rows.where("vec_id < 3")
+    assert_rows(top_inner_products(fitting, fitting), [(1, 1, 2, 3 * 2**40), (2, 1, 1, 3 * 2**40)])
+    with pytest.raises(PythonException, match="64 bits"):
+        top_inner_products(rows, rows).collect()
