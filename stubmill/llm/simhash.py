@@ -3,13 +3,13 @@
 Two fingerprints that differ in at most d bits agree in one of any d + 1 blocks that their bits are split
 into. So distinct fingerprints are brought together by block, and the Hamming distance is verified only there.
 A bucket that is too full, from a large family of copies or just a large corpus, is split by the same argument
-over the bits that still vary in it. No link is lost, and no task holds more than a bounded bucket.
+over the bits that still vary in it, unless its members are already known to belong together. No link is lost,
+and no task holds more than a bounded bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import islice, pairwise, repeat
 
 import numpy as np
@@ -24,6 +24,7 @@ from stubmill.operators.graphs import connected_components
 from stubmill.operators.joins import lookup
 from stubmill.operators.ordering import top_per_group
 from stubmill.operators.scratch import materialize, materialize_with
+from stubmill.session import local_frame
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -61,17 +62,35 @@ def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     return materialize(map_batches(rows, work, "doc_id bigint, id_hash bigint, text_hash bigint, fingerprint bigint"))
 
 
+def _hooked(root: np.ndarray, roots: np.ndarray, lesser: np.ndarray) -> np.ndarray:
+    """Hang ``roots`` under ``lesser`` ones, and point every node at the top of its tree again."""
+    np.minimum.at(root, roots, lesser)
+    while (root[root] != root).any():
+        root = root[root]
+    return root
+
+
+def _as_links(nodes: np.ndarray, root: np.ndarray) -> np.ndarray:
+    return np.stack([nodes, nodes[root]])[:, root != np.arange(len(nodes))]
+
+
 def _stars(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Replace links by as few as connect the same nodes: one from each node to the least of its component."""
     nodes, ends = np.unique(np.concatenate([one, other]), return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))
     while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
+        root = _hooked(root, ends.max(axis=0), ends.min(axis=0))
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    return np.stack([nodes, nodes[root]])[:, root != np.arange(len(nodes))]
+    return _as_links(nodes, root)
+
+
+def _bucket_stars(bucket: np.ndarray, close: np.ndarray) -> np.ndarray:
+    """The same for the links in a matrix, which in a family of copies are too many to be worth listing."""
+    root = np.arange(len(bucket), dtype=np.min_scalar_type(len(bucket)))
+    while ((least := np.where(close, root, len(bucket)).min(axis=1)) != root).any():
+        root = _hooked(root.copy(), root, least)
+    return _as_links(bucket, root)
 
 
 def _verified(members: DataFrame, max_distance: int) -> DataFrame:
@@ -81,11 +100,10 @@ def _verified(members: DataFrame, max_distance: int) -> DataFrame:
         for batch in batches:
             values, found = batch["members"].values.to_numpy(), [np.empty((2, 0), np.int64)]
             for start, stop in pairwise(batch["members"].offsets.to_pylist()):
-                bucket = values[start:stop]
-                close = np.flatnonzero(np.bitwise_count((bucket[:, None] ^ bucket).view(np.uint64)) <= max_distance)
-                if len(close) > len(bucket):
-                    one, other = np.divmod(close, len(bucket))
-                    found.append(_stars(bucket[one[one < other]], bucket[other[one < other]]))
+                bucket = np.sort(values[start:stop])
+                close = np.bitwise_count((bucket[:, None] ^ bucket).view(np.uint64)) <= max_distance
+                if np.count_nonzero(close) > len(bucket):
+                    found.append(_bucket_stars(bucket, close))
             yield pa.record_batch(list(np.hstack(found)), ["one", "other"])
 
     buckets = members.groupBy("bucket").agg(F.collect_list("fingerprint").alias("members"))
@@ -104,28 +122,51 @@ def _block_masks(varying: Column, blocks: int) -> Column:
     return let(set_bits, lambda bits: F.array(*(mask(bits, block) for block in range(blocks))))
 
 
-def close_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """Links ``one`` to ``other`` with the same components as all close pairs of the distinct ``fingerprint``s."""
+def _crowded(placed: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
+    """The buckets that are too full, with how to split them and whether their members are all ``joined`` already."""
+    buckets = placed.groupBy("bucket").agg(
+        F.count("*").alias("size"),
+        F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying"),
+        F.expr("min(`group`) = max(`group`) AS joined"),
+    )
+    # Parts are dealt by hash, so they aim six standard deviations below the limit.
+    part_rows = max(bucket_rows - 6 * bucket_rows**0.5, 0.01)
+    # With no more varying bits than the distance a bucket cannot be split, but is small anyway.
+    return buckets.where((F.col("size") > bucket_rows) & (F.bit_count("varying") > max_distance)).select(
+        "bucket",
+        "joined",
+        F.ceil(F.col("size") / part_rows).alias("parts"),
+        _block_masks(F.col("varying"), max_distance + 1).alias("masks"),
+    )
+
+
+def _in_groups(rows: DataFrame, components: DataFrame) -> DataFrame:
+    linked = lookup(rows, components.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    return linked.withColumn("group", F.coalesce("component", "fingerprint")).drop("component")
+
+
+def close_components(
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_rows: int = BUCKET_ROWS
+) -> DataFrame:
+    """Link each distinct ``fingerprint``, as ``node``, to the least of its ``component`` under close pairs."""
     if not 0 <= max_distance <= 10:
         raise ValueError("Blocks of a 64-bit fingerprint separate nothing beyond a distance of 10.")
     blocks = max_distance + 1
     masks = F.array(*(F.lit(int((np.int64(1) << np.arange(block, 64, blocks)).sum())) for block in range(blocks)))
-    members, found = fingerprints.select("fingerprint", F.lit(0).alias("bucket"), masks.alias("masks")), []
+    members = fingerprints.withColumns({"group": F.col("fingerprint"), "bucket": F.lit(0), "masks": masks})
+    known = local_frame(fingerprints.sparkSession, [], _LINKS)
     while True:
         placed = members.withColumn("mask", F.explode("masks"))
-        placed = placed.selectExpr("fingerprint", "xxhash64(bucket, mask, fingerprint & mask) AS bucket")
-        sizes = placed.groupBy("bucket").agg(
-            F.count("*").alias("size"), F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying")
-        )
-        # With no more varying bits than the distance a bucket cannot be split, but is small anyway.
-        too_full = sizes.where((F.col("size") > bucket_rows) & (F.bit_count("varying") > max_distance))
-        too_full = too_full.select("bucket", _block_masks(F.col("varying"), blocks).alias("masks"))
-        crowded, seen = materialize_with(too_full, F.count("*").alias("buckets"))
-        if not seen["buckets"]:
-            return reduce(DataFrame.union, found, _verified(placed, max_distance)).distinct()
-        marked = materialize(lookup(placed, crowded, "bucket"))
-        found.append(_verified(marked.where("masks IS NULL"), max_distance))
-        members = marked.where("masks IS NOT NULL")
+        placed = placed.select("fingerprint", "group", F.expr("xxhash64(bucket, mask, fingerprint & mask) AS bucket"))
+        still_open = F.expr("count_if(NOT joined) AS open")
+        crowded, seen = materialize_with(_crowded(placed, max_distance, bucket_rows), still_open)
+        marked = materialize(lookup(placed, crowded, "bucket").where("joined IS NOT TRUE"))
+        # A crowded bucket is searched in parts, which joins most of a family of copies before it is split.
+        in_parts = marked.withColumn("bucket", F.expr("xxhash64(bucket, pmod(xxhash64(bucket, fingerprint), parts))"))
+        known = _components(_verified(in_parts, max_distance).union(known).distinct())
+        if not seen["open"]:
+            return known
+        members = _in_groups(marked.where("NOT joined"), known)
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -144,9 +185,7 @@ def _components(links: DataFrame) -> DataFrame:
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, bucket_rows: int) -> DataFrame:
     """Every row's id, key and ``fingerprint``, and the least fingerprint of its ``group``."""
     rows = _fingerprinted(docs, shingle_words)
-    links = close_links(materialize(rows.select("fingerprint").distinct()), max_distance, bucket_rows)
-    linked = lookup(rows, _components(links).withColumnRenamed("node", "fingerprint"), "fingerprint")
-    return linked.withColumn("group", F.coalesce("component", "fingerprint")).drop("component")
+    return _in_groups(rows, close_components(materialize(rows.select("fingerprint").distinct()), max_distance, bucket_rows))
 
 
 def near_duplicate_groups(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64
 
 from stubmill.llm import simhash
-from stubmill.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups, simhash_components
+from stubmill.llm.simhash import close_components, drop_near_duplicates, near_duplicate_groups, simhash_components
 from stubmill.session import local_frame
 from tests.llm.corpus_data import ODD_DOCS, documents, prose, write_corpus
 from tests.support import assert_rows, tuples
@@ -70,7 +70,7 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark, monkeypatch, dis
         return verified(members, max_distance)
 
     monkeypatch.setattr(simhash, "_verified", measuring)
-    links = close_links(local_frame(spark, zip(prints), "fingerprint bigint"), distance, bucket_rows)
+    links = close_components(local_frame(spark, zip(prints), "fingerprint bigint"), distance, bucket_rows)
     assert components(prints, tuples(links)) == by_comparing_all(prints, distance)
     assert max(fullest) <= bucket_rows
 
