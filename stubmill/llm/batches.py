@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stubmill.files import Files
 from stubmill.session import new_folder
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 _PACKAGE = Path(__file__).parents[1]
 _SHIPPED: WeakSet[SparkContext] = WeakSet()
@@ -43,8 +43,15 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """Run ``work`` over the batches of each partition."""
+
+    def thrifty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Python workers outlive their tasks, and Arrow would hold on to the memory that it once needed.
+        for batch in work(batches):
+            yield batch
+            pa.default_memory_pool().release_unused()
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(thrifty, schema)
 
 
 def resized(batches: Iterable[pa.RecordBatch], column: str, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:

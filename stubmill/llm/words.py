@@ -40,13 +40,14 @@ def split_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
 class WordCache:
     """Encodes texts by handing ``encode_words`` only the words that it has not yet seen.
 
-    Beyond ``capacity`` bytes it forgets its newer half, as frequent words are met first.
+    Beyond ``capacity`` bytes it forgets its newest words, as frequent words are met first.
     """
 
     def __init__(self, encode_words: Callable[[pa.BinaryArray], pa.BinaryArray], capacity: int = CACHE_BYTES):
         self._encode_words = encode_words
         self._capacity = capacity
-        self._words = self._ids = pa.array([], pa.binary())
+        self._words: list[pa.BinaryArray] = []
+        self._ids: list[pa.BinaryArray] = []
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         words, words_before = split_words(texts)
@@ -54,18 +55,18 @@ class WordCache:
         return joined(self._look_up(distinct.dictionary).take(distinct.indices), words_before)
 
     def _look_up(self, words: pa.BinaryArray) -> pa.BinaryArray:
-        while len(self._words) and self._words.nbytes + self._ids.nbytes > self._capacity:
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
+        while sum(part.nbytes for part in self._words + self._ids) > self._capacity:
+            del self._words[-1], self._ids[-1]
         # The batch's words are the fewer, so they are the side that is hashed.
-        wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_as >= 0)
-        places = np.full(len(words), -1)
-        places[wanted_as[known]] = known
-        new = np.flatnonzero(places < 0)
+        wanted_as = pc.index_in(pa.chunked_array(self._words, pa.binary()), words)
+        found = pa.chunked_array(self._ids, pa.binary()).filter(wanted_as.is_valid()).chunks
+        known = wanted_as.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
         if len(new):
-            places[new] = len(self._words) + np.arange(len(new))
             new_words = words.take(new)
-            new_ids = self._encode_words(new_words)
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
-        return self._ids.take(places)
+            found.append(self._encode_words(new_words))
+            self._words.append(new_words)
+            self._ids.append(found[-1])
+        places = np.empty(len(words), np.int64)
+        places[np.concatenate([known, new])] = np.arange(len(words))
+        return pa.chunked_array(found, pa.binary()).combine_chunks().take(places)
