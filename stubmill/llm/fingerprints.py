@@ -27,8 +27,10 @@ def sketch(text: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS)
     """
 
     def retained(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        hashes = F.transform(starts, lambda at: F.shiftrightunsigned(F.xxhash64(F.slice(words, at, shingle_words)), 1))
+        def shingle(start: Column) -> Column:
+            return F.shiftrightunsigned(F.xxhash64(*(F.get(words, start + step) for step in range(shingle_words))), 1)
+
+        hashes = F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0))), shingle)
         below = F.filter(hashes, lambda value: value <= (2**63 - 1) // scale)
         return F.when(F.size(words) > 0, below).otherwise(F.array())
 
