@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TREES = 60
-PENALTY = 1.0
+PENALTY = 0.03
 
 _MAX_DEPTH = 3
 _MIN_LEAF_ROWS = 2
@@ -66,7 +66,10 @@ class RuleEnsemble:
 
 
 def fit_rules(statistics: Table, labels: np.ndarray, trees: int = TREES, penalty: float = PENALTY) -> RuleEnsemble:
-    """Fit to labels of 0 and 1. A rule gets a weight only if it explains more than ``penalty`` rows of error.
+    """Fit to labels of 0 and 1.
+
+    A rule gets a weight only if the error that it explains exceeds ``penalty`` times the square root of the
+    number of rows, as that is how chance patterns grow.
 
     Unless both labels occur there are no rules, only the smoothed share of ones; without rows that is a half.
     """
@@ -79,7 +82,8 @@ def fit_rules(statistics: Table, labels: np.ndarray, trees: int = TREES, penalty
     for rule in sorted(_boosted_paths(statistics, labels, prior, trees), key=len):
         distinct.setdefault(np.packbits(holds(rule, statistics)).tobytes(), rule)
     rules = list(distinct.values())
-    intercept, weights = _lasso_logistic([holds(rule, statistics) for rule in rules], labels, prior, penalty)
+    picked = [holds(rule, statistics) for rule in rules]
+    intercept, weights = _lasso_logistic(picked, labels, prior, penalty * math.sqrt(len(labels)))
     return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
 
 
