@@ -37,10 +37,15 @@ class BitPlane:
     def bits(self, positions: np.ndarray) -> np.ndarray:
         return (self._packed[positions >> 3] >> (positions & 7)) & 1
 
-    def chunks(self) -> Iterator[tuple[int, np.ndarray]]:
+    def moves(self) -> Iterator[tuple[int, np.ndarray, slice]]:
+        """For each chunk, and in it for the zeros and the ones: its start, their places, and where they go next."""
+        filled = [0, self.zeros]
         for start in range(0, self._length, _CHUNK):
             count = min(_CHUNK, self._length - start)
-            yield start, np.unpackbits(self._packed[start // 8 :], count=count, bitorder="little").view(bool)
+            bits = np.unpackbits(self._packed[start // 8 :], count=count, bitorder="little").view(bool)
+            for side, places in enumerate((np.flatnonzero(~bits), np.flatnonzero(bits))):
+                yield start, places, slice(filled[side], filled[side] + len(places))
+                filled[side] += len(places)
 
     def rank(self, positions: np.ndarray) -> np.ndarray:
         """The number of ones before each position."""
@@ -80,15 +85,12 @@ class WaveletMatrix:
         levels = max(int(values.max(initial=0)).bit_length(), 1)
         packed = np.zeros((levels, plane_bytes(len(values))), np.uint8)
         values = values.astype(np.min_scalar_type((1 << levels) - 1))
+        moved = np.empty_like(values)
         for row, shift in zip(packed, reversed(range(levels))):
-            zeros, ones = [values[:0]], []
-            for start in range(0, len(values), _CHUNK):
-                chunk = values[start : start + _CHUNK]
-                bits = (chunk & (1 << shift)) != 0
-                row[start // 8 : (start + len(chunk) + 7) // 8] = np.packbits(bits, bitorder="little")
-                zeros.append(chunk.compress(~bits))
-                ones.append(chunk.compress(bits))
-            values = np.concatenate(zeros + ones)
+            row[: (len(values) + 7) // 8] = np.packbits((values & (1 << shift)) != 0, bitorder="little")
+            for start, places, target in BitPlane(row, len(values)).moves():
+                values[start:].take(places, out=moved[target], mode="clip")
+            values, moved = moved, values
         return cls(packed, len(values))
 
     @cached_property
@@ -131,11 +133,10 @@ class WaveletMatrix:
     def decode(self) -> np.ndarray:
         """All values, by undoing the planes' moves from the last to the first."""
         values = np.zeros(self.length, np.min_scalar_type((1 << len(self.packed)) - 1))
+        moved = np.empty_like(values)
         for shift, plane in reversed(self._planes):
-            values[plane.zeros :] |= 1 << shift
-            moved, values, taken = values, np.empty_like(values), [0, plane.zeros]
-            for start, bits in plane.chunks():
-                for side, places in enumerate((np.flatnonzero(~bits), np.flatnonzero(bits))):
-                    values[start:][places] = moved[taken[side] : taken[side] + len(places)]
-                    taken[side] += len(places)
+            values, moved = moved, values
+            moved[plane.zeros :] |= 1 << shift
+            for start, places, source in plane.moves():
+                values[start:][places] = moved[source]
         return values
