@@ -6,6 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from urllib.parse import quote
 from weakref import WeakSet
 
 import numpy as np
@@ -35,7 +36,7 @@ def ship_package(spark: SparkSession) -> None:
     path = f"{new_folder(spark, 'code')}.zip"
     files = Files(spark, path)
     files.create(path, content.getvalue())
-    context.addPyFile(files.absolute(path))
+    context.addPyFile(quote(files.absolute(path), safe="/:@"))
     _SHIPPED.add(context)
 
 

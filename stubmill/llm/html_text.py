@@ -129,7 +129,7 @@ class _Stripper:
         element = self._open[-1]
         if not run or element.furniture is not self._home.furniture:
             return
-        run = html.unescape(_OVERLONG_REFERENCE.sub("�", run)) if "&" in run else run
+        run = html.unescape(_OVERLONG_REFERENCE.sub("&#xFFFD;", run)) if "&" in run else run
         self._runs.append(run)
         self._weight += 0 if element.in_link else len(run.strip())
 
@@ -185,10 +185,6 @@ class _Stripper:
             self._break(closed, self._open[-1])
 
 
-_BLOCKS = TEXT_BLOCKS | LAYOUT_BOXES
-_BREAK = " "
-
-
 def _is_furniture(tag: str, attributes: dict[str, str], standing: int) -> bool:
     if tag in FURNITURE and not (tag == "header" and standing):
         return True

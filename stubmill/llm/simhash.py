@@ -185,7 +185,8 @@ def _components(links: DataFrame) -> DataFrame:
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, bucket_rows: int) -> DataFrame:
     """Every row's id, key and ``fingerprint``, and the least fingerprint of its ``group``."""
     rows = _fingerprinted(docs, shingle_words)
-    return _in_groups(rows, close_components(materialize(rows.select("fingerprint").distinct()), max_distance, bucket_rows))
+    distinct = materialize(rows.select("fingerprint").distinct())
+    return _in_groups(rows, close_components(distinct, max_distance, bucket_rows))
 
 
 def near_duplicate_groups(

@@ -28,7 +28,7 @@ ODD_DOCS = [
     (2, ""),
     (3, " \t\r\n "),
     (4, "12 + 34 = 46"),
-    (5, "It's Été,  ΟΔΟΣ 漢字 🎫 é\x00 <|endoftext|> a^b ^ aaaaaaa.\n\n  Done "),
+    (5, "It's Été,  ΟΔΟΣ 漢字 🎫\u00a0e\u0301\x00 <|endoftext|> a^b ^ aaaaaaa.\n\n  Done "),
     (6, "the same row twice"),
     (6, "the same row twice"),
     (7, "one text of this id"),

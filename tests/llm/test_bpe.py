@@ -12,7 +12,7 @@ from tests.llm.corpus_data import ODD_DOCS, as_ids, documents, vocabulary, write
 from tests.support import assert_rows, plan_of
 
 BYTES = [bytes([value]) for value in range(256)]
-RUNS = st.lists(st.sampled_from([*" \n\t.-=!'a0éの  \x1c", "'s", "ha", "the"]), max_size=60).map("".join)
+RUNS = st.lists(st.sampled_from([*" \n\t.-=!'a0éの\u00a0\u2003\x1c", "'s", "ha", "the"]), max_size=60).map("".join)
 
 
 def one_word_at_a_time(name):

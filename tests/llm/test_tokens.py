@@ -9,7 +9,7 @@ from stubmill.llm.tokens import WORD_VOCABULARY, DocumentEncoder
 from stubmill.llm.words import WordCache
 from tests.llm.corpus_data import ODD_DOCS, as_ids, vocabulary
 
-TRICKY = st.lists(st.sampled_from([*" \n\t.,!^'sΣA1é́  ", "<|endoftext|>", "'ll"])).map("".join)
+TRICKY = st.lists(st.sampled_from([*" \n\t.,!^'sΣA1é\u0301\u00a0\u2003", "<|endoftext|>", "'ll"])).map("".join)
 
 
 @pytest.fixture(scope="module", params=[WORD_VOCABULARY, "byte_bpe_50k.json"])
