@@ -9,6 +9,7 @@ from stubmill.functions.amounts import mean, net_revenue, or_zero, safe_divide,
 from stubmill.operators.joins import lookup, lookup_small
 from stubmill.operators.sizing import grouped_by
 from stubmill.sources import Sources
+from stubmill.sources.tables import SALES
 from stubmill.warehouse import TableSpec, Warehouse
 
 SALE_DAY = "CAST(sale_at AS DATE)"
@@ -115,15 +116,17 @@ def with_calendar(rows: DataFrame, dates: DataFrame) -> DataFrame:
 def enrich_sales(
     sales: DataFrame, events: DataFrame, categories: DataFrame, venues: DataFrame, dates: DataFrame
 ) -> DataFrame:
-    """Every sale with its event, category, venue and booking day; columns beyond a sale's own are kept.
+    """Every sale with its event, category, venue and booking day.
+
+    Columns beyond a sale's own are kept, unless they have the name of one that is derived here.
 
     The only join that can need a shuffle comes first. The rows are then grouped by day while they are still
     narrow, so that this table and the fact are stored by day without shuffling their wide rows.
     """
-    rows = grouped_by(with_event(sales, events), SALE_DAY)
+    carried = [f"`{name}`" for name in sales.columns if name.lower() not in (*ENRICHED_COLUMNS, "date_id")]
+    rows = grouped_by(with_event(sales.selectExpr(*SALES.staged_names, *carried), events), SALE_DAY)
     rows = with_calendar(with_venue(with_category(rows, categories), venues), dates)
-    carried = [column for column in sales.columns if column not in (*ENRICHED_COLUMNS, "date_id")]
-    return with_revenue(rows).select(*ENRICHED_COLUMNS, *carried)
+    return with_revenue(rows).selectExpr(*ENRICHED_COLUMNS, *carried)
 
 
 def enrich_from(sources: Sources, sales: DataFrame | None = None) -> DataFrame:

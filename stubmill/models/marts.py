@@ -105,8 +105,9 @@ CATEGORY_WEEK = ("sale_year", "sale_week", "category_group", "category_name")
 
 def sales_fact(enriched: DataFrame) -> DataFrame:
     """The fact's rows for enriched sales, with any columns that they gained. Repeats of an id share its key."""
-    gained = [name for name in enriched.columns if name not in ENRICHED_COLUMNS]
-    return enriched.withColumn("fct_sale_sk", surrogate_key("sale_id")).select(*SALES_FACT_CONTRACT.columns, *gained)
+    keyed = enriched.withColumn("fct_sale_sk", surrogate_key("sale_id"))
+    gained = [f"`{name}`" for name in keyed.columns if name not in (*ENRICHED_COLUMNS, "fct_sale_sk")]
+    return keyed.selectExpr(*SALES_FACT_CONTRACT.columns, *gained)
 
 
 def fact_rows(fact: Table, sources: Sources, sales: DataFrame, new_columns: Collection[str] = ()) -> DataFrame:

@@ -177,7 +177,7 @@ def with_reason(rows: DataFrame, reasons: Mapping[str, Sequence[Check]], parents
     for column, parts in offenders.items():
         first_case = reduce(DataFrame.union, parts).groupBy(column).agg(F.min("_case").alias(f"_case_of_{column}"))
         flagged = lookup(flagged, measured(first_case), column, skewed_like=rows)
-    return flagged.select(*rows.columns, F.coalesce(*cases).alias("reason"))
+    return flagged.select(*(f"`{name}`" for name in rows.drop("reason").columns), F.coalesce(*cases).alias("reason"))
 
 
 def failing_rows(rows: DataFrame, check: Check, parents: Parents | None = None) -> DataFrame:

@@ -90,7 +90,8 @@ class Sources:
 
         Returns the table as it was found, with the columns that it has gained after the declared ones.
         """
-        found = {name.lower(): kind for name, kind in self.spark.read.parquet(self.path(table)).dtypes}
+        columns = self.spark.read.parquet(self.path(table)).dtypes
+        found = {name.lower(): kind for name, kind in columns}
         problems = [
             f"{raw} is {found.get(raw, 'missing')}, expected {kind}"
             for raw, _, kind in table.columns
@@ -99,7 +100,7 @@ class Sources:
         if problems:
             raise SourceSchemaError(f"{table.name}: {'; '.join(problems)}")
         known = {*table.raw_names, *table.staged_names}
-        gained = ((name, name, kind) for name, kind in found.items() if name not in known)
+        gained = ((name, name, kind) for name, kind in columns if name.lower() not in known)
         return replace(table, columns=(*table.columns, *gained))
 
     def current_sales(self, as_of: datetime | None = None, sold_after: datetime | None = None) -> DataFrame:

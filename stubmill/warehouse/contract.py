@@ -45,4 +45,4 @@ class Contract:
         if extra and not self.extensible:
             raise ContractViolation("extra_column", extra[0])
         in_order = [*self.columns, *extra]
-        return rows if list(found) == in_order else rows.select(*in_order)
+        return rows if list(found) == in_order else rows.selectExpr(*(f"`{name}`" for name in in_order))

@@ -61,18 +61,18 @@ class Table:
 
     def _head(self) -> Version:
         """The latest version. The records are listed once; from then on it is enough to look for a next one."""
-        if self._seen is None or not self._files.exists(self._record(self._seen.number)):
-            name = self._files.last_name(f"{self._versions}/*.json")
-            if name is None:
-                return Version(0, dropped=True)
-            number = int(name.removesuffix(".json"))
-        else:
-            number = self._seen.number
+        seen = self._seen
+        if seen and self._files.exists(self._record(seen.number)):
+            number = seen.number
             while self._files.exists(self._record(number + 1)):
                 number += 1
-        if self._seen is None or self._seen.number != number:
-            self._seen = Version.from_json(self._files.read_json(self._record(number)))
-        return self._seen
+        elif name := self._files.last_name(f"{self._versions}/*.json"):
+            number = int(name.removesuffix(".json"))
+        else:
+            return Version(0, dropped=True)
+        if not seen or seen.number != number:
+            seen = self._seen = Version.from_json(self._files.read_json(self._record(number)))
+        return seen
 
     def current(self) -> Version | None:
         head = self._head()

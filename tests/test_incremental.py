@@ -139,12 +139,12 @@ def test_added_columns_survive_every_job_that_writes_the_fact(spark, warehouse,
 
 def test_daily_run_takes_a_new_source_column_of_any_name_into_the_fact(spark, warehouse, sources):
     SalesFact(warehouse, sources).load_if_absent()
-    widened = with_sales(warehouse, sources, sources.sales.selectExpr("*", "'SPRING' AS `promo code`"))
+    widened = with_sales(warehouse, sources, sources.sales.selectExpr("*", "'SPRING' AS `Promo.Code`", "0 AS venue_id"))
     Pipeline(warehouse, widened, retries=0).run("+fct_sales").raise_on_failure()
     fact = SalesFact(warehouse, widened).table
-    assert_rows(fact.read().select("sale_id", "promo code"), [(1, None), (2, "SPRING"), (2, "SPRING")])
+    assert_rows(fact.read().select("sale_id", "`Promo.Code`"), [(1, None), (2, "SPRING"), (2, "SPRING")])
     Pipeline(warehouse, sources, retries=0).run("+fct_sales", full_refresh=True).raise_on_failure()
-    assert fact.read().columns[25:] == ["promo code"]
+    assert fact.read().columns[25:] == ["Promo.Code"]
 
 
 def test_late_older_change_loses_also_after_a_batch_run(spark, warehouse, tmp_path):
