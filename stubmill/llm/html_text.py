@@ -49,6 +49,7 @@ FURNITURE_WORDS = frozenset(
 )
 
 _BLOCKS = TEXT_BLOCKS | LAYOUT_BOXES
+_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 _BREAK = "\N{LINE SEPARATOR}"
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _MARKUP = re.compile(
@@ -65,17 +66,6 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
-@dataclass(slots=True)
-class _Element:
-    """An open element. ``furniture`` is the innermost piece of furniture that it is or lies in."""
-
-    tag: str
-    furniture: _Furniture | None
-    in_link: bool
-    # 2 within an article, 1 elsewhere within the page's main part, else 0.
-    standing: int
-
-
 @dataclass(slots=True)
 class _Furniture:
     around: _Furniture | None
@@ -83,31 +73,54 @@ class _Furniture:
     is_frame: bool = False
 
 
-class Line(NamedTuple):
-    """A block's text, and how many of its characters speak for it being main text: those outside links."""
+@dataclass(slots=True, eq=False)
+class _Part:
+    """What the page declares a part of itself to be: ``standing`` is 2 for an article, 1 for its main part, else 0."""
 
-    text: str
-    weight: int
+    standing: int
+    furniture: _Furniture | None = None
+    has_title: bool = False
 
+    def claim(self) -> None:
+        """Take the furniture around this part for a frame."""
+        frame = self.furniture
+        while frame and not frame.is_frame:
+            frame.is_frame, frame = True, frame.around
 
-_BLANK = Line("", 0)
+
+@dataclass(slots=True)
+class _Element:
+    """An open element, with the innermost furniture and part that it is or lies in."""
+
+    tag: str
+    furniture: _Furniture | None
+    part: _Part
+    in_link: bool = False
+
+
+class Line(NamedTuple):
+    """A block's text, how many of its characters speak for it (those outside links), and its article, if declared."""
+
+    text: str = ""
+    weight: int = 0
+    article: _Part | None = None
 
 
 class _Stripper:
     """Turns markup into lines, in one pass that tolerates missing and stray tags."""
 
     def __init__(self) -> None:
-        self._open = [_Element("", None, False, 0)]
+        self._open = [_Element("", None, _Part(0))]
         self._open_tags: Counter[str] = Counter()
         self._lines: list[tuple[Line, _Element]] = []
+        self._titled = False
+        # The line that is being gathered, and the block that it belongs to.
         self._runs: list[str] = []
         self._weight = 0
-        # The block that the present line belongs to, and the latest article or main part until one has a title.
-        self._home = self._article = self._open[0]
-        self._titled = False
+        self._home = self._open[0]
 
     def lines(self, page: str) -> list[Line]:
-        """The page's lines; if it marks its article or main part, only the lines there."""
+        """The page's lines; if it declares its article or main part, only the lines there."""
         done = 0
         for match in _MARKUP.finditer(page):
             self._text(page[done : match.start()])
@@ -118,12 +131,12 @@ class _Stripper:
                 self._start(match["tag"].lower(), match["attributes"])
         self._text(page[done:])
         self._flush()
-        shown = [(line, at.standing) for line, at in self._lines if at.furniture is None or at.furniture.is_frame]
-        weights = [sum(line.weight for line, standing in shown if standing >= least) for least in range(3)]
-        # Marks around next to nothing, such as a teaser, are not believed, unless they hold the page's title.
-        titled = self._article.standing if self._titled else 0
-        least = max(n for n in range(3) if 5 * weights[n] >= weights[0] or (weights[n] and n <= titled))
-        return [line if standing >= least else _BLANK for line, standing in shown]
+        shown = [(line, at.part) for line, at in self._lines if at.furniture is None or at.furniture.is_frame]
+        # A part with next to none of the text, such as a teaser, is not believed unless it has the page's title.
+        weights = [sum(line.weight for line, part in shown if part.standing >= least) for least in range(3)]
+        believed = [standing for standing, weight in enumerate(weights) if 5 * weight >= weights[0]]
+        least = max(believed + [part.standing for _, part in shown if part.has_title])
+        return [line if part.standing >= least else Line() for line, part in shown]
 
     def _text(self, run: str) -> None:
         element = self._open[-1]
@@ -135,90 +148,101 @@ class _Stripper:
 
     def _flush(self) -> None:
         if text := " ".join("".join(self._runs).split()):
-            is_prose = self._home.tag in TEXT_BLOCKS and self._home.tag != "li"
-            self._lines.append((Line(text, max(min(self._weight, len(text)), is_prose)), self._home))
+            home = self._home
+            # A paragraph or heading that is all link still counts a little, unlike an item of a menu.
+            weight = max(min(self._weight, len(text)), int(home.tag in TEXT_BLOCKS and home.tag != "li"))
+            self._lines.append((Line(text, weight, home.part if home.part.standing == 2 else None), home))
         self._runs, self._weight = [], 0
 
-    def _break(self, tag: str, outside: _Element) -> None:
+    def _edge(self, element: _Element, outside: _Element) -> None:
         """End the line at the edge of a block. Within an article, boxes do not part the text."""
-        if tag in _BLOCKS:
+        if element.tag in _BLOCKS:
             self._flush()
             self._home = self._open[-1]
-            if tag in LAYOUT_BOXES and outside.standing < 2:
-                self._lines.append((_BLANK, self._open[0]))
+            if element.tag in LAYOUT_BOXES and outside.part.standing < 2:
+                self._lines.append((Line(), element))
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag == "br":
-            self._line_break()
         if tag in VOID or (attributes.endswith("/") and tag != "a"):
-            self._break(tag, self._open[-1])
+            self._empty_element(tag)
             return
         if (tag in CLOSED_BY_SIBLING and self._home.tag == tag) or (self._home.tag == "p" and tag in _BLOCKS):
             self._end(self._home.tag)
         parent = self._open[-1]
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        own_standing = 2 if tag == "article" else int(tag == "main" or values.get("role") == "main")
-        furniture = _Furniture(parent.furniture) if _is_furniture(tag, values, parent.standing) else parent.furniture
-        element = _Element(tag, furniture, parent.in_link or "href" in values, max(parent.standing, own_standing))
-        self._open.append(element)
+        furniture = _Furniture(parent.furniture) if _is_furniture(tag, values, parent.part) else parent.furniture
+        part = _Part(2, furniture) if tag == "article" else parent.part
+        if not part.standing and (tag == "main" or values.get("role") == "main"):
+            part = _Part(1, furniture)
+            part.claim()
+        if tag == "h1" and part.standing and not self._titled:
+            part.has_title = self._titled = True
+            part.claim()
+        self._open.append(_Element(tag, furniture, part, parent.in_link or "href" in values))
         self._open_tags[tag] += 1
-        if own_standing and not self._titled:
-            self._article = element
-        if own_standing == 1 or (tag == "h1" and element.standing and not self._titled):
-            self._titled |= tag == "h1"
-            frame = element.furniture if own_standing else self._article.furniture
-            while frame and not frame.is_frame:
-                frame.is_frame, frame = True, frame.around
-        self._break(tag, parent)
-
-    def _line_break(self) -> None:
-        """One break is white space; two in a row end the block."""
-        if self._runs[-1:] == [_BREAK] or (self._runs[-2:-1] == [_BREAK] and self._runs[-1].isspace()):
+        self._edge(self._open[-1], parent)
+
+    def _empty_element(self, tag: str) -> None:
+        """One line break is white space. Two in a row end the line, as does a rule."""
+        if self._open[-1].furniture is not self._home.furniture:
+            return
+        after_break = self._runs[-1:] == [_BREAK] or (self._runs[-2:-1] == [_BREAK] and self._runs[-1].isspace())
+        if tag in _BLOCKS or (tag == "br" and after_break):
             self._flush()
-        self._runs.append(_BREAK)
+        elif tag == "br":
+            self._runs.append(_BREAK)
 
     def _end(self, tag: str) -> None:
-        closed = None
-        while self._open_tags[tag] and closed != tag:
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
-            self._break(closed, self._open[-1])
+        while self._open_tags[tag]:
+            closed = self._open.pop()
+            self._open_tags[closed.tag] -= 1
+            self._edge(closed, self._open[-1])
+            if closed.tag == tag:
+                break
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], standing: int) -> bool:
-    if tag in FURNITURE and not (tag == "header" and standing):
+def _is_furniture(tag: str, attributes: dict[str, str], within: _Part) -> bool:
+    """An article within the titled one is a comment on it. A header within a declared part has its title."""
+    if tag == "article" and within.standing == 2 and within.has_title:
+        return True
+    if tag in FURNITURE and not (tag == "header" and within.standing):
         return True
     if not attributes or tag in ("html", "body"):
         return False
     if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
         return True
-    # The id of a heading or paragraph is an anchor that repeats its text, not a description.
-    keys = ("class", "role") if tag in TEXT_BLOCKS and tag not in ("ul", "ol") else ("class", "role", "id")
+    # The id of a heading is an anchor that repeats its text, not a description.
+    keys = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
     names = _STATE_CLASS.sub("", " ".join(attributes.get(key, "") for key in keys))
     words = {word.lower() for word in _NAME_WORD.findall(names)}
-    return not words.isdisjoint(FURNITURE_WORDS) or ("header" in words and not standing)
+    return not words.isdisjoint(FURNITURE_WORDS) or ("header" in words and not within.standing)
 
 
 def between_surge_and_dive(lines: list[Line], window: int, surge_chars: int, surge_share: float) -> Iterator[Line]:
-    """The lines of every stretch in which the sum of weights over ``window`` lines surges.
+    """The lines from each surge to its dive, in the sum of weights over ``window`` lines.
 
-    A surge reaches ``surge_chars`` and ``surge_share`` of the page's peak; the peak itself always is one. A
-    stretch ends at a dive, a window without weight. It is trimmed to its first and last surging lines and
-    whatever adjoins those without a blank line, such as a heading or a short last paragraph.
+    The sum surges where it reaches ``surge_chars``, or the page's peak if that is less, and dives where it is
+    nothing. A stretch between dives counts if it somewhere reaches ``surge_share`` of the peak, or continues an
+    article that does. It is trimmed to its first and last surge and whatever adjoins those without a blank
+    line, such as a heading or a short last paragraph.
     """
     totals = list(accumulate((line.weight for line in lines), initial=0))
     sums = [totals[min(start + window, len(lines))] - totals[start] for start in range(len(lines))]
     peak = max(sums, default=0)
-    surge = min(peak, max(surge_chars, surge_share * peak))
+    surging = {place for place, line in enumerate(lines) if line.weight and sums[place] >= min(surge_chars, peak)}
+    strong = {place for place in surging if sums[place] >= surge_share * peak}
+    articles = {lines[place].article for place in strong} - {None}
+    strong.update(place for place, line in enumerate(lines) if line.weight and line.article in articles)
+    surging |= strong
 
     def in_dive(place: int) -> bool:
         return 0 in sums[max(place - window + 1, 0) : place + 1]
 
-    for dived, places in groupby(range(len(lines)), in_dive):
+    for _, places in groupby(range(len(lines)), in_dive):
         runs = [list(run) for filled, run in groupby(places, lambda place: bool(lines[place].text)) if filled]
-        surging = [n for n, run in enumerate(runs) if any(lines[at].weight and sums[at] >= surge for at in run)]
-        if surging and not dived:
-            yield from (lines[place] for run in runs[surging[0] : surging[-1] + 1] for place in run)
+        if not all(map(strong.isdisjoint, runs)):
+            kept = [number for number, run in enumerate(runs) if not surging.isdisjoint(run)]
+            yield from (lines[place] for run in runs[kept[0] : kept[-1] + 1] for place in run)
 
 
 def main_text(

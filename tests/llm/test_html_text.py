@@ -26,6 +26,9 @@ LAYOUTS = {
     "furniture inside": "<article>"
     + BODY.replace("<p>So.", f'<div class="ad"><p>{REMARK}</p></div><form>Sign up<input></form><p hidden>x<p>So.')
     + f"<ul>{LINKS}</ul><footer>Filed under things</footer></article>",
+    "links before the end": f"<article>{BODY}</article>".replace("<p>End.", f"<ul>{LINKS}</ul><p>End."),
+    "advert before the end": f"<div>{BODY}</div>".replace("<p>End.", '<div class="ad"><div>Buy</div></div><p>End.'),
+    "comments within": f"<article>{BODY}<article>{REMARK}</article></article>",
     "framed by a form": f'<form><div class="sidebar-layout"><nav>{LINKS}</nav><article>{BODY}</article></div></form>',
     "unclosed menu": f"<nav><ul>{LINKS}<article>{BODY}</article>",
     "teaser as article": f"<div>{BODY}</div><div><article>Read next</article></div>",
@@ -44,6 +47,11 @@ def test_text_goes_on_with_a_second_surge_after_a_dive():
     assert main_text(page) == f"{ONE}\n\n{TWO}"
 
 
+def test_paragraphs_in_boxes_of_their_own_stay_beside_a_far_longer_one():
+    blocks = [ONE, "So.", " ".join([TWO] * 20), ONE]
+    assert main_text("".join(f"<div>{block}</div>" for block in ["Home", *blocks, "Imprint"])) == "\n\n".join(blocks)
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
