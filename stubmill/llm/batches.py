@@ -89,8 +89,10 @@ def flatten(rows: pa.Array, kind: np.typing.DTypeLike = np.uint8) -> tuple[np.nd
 
 def cut(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """The reverse of ``flatten``: one binary value for each run of ``values``, without copying them."""
-    places = pa.array(offsets * values.itemsize, pa.int32())
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, places.buffers()[1], pa.py_buffer(values)])
+    if values.nbytes >= 1 << 31:
+        raise OverflowError("A single row takes over 2 GB.")
+    places = (offsets * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(places), pa.py_buffer(values)])
 
 
 def joined(parts: pa.Array, offsets: np.ndarray) -> pa.BinaryArray:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from stubmill.llm.batches import cut, flatten, joined, map_batches, resized
 from stubmill.llm.corpus import read_table
 from stubmill.llm.tokens import TOKEN, vocabulary_file
-from stubmill.llm.words import WordCache
+from stubmill.llm.words import TEXT_BYTES, WordCache
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 # The split pattern that the rank files were trained with. Each match is encoded on its own.
@@ -181,7 +181,7 @@ def encode(docs: DataFrame, ranks_file: str | Path, *, with_decoded: bool = Fals
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(ranks_file))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in resized(batches, "text"):
+        for batch in resized(batches, "text", TEXT_BYTES):
             rows = pa.record_batch({"doc_id": batch["doc_id"], "ids": shared.value.encode(batch["text"])})
             yield rows.append_column("decoded", shared.value.decode(rows["ids"])) if with_decoded else rows
 

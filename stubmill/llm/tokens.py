@@ -17,14 +17,14 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from stubmill.llm.batches import cut, resized
-from stubmill.llm.words import WordCache
+from stubmill.llm.words import TEXT_BYTES, WordCache
 
 TOKEN = np.dtype("<u4")
 WORD_VOCABULARY = "word_bpe_49k.json"
 
-_WORDS_PER_CALL = 500
+_WORDS_PER_CALL = 200
 _SEPARATOR = " ^ "
-_PROBES = ["It's one, two;  three!\nFour?.. (five) 6.5\tsix:'s  \n Été, ΟΔΟΣ. 漢字 a^b é. ", " x", "y\n\n z"]
+_PROBES = ["It's one, two;  three!\nFour?.. (five) 6.5\tsix:'s  \n Été, ΟΔΟΣ. 漢字 a^b e\u0301. ", " x", "y\n\n z"]
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -46,7 +46,7 @@ class DocumentEncoder:
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn batches of ``doc_id`` and ``text`` into batches of ``doc_id`` and ``ids``."""
-        for batch in resized(batches, "text"):
+        for batch in resized(batches, "text", TEXT_BYTES):
             ids = pc.binary_join_element_wise(self._encode(batch["text"]), self._end, b"")
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
@@ -61,9 +61,22 @@ class DocumentEncoder:
 
     @cached_property
     def _encode(self) -> Callable[[pa.Array], pa.BinaryArray]:
-        by_words, probes = WordCache(self._encode_words).encode, pa.array(_PROBES)
-        splits = len(self._ids(_SEPARATOR)) == 1 and by_words(probes).equals(self._encode_each(probes))
-        return by_words if splits else self._encode_each
+        """The cheapest way to encode that gives some awkward texts the ids that they get as a whole."""
+        probes = pa.array(_PROBES)
+        if len(self._ids(_SEPARATOR)) == 1:
+            for fold_case in (True, False):
+                by_words = WordCache(self._encode_words, fold_case=fold_case).encode
+                if by_words(probes).equals(self._encode_each(probes)):
+                    return by_words
+        return self._encode_each
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        return ends
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN)
@@ -72,15 +85,28 @@ class DocumentEncoder:
         return pa.array([self._ids(text or "").tobytes() for text in texts.cast(pa.string()).to_pylist()], pa.binary())
 
     def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
-        """Encode many words in a call, with a token between them; if a word holds that token, one by one."""
-        (separator,) = self._ids(_SEPARATOR)
-        parts = []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].cast(pa.string())
-            ids = self._ids(_SEPARATOR.join(["", *some.to_numpy(zero_copy_only=False), ""]))
-            marks = np.flatnonzero(ids == separator)
-            if len(marks) == len(some) + 1:
-                parts.append(cut(ids[ids != separator], marks - np.arange(len(marks))))
-            else:
-                parts.append(self._encode_each(some))
-        return pa.concat_arrays(parts)
+        """Encode many words in each call. Those of letters alone go together, as they need no separator."""
+        words = words.cast(pa.string())
+        is_plain = pc.and_(pc.utf8_is_alpha(pc.ascii_ltrim_whitespace(words)), bool(self._ends_word.any()))
+        is_other = pc.invert(is_plain)
+        groups = ((words.filter(is_plain), self._encode_plain), (words.filter(is_other), self._encode_parted))
+        parts = [
+            encode(group[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False))
+            for group, encode in groups
+            for start in range(0, len(group), _WORDS_PER_CALL)
+        ]
+        return pa.concat_arrays(parts).take(pc.sort_indices(pc.sort_indices(is_other)))
+
+    def _encode_plain(self, words: np.ndarray) -> pa.BinaryArray:
+        """Tell the words apart by the tokens that end a word, if each has just one."""
+        ids = self._ids(" ".join(map(str.lstrip, words)))
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return cut(ids, np.append(0, ends)) if len(ends) == len(words) else self._encode_parted(words)
+
+    def _encode_parted(self, words: np.ndarray) -> pa.BinaryArray:
+        """Tell the words apart by a token put between them, if none of them holds that token itself."""
+        ids = self._ids(_SEPARATOR.join(["", *words, ""]))
+        marks = np.flatnonzero(ids == ids[0])
+        if len(marks) != len(words) + 1:
+            return self._encode_each(pa.array(words))
+        return cut(ids[ids != ids[0]], marks - np.arange(len(marks)))

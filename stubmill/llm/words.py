@@ -11,7 +11,9 @@ import pyarrow.compute as pc
 
 from stubmill.llm.batches import cut, flatten, joined
 
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 40 << 20
+# Every batch searches the whole cache, so these batches are larger than others.
+TEXT_BYTES = 8 << 20
 
 _BYTES = np.arange(256)
 # In UTF-8, white space starts with a byte up to 0x20 or with one of these four.
@@ -37,20 +39,35 @@ def split_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     return cut(data, cuts), np.searchsorted(cuts, starts)
 
 
+def _uncapitalised(texts: pa.Array) -> pa.BinaryArray:
+    """Lower the ASCII capitals that follow white space, unless an accent might follow and combine with them."""
+    data, starts = flatten(texts)
+    data, capitals = data.copy(), np.flatnonzero(data[1:-1] - np.uint8(ord("A")) < 26) + 1
+    data[capitals[(data[capitals - 1] <= ord(" ")) & _IS_LETTER[data[capitals + 1]]]] += ord("a") - ord("A")
+    return cut(data, starts)
+
+
 class WordCache:
     """Encodes texts by handing ``encode_words`` only the words that it has not yet seen.
 
+    With ``fold_case``, a capitalised word counts as its lower-case form, for encoders that do not tell them apart.
     Beyond ``capacity`` bytes it forgets its newest words, as frequent words are met first.
     """
 
-    def __init__(self, encode_words: Callable[[pa.BinaryArray], pa.BinaryArray], capacity: int = CACHE_BYTES):
+    def __init__(
+        self,
+        encode_words: Callable[[pa.BinaryArray], pa.BinaryArray],
+        capacity: int = CACHE_BYTES,
+        fold_case: bool = False,
+    ):
+        self._fold_case = fold_case
         self._encode_words = encode_words
         self._capacity = capacity
         self._words: list[pa.BinaryArray] = []
         self._ids: list[pa.BinaryArray] = []
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
-        words, words_before = split_words(texts)
+        words, words_before = split_words(_uncapitalised(texts) if self._fold_case else texts)
         distinct = words.dictionary_encode()
         return joined(self._look_up(distinct.dictionary).take(distinct.indices), words_before)
 

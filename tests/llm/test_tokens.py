@@ -29,6 +29,10 @@ def test_odd_texts_get_the_ids_of_their_whole_text(encoders):
     check_encoding(encoders, [text for _, text in ODD_DOCS])
 
 
+def test_capitals_are_folded_only_where_that_changes_nothing(encoders):
+    check_encoding(encoders, ["a J\N{COMBINING CARON}o Jo JO <|Endoftext|> <|endoftext|> It'S\nIs Éa É", "Xy"])
+
+
 @settings(deadline=None, database=None, derandomize=True, max_examples=200)
 @given(texts=st.lists(st.none() | st.text() | TRICKY, min_size=1))
 def test_encoding_word_by_word_changes_nothing(encoders, texts):
