@@ -12,6 +12,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stubmill.files import Files
 from stubmill.llm import language, lines, packing, quality, simhash
 from stubmill.llm.corpus import read_table
 from stubmill.operators.scratch import temporary_results
@@ -55,14 +56,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def _stages_done(spark: SparkSession, folder: str) -> int:
+    """How many stages lie behind the last result that was completely written to ``folder``."""
+    files, marks = Files(spark, folder), (f"{folder}/{name}.parquet/_SUCCESS" for name, _ in STAGES)
+    return max((number for number, mark in enumerate(marks, start=1) if files.exists(mark)), default=0)
+
+
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume_from: str | None = None) -> DataFrame:
     """Apply all stages to the table ``documents`` and return the layout of the packed sequences.
 
     Each stage's result stays as ``<stage>.parquet`` in ``output_dir``, by default a new folder in the cluster's
-    shared one. The layout refers to the texts in ``near_dedup.parquet``.
+    shared one. The layout refers to the texts in ``near_dedup.parquet``. With ``resume_from``, the output folder
+    of a run that stopped, work starts after the last stage that finished there; that folder is only read.
     """
-    folder, docs = output_dir or new_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    folder = output_dir or new_folder(spark, "corpus")
+    done = _stages_done(spark, resume_from) if resume_from else 0
+    docs = read_table(spark, resume_from, STAGES[done - 1][0]) if done else read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES[done:]:
         with temporary_results():
             stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
         docs = read_table(spark, folder, name)
@@ -72,6 +82,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 if __name__ == "__main__":
     parser = ArgumentParser(description="Clean, deduplicate and pack a corpus.")
     parser.add_argument("data", help="folder of the tables documents and labels")
-    parser.add_argument("output", help="folder for the result of each stage")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    parser.add_argument("--resume-from", help="output folder of a run that stopped; its finished stages are kept")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data, arguments.output)
+    run(build_session(), arguments.data, arguments.output, arguments.resume_from)

@@ -52,6 +52,23 @@ def test_every_stage_takes_odd_rows(spark, tmp_path):
     assert kept == {"quality": 10, "language": 6, "line_dedup": 7, "near_dedup": 7, "packing": 10}
 
 
+def test_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def without(doc_id):
+        return lambda spark, docs, folder: docs.where(f"doc_id != {doc_id}")
+
+    def dying(spark, docs, folder):
+        return docs.where("raise_error('made-up fault') IS NULL")
+
+    _, folder = corpus(spark, tmp_path, [(doc_id, "text", "aa") for doc_id in range(5)], [])
+    stopped, resumed = str(tmp_path / "stopped"), str(tmp_path / "resumed")
+    monkeypatch.setattr("corpus_pipeline.STAGES", [("one", without(1)), ("two", dying), ("three", without(3))])
+    with pytest.raises(Exception, match="made-up fault"):
+        run(spark, folder, stopped)
+    monkeypatch.setattr("corpus_pipeline.STAGES", [("one", dying), ("two", without(2)), ("three", without(3))])
+    assert_rows(run(spark, folder, resumed, resume_from=stopped).select("doc_id"), [(0,), (4,)])
+    assert_rows(run(spark, folder, resume_from=resumed).select("doc_id"), [(0,), (4,)])
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     packed = run(spark, corpus(spark, tmp_path, [], [])[1])
     assert packed.isEmpty() and "sequence_id" in packed.columns
