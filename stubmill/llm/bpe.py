@@ -6,7 +6,8 @@ order. Each one is applied to all its positions at once, and only the pairs besi
 Nothing is shuffled.
 
 Ids are binary values as in ``tokens``. A null text is empty and has no ids, texts of any length are encoded
-whole, every input row gives one output row whatever its id, and columns that are not named are ignored.
+whole, every input row gives one output row whatever its id, and columns that are not named are ignored. Bytes
+of a text that are not UTF-8 count as U+FFFD.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stubmill.llm.batches import cut, flatten, joined, map_batches, resized
-from stubmill.llm.corpus import read_table
+from stubmill.llm.corpus import read_table, well_formed
 from stubmill.llm.tokens import TOKEN, vocabulary_file
 from stubmill.llm.words import TEXT_BYTES, WordCache
 
@@ -186,7 +187,7 @@ def encode(docs: DataFrame, ranks_file: str | Path, *, with_decoded: bool = Fals
             yield rows.append_column("decoded", shared.value.decode(rows["ids"])) if with_decoded else rows
 
     schema = "doc_id bigint, ids binary" + (", decoded binary" if with_decoded else "")
-    return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), work, schema)
+    return map_batches(docs.select(F.col("doc_id").cast("bigint"), well_formed("text")), work, schema)
 
 
 def decode(encoded: DataFrame, ranks_file: str | Path) -> DataFrame:

@@ -35,6 +35,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def well_formed(name: str) -> Column:
+    """A text column with U+FFFD for any bytes that are not UTF-8. Spark tolerates those, but Python does not."""
+    return F.make_valid_utf8(name).alias(name)
+
+
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space; none for a null text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stubmill.llm.batches import map_batches, resized
-from stubmill.llm.corpus import read_table
+from stubmill.llm.corpus import read_table, well_formed
 
 WINDOW_LINES = 3
 SURGE_CHARS = 120
@@ -260,7 +260,7 @@ def extract_main_text(
 
     A page that is null, empty or all furniture gives the empty text. Pages of any length are read whole, and
     stretches that tie for the peak are all kept. Every row gives one row, whatever its id and URL; other
-    columns are ignored.
+    columns are ignored. Bytes that are not UTF-8 become U+FFFD.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -268,7 +268,7 @@ def extract_main_text(
             texts = [main_text(page, window, surge_chars, surge_share) for page in batch["html"].to_pylist()]
             yield batch.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
 
-    rows = pages.select(F.col("page_id").cast("bigint"), "url", "html")
+    rows = pages.select(F.col("page_id").cast("bigint"), "url", well_formed("html"))
     texts = map_batches(rows, work, "page_id bigint, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stubmill.llm.batches import flatten, map_batches, resized, ship_package
-from stubmill.llm.corpus import fold, read_table
+from stubmill.llm.corpus import fold, read_table, well_formed
 from stubmill.operators.scratch import materialize, release
 from stubmill.session import local_frame
 
@@ -132,7 +132,7 @@ class LanguageModel:
 
         It is ambiguous if the two least losses differ by under ``min_lead`` of their sum; a tie goes to the
         first language in alphabetical order. A text that is null or has no letter, and any text under a
-        model that learned no language, is "und", ambiguous and scores 0.
+        model that learned no language, is "und", ambiguous and scores 0. Bytes that are not UTF-8 count as U+FFFD.
         """
         ship_package(SparkSession.active())
 
@@ -140,7 +140,7 @@ class LanguageModel:
             parts = resized([pa.record_batch({"text": texts})], "text")
             return pa.concat_arrays([self.decide(part["text"], min_lead) for part in parts])
 
-        return F.arrow_udf(decided, _PREDICTION)(text)
+        return F.arrow_udf(decided, _PREDICTION)(F.make_valid_utf8(text))
 
 
 def _count_ngrams(sample: DataFrame, languages: int) -> np.ndarray:
@@ -188,7 +188,7 @@ def fit_language_model(docs: DataFrame, sample_per_language: int = SAMPLE_PER_LA
     rates = [(lang, sample_per_language / size) for lang, size in sizes]
     drawn = labelled.join(F.broadcast(local_frame(docs.sparkSession, rates, "lang string, rate double")), "lang")
     drawn = drawn.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < F.col("rate") * (1 << 40))
-    stored = materialize(drawn.where(F.col("text").rlike(_LETTER)).select("lang", "text"))
+    stored = materialize(drawn.where(F.col("text").rlike(_LETTER)).select("lang", well_formed("text")))
     languages = sorted(lang for (lang,) in stored.select("lang").distinct().collect())
     label = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
     sample = stored.select(label.alias("label"), "text")

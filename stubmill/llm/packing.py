@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stubmill.llm.batches import cut, flatten, map_batches, offsets_of
-from stubmill.llm.corpus import read_table
+from stubmill.llm.corpus import read_table, well_formed
 from stubmill.llm.patterns import Pattern, plan_patterns
 from stubmill.llm.tokens import TOKEN, WORD_VOCABULARY, DocumentEncoder, vocabulary_file
 from stubmill.operators.ordering import number_rows
@@ -32,7 +32,7 @@ def cut_pieces(
 
     Returns ``doc_id``, ``piece`` from 0, its ``start`` in the document, its ``length`` and its ``ids``. A null
     or empty text is one piece, the end id. Every row is a document of its own, whatever its id; other
-    columns are ignored.
+    columns are ignored. Bytes that are not UTF-8 count as U+FFFD.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(DocumentEncoder(tokenizer_file, end_id))
 
@@ -47,7 +47,7 @@ def cut_pieces(
             yield pa.record_batch([*columns, cut(ids, cuts)], ["doc_id", "piece", "start", "length", "ids"])
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), work, schema)
+    return map_batches(docs.select(F.col("doc_id").cast("bigint"), well_formed("text")), work, schema)
 
 
 def _slots(spark: SparkSession, plan: list[Pattern]) -> DataFrame:
@@ -114,6 +114,11 @@ def layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that ``layout`` describes, with their ids."""
+    return assemble(pack(cut_pieces(docs, vocabulary_file(WORD_VOCABULARY, tokenizer_dir))))
+
+
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens and report each piece's place."""
     return layout(read_table(spark, data_dir, "documents"), tokenizer_dir)

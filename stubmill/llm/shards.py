@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from stubmill.files import Files, task_file_system
 from stubmill.llm.batches import cut, flatten, map_batches, offsets_of, resized
-from stubmill.llm.corpus import read_table
+from stubmill.llm.corpus import read_table, well_formed
 from stubmill.llm.tokens import TOKEN, WORD_VOCABULARY, DocumentEncoder, vocabulary_file
 from stubmill.llm.wavelet import WaveletMatrix
 from stubmill.operators.scratch import materialize, release
@@ -98,7 +98,8 @@ class TokenStore:
 
         A null or empty text is just the end id. A document longer than ``shard_tokens`` gets a shard of its
         own. Rows that share an id are all written, ordered by the hash of their text, and null ids come last.
-        No documents give a store without shards. Other columns are ignored.
+        No documents give a store without shards. Bytes that are not UTF-8 count as U+FFFD, and other columns
+        are ignored.
         """
         spark = docs.sparkSession
         store = cls(spark, folder)
@@ -120,7 +121,8 @@ class TokenStore:
         order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
         texts = docs.select(F.col("doc_id").cast("bigint"), "text")
         in_order = texts.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
-        written = materialize(map_batches(in_order, work, _MANIFEST).withColumn("part", F.spark_partition_id()))
+        shards = map_batches(in_order.select("doc_id", well_formed("text")), work, _MANIFEST)
+        written = materialize(shards.withColumn("part", F.spark_partition_id()))
         store._publish(written)
         release(written)
         return store

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stubmill.llm.packing import assemble, cut_pieces, layout, pack
+from stubmill.llm.packing import assemble, cut_pieces, layout, pack, training_sequences
 from stubmill.llm.patterns import best_fit, fit_repeats, full_patterns, plan_patterns, sequences
 from stubmill.llm.tokens import WORD_VOCABULARY
 from tests.llm.corpus_data import ODD_DOCS, as_ids, documents, vocabulary
@@ -79,6 +79,16 @@ def test_assembled_sequences_hold_each_piece_at_its_offset(spark):
         assert assembled[sequence][4 * offset :].startswith(ids)
 
 
+def test_training_sequences_are_those_of_the_layout(spark):
+    vocabulary(WORD_VOCABULARY)
+    docs = documents(spark, [(doc_id, f"word {doc_id} " * (doc_id % 4 * 300)) for doc_id in range(12)]).coalesce(1)
+    filled = dict(tuples(training_sequences(docs).select("sequence_id", "ids")))
+    pieces = tuples(layout(docs).select("sequence_id", "offset", "length", "ids_crc32"))
+    assert sum(map(len, filled.values())) == sum(4 * length for _, _, length, _ in pieces)
+    for sequence, offset, length, checksum in pieces:
+        assert crc32(filled[sequence][4 * offset : 4 * (offset + length)]) == checksum
+
+
 def test_no_documents_give_no_pieces_and_unfit_pieces_are_refused(spark):
     vocabulary(WORD_VOCABULARY)
     assert layout(documents(spark, [])).isEmpty()
