@@ -154,12 +154,25 @@ def _best_in_block(queries: pa.Table, candidates: pa.Table, width: int, top: int
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
 
-def _usable(vectors: DataFrame) -> tuple[DataFrame, dict]:
+def _usable(vectors: DataFrame) -> DataFrame:
     sound = vectors.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     once = sound.groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
+    return once.agg(F.max("vector").cast("array<bigint>").alias("vector"))
+
+
+def contenders(candidates: DataFrame, top: int) -> DataFrame:
+    """The candidates that some query could return.
+
+    Copies of a vector tie for every query, so only their ``top`` least ids can win, and the next one where a
+    query is itself among those. However large a group of copies is, it thus costs each query a few scores.
+    """
+    return top_per_group(_usable(candidates), ["vector"], ["vec_id"], top + 1).select("vec_id", "vector")
+
+
+def _stored(vectors: DataFrame) -> tuple[DataFrame, dict]:
     length = "sqrt(aggregate(vector, 0D, (total, x) -> total + pow(x, 2)))"
     figures = ("count(*) AS rows", "max(size(vector)) AS width", f"max({length}) AS length")
-    return materialize_with(once.agg(F.max("vector").cast("array<bigint>").alias("vector")), *map(F.expr, figures))
+    return materialize_with(vectors, *map(F.expr, figures))
 
 
 def route(
@@ -220,7 +233,9 @@ def top_inner_products(
     candidates there are no rows. A score that overflows 64 bits is an error.
     """
     spark = queries.sparkSession
-    (asking, asked), (offered, held) = concurrently(spark, [lambda: _usable(queries), lambda: _usable(candidates)])
+    (asking, asked), (offered, held) = concurrently(
+        spark, [lambda: _stored(_usable(queries)), lambda: _stored(contenders(candidates, top))]
+    )
     if not (asked["rows"] and held["rows"]):
         return local_frame(spark, [], _RESULT)
     width = max(asked["width"], held["width"])

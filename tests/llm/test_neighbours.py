@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from stubmill.llm.neighbours import nearest_embeddings, route, top_inner_products
+from stubmill.llm.neighbours import contenders, nearest_embeddings, route, top_inner_products
 from stubmill.sqltext import statement
 from tests.llm.corpus_data import documents, write_corpus
 from tests.support import assert_rows, tuples
@@ -43,6 +43,14 @@ def test_result_equals_comparing_all_and_tasks_stay_bounded(spark, monkeypatch,
         assert sides[1].count() < 0.25 * 600 * queries.select("group", "block").distinct().count()
 
 
+def test_a_large_group_of_copies_is_scored_only_through_its_least_ids(spark):
+    vectors = SHAPES["clustered"].copy()
+    vectors[::3] = 2 * vectors[0]
+    rows = documents(spark, enumerate(vectors.tolist()), SCHEMA)
+    assert_rows(contenders(rows, 3).where("vec_id % 3 = 0").select("vec_id"), [(0,), (3,), (6,), (9,)])
+    assert_rows(top_inner_products(rows.where("vec_id < 40"), rows, 3), by_comparing_all(vectors, range(40), 3))
+
+
 def test_odd_embeddings_give_what_the_statement_gives(spark, tmp_path):
     vectors = dict(enumerate(RANDOM.normal(0, 0.3, (300, 3)).tolist()))
     vectors |= {50: None, 100: [nan, 0, 0], 7: [inf, 9, 9], 8: [9, -inf, 9], 9: [9, None, 9], -50: [-0.001, 0, 0]}
