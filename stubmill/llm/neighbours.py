@@ -175,6 +175,12 @@ def _stored(vectors: DataFrame) -> tuple[DataFrame, dict]:
     return materialize_with(vectors, *map(F.expr, figures))
 
 
+def _narrowed(rows: DataFrame, length: float) -> DataFrame:
+    """Hold vectors of at most ``length`` in the smallest type that fits, as they are about to be replicated."""
+    kind = "smallint" if length < 2**15 else "int" if length < 2**31 else "bigint"
+    return rows.withColumn("vector", F.col("vector").cast(f"array<{kind}>"))
+
+
 def route(
     queries: DataFrame,
     candidates: DataFrame,
@@ -247,7 +253,8 @@ def top_inner_products(
     def solve(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
         return _best_in_block(some_queries, some_candidates, width, top)
 
-    sides = route(*located, space.pivots, top, queries_per_task, candidates_per_task)
+    narrow = map(_narrowed, located, (asked["length"], held["length"]))
+    sides = route(*narrow, space.pivots, top, queries_per_task, candidates_per_task)
     left, right = (side.groupBy("group", "block", "slice") for side in sides)
     best = left.cogroup(right).applyInArrow(solve, "query_id bigint, vec_id bigint, score bigint")
     ranked = top_per_group(best, ["query_id"], [F.desc("score"), "vec_id"], top, "rank")

@@ -71,6 +71,12 @@ def test_few_ragged_and_repeated_rows(spark):
     assert top_inner_products(rows.limit(0), rows).isEmpty() and top_inner_products(rows, rows.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize("largest", [2**15 - 1, 2**15, 2**31])
+def test_components_at_the_edge_of_a_smaller_type_stay_exact(spark, largest):
+    rows = documents(spark, [(1, [largest]), (2, [-1])], SCHEMA)
+    assert_rows(top_inner_products(rows, rows), [(1, 1, 2, -largest), (2, 1, 1, -largest)])
+
+
 def test_huge_vector_is_an_error_only_if_a_score_overflows(spark):
     rows = documents(spark, [(1, [2**40]), (2, [3]), (3, [2**40])], SCHEMA)
     fitting = rows.where("vec_id < 3")
