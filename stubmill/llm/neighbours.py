@@ -30,6 +30,8 @@ TOP = 5
 MAX_PIVOTS = 1024
 QUERIES_PER_TASK = 2048
 CANDIDATES_PER_TASK = 50_000
+# Wide vectors are dealt to more tasks, so that a task's memory does not grow with their width.
+COMPONENTS_PER_TASK = 1 << 22
 QUANTUM = 256
 QUERY_EVERY = 50
 
@@ -254,7 +256,8 @@ def top_inner_products(
         return _best_in_block(some_queries, some_candidates, width, top)
 
     narrow = map(_narrowed, located, (asked["length"], held["length"]))
-    sides = route(*narrow, space.pivots, top, queries_per_task, candidates_per_task)
+    fitting = math.ceil(COMPONENTS_PER_TASK / max(width, 1))
+    sides = route(*narrow, space.pivots, top, min(queries_per_task, fitting), min(candidates_per_task, fitting))
     left, right = (side.groupBy("group", "block", "slice") for side in sides)
     best = left.cogroup(right).applyInArrow(solve, "query_id bigint, vec_id bigint, score bigint")
     ranked = top_per_group(best, ["query_id"], [F.desc("score"), "vec_id"], top, "rank")

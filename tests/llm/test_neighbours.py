@@ -43,6 +43,15 @@ def test_result_equals_comparing_all_and_tasks_stay_bounded(spark, monkeypatch,
         assert sides[1].count() < 0.25 * 600 * queries.select("group", "block").distinct().count()
 
 
+def test_tasks_hold_fewer_vectors_the_wider_those_are(spark, monkeypatch):
+    sides, vectors = [], np.random.default_rng(1).integers(-99, 99, (300, 100))
+    monkeypatch.setattr("stubmill.llm.neighbours.route", lambda *given: sides.extend(route(*given)) or sides)
+    monkeypatch.setattr("stubmill.llm.neighbours.COMPONENTS_PER_TASK", 2000)
+    rows = documents(spark, enumerate(vectors.tolist()), SCHEMA)
+    assert_rows(top_inner_products(rows.where("vec_id < 9"), rows), by_comparing_all(vectors, range(9), 5))
+    assert sides[1].groupBy("group", "block", "slice").count().agg(F.max("count")).first()[0] <= 40
+
+
 def test_a_large_group_of_copies_is_scored_only_through_its_least_ids(spark):
     vectors = SHAPES["clustered"].copy()
     vectors[::3] = 2 * vectors[0]
