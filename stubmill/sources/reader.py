@@ -26,6 +26,11 @@ def _staged(table: SourceTable) -> cached_property:
     return cached_property(lambda sources: sources.read(table))
 
 
+def _as_staged(raw_rows: DataFrame, table: SourceTable) -> DataFrame:
+    names = ((raw.replace("`", "``"), staged.replace("`", "``")) for raw, staged, _ in table.columns)
+    return raw_rows.selectExpr(*(f"`{raw}` AS `{staged}`" for raw, staged in names))
+
+
 @dataclass(frozen=True)
 class Sources:
     """The raw tables: one Parquet file or folder ``<table>.parquet`` each in ``folder``.
@@ -63,16 +68,12 @@ class Sources:
 
     def read(self, table: SourceTable) -> DataFrame:
         """A table's declared columns, once it is certain that it has them all."""
-        self.verify(table)
-        return self._scan(table)
+        return _as_staged(self._open(table)[0], table)
 
     @cached_property
     def whole_sales(self) -> DataFrame:
         """The sales with any columns that the source has gained, under their own names."""
-        return self._scan(self.verify(tables.SALES))
-
-    def _scan(self, table: SourceTable) -> DataFrame:
-        return self.spark.read.schema(table.raw_schema).parquet(self.path(table)).toDF(*table.staged_names)
+        return _as_staged(*self._open(tables.SALES))
 
     def stream(self, table: SourceTable, max_files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream of the files that it has or gains, however old they are."""
@@ -90,7 +91,12 @@ class Sources:
 
         Returns the table as it was found, with the columns that it has gained after the declared ones.
         """
-        columns = self.spark.read.parquet(self.path(table)).dtypes
+        return self._open(table)[1]
+
+    def _open(self, table: SourceTable) -> tuple[DataFrame, SourceTable]:
+        """List a table's files once, so that the rows which are read are the ones that were verified."""
+        raw_rows = self.spark.read.parquet(self.path(table))
+        columns = raw_rows.dtypes
         found = {name.lower(): kind for name, kind in columns}
         problems = [
             f"{raw} is {found.get(raw, 'missing')}, expected {kind}"
@@ -101,7 +107,7 @@ class Sources:
             raise SourceSchemaError(f"{table.name}: {'; '.join(problems)}")
         known = {*table.raw_names, *table.staged_names}
         gained = ((name, name, kind) for name, kind in columns if name.lower() not in known)
-        return replace(table, columns=(*table.columns, *gained))
+        return raw_rows, replace(table, columns=(*table.columns, *gained))
 
     def current_sales(self, as_of: datetime | None = None, sold_after: datetime | None = None) -> DataFrame:
         """The sales extract with the change log applied, as far as it had arrived at ``as_of``.
