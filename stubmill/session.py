@@ -93,8 +93,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """Turn a few tuples into a DataFrame that needs no Python worker and whose size Spark knows."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    columns = list(zip(*rows, strict=True)) or [()] * len(struct)
+    return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(struct)), struct)
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
