@@ -3,27 +3,29 @@
 As in Drain (He and others, 2017), tokens that look like values are masked, and a tree of fixed depth sorts
 lines by their number of tokens and then by their leading tokens. Within a leaf, the fields that vary become
 wildcards. Drain finds those by reading a leaf's lines in turn; here they are found by counting, so that a leaf
-may be of any size and the result does not depend on the order of rows: each line keeps the fields that most
-lines of its leaf share. The lines of a template that recurs across documents are dropped.
+may be of any size and the result does not depend on the order of rows: a short line keeps the fields that most
+lines of its leaf share. Longer lines do not agree by chance, so any two that are similar have one template. The
+lines of a template that recurs across documents are dropped.
 
 Only hashes are counted and joined. The texts are shuffled at most once, to meet their line numbers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stubmill.llm.corpus import ROW_KEY, keyed, let, read_table, row_key, words_of
+from stubmill.operators.graphs import connected_components
 from stubmill.operators.joins import lookup
 from stubmill.operators.scratch import materialize, release
 
 WILDCARD = "<*>"
 MIN_DOCUMENTS = 5
+# With so few fields, unrelated lines can be similar by chance, and would chain into one template.
+SHORT_FIELDS = 12
 
 # URLs, and short tokens with a digit or an at sign. Long ones may be prose in a script without spaces.
 _VALUE_TOKEN = r"(?<!\S)(?:\S{1,12}://\S+|(?=\S{0,63}[0-9@])\S{1,64}+(?!\S))"
@@ -31,15 +33,13 @@ _VALUE_TOKEN = r"(?<!\S)(?:\S{1,12}://\S+|(?=\S{0,63}[0-9@])\S{1,64}+(?!\S))"
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """Lines of one template agree in token count, in ``depth`` leading tokens and in ``similarity`` of their fields.
+    """Similar lines agree in token count, in ``depth`` leading tokens and in ``similarity`` of their fields.
 
-    Each token after the leading ones is a field. If there are over ``max_fields``, they are dealt into that many
-    even runs, which still cover the whole line.
+    Each token after the leading ones is a field, however long the line.
     """
 
     depth: int = 2
     similarity: float = 0.6
-    max_fields: int = 12
 
     def tokens(self, line: Column) -> Column:
         """A line's tokens with values masked. A line of nothing but values stays as it is, as it is data."""
@@ -50,16 +50,8 @@ class TemplateTree:
     def leaf(self, tokens: Column) -> Column:
         return F.xxhash64(F.size(tokens), F.slice(tokens, 1, self.depth))
 
-    def fields(self, tokens: Column, summary: Callable[[Column], Column] = lambda field: field) -> Column:
-        """The tokens of each field, or a ``summary`` of them. Spelled out, as Spark compiles no lambdas."""
-        rest = F.greatest(F.size(tokens) - self.depth, F.lit(0))
-        count = F.least(rest, F.lit(self.max_fields))
-        edges = [
-            (number * rest.cast("bigint") / F.greatest(count, F.lit(1))).cast("int") + self.depth + 1
-            for number in range(self.max_fields + 1)
-        ]
-        runs = (summary(F.slice(tokens, start, stop - start)) for start, stop in pairwise(edges))
-        return F.slice(F.array(*runs), 1, count)
+    def fields(self, tokens: Column) -> Column:
+        return F.slice(tokens, self.depth + 1, F.size(tokens))
 
     def parse(self, docs: DataFrame) -> DataFrame:
         """One row per line that is not blank, with its ``leaf``, its ``shape``, a hash of all tokens, and more."""
@@ -68,43 +60,75 @@ class TemplateTree:
         )
         lines = lines.where(F.col("line").rlike(r"\S")).withColumn("tokens", self.tokens(F.col("line")))
         tokens = F.col("tokens")
-        hashes = self.fields(tokens, F.hash)
+        hashes = F.transform(self.fields(tokens), lambda field: F.hash(field))
         return lines.withColumns({"leaf": self.leaf(tokens), "shape": F.xxhash64(tokens), "fields": hashes})
 
+    def needed(self) -> Column:
+        """In how many of their ``width`` fields similar lines agree."""
+        return F.greatest(F.ceil(F.round(F.col("width") * self.similarity, 9)), F.lit(1)).cast("int")
+
     def generalise(self, lines: DataFrame, min_lines: int) -> DataFrame:
-        """Each ``shape`` that has variable fields, with its ``template`` and the places of its ``constant`` ones.
+        """The ``template`` of each ``shape`` that is not a template itself.
 
         Leaves with one shape have none, and those with under ``min_lines`` lines cannot recur, so both are skipped.
         """
         leaves = lines.groupBy("leaf").agg(F.count("*").alias("lines"), F.expr("min(shape) < max(shape) AS mixed"))
         mixed = materialize(leaves.where(F.col("mixed") & (F.col("lines") >= min_lines)).select("leaf"))
         shapes = materialize(lookup(lines.select("leaf", "shape", "fields"), mixed, "leaf", "semi").distinct())
-        cells = shapes.selectExpr("leaf", "shape", "size(fields) AS width", "posexplode(fields) AS (place, field)")
-        cells = cells.select("shape", "width", "place", F.xxhash64("leaf", "place", "field").alias("cell"))
-        shared = materialize(cells.groupBy("cell").agg(F.count("*").alias("support")).where("support > 1"))
-        ranked = F.sort_array(F.collect_list(F.struct("support", "place", "cell")), asc=False)
-        supported = lookup(cells, shared, "cell", "inner").groupBy("shape", "width").agg(ranked.alias("cells"))
-
-        # Fields that tie with the last one needed are constant too. Too few shared fields leave none.
-        needed = F.greatest(F.ceil(F.round(F.col("width") * self.similarity, 9)), F.lit(1)).cast("int")
-        constant = F.filter("cells", lambda cell: cell["support"] >= F.get("cells", needed - 1)["support"])
-        general = supported.withColumn("kept", constant).where("size(kept) BETWEEN 1 AND width - 1")
-        found = materialize(
-            general.selectExpr("shape", "xxhash64(sort_array(kept.cell)) AS template", "kept.place AS constant")
+        cells = shapes.selectExpr("leaf", "shape", "size(fields) AS width", "fields").selectExpr(
+            "leaf", "shape", "width", "posexplode(fields) AS (place, field)"
         )
-        for step in (mixed, shapes, shared):
+        cells = cells.select("shape", "width", F.xxhash64("leaf", "place", "field").alias("cell"))
+        counted = cells.groupBy("cell").agg(F.count("*").alias("support"), F.min("shape").alias("first"))
+        shared = materialize(counted.where("support > 1"))
+        ranked = F.sort_array(F.collect_list(F.struct("support", "cell", "first")), asc=False)
+        supported = lookup(cells, shared, "cell", "inner").groupBy("shape", "width").agg(ranked.alias("cells"))
+        supported = materialize(supported.withColumn("needed", self.needed()).where("size(cells) >= needed"))
+
+        # Fields that tie with the last one needed are constant too.
+        constant = F.expr("filter(cells, cell -> cell.support >= get(cells, needed - 1).support)")
+        short = supported.where(F.col("width") <= SHORT_FIELDS).withColumn("kept", constant)
+        general = short.where("size(kept) < width").selectExpr("shape", "xxhash64(sort_array(kept.cell)) AS template")
+        found = materialize(general.union(_families(supported.where(F.col("width") > SHORT_FIELDS))))
+        for step in (mixed, shapes, shared, supported):
             release(step)
         return found
 
-    def spell(self, tokens: Column, constant: Column) -> Column:
-        """A template as text, from one of its lines and its constant places, which are null if all are."""
 
-        def shown(field: Column, place: Column) -> Column:
-            varies = ~F.array_contains(constant, place)
-            return F.when(varies, F.array_repeat(F.lit(WILDCARD), F.size(field))).otherwise(field)
+def _similar(pairs: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Those pairs of a ``shape`` and an ``other`` that have as many cells in common as are needed."""
+    pairs = materialize(pairs.distinct())
+    ones = shapes.selectExpr("shape", "needed", "cells.cell AS own")
+    others = shapes.selectExpr("shape AS other", "cells.cell AS theirs")
+    both = lookup(lookup(pairs, ones, "shape", "inner"), others, "other", "inner", skewed_like=pairs)
+    similar = materialize(both.where("size(array_intersect(own, theirs)) >= needed").select("shape", "other"))
+    release(pairs)
+    return similar
 
-        rest = F.flatten(F.transform(self.fields(tokens), shown))
-        return F.array_join(F.concat(F.slice(tokens, 1, self.depth), rest), " ")
+
+def _families(shapes: DataFrame) -> DataFrame:
+    """The connected components of similar shapes, given their shared ``cells`` from the commonest to the rarest.
+
+    The last cell that similar shapes have in common is at least the ``needed``-th of both, so only such rare cells
+    pair them. Each holder of one meets its first holder, which unites most families at linear cost. The other
+    holders then meet only where their families still differ, so no link is lost.
+    """
+    rare = shapes.selectExpr("shape", "inline(slice(cells, needed, size(cells)))").where("shape != first")
+    links = _similar(rare.selectExpr("shape", "first AS other"), shapes)
+    families = connected_components(links, "shape", "other").toDF("shape", "other")
+    holders = materialize(lookup(rare, families, "shape").selectExpr("cell", "shape", "nvl(other, shape) AS family"))
+    sizes = holders.groupBy("cell", "family").agg(F.count("*").alias("size"))
+    split = sizes.groupBy("cell").agg(F.expr("max(struct(size, family)).family AS largest"), F.count("*").alias("ways"))
+    split = materialize(split.where("ways > 1"))
+    outsiders = lookup(holders, split, "cell", "inner").where("family != largest")
+    met = lookup(holders, outsiders.selectExpr("cell", "shape AS other", "family AS other_family"), "cell", "inner")
+    ends = ("greatest(shape, other) AS shape", "least(shape, other) AS other")
+    bridges = _similar(met.where("family != other_family").selectExpr(*ends), shapes)
+    if not bridges.isEmpty():
+        families = connected_components(families.union(bridges), "shape", "other")
+    for step in (links, holders, split, bridges):
+        release(step)
+    return families
 
 
 def _recurring_lines(docs: DataFrame, tree: TemplateTree, min_documents: int) -> DataFrame:
@@ -125,12 +149,15 @@ def recurring_templates(
     docs: DataFrame, tree: TemplateTree = TemplateTree(), min_documents: int = MIN_DOCUMENTS
 ) -> DataFrame:
     """What ``drop_recurring_lines`` would drop: each ``template`` as text, with its ``documents`` and ``lines``."""
-    example = F.min(F.struct(*ROW_KEY, "line_no", "constant")).alias("example")
-    found = _recurring_lines(docs, tree, min_documents).groupBy("template", "documents")
-    examples = found.agg(F.count("*").alias("lines"), example).select("example.*", "documents", "lines")
-    spelled = tree.parse(docs).select(*ROW_KEY, "line_no", "tokens").join(examples, [*ROW_KEY, "line_no"])
-    template = tree.spell(F.col("tokens"), F.col("constant"))
-    return spelled.select(template.alias("template"), "documents", "lines").distinct()
+    recurring = _recurring_lines(docs, tree, min_documents)
+    found = recurring.groupBy("template", "documents").agg(F.count("*").alias("lines"))
+    places = recurring.select(*ROW_KEY, "line_no", "template").distinct()
+    lines = tree.parse(docs).select(*ROW_KEY, "line_no", "tokens").join(places, [*ROW_KEY, "line_no"])
+    shown = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(WILDCARD).alias("token")
+    tokens = lines.selectExpr("template", "posexplode(tokens) AS (place, token)")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "token")))["token"], " ")
+    spelled = tokens.groupBy("template", "place").agg(shown).groupBy("template").agg(text.alias("text"))
+    return spelled.join(found, "template").selectExpr("text AS template", "documents", "lines")
 
 
 def _cleaned(docs: DataFrame, tree: TemplateTree, min_documents: int, keep_first: bool) -> DataFrame:

@@ -69,6 +69,37 @@ def test_long_lines_are_compared_to_their_end(spark):
     assert_rows(cleaned, [(number, text.split("\n")[0]) for number, text in rows])
 
 
+@pytest.mark.parametrize(("varying", "recurs"), [(5, True), (40, True), (41, False)])
+def test_scattered_variable_words_of_a_long_line_count_one_by_one(spark, varying, recurs):
+    words, places = prose(Random(9), 102).split(), {2 + number * 100 // varying for number in range(varying)}
+
+    def filled(name):
+        return " ".join(name if place in places else word for place, word in enumerate(words))
+
+    rows = list(enumerate(f"{body}\n{filled(name)}" for name, body in zip(NAMES, BODIES)))
+    docs = documents(spark, rows)
+    assert_rows(drop_recurring_lines(docs).select("doc_id", "text"), enumerate(BODIES) if recurs else rows)
+    assert_rows(recurring_templates(docs), [(filled("<*>"), 6, 6)] if recurs else [])
+
+
+def test_long_lines_have_the_templates_that_comparing_all_pairs_gives(spark, as_if_large):
+    random = Random(1)
+    originals = [random.choices("abc", k=20) for _ in range(4)]
+    copies = [[random.choice("abcde") if random.random() < 0.3 else word for word in words] for words in originals * 12]
+    shapes = {tuple(words) for words in copies + [random.choices("abc", k=20) for _ in range(50)]}
+    families = []
+    for shape in shapes:
+        near = [kin for kin in families if any(sum(map(str.__eq__, shape, other)) >= 12 for other in kin)]
+        families = [*(kin for kin in families if kin not in near), {shape}.union(*near)]
+
+    def spelled(family):
+        return " ".join(["It says", *(words[0] if len(set(words)) == 1 else "<*>" for words in zip(*family))])
+
+    assert 10 < len(families) < 60
+    found = recurring_templates(documents(spark, enumerate(spelled([shape]) for shape in shapes)), min_documents=1)
+    assert_rows(found, [(spelled(family), len(family), len(family)) for family in families])
+
+
 def test_copies_count_once_and_the_first_text_can_keep_its_lines(spark):
     rows = [*enumerate(PAGES, start=10), (20, PAGES[0]), *((number, "Only ever copied whole") for number in range(9))]
     cleaned = dict(tuples(drop_recurring_lines(documents(spark, rows), keep_first=True).select("doc_id", "text")))
