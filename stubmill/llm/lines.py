@@ -7,7 +7,8 @@ may be of any size and the result does not depend on the order of rows: a short
 lines of its leaf share. Longer lines do not agree by chance, so any two that are similar have one template. The
 lines of a template that recurs across documents are dropped.
 
-Only hashes are counted and joined. The texts are shuffled at most once, to meet their line numbers.
+Only hashes are counted. Lines are taken apart only in leaves where they differ, and the texts are shuffled at most
+once, to meet their line numbers.
 """
 
 from __future__ import annotations
@@ -24,9 +25,13 @@ from stubmill.operators.scratch import materialize, release
 
 WILDCARD = "<*>"
 MIN_DOCUMENTS = 5
+# A line this long is a passage, not a stock phrase: a second text has it only by copying.
+PASSAGE_TOKENS = 51
+MIN_PASSAGE_DOCUMENTS = 2
 # With so few fields, unrelated lines can be similar by chance, and would chain into one template.
 SHORT_FIELDS = 12
 
+_LEAF_BUCKETS = 1 << 20
 # URLs, and short tokens with a digit or an at sign. Long ones may be prose in a script without spaces.
 _VALUE_TOKEN = r"(?<!\S)(?:\S{1,12}://\S+|(?=\S{0,63}[0-9@])\S{1,64}+(?!\S))"
 
@@ -51,7 +56,8 @@ class TemplateTree:
         return F.xxhash64(F.size(tokens), F.slice(tokens, 1, self.depth))
 
     def fields(self, tokens: Column) -> Column:
-        return F.slice(tokens, self.depth + 1, F.size(tokens))
+        """A hash of each token after the leading ones."""
+        return F.transform(F.slice(tokens, self.depth + 1, F.size(tokens)), lambda field: F.hash(field))
 
     def parse(self, docs: DataFrame) -> DataFrame:
         """One row per line that is not blank, with its ``leaf``, its ``shape``, a hash of all tokens, and more."""
@@ -60,21 +66,25 @@ class TemplateTree:
         )
         lines = lines.where(F.col("line").rlike(r"\S")).withColumn("tokens", self.tokens(F.col("line")))
         tokens = F.col("tokens")
-        hashes = F.transform(self.fields(tokens), lambda field: F.hash(field))
-        return lines.withColumns({"leaf": self.leaf(tokens), "shape": F.xxhash64(tokens), "fields": hashes})
+        return lines.withColumns({"leaf": self.leaf(tokens), "shape": F.xxhash64(tokens)})
 
     def needed(self) -> Column:
         """In how many of their ``width`` fields similar lines agree."""
         return F.greatest(F.ceil(F.round(F.col("width") * self.similarity, 9)), F.lit(1)).cast("int")
 
-    def generalise(self, lines: DataFrame, min_lines: int) -> DataFrame:
+    def generalise(self, lines: DataFrame) -> DataFrame:
         """The ``template`` of each ``shape`` that is not a template itself.
 
-        Leaves with one shape have none, and those with under ``min_lines`` lines cannot recur, so both are skipped.
+        Leaves with one shape have none, and those under their ``quorum`` of lines cannot recur; both are skipped.
         """
-        leaves = lines.groupBy("leaf").agg(F.count("*").alias("lines"), F.expr("min(shape) < max(shape) AS mixed"))
-        mixed = materialize(leaves.where(F.col("mixed") & (F.col("lines") >= min_lines)).select("leaf"))
-        shapes = materialize(lookup(lines.select("leaf", "shape", "fields"), mixed, "leaf", "semi").distinct())
+        leaves = lines.groupBy("leaf").agg(F.expr("min(shape) < max(shape) AND count(*) >= min(quorum) AS mixed"))
+        mixed = materialize(leaves.where("mixed").select("leaf"))
+        # The buckets of mixed leaves are few enough to broadcast, and keep other lines out of the join.
+        bucket = F.pmod("leaf", F.lit(_LEAF_BUCKETS)).alias("bucket")
+        buckets = F.broadcast(mixed.select(bucket).distinct())
+        likely = lines.select("leaf", "shape", "line", bucket).join(buckets, "bucket", "semi").drop("bucket")
+        chosen = lookup(likely, mixed, "leaf", "semi").withColumn("tokens", self.tokens(F.col("line")))
+        shapes = materialize(chosen.select("leaf", "shape", self.fields(F.col("tokens")).alias("fields")).distinct())
         cells = shapes.selectExpr("leaf", "shape", "size(fields) AS width", "fields").selectExpr(
             "leaf", "shape", "width", "posexplode(fields) AS (place, field)"
         )
@@ -133,16 +143,18 @@ def _families(shapes: DataFrame) -> DataFrame:
 
 def _recurring_lines(docs: DataFrame, tree: TemplateTree, min_documents: int) -> DataFrame:
     """The lines of recurring templates, with the template's ``documents`` and the text hash of the ``first``."""
-    parsed = materialize(tree.parse(docs).drop("line", "tokens"))
-    general = tree.generalise(parsed, min_documents)
-    named = lookup(parsed.drop("leaf", "fields"), general, "shape")
+    is_passage = F.size("tokens") >= PASSAGE_TOKENS
+    quorum = F.when(is_passage, min(min_documents, MIN_PASSAGE_DOCUMENTS)).otherwise(min_documents)
+    parsed = materialize(tree.parse(docs).withColumn("quorum", quorum).drop("tokens"))
+    general = tree.generalise(parsed)
+    named = lookup(parsed.drop("leaf", "line"), general, "shape")
     lines = materialize(named.withColumn("template", F.coalesce("template", "shape")).drop("shape"))
     release(parsed)
     release(general)
-    holders = lines.groupBy("template", "text_hash").agg(F.min("doc_id").alias("doc_id"))
+    holders = lines.groupBy("template", "quorum", "text_hash").agg(F.min("doc_id").alias("doc_id"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))["text_hash"]
-    counted = holders.groupBy("template").agg(F.count("*").alias("documents"), first.alias("first"))
-    return lookup(lines, materialize(counted.where(F.col("documents") >= min_documents)), "template", "inner")
+    counted = holders.groupBy("template", "quorum").agg(F.count("*").alias("documents"), first.alias("first"))
+    return lookup(lines, materialize(counted.where("documents >= quorum").drop("quorum")), "template", "inner")
 
 
 def recurring_templates(
@@ -181,7 +193,8 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """Remove from ``text`` the lines of templates that occur in at least ``min_documents`` different texts.
 
-    Exact copies and repeated rows thus count once, and come out alike. With ``keep_first``, a template stays in
+    For a passage, a line of at least ``PASSAGE_TOKENS`` tokens, two different texts are enough.
+    Exact copies and repeated rows count once, and come out alike. With ``keep_first``, a template stays in
     the text with the least ``doc_id`` that has it (null ids last, ties by hash), so that a passage with many
     near copies is not lost altogether.
 

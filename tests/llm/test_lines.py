@@ -100,6 +100,16 @@ def test_long_lines_have_the_templates_that_comparing_all_pairs_gives(spark, as_
     assert_rows(found, [(spelled(family), len(family), len(family)) for family in families])
 
 
+def test_a_passage_recurs_from_two_texts_but_a_shorter_line_does_not(spark):
+    short, passage, edited, copied = (prose(Random(words), words) for words in (50, 51, 80, 90))
+    rows = [(number, f"{BODIES[number]}\n{short}\n{passage}\n{edited} {NAMES[number]}") for number in range(2)]
+    cleaned, copies = [(number, f"{BODIES[number]}\n{short}") for number in range(2)], [(2, copied), (3, copied)]
+    docs = documents(spark, rows + copies)
+    assert_rows(drop_recurring_lines(docs).select("doc_id", "text"), cleaned + copies)
+    assert_rows(drop_recurring_lines(docs, keep_first=True).select("doc_id", "text"), [rows[0], cleaned[1], *copies])
+    assert_rows(recurring_templates(docs), [(passage, 2, 2), (f"{edited} <*>", 2, 2)])
+
+
 def test_copies_count_once_and_the_first_text_can_keep_its_lines(spark):
     rows = [*enumerate(PAGES, start=10), (20, PAGES[0]), *((number, "Only ever copied whole") for number in range(9))]
     cleaned = dict(tuples(drop_recurring_lines(documents(spark, rows), keep_first=True).select("doc_id", "text")))
