@@ -50,6 +50,7 @@ FURNITURE_WORDS = frozenset(
 
 _BLOCKS = TEXT_BLOCKS | LAYOUT_BOXES
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
+_PAGE = ("body",)
 _BREAK = "\N{LINE SEPARATOR}"
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _MARKUP = re.compile(
@@ -96,14 +97,19 @@ class _Element:
     furniture: _Furniture | None
     part: _Part
     in_link: bool = False
+    in_main: bool = False
+    # The outermost box, by tag, id and class. A section is no container, but a piece of what lies around it.
+    container: tuple[str, ...] = ()
 
 
 class Line(NamedTuple):
-    """A block's text, how many of its characters speak for it (those outside links), and its article, if declared."""
+    """A block's text, how many of its characters speak for it (those outside links), and where on the page it lies."""
 
     text: str = ""
     weight: int = 0
     article: _Part | None = None
+    in_main: bool = False
+    container: tuple[str, ...] = _PAGE
 
 
 class _Stripper:
@@ -151,7 +157,8 @@ class _Stripper:
             home = self._home
             # A paragraph or heading that is all link still counts a little, unlike an item of a menu.
             weight = max(min(self._weight, len(text)), int(home.tag in TEXT_BLOCKS and home.tag != "li"))
-            self._lines.append((Line(text, weight, home.part if home.part.standing == 2 else None), home))
+            article = home.part if home.part.standing == 2 else None
+            self._lines.append((Line(text, weight, article, home.in_main, home.container or _PAGE), home))
         self._runs, self._weight = [], 0
 
     def _edge(self, element: _Element, outside: _Element) -> None:
@@ -172,13 +179,17 @@ class _Stripper:
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         furniture = _Furniture(parent.furniture) if _is_furniture(tag, values, parent.part) else parent.furniture
         part = _Part(2, furniture) if tag == "article" else parent.part
-        if not part.standing and (tag == "main" or values.get("role") == "main"):
+        in_main = parent.in_main or tag == "main" or values.get("role") == "main"
+        if in_main and not part.standing:
             part = _Part(1, furniture)
             part.claim()
         if tag == "h1" and part.standing and not self._titled:
             part.has_title = self._titled = True
             part.claim()
-        self._open.append(_Element(tag, furniture, part, parent.in_link or "href" in values))
+        container = parent.container
+        if not container and tag in LAYOUT_BOXES and tag != "body":
+            container = _PAGE if tag == "section" else (tag, values.get("id", ""), values.get("class", ""))
+        self._open.append(_Element(tag, furniture, part, parent.in_link or "href" in values, in_main, container))
         self._open_tags[tag] += 1
         self._edge(self._open[-1], parent)
 
@@ -222,15 +233,17 @@ def between_surge_and_dive(lines: list[Line], window: int, surge_chars: int, sur
     """The lines from each surge to its dive, in the sum of weights over ``window`` lines.
 
     The sum surges where it reaches ``surge_chars``, or the page's peak if that is less, and dives where it is
-    nothing. A stretch between dives counts if it somewhere reaches ``surge_share`` of the peak, or continues an
-    article that does. It is trimmed to its first and last surge and whatever adjoins those without a blank
-    line, such as a heading or a short last paragraph.
+    nothing. A stretch between dives counts if it surges in the declared main part or in the peak's container.
+    Elsewhere it must reach ``surge_share`` of the peak, or continue an article that counts. It is trimmed to its
+    first and last surge and whatever adjoins those without a blank line, such as a heading or a short last paragraph.
     """
     totals = list(accumulate((line.weight for line in lines), initial=0))
     sums = [totals[min(start + window, len(lines))] - totals[start] for start in range(len(lines))]
     peak = max(sums, default=0)
     surging = {place for place, line in enumerate(lines) if line.weight and sums[place] >= min(surge_chars, peak)}
     strong = {place for place in surging if sums[place] >= surge_share * peak}
+    central = {lines[place].container for place in surging if peak in sums[max(place - window + 1, 0) : place + 1]}
+    strong.update(place for place in surging if lines[place].in_main or central & {_PAGE, lines[place].container})
     articles = {lines[place].article for place in strong} - {None}
     strong.update(place for place, line in enumerate(lines) if line.weight and line.article in articles)
     surging |= strong

@@ -52,6 +52,21 @@ def test_paragraphs_in_boxes_of_their_own_stay_beside_a_far_longer_one():
     assert main_text("".join(f"<div>{block}</div>" for block in ["Home", *blocks, "Imprint"])) == "\n\n".join(blocks)
 
 
+@pytest.mark.parametrize("around", ["<main>{}</main>", '<div role="main">{}</div>', '<div id="text">{}</div>', "{}"])
+@pytest.mark.parametrize("box", ["section", "div"])
+def test_short_sections_stay_beside_a_very_long_one(around, box):
+    blocks = [ONE, " ".join([TWO] * 20), REMARK]
+    sections = "".join(f"<{box}><div><p>{block}</p></div></{box}>" for block in blocks)
+    assert main_text(around.format(sections)) == "\n\n".join(blocks)
+
+
+def test_weak_surge_outside_the_container_of_the_peak_stays_only_in_the_main_part():
+    long = " ".join([TWO] * 20)
+    text = f'<div id="text"><div><p>{long}</p></div></div>'
+    assert main_text(f'{text}<div id="right"><div><p>{ONE}</p></div></div>') == long
+    assert main_text(f"{text}<main><div><p>{ONE}</p></div></main>") == f"{long}\n\n{ONE}"
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
