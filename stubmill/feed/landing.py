@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import timezone
+from collections.abc import Iterator
+from itertools import islice
 
-from pyarrow.fs import FileSelector
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stubmill.feed.layout import FEED_FOLDER
 from stubmill.files import Files, task_file_system
 from stubmill.functions.amounts import total
+from stubmill.operators.scratch import materialize_with
 from stubmill.session import local_frame
 from stubmill.warehouse import TableSpec, Warehouse
 from stubmill.warehouse.namespaces import STATE_NAMESPACE
@@ -18,20 +21,39 @@ from stubmill.warehouse.namespaces import STATE_NAMESPACE
 SALES_FEED = TableSpec("raw", "sales_feed", control_column="price_paid")
 FILE_HISTORY = TableSpec(STATE_NAMESPACE, "sales_feed_files")
 
+_ENTRIES = "file_name string, dropped_at timestamp_ntz, is_file boolean"
+_ENTRIES_PER_BATCH = 10_000
+
 
 def dropped_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The ``file_name`` and ``dropped_at`` of everything in the feed's folder now.
 
-    Spark's readers would leave out empty and hidden files, so the storage is listed directly.
+    Spark's readers would leave out empty and hidden files, so the storage is listed directly. Tasks do that, one
+    level of folders at a time, and save the list in the shared folder, so later drops do not change it.
     """
     system, root = task_file_system(Files(spark, str(landing_dir)).absolute(str(landing_dir)))
-    entries = system.get_file_info(FileSelector(f"{root}/{FEED_FOLDER}", allow_not_found=True, recursive=True))
-    files = [
-        (entry.path.removeprefix(f"{root}/"), entry.mtime.astimezone(timezone.utc).replace(tzinfo=None))
-        for entry in entries
-        if entry.is_file
-    ]
-    return local_frame(spark, files, "file_name string, dropped_at timestamp_ntz")
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = (
+            entry
+            for batch in batches
+            for folder in batch["folder"].to_pylist()
+            for entry in system.get_file_info(FileSelector(f"{root}/{folder}", allow_not_found=True))
+            if entry.type in (FileType.File, FileType.Directory)
+        )
+        while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+            names = [entry.path.removeprefix(f"{root}/") for entry in some]
+            times = pa.array([entry.mtime for entry in some], pa.timestamp("us"))
+            yield pa.record_batch([names, times, [entry.is_file for entry in some]], columns)
+
+    listed, waiting = local_frame(spark, [], _ENTRIES), 1
+    columns, folders = listed.columns, local_frame(spark, [(FEED_FOLDER.rstrip("/"),)], "folder string")
+    while waiting:
+        dealt = folders.repartition(min(waiting, spark.sparkContext.defaultParallelism))
+        level, seen = materialize_with(dealt.mapInArrow(list_folders, _ENTRIES), F.expr("count_if(NOT is_file) AS n"))
+        listed, waiting = listed.union(level), seen["n"]
+        folders = level.where("NOT is_file").selectExpr("file_name AS folder")
+    return listed.where("is_file").drop("is_file")
 
 
 def verify_landing(warehouse: Warehouse, landing_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from stubmill.feed.layout import CELLS, FEED_FOLDER, ORIGIN, accepted_rows, type
 from stubmill.files import Files
 from stubmill.functions.times import utc_time
 from stubmill.operators.joins import lookup, restrict_to
-from stubmill.operators.scratch import materialize, measured
+from stubmill.operators.scratch import materialize, measured, temporary_results
 from stubmill.session import session_with
 from stubmill.streaming.batches import Batch, StreamJob
 from stubmill.warehouse import Warehouse
@@ -103,7 +103,8 @@ class FeedLoader(StreamJob):
         self._files.make_folder(f"{self.landing_dir}/{FEED_FOLDER}")
         self.table.create_if_absent(_LANDING_SCHEMA)
         self.history.create_if_absent(_HISTORY_SCHEMA)
-        self._note_hidden_files()
+        with temporary_results():
+            self._note_hidden_files()
 
     def _note_hidden_files(self) -> None:
         hidden = dropped_files(self.warehouse.spark, self.landing_dir).where(F.col("file_name").rlike(_HIDDEN))

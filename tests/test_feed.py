@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from stubmill.feed import archive
 from stubmill.feed.archive import audit
-from stubmill.feed.landing import verify_landing
+from stubmill.feed.landing import dropped_files, verify_landing
 from stubmill.feed.layout import CELLS
 from stubmill.feed.loader import FeedLoader
 from stubmill.feed.to_fact import add_feed_sales
@@ -16,7 +16,7 @@ from stubmill.session import build_session
 from stubmill.sources import Sources
 from stubmill.sources.tables import FEED_FILES
 from tests.sound_data import write_sound_sources
-from tests.support import assert_rows, at, money, setting, staged, tuples
+from tests.support import assert_rows, at, money, plan_of, setting, staged, tuples
 
 SOUND = dict(zip(CELLS, ["1", "2", "3", "4", "1", "20260210", "2", "100.5", "15", "2026-02-10 12:00:00"]))
 
@@ -168,6 +168,17 @@ def test_hidden_file_is_recorded_as_skipped_and_loads_once_renamed(loader, drop)
     assert loader.rejected_files().count() == 2
 
 
+def test_tasks_list_every_file_that_is_there_at_the_time(spark, drop, tmp_path):
+    assert dropped_files(spark, tmp_path / "landing").isEmpty()
+    names = [f"sales-feed/{name}" for name in ("a.csv", "_b.csv", ".up/c.csv", "é 1%/d.csv", "x/y/e.csv")]
+    for name in [*names, "other/f.csv"]:
+        drop(name, "")
+    listed = dropped_files(spark, tmp_path / "landing")
+    drop("sales-feed/x/later.csv", "")
+    assert_rows(listed, [(name, at("2026-02-02 02:40")) for name in names])
+    assert listed.inputFiles() and "LocalTableScan" not in plan_of(listed)
+
+
 def test_ingest_works_after_asking_for_the_session_again(loader, drop):
     build_session(settings={"spark.driver.memory": "3g", "spark.ui.showConsoleProgress": "true"})
     drop("sales-feed/a.csv", body(line()))
