@@ -1,7 +1,8 @@
 """For each set, the few sets that overlap it most, exactly.
 
 Two sets are compared only if they share a member. An ordinary member is in few sets, so pairing those up costs
-a bounded amount per membership. Busy members would make it nearly all pairs, and are pruned exactly instead:
+a bounded amount per membership. Such pairs are made, counted and ranked within a task, and only the best leave it.
+Busy members would make it nearly all pairs, and are pruned exactly instead:
 
 1. Cheap candidates are scored in full. The last of a set's best gives a similarity that its nearest must reach.
 2. Prefix filter: with a set's busy members ordered from rare to common, it follows one only if that member and
@@ -15,14 +16,18 @@ tells the sets apart, the bound is low, and the work is still that of pairing up
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stubmill.operators.joins import lookup
 from stubmill.operators.ordering import top_per_group
-from stubmill.operators.scratch import materialize, materialize_with
+from stubmill.operators.scratch import materialize
 
 BUSY_ABOVE = 256
 
@@ -30,6 +35,31 @@ BUSY_ABOVE = 256
 _TIER = "32 * floor(log2(count)) + pmod(xxhash64(member), 32) AS tier"
 _PAIR = ("id", "size", "other_id", "other_size")
 _SIGNATURE_HASHES = 6
+_PAIRS_PER_TASK = 4_000_000
+_BLOCKS_PER_TASK = 8
+
+
+class _Workload(NamedTuple):
+    """Members of up to ``most_sets`` sets are ordinary. They have so many ``memberships``, and make such ``pairs``."""
+
+    most_sets: int
+    memberships: int
+    pairs: int
+    any_busy: bool
+
+
+def _workload(degrees: DataFrame, busy_above: int) -> _Workload:
+    """Take members as ordinary, from rare to common, while they cost ``busy_above`` per membership on average."""
+    magnitude = F.expr(f"IF(count <= {busy_above}, -1, floor(log2(count)))")
+    figures = (F.max("count"), F.sum("count"), F.expr("sum(double(count) * count)"))
+    classes = sorted(degrees.groupBy(magnitude).agg(*figures).collect())
+    allowed = busy_above * sum(held for _, _, held, _ in classes)
+    most_sets = memberships = cost = 0
+    for _, most, held, squares in classes:
+        if cost + squares > allowed:
+            return _Workload(most_sets, memberships, int(cost / 2), any_busy=True)
+        most_sets, memberships, cost = most, memberships + held, cost + squares
+    return _Workload(most_sets, memberships, int(cost / 2), any_busy=False)
 
 
 def _nearest(pairs: DataFrame, count: int) -> DataFrame:
@@ -46,12 +76,78 @@ def _as_other(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("member", "id AS other_id", "size AS other_size", "1L AS shared")
 
 
-def _ordinary_pairs(rows: DataFrame) -> DataFrame:
-    """How many ordinary members every two sets have ``shared``, in both directions."""
-    sets = rows.groupBy("member").agg(F.expr("sort_array(collect_list(struct(id, size))) AS sets"))
-    return (
-        sets.selectExpr("sets", "posexplode(sets) AS (place, one)")
-        .selectExpr("one.id", "one.size", "inline(slice(sets, place + 2, size(sets))) AS (other_id, other_size)")
+def _fullest(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
+
+
+def _block_counter(count: int) -> Callable[[pa.Table], pa.Table]:
+    """A function from all memberships of some sets to those of their pairs that may be among either set's nearest."""
+
+    def count_block(block: pa.Table) -> pa.Table:
+        ids, first, owner = np.unique(block["id"].to_numpy(), return_index=True, return_inverse=True)
+        sizes, has_busy = block["size"].to_numpy()[first], block["has_busy"].to_numpy()[first]
+        lists = block["other_ids"].combine_chunks()
+        coded = lists.flatten().dictionary_encode()
+        other_ids, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        other_sizes = np.empty_like(other_ids)
+        other_sizes[codes] = block["other_sizes"].combine_chunks().flatten().to_numpy()
+
+        by_size = np.lexsort((other_ids, other_sizes))
+        met = np.repeat(owner << 32, lists.value_lengths().to_numpy()) | np.argsort(by_size)[codes]
+        met, shared = np.unique(met, return_counts=True)
+        one, other = met >> 32, by_size[met & 0xFFFFFFFF]
+
+        def leading(groups: np.ndarray, places: int) -> np.ndarray:
+            among_first = np.ones(len(groups), bool)
+            among_first[places:] = groups[places:] != groups[: max(len(groups) - places, 0)]
+            return among_first
+
+        # A set that shares one member is outranked by all that come before it, one of which may be the set itself.
+        hopeful = ((shared > 1) | leading(one, count + 1) | has_busy[one]) & (ids[one] != other_ids[other])
+        one, other, shared = one[hopeful], other[hopeful], shared[hopeful]
+        similarity, kept = shared / (sizes[one] + other_sizes[other] - shared), has_busy[one]
+        ends = [(ids[one], sizes[one]), (other_ids[other], other_sizes[other])]
+        found = []
+        for near, far in (ends, ends[::-1]):
+            order = np.lexsort((far[0], -similarity, near[0]))
+            best = order[leading(near[0][order], count) | kept[order]]
+            found.append(pa.table([column[best] for column in (*near, *far, shared)], names=[*_PAIR, "shared"]))
+        return pa.concat_tables(found)
+
+    return count_block
+
+
+def _ordinary_pairs(rows: DataFrame, count: int, work: _Workload) -> DataFrame:
+    """How many ordinary members two sets have ``shared``, for pairs that include each set's nearest.
+
+    With a member's sets ordered by size and id, each meets those before it, which counts every pair in full once.
+    It also meets the first few, as they outrank all later ones that share only this member with it. A set that
+    ``has_busy`` members cannot be ranked yet, and keeps all its pairs. One too large for a block is counted by Spark.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, work.pairs // _PAIRS_PER_TASK)
+    blocks = tasks * _BLOCKS_PER_TASK
+    reach = f"greatest(place, {count + 1})"
+    meetings = (
+        rows.repartition(tasks, "member")
+        .groupBy("member")
+        .agg(F.expr("sort_array(collect_list(struct(size, id, has_busy))) AS sets"))
+        .where("size(sets) > 1")
+        .selectExpr("sets", "sets.id AS ids", "sets.size AS sizes")
+        .selectExpr("ids", "sizes", "posexplode(sets) AS (place, one)")
+        .selectExpr("one.*", f"slice(ids, 1, {reach}) AS other_ids", f"slice(sizes, 1, {reach}) AS other_sizes")
+    )
+    is_large = F.col("size") * blocks > work.memberships
+    in_blocks = (
+        meetings.where(~is_large)
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+        .repartition(tasks, "block")
+        .groupBy("block")
+        .applyInArrow(_block_counter(count), ", ".join(f"{name} bigint" for name in (*_PAIR, "shared")))
+    )
+    of_large_sets = (
+        meetings.where(is_large)
+        .selectExpr("id", "size", "inline(arrays_zip(other_ids, other_sizes)) AS (other_id, other_size)")
+        .where("id <> other_id")
         .groupBy(*_PAIR)
         .count()
         .selectExpr(
@@ -59,12 +155,21 @@ def _ordinary_pairs(rows: DataFrame) -> DataFrame:
             "count AS shared",
         )
     )
+    return _fullest(in_blocks.union(of_large_sets))
 
 
 def _shared_among(pairs: DataFrame, mine: DataFrame, busy: DataFrame) -> DataFrame:
-    """A row for each member that a pair's first set has in ``mine`` and its other set has too."""
-    asked = materialize(lookup(mine.select("id", "member"), pairs.select(*_PAIR), "id", "inner"))
-    return lookup(asked, _as_other(busy), ["other_id", "member"], "semi").withColumn("shared", F.lit(1))
+    """A row for each member that a pair's first set has in ``mine`` and its other set has too.
+
+    The members of the smaller set are looked up in the larger, so a huge set is not listed once for each of its pairs.
+    """
+    members = {"id": mine.select("id", "member"), "other_id": busy.selectExpr("id AS other_id", "member")}
+
+    def found(chosen: str, smaller: str, larger: str) -> DataFrame:
+        asked = materialize(lookup(pairs.where(chosen).select(*_PAIR), members[smaller], smaller, "inner"))
+        return lookup(asked, members[larger], [larger, "member"], "semi").selectExpr(*_PAIR, "1 AS shared")
+
+    return found("size <= other_size", "id", "other_id").union(found("size > other_size", "other_id", "id"))
 
 
 def _nominated(rows: DataFrame, count: int) -> DataFrame:
@@ -119,21 +224,27 @@ def _with_busy_members(ordinary: DataFrame, busy: DataFrame, count: int) -> Data
     at_most = "least(shared + count, other_size)"
     hopeful = materialize(counted.where(f"{at_most} >= bound * (size + other_size - {at_most})"))
     scored = _summed(hopeful, _shared_among(hopeful, passed, busy))
-    return scored.union(seeds).groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
+    return _fullest(scored.union(seeds))
 
 
 def most_similar_sets(memberships: DataFrame, count: int, busy_above: int = BUSY_ABOVE) -> DataFrame:
     """For distinct rows of set ``id`` and ``member``, each set's ``count`` nearest by Jaccard similarity.
 
     Returns ``id``, ``position``, ``other_id``, ``shared`` and ``similarity``; the smaller id wins a tie. A member
-    of more than ``busy_above`` sets is busy, which decides how the work is done and never changes the result.
+    of more than ``busy_above`` sets is busy, unless such members are too few to matter. That decides how the work is
+    done and never changes the result.
     """
     rows = materialize(memberships.select("id", "member"))
-    crowded = rows.groupBy("member").count().where(F.col("count") > busy_above)
-    tiers, seen = materialize_with(crowded.selectExpr("member", _TIER), F.count("*").alias("busy"))
-    sizes = materialize(rows.groupBy("id").agg(F.count("*").alias("size")))
-    sized = lookup(lookup(rows, tiers, "member"), sizes, "id", skewed_like=rows)
-    pairs = _ordinary_pairs(sized.where("tier IS NULL"))
-    if seen["busy"]:
+    degrees = rows.groupBy("member").count()
+    work = _workload(degrees, busy_above)
+    if work.any_busy:
+        tiers = materialize(degrees.where(F.col("count") > work.most_sets).selectExpr("member", _TIER))
+        tiered = lookup(rows, tiers, "member")
+    else:
+        tiered = rows.withColumn("tier", F.lit(None))
+    sizes = materialize(tiered.groupBy("id").agg(F.expr("count(*) AS size"), F.expr("count(tier) > 0 AS has_busy")))
+    sized = lookup(tiered, sizes, "id", skewed_like=rows)
+    pairs = _ordinary_pairs(sized.where("tier IS NULL"), count, work)
+    if work.any_busy:
         pairs = _with_busy_members(materialize(pairs), materialize(sized.where("tier IS NOT NULL")), count)
     return _nearest(pairs, count).select("id", "position", "other_id", "shared", "similarity")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -153,6 +154,21 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
     assert_rows(found, tuples(wanted))
 
 
+def shuffled_by(spark: SparkSession, action: Callable[[], Any]) -> tuple[Any, int]:
+    """What an action returns, and how many rows its jobs wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    known = (stage for stage in stages if tracker.getStageInfo(stage))
+    return result, sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

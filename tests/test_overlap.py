@@ -1,11 +1,12 @@
 from fractions import Fraction
+from itertools import islice
 from random import Random
 
 import pytest
 
 from stubmill.operators.overlap import most_similar_sets, probe
 from stubmill.session import local_frame
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_by
 
 
 def nearest_by_comparing_all(sets, count):
@@ -54,3 +55,19 @@ def test_many_overlapping_busy_members_are_mostly_not_followed(spark, monkeypatc
     assert_rows(nearest, nearest_by_comparing_all(sets, 5))
     unpruned = sum(sum(member in members for members in sets.values()) ** 2 for member in range(80))
     assert met[0] < 0.12 * unpruned
+
+
+def test_pairs_of_ordinary_members_are_not_shuffled_one_by_one(spark):
+    """Sixty members are each in 200 of 1,500 sets, two are in 300, and one set has them all."""
+    random = Random(2)
+    degrees = [200] * 60 + [300] * 2
+    rows = [(one, member) for member, held in enumerate(degrees) for one in (-1, *random.sample(range(1500), held))]
+    sets = {}
+    for one, member in rows:
+        sets.setdefault(one, set()).add(member)
+    memberships = local_frame(spark, rows, "id bigint, member bigint")
+    nearest, shuffled = shuffled_by(spark, lambda: most_similar_sets(memberships, 2).toArrow())
+    assert shuffled < 0.2 * sum(held * held / 2 for held in degrees)
+    checked = [row for row in zip(*nearest.to_pydict().values()) if row[0] in list(sets)[:100]]
+    assert sorted(checked) == sorted(islice(nearest_by_comparing_all(sets, 2), 200))
+    assert len(nearest) == 2 * len(sets)
