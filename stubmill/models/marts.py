@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,7 +123,7 @@ def user_dimension(stats: DataFrame) -> DataFrame:
 
 def _with_total_sales(figures: DataFrame, sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Counting distinct sales shuffles far more rows than summing them, so it is done apart, on ids alone."""
-    return join_groups(figures, count_distinct_ids(sales, keys, "sale_id", "total_sales"), keys)
+    return join_groups(figures, count_distinct_ids(sales, keys, "sale_id", "total_sales", mostly_unique=True), keys)
 
 
 def sales_by_category(fact: DataFrame) -> DataFrame:
@@ -171,12 +171,12 @@ def venue_performance(enriched: DataFrame) -> DataFrame:
     venue = ("venue_id", "venue_name", "venue_city", "venue_state", "venue_seats")
     placed = enriched.where(F.col("venue_id").isNotNull())
     figures = placed.groupBy(*venue).agg(
-        F.count_distinct("event_id").alias("total_events"),
         F.sum("quantity_sold").alias("total_tickets_sold"),
         total("net_revenue").alias("total_net_revenue"),
         mean("net_revenue").alias("avg_sale_revenue"),
         safe_divide(F.sum("quantity_sold"), F.sum("venue_seats")).alias("avg_seat_fill_rate"),
     )
+    figures = join_groups(figures, count_distinct_ids(placed, ["venue_id"], "event_id", "total_events"), ["venue_id"])
     return _with_total_sales(figures, placed, ["venue_id"]).select(
         *venue,
         "total_events",

@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stubmill.operators.scratch import measured
+from stubmill.operators.sizing import fits_broadcast
 from stubmill.session import local_frame
 
 
@@ -24,9 +26,32 @@ def _count_bits(condition: str = "true") -> Column:
     return F.expr(f"coalesce(sum(bit_count(bits)) FILTER (WHERE {condition}), 0)")
 
 
-def count_distinct_ids(rows: DataFrame, keys: Sequence[str], identity: str, name: str) -> DataFrame:
-    """Each group's ``keys`` and, as ``name``, its number of different ids. Null is not an id."""
-    return _as_words(rows, keys, identity).groupBy(*keys).agg(_count_bits().alias(name))
+def _repeated_ids(rows: DataFrame, identity: str) -> DataFrame:
+    """Each ``_word`` in which an id occurs more than once, with ``_repeated`` bits that include all such ids.
+
+    If the ids that occur an even number of times account for all surplus rows, they are the repeated ones.
+    """
+    odd = F.expr(f"bit_xor(shiftleft(1L, int({identity} & 63))) AS odd")
+    words = _as_words(rows, [], identity, odd, F.count(identity).alias("ids")).where("ids > bit_count(bits)")
+    repeated = "IF(ids = bit_count(bits) + bit_count(bits ^ odd), bits ^ odd, bits)"
+    return words.selectExpr("word AS _word", f"{repeated} AS _repeated")
+
+
+def count_distinct_ids(
+    rows: DataFrame, keys: Sequence[str], identity: str, name: str, *, mostly_unique: bool = False
+) -> DataFrame:
+    """Each group's ``keys`` and, as ``name``, its number of different ids. Null is not an id.
+
+    Where groups interleave, few of a group's ids share a word. With ``mostly_unique``, a first pass finds the ids
+    that repeat anywhere. If those are few enough to broadcast, all others are simply counted. The result is the same.
+    """
+    repeated = measured(_repeated_ids(rows, identity)) if mostly_unique else None
+    if repeated is None or not fits_broadcast(repeated):
+        return _as_words(rows, keys, identity).groupBy(*keys).agg(_count_bits().alias(name))
+    marked = rows.join(repeated, F.expr(f"shiftright({identity}, 6) = _word"), "left")
+    marked = marked.selectExpr("*", f"IF(getbit(_repeated, int({identity} & 63)) = 1, {identity}, NULL) AS _doubtful")
+    words = _as_words(marked, keys, "_doubtful", F.expr(f"count({identity}) - count(_doubtful) AS single"))
+    return words.groupBy(*keys).agg((_count_bits() + F.expr("coalesce(sum(single), 0)")).alias(name))
 
 
 def rollup_with_distinct(

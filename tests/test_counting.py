@@ -3,9 +3,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from stubmill.models.marts import top_events, venue_performance
 from stubmill.operators.counting import count_distinct_ids, rollup_with_distinct
 from stubmill.session import local_frame
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, shuffled_by, tuples
 
 IDS = (None, -(2**63), -65, -64, -1, 2**32, 2**63 - 1, *range(130))
 
@@ -28,3 +29,23 @@ def test_rollup_equals_that_of_spark(rows):
     )
     found = rollup_with_distinct(rows, ["a", "b"], {"ones": "one", "others": "other"}, ["n"])
     assert_rows(found, [(depth, *rest) for *rest, depth in tuples(figures)])
+
+
+@pytest.mark.parametrize("copies", [(1,), (1, 1, 1, 2), (1, 1, 3), (1, 2, 3, 4)])
+def test_counts_are_exact_however_often_mostly_unique_ids_repeat(spark, copies):
+    pick = Random(7).choice
+    values = [(pick(["x", "y", None]), one) for one in IDS for _ in range(pick(copies))]
+    ids = local_frame(spark, [*values, ("no ids", None)], "a string, one long")
+    expected = ids.groupBy("a").agg(F.count_distinct("one"))
+    assert_rows(count_distinct_ids(ids, ["a"], "one", "ids", mostly_unique=True), tuples(expected))
+
+
+@pytest.mark.parametrize("mart", [top_events, venue_performance])
+def test_interleaved_sales_are_counted_without_shuffling_a_row_each(spark, mart):
+    names = ("event_name", "category_name", "category_group", "venue_name", "venue_city", "venue_state")
+    numbers = ("sale_year", "venue_seats", "quantity_sold", "price_paid", "net_revenue")
+    sales = spark.range(50_000).selectExpr("id AS sale_id", "id % 100 AS event_id", "id % 100 AS venue_id")
+    sales = sales.withColumns(dict.fromkeys(names, F.lit("x")) | dict.fromkeys(numbers, F.lit(1)))
+    found, shuffled = shuffled_by(spark, lambda: mart(sales).toArrow())
+    assert found["total_sales"].to_pylist() == [500] * 100
+    assert shuffled < 5000
