@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from stubmill.operators.joins import SALT, HotKeys, lookup
 from stubmill.operators.scratch import materialize, materialize_with, release
 
+# Once no more than this share of the nodes has been unsettled for so many passes, PageRank goes on with those alone.
+_FEW_NODES = 0.01
+_LINGERING_PASSES = 5
+
 
 def _lowest_parent(links: DataFrame, key: str) -> DataFrame:
     return links.groupBy(F.col("node").alias(key)).agg(F.min("parent").alias("lowest"))
@@ -75,25 +79,50 @@ def roots(parents: DataFrame) -> DataFrame:
     return finished.union(latest).drop("done")
 
 
+def _placement(hot: HotKeys) -> list[str]:
+    """What the edges are partitioned and joined by. Spark folds a constant salt, and would then shuffle them anew."""
+    return ["node", SALT] if hot.hashes else ["node"]
+
+
+def _received(edges: DataFrame, hot: HotKeys, state: DataFrame, damping: float) -> DataFrame:
+    """Pass each node's ``term`` along its edges."""
+    met = edges.join(hot.replicate(state.select("node", "term")), _placement(hot))
+    return met.selectExpr("target AS node", f"term * share * {damping}D AS received")
+
+
 def _next_term(edges: DataFrame, hot: HotKeys, state: DataFrame, damping: float, ratio: float) -> DataFrame:
-    """Pass each node's ``term`` along its edges, and add the old term to its ``earlier`` ones.
+    """Pass on each node's ``term``, and add the old term to its ``earlier`` ones.
 
-    ``surprise`` is how far a node's new term is from ``ratio`` times its old one.
+    ``residual`` is what is left over if every later term is taken to be ``ratio`` times the one before.
     """
-    received = edges.join(hot.replicate(state.select("node", "term")), ["node", SALT]).select(
-        F.col("target").alias("node"), F.expr(f"term * share * {damping}D AS received")
-    )
     return (
-        received.unionByName(state.select("node", "term", "earlier"), allowMissingColumns=True)
+        _received(edges, hot, state, damping)
+        .unionByName(state.select("node", "term", "earlier"), allowMissingColumns=True)
         .groupBy("node")
         .agg(
             F.expr("coalesce(sum(received), 0D) AS term"),
             F.expr("sum(earlier + term) AS earlier"),
-            F.expr(f"abs(coalesce(sum(received), 0D) - {ratio}D * sum(term)) AS surprise"),
+            F.expr(f"float((coalesce(sum(received), 0D) - {ratio}D * sum(term)) / {1 - ratio}D) AS residual"),
         )
     )
 
 
+def _corrections(edges: DataFrame, hot: HotKeys, residuals: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """The ``weight`` that residuals above ``tolerance`` add. Only the nodes that they reach are shuffled and stored."""
+    due = f"abs(term) > {tolerance}D"
+    unsettled = F.expr(f"count_if({due}) AS unsettled")
+    # A node's weight has its own residual already, and lacks only what follows from it.
+    start = residuals.selectExpr("node", "double(residual) AS term", "-double(residual) AS weight").where(due)
+    state, seen = materialize_with(start, unsettled)
+    while seen["unsettled"]:
+        held = state.selectExpr("node", f"IF({due}, 0, term) AS received", f"weight + IF({due}, term, 0) AS weight")
+        rows = held.union(_received(edges, hot, state.where(due), damping).withColumn("weight", F.lit(0.0)))
+        stepped = rows.groupBy("node").agg(F.sum("received").alias("term"), F.sum("weight").alias("weight"))
+        previous, (state, seen) = state, materialize_with(stepped, unsettled)
+        release(previous)
+    return state.select("node", "weight")
+
+
 def page_rank_weights(edges: DataFrame, damping: float = 0.85, tolerance: float = 4e-4) -> DataFrame:
     """PageRank up to a common factor, for edges given as ``source``, ``target`` and transition ``share``.
 
@@ -101,6 +130,7 @@ def page_rank_weights(edges: DataFrame, damping: float = 0.85, tolerance: float
     the series 1 + A1 + AA1 + ..., where A passes on the damped shares. Its terms soon shrink by a steady
     ratio, so the rest is summed as a geometric series. The loop ends when that guess leaves a residual
     below ``tolerance`` at every node, which bounds each weight's relative error by the same figure.
+    A few nodes can take far longer, such as closed circles; their residuals are passed on without the rest.
     """
     first = edges.groupBy(F.col("target").alias("node")).agg((F.sum("share") * damping).alias("term"))
     state, seen = materialize_with(first.withColumn("earlier", F.lit(1.0)), F.sum("term").alias("mass"))
@@ -110,17 +140,31 @@ def page_rank_weights(edges: DataFrame, damping: float = 0.85, tolerance: float
     onward = lookup(edges.withColumnRenamed("source", "node"), state.select("node"), "node", "semi")
     onward = materialize(onward)
     hot = HotKeys.of(onward, ["node"])
-    placed = hot.scatter(onward).repartition(hot.salts, "node", SALT).sortWithinPartitions("node", SALT)
+    placed = hot.scatter(onward).repartition(hot.salts, *_placement(hot)).sortWithinPartitions(*_placement(hot))
     placed.persist(StorageLevel.MEMORY_AND_DISK)
+    figures = (
+        F.expr("sum(term) AS mass"),
+        F.expr("max(abs(residual)) AS residual"),
+        F.expr(f"avg(int(abs(residual) > {tolerance / 2}D)) AS unsettled"),
+    )
+    corrections, lingering = None, 0
     try:
         while mass:
             previous, stepped = state, _next_term(placed, hot, state, damping, ratio)
-            state, seen = materialize_with(stepped, F.expr("sum(term) AS mass"), F.expr("max(surprise) AS surprise"))
+            state, seen = materialize_with(stepped, *figures)
             release(previous)
-            if seen["surprise"] <= tolerance * (1 - ratio):
+            if seen["residual"] <= tolerance:
+                break
+            lingering = lingering + 1 if seen["unsettled"] <= _FEW_NODES else 0
+            if lingering == _LINGERING_PASSES:
+                # Half of the tolerance is for the residuals that stay here, half for those that the corrections leave.
+                corrections = _corrections(placed, hot, state, damping, tolerance / 2)
                 break
             mass, ratio = seen["mass"], seen["mass"] / mass
     finally:
         placed.unpersist()
         release(onward)
-    return state.select("node", (F.col("earlier") + F.col("term") / (1 - ratio)).alias("weight"))
+    weights = state.select("node", (F.col("earlier") + F.col("term") / (1 - ratio)).alias("weight"))
+    if corrections is None:
+        return weights
+    return weights.union(corrections).groupBy("node").agg(F.sum("weight").alias("weight"))

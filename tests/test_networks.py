@@ -6,12 +6,12 @@ import pytest
 from stubmill.networks.accounts import persons
 from stubmill.networks.influence import influence
 from stubmill.networks.resale import chains
-from stubmill.operators.graphs import connected_components, roots
+from stubmill.operators.graphs import connected_components, page_rank_weights, roots
 from stubmill.session import local_frame
 from stubmill.sources.tables import SALES, USERS
 from tests.odd_data import odd_rows
 from tests.sound_data import sale
-from tests.support import assert_rows, money, staged, tuples
+from tests.support import assert_rows, money, shuffled_by, staged, tuples
 
 
 def test_long_shuffled_chain_is_one_component(spark):
@@ -83,3 +83,15 @@ def test_influence_is_within_a_thousandth_of_the_exact_rank(spark, parties):
 
 def test_influence_of_nobody(spark):
     assert influence(staged(spark, SALES, [])).count() == 0
+
+
+def test_rank_moves_the_edges_once_and_settles_a_closed_circle_alone(spark, as_if_large):
+    """Half of 600 nodes lead to 100 others each. Two more lead only to each other, and take some fifty passes."""
+    random = Random(3)
+    edges = [(node, target, 0.01) for node in range(300) for target in random.sample(range(600), 100)]
+    edges += [(600, 601, 1.0), (601, 600, 1.0)]
+    graph = local_frame(spark, edges, "source bigint, target bigint, share double")
+    found, shuffled = shuffled_by(spark, lambda: dict(tuples(page_rank_weights(graph))))
+    scores = {node: weight / sum(found.values()) for node, weight in found.items()}
+    assert scores == pytest.approx(exact_scores([edge[:2] for edge in edges]), rel=1e-3)
+    assert shuffled < 4 * len(edges)
