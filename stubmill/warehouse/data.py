@@ -22,6 +22,8 @@ from stubmill.warehouse.version import Folder, Tally
 Audit = Callable[[DataFrame], None]
 
 _FOLDER_AND_FILE = "substring_index(_metadata.file_path, '/', -2) AS _file"
+# Version 2 stores ids and times that grow from row to row as their differences.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 
 class Removal(NamedTuple):
@@ -68,7 +70,7 @@ class TableData:
         )
         target = OwnFolder(self._files, self.path)
         try:
-            observed.write.parquet(target.path)
+            observed.write.options(**_PARQUET_OPTIONS).parquet(target.path)
             seen = observation.get
             for name in required:
                 if seen[f"null_{name}"]:

@@ -215,3 +215,10 @@ def test_versions_are_listed_once_yet_other_writers_are_seen(spark, warehouse, a
     for key in (2, 3):
         Warehouse(spark, warehouse.root).table(AMOUNTS).append(amounts((key, 1)))
     assert warehouse.table(AMOUNTS).tally().rows == 3
+
+
+def test_ids_and_times_that_grow_take_little_room(spark, warehouse):
+    rows = spark.range(200_000, numPartitions=1).selectExpr("id", "timestamp_seconds(7 * id + id % 5) AS sold_at")
+    table = warehouse.table(TableSpec("books", "ordered"))
+    assert table.replace(rows.selectExpr("id", "CAST(sold_at AS TIMESTAMP_NTZ)")).size < 200_000
+    assert table.read().selectExpr("count(DISTINCT sold_at)", "sum(id)").first() == (200_000, sum(range(200_000)))
