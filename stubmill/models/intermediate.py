@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stubmill.functions.amounts import mean, net_revenue, or_zero, safe_divide, total
 from stubmill.operators.joins import lookup, lookup_small
-from stubmill.operators.sizing import grouped_by
+from stubmill.operators.sizing import comes_grouped, fits_broadcast, grouped_by
 from stubmill.sources import Sources
 from stubmill.sources.tables import SALES
 from stubmill.warehouse import TableSpec, Warehouse
@@ -75,12 +75,15 @@ def with_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
-def with_event(rows: DataFrame, events: DataFrame, how: str = "left") -> DataFrame:
-    """Add the event of ``event_id``. Events grow with the business and a festival can dominate the rows."""
-    details = events.selectExpr(
+def _event_details(events: DataFrame) -> DataFrame:
+    return events.selectExpr(
         "event_id", "event_id AS _matched", "event_name", "start_at AS event_start_at", "category_id", "venue_id"
     )
-    return _keep_matched_id(lookup(rows, details, "event_id", how), "event_id")
+
+
+def with_event(rows: DataFrame, events: DataFrame, how: str = "left") -> DataFrame:
+    """Add the event of ``event_id``. Events grow with the business and a festival can dominate the rows."""
+    return _keep_matched_id(lookup(rows, _event_details(events), "event_id", how), "event_id")
 
 
 def with_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
@@ -121,10 +124,13 @@ def enrich_sales(
     Columns beyond a sale's own are kept, unless they have the name of one that is derived here.
 
     The only join that can need a shuffle comes first. The rows are then grouped by day while they are still
-    narrow, so that this table and the fact are stored by day without shuffling their wide rows.
+    narrow, so that this table and the fact are stored by day without shuffling their wide rows. Sales that are
+    found to come in order of time, and that no join has dealt anew, stay where they are.
     """
     carried = [f"`{name}`" for name in sales.columns if name.lower() not in (*ENRICHED_COLUMNS, "date_id")]
-    rows = grouped_by(with_event(sales.selectExpr(*SALES.staged_names, *carried), events), SALE_DAY)
+    rows = with_event(sales.selectExpr(*SALES.staged_names, *carried), events)
+    if not (fits_broadcast(_event_details(events)) and comes_grouped(sales, SALE_DAY)):
+        rows = grouped_by(rows, SALE_DAY)
     rows = with_calendar(with_venue(with_category(rows, categories), venues), dates)
     return with_revenue(rows).selectExpr(*ENRICHED_COLUMNS, *carried)
 

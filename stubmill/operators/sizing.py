@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,20 @@ def grouped_by(frame: DataFrame, expression: str) -> DataFrame:
     return frame.withColumn("_group", F.expr(expression)).hint("rebalance", "_group").drop("_group")
 
 
+def comes_grouped(frame: DataFrame, expression: str) -> bool:
+    """True if the rows that agree in an SQL expression mostly lie together already, so that a shuffle gains little.
+
+    That is so if, for the average row, its group's rows in its partition are most of the group or of the partition.
+    A small table is not worth the extra job.
+    """
+    if frame.isStreaming or fits_broadcast(frame):
+        return False
+    places = frame.selectExpr("spark_partition_id() AS part", f"{expression} AS value").groupBy("part", "value").count()
+    smaller = F.least(*(F.sum("count").over(Window.partitionBy(name)) for name in ("value", "part")))
+    shares = places.withColumn("share", F.col("count") / smaller)
+    return bool(shares.selectExpr("sum(count * share) > 0.6 * sum(count)").first()[0])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

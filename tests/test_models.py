@@ -6,7 +6,7 @@ from stubmill.models import marts
 from stubmill.models.intermediate import enrich_from, user_stats_from
 from stubmill.sources import Sources
 from tests.sound_data import sale, user, write_sound_sources
-from tests.support import assert_rows, at, money, plan_of
+from tests.support import assert_rows, at, money, plan_of, setting, shuffled_by, tuples
 
 
 @pytest.fixture(scope="module")
@@ -78,3 +78,19 @@ def test_only_the_columns_in_use_are_read(sources):
     plan = plan_of(user_stats_from(sources).select("user_id", "total_spent"))
     assert "ReadSchema: struct<buyerid:bigint,pricepaid:decimal(8,2)>" in plan
     assert "Python" not in plan
+
+
+@pytest.mark.parametrize(("day", "in_order"), [("id DIV 2000", True), ("id % 20", False)])
+def test_sales_are_shuffled_by_day_only_if_their_days_are_scattered(spark, sources, tmp_path, day, in_order):
+    sale_at = f"timestampadd(DAY, {day}, TIMESTAMP_NTZ '2026-01-01') AS sale_at"
+    numbered = spark.range(40_000, numPartitions=4).selectExpr("id AS sale_id", sale_at)
+    numbered.crossJoin(sources.sales.where("sale_id = 3").drop("sale_id", "sale_at")).write.parquet(f"{tmp_path}/sales")
+    sales = spark.read.parquet(f"{tmp_path}/sales")
+
+    def places():
+        return tuples(enrich_from(sources, sales).selectExpr("sale_at", "spark_partition_id()"))
+
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "20k"):
+        found, shuffled = shuffled_by(spark, places)
+    assert (len(found), len(set(found))) == (40_000, 20)
+    assert shuffled < 100 if in_order else shuffled >= 40_000
