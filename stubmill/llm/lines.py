@@ -8,14 +8,14 @@ lines of its leaf share. Longer lines do not agree by chance, so any two that ar
 lines of a template that recurs across documents are dropped.
 
 Only hashes are counted. Lines are taken apart only in leaves where they differ, and the texts are shuffled at most
-once, to meet their line numbers.
+once, to meet their line numbers. Single fields are shuffled only for crowded leaves.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stubmill.llm.corpus import ROW_KEY, keyed, let, read_table, row_key, words_of
@@ -31,7 +31,9 @@ MIN_PASSAGE_DOCUMENTS = 2
 # With so few fields, unrelated lines can be similar by chance, and would chain into one template.
 SHORT_FIELDS = 12
 
-_LEAF_BUCKETS = 1 << 20
+_HASH_BUCKETS = 1 << 20
+# A leaf of more lines is spread over many tasks. That decides how its fields are counted, never the result.
+_CROWDED_ABOVE = 1024
 # URLs, and short tokens with a digit or an at sign. Long ones may be prose in a script without spaces.
 _VALUE_TOKEN = r"(?<!\S)(?:\S{1,12}://\S+|(?=\S{0,63}[0-9@])\S{1,64}+(?!\S))"
 
@@ -72,27 +74,27 @@ class TemplateTree:
         """In how many of their ``width`` fields similar lines agree."""
         return F.greatest(F.ceil(F.round(F.col("width") * self.similarity, 9)), F.lit(1)).cast("int")
 
+    def _taken_apart(self, lines: DataFrame, leaves: DataFrame) -> DataFrame:
+        """The ``leaf``, ``shape`` and ``fields`` of the lines in the given leaves, and of a few others."""
+        likely = _likely_among(lines, leaves, "leaf").withColumn("tokens", self.tokens(F.col("line")))
+        return likely.select("leaf", "shape", self.fields(F.col("tokens")).alias("fields"))
+
     def generalise(self, lines: DataFrame) -> DataFrame:
         """The ``template`` of each ``shape`` that is not a template itself.
 
         Leaves with one shape have none, and those under their ``quorum`` of lines cannot recur; both are skipped.
         """
-        leaves = lines.groupBy("leaf").agg(F.expr("min(shape) < max(shape) AND count(*) >= min(quorum) AS mixed"))
-        mixed = materialize(leaves.where("mixed").select("leaf"))
-        # The buckets of mixed leaves are few enough to broadcast, and keep other lines out of the join.
-        bucket = F.pmod("leaf", F.lit(_LEAF_BUCKETS)).alias("bucket")
-        buckets = F.broadcast(mixed.select(bucket).distinct())
-        likely = lines.select("leaf", "shape", "line", bucket).join(buckets, "bucket", "semi").drop("bucket")
-        chosen = lookup(likely, mixed, "leaf", "semi").withColumn("tokens", self.tokens(F.col("line")))
-        shapes = materialize(chosen.select("leaf", "shape", self.fields(F.col("tokens")).alias("fields")).distinct())
-        cells = shapes.selectExpr("leaf", "shape", "size(fields) AS width", "fields").selectExpr(
-            "leaf", "shape", "width", "posexplode(fields) AS (place, field)"
-        )
-        cells = cells.select("shape", "width", F.xxhash64("leaf", "place", "field").alias("cell"))
-        counted = cells.groupBy("cell").agg(F.count("*").alias("support"), F.min("shape").alias("first"))
-        shared = materialize(counted.where("support > 1"))
-        ranked = F.sort_array(F.collect_list(F.struct("support", "cell", "first")), asc=False)
-        supported = lookup(cells, shared, "cell", "inner").groupBy("shape", "width").agg(ranked.alias("cells"))
+        is_mixed = F.expr("min(shape) < max(shape) AND count(*) >= min(quorum) AS mixed")
+        leaves = lines.groupBy("leaf").agg(is_mixed, F.expr(f"count(*) > {_CROWDED_ABOVE} AS crowded"))
+        mixed = materialize(leaves.where("mixed").select("leaf", "crowded"))
+        crowded, small = (mixed.where(condition).select("leaf") for condition in ("crowded", "NOT crowded"))
+        likely = materialize(self._taken_apart(lines, crowded).distinct())
+        shapes = materialize(lookup(likely, crowded, "leaf", "semi"))
+        figures = (F.count("*").alias("support"), F.min("shape").alias("first"))
+        shared = materialize(_cells(shapes).groupBy("cell").agg(*figures).where("support > 1"))
+        spread = _ranked(lookup(_cells(shapes), shared, "cell", "inner"))
+        together = self._taken_apart(lines, small).join(small.hint("shuffle_hash"), "leaf", "semi")
+        supported = spread.union(_ranked_within_leaves(together))
         supported = materialize(supported.withColumn("needed", self.needed()).where("size(cells) >= needed"))
 
         # Fields that tie with the last one needed are constant too.
@@ -100,16 +102,47 @@ class TemplateTree:
         short = supported.where(F.col("width") <= SHORT_FIELDS).withColumn("kept", constant)
         general = short.where("size(kept) < width").selectExpr("shape", "xxhash64(sort_array(kept.cell)) AS template")
         found = materialize(general.union(_families(supported.where(F.col("width") > SHORT_FIELDS))))
-        for step in (mixed, shapes, shared, supported):
+        for step in (mixed, likely, shapes, shared, supported):
             release(step)
         return found
 
 
+def _likely_among(rows: DataFrame, wanted: DataFrame, key: str, how: str = "semi") -> DataFrame:
+    """The rows whose hash ``key`` may be wanted, or with anti all others, which can then stay out of a join.
+
+    The buckets of the wanted hashes are few enough to broadcast.
+    """
+    bucket = F.pmod(key, F.lit(_HASH_BUCKETS)).alias("bucket")
+    return rows.select("*", bucket).join(F.broadcast(wanted.select(bucket).distinct()), "bucket", how).drop("bucket")
+
+
+def _cells(shapes: DataFrame) -> DataFrame:
+    """A row for each field of a shape. Its ``cell`` is a hash of the field, its place and the leaf."""
+    # From an inner explode Spark would infer a filter that takes every line apart at the scan.
+    fields = shapes.selectExpr("leaf", "shape", "size(fields) AS width", "fields").selectExpr(
+        "leaf", "shape", "width", "posexplode_outer(fields) AS (place, field)"
+    )
+    return fields.where("place >= 0").selectExpr("leaf", "shape", "width", "xxhash64(leaf, place, field) AS cell")
+
+
+def _ranked(cells: DataFrame, *dealt_by: str) -> DataFrame:
+    """Each shape's ``cells`` from the commonest to the rarest."""
+    ranked = F.sort_array(F.collect_list(F.struct("support", "cell", "first")), asc=False)
+    return cells.groupBy(*dealt_by, "shape", "width").agg(ranked.alias("cells")).drop(*dealt_by)
+
+
+def _ranked_within_leaves(lines: DataFrame) -> DataFrame:
+    """The shared cells of each shape, for lines that are partitioned by leaf. No step needs another shuffle."""
+    alike = Window.partitionBy("leaf", "cell")
+    figures = {"support": F.count("*").over(alike), "first": F.min("shape").over(alike)}
+    return _ranked(_cells(lines.distinct()).withColumns(figures).where("support > 1"), "leaf")
+
+
 def _similar(pairs: DataFrame, shapes: DataFrame) -> DataFrame:
     """Those pairs of a ``shape`` and an ``other`` that have as many cells in common as are needed."""
     pairs = materialize(pairs.distinct())
-    ones = shapes.selectExpr("shape", "needed", "cells.cell AS own")
-    others = shapes.selectExpr("shape AS other", "cells.cell AS theirs")
+    ones = _likely_among(shapes.selectExpr("shape", "needed", "cells.cell AS own"), pairs, "shape")
+    others = _likely_among(shapes.selectExpr("shape AS other", "cells.cell AS theirs"), pairs, "other")
     both = lookup(lookup(pairs, ones, "shape", "inner"), others, "other", "inner", skewed_like=pairs)
     similar = materialize(both.where("size(array_intersect(own, theirs)) >= needed").select("shape", "other"))
     release(pairs)
@@ -147,14 +180,16 @@ def _recurring_lines(docs: DataFrame, tree: TemplateTree, min_documents: int) ->
     quorum = F.when(is_passage, min(min_documents, MIN_PASSAGE_DOCUMENTS)).otherwise(min_documents)
     parsed = materialize(tree.parse(docs).withColumn("quorum", quorum).drop("tokens"))
     general = tree.generalise(parsed)
-    named = lookup(parsed.drop("leaf", "line"), general, "shape")
+    likely, plain = (_likely_among(parsed.drop("leaf", "line"), general, "shape", how) for how in ("semi", "anti"))
+    named = lookup(likely, general, "shape").unionByName(plain, allowMissingColumns=True)
     lines = materialize(named.withColumn("template", F.coalesce("template", "shape")).drop("shape"))
     release(parsed)
     release(general)
     holders = lines.groupBy("template", "quorum", "text_hash").agg(F.min("doc_id").alias("doc_id"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))["text_hash"]
     counted = holders.groupBy("template", "quorum").agg(F.count("*").alias("documents"), first.alias("first"))
-    return lookup(lines, materialize(counted.where("documents >= quorum").drop("quorum")), "template", "inner")
+    recurring = materialize(counted.where("documents >= quorum").drop("quorum"))
+    return lookup(_likely_among(lines, recurring, "template"), recurring, "template", "inner")
 
 
 def recurring_templates(

@@ -8,7 +8,7 @@ import pytest
 
 from stubmill.llm.lines import TemplateTree, documents_without_boilerplate, drop_recurring_lines, recurring_templates
 from tests.llm.corpus_data import ODD_DOCS, documents, prose, write_corpus
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, shuffled_by, tuples
 
 NAMES = "Ana Bo Cy Dee Eli Flo".split()
 BODIES = [prose(Random(number), 40) for number in range(6)]
@@ -62,6 +62,24 @@ def test_result_equals_plain_counting_in_crowded_leaves(spark, as_if_large, tmp_
     assert_rows(found.select("doc_id", "dropped_lines"), enumerate(expected))
 
 
+def test_small_and_crowded_leaves_are_counted_alike(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("stubmill.llm.lines._CROWDED_ABOVE", 20)
+    random = Random(2)
+    lines = [" ".join(random.choices("abcdef", [30, 9, 3, 1, 1, 1], k=random.randint(0, 12))) for _ in range(1500)]
+    texts = ["\n".join(lines[start::250]) for start in range(250)]
+    found = documents_without_boilerplate(spark, write_corpus(tmp_path, documents=documents(spark, enumerate(texts))))
+    assert_rows(found.select("doc_id", "dropped_lines"), enumerate(dropped_by_plain_counting(texts, 5)))
+
+
+def test_words_of_lines_that_only_start_alike_are_not_shuffled_one_by_one(spark):
+    random = Random(3)
+    words = [["".join(random.choices("abcdefghij", k=8)) for _ in range(200)] for _ in range(300)]
+    rows = [(number, " ".join([NAMES[number % 6], "says", *line])) for number, line in enumerate(words)]
+    cleaned, shuffled = shuffled_by(spark, lambda: drop_recurring_lines(documents(spark, rows)).toArrow())
+    assert_rows(cleaned.select(["doc_id", "text"]), rows)
+    assert shuffled < 0.1 * sum(map(len, words))
+
+
 def test_long_lines_are_compared_to_their_end(spark):
     start, notice = prose(Random(7), 60), prose(Random(8), 200)
     rows = list(enumerate(f"{start} {prose(Random(name), 140)}\n{notice} {name} {notice}" for name in NAMES))
