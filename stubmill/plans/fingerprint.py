@@ -11,7 +11,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from stubmill.plans.project import Project
-from stubmill.session import local_frame
+from stubmill.session import local_frame, session_with
 
 _ALL_FIELDS = 2**31 - 1
 
@@ -24,6 +24,8 @@ def _logical_plan(rows: DataFrame) -> str:
 
 def fingerprints(spark: SparkSession, project: Project) -> dict[str, str]:
     """A hash of each model's settings, its checks and the plan that it builds on empty inputs. No data is read."""
+    # Helpers choose their plan by what can be broadcast, which is no part of a model's definition.
+    spark = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"})
     empty: dict[str, DataFrame] = {}
     hashes = {}
     for model in project:
